@@ -1,0 +1,84 @@
+"""Folder listings and small control files on any file system that Spark can reach."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on a Hadoop-compatible file system. ``location / "name"`` gives a child."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether a file or folder is there."""
+        system, path = self.resolve()
+        return system.exists(path)
+
+    def children(self, prefix: str = "") -> list[str]:
+        """Sorted names in this folder that start with ``prefix``; none if the folder is absent."""
+        system, path = self.resolve()
+        if not system.exists(path):
+            return []
+        names = (status.getPath().getName() for status in system.listStatus(path))
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def read_text(self) -> str | None:
+        """The content of a small UTF-8 file, or None if it is absent."""
+        system, path = self.resolve()
+        if not system.exists(path):
+            return None
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Replace the file's content. Readers see the old text or the new, never a part."""
+        with self._replacing() as stream:
+            stream.write(text.encode())
+
+    def write_joined(self, head: str, parts: "Location", tail: str) -> None:
+        """Replace the file with ``head``, the part files of a Spark text write in order, and ``tail``."""
+        copy = self._hadoop("io.IOUtils").copyBytes
+        with self._replacing() as stream:
+            stream.write(head.encode())
+            for name in parts.children("part-"):
+                system, path = (parts / name).resolve()
+                part = system.open(path)
+                try:
+                    copy(part, stream, 1 << 16)
+                finally:
+                    part.close()
+            stream.write(tail.encode())
+
+    def resolve(self):
+        """Hadoop's file system and path objects for this location."""
+        path = self._hadoop("fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _hadoop(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
+
+    @contextmanager
+    def _replacing(self) -> Iterator:
+        system, path = self.resolve()
+        draft = path.suffix(f".{uuid4().hex}.draft")
+        stream = system.create(draft, False)
+        try:
+            yield stream
+        finally:
+            stream.close()
+        rename = self._hadoop("fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._hadoop("fs.FileContext").getFileContext(system.getUri(), system.getConf())
+        context.rename(draft, path, options)

@@ -1,0 +1,55 @@
+"""Working folders on the cluster's shared storage, for results that must outlive an executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from plantroom.sources.files import Location
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="plantroom-"))
+    return context.getCheckpointDir()
+
+
+def session_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty folder that is removed when the application ends."""
+    folder = Location(spark, shared_folder(spark)) / f"{label}-{uuid4().hex}"
+    system, path = folder.resolve()
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder.path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new, empty folder that is removed when the block ends."""
+    folder = session_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        system, path = Location(spark, folder).resolve()
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute the rows once, as a Parquet table at a new path, and return a scan of it.
+
+    The scan has no lineage, survives the loss of executors, reads only the columns asked for and
+    tells the optimizer its true size.
+    """
+    spark = rows.sparkSession
+    path = path or f"{session_folder(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
