@@ -34,7 +34,7 @@ def running_total(
 
     ``blocks`` go from coarse to fine, and none may decrease along ``order``.
     """
-    levels = {f"_block_{level}": block for level, block in enumerate(blocks)}
+    levels = {f"_block_{level}": _never_null(block) for level, block in enumerate(blocks)}
     totals = _accumulate(rows.withColumns({**levels, "_amount": amount}), list(keys), list(levels), order)
     return totals.withColumnRenamed("_total", name).selectExpr(*rows.columns, name)
 
@@ -47,7 +47,7 @@ def _accumulate(rows: DataFrame, keys: list[str], levels: list[str], order: Sequ
         return inside
     block_sums = rows.groupBy(*block).agg(F.sum("_amount").alias("_amount"))
     offsets = _accumulate(block_sums, keys, levels[:-1], levels[-1:]).selectExpr(*block, "_total - _amount AS _offset")
-    return inside.join(offsets, block).withColumn("_total", F.expr("_offset + _total")).drop("_offset")
+    return inside.join(offsets.hint("merge"), block).withColumn("_total", F.expr("_offset + _total")).drop("_offset")
 
 
 def number_rows(
@@ -70,7 +70,7 @@ def carry_forward(
     rows: DataFrame, values: Mapping[str, Column], keys: Sequence[str], order: Sequence[str], block: Column
 ) -> DataFrame:
     """Add a column per entry of ``values``: its latest non-null value up to and including each row."""
-    marked = rows.withColumns({**values, "_block": block})
+    marked = rows.withColumns({**values, "_block": _never_null(block)})
     position = f"struct({', '.join(order)})"
     closing = marked.groupBy(*keys, "_block").agg(
         *(F.expr(f"max_by({name}, {position}) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in values)
@@ -82,6 +82,11 @@ def carry_forward(
     so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         marked.withColumns({name: F.last(name, True).over(so_far) for name in values})
-        .join(opening, [*keys, "_block"])
+        .join(opening.hint("merge"), [*keys, "_block"])
         .selectExpr(*rows.columns, *(f"coalesce({name}, _opening_{name}) AS {name}" for name in values))
     )
+
+
+def _never_null(block: Column) -> Column:
+    """A nullable join key would add a filter under one branch only, and the two could share no shuffle."""
+    return F.coalesce(block, F.lit(0))

@@ -1,7 +1,7 @@
 """A feed's clean rows and quarantine, built up load by load. Scheduled and streaming jobs share it."""
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from plantroom.feeds import LANDING_COLUMNS, Feed
 from plantroom.functions.clock import utc_date
 from plantroom.functions.parsing import to_instant
 from plantroom.operators import cleaning
-from plantroom.operators.relational import keep_first
-from plantroom.schemas import TableSpec
+from plantroom.operators.relational import values_of_first
+from plantroom.schemas import TableSpec, column_names
 from plantroom.session import run_together
 from plantroom.sources.files import Location
 from plantroom.sources.stored import DailyTable, days_in
@@ -22,7 +22,8 @@ class SilverFeed:
 
     A copy has the time of its original and so belongs to the same day. Each load is therefore compared
     with the stored rows of its own days only. That drops a copy however late it comes, with no
-    watermark to lose late rows to and no state that grows with history.
+    watermark to lose late rows to and no state that grows with history. Rejected rows are few, so a
+    whole week of them is filed under its Monday.
 
     ``provenance`` declares the columns that tell where a row came from, and ``order`` those of them
     that decide which of a load's copies is the first.
@@ -37,7 +38,8 @@ class SilverFeed:
         order: Sequence[str] = ("ingest_seq",),
     ):
         self.feed = feed
-        self._order = ("load_id", *order)
+        self._provenance = column_names(provenance)
+        self._order = order
         self._unreadable = cleaning.unreadable_columns(feed.optional_measures)
         clean_columns = [provenance, feed.clean_schema, *(f"{name} STRING" for name in self._unreadable)]
         clean = TableSpec(f"{', '.join(clean_columns)}, load_id BIGINT", "ts")
@@ -57,8 +59,8 @@ class SilverFeed:
     def quarantined(self, load_id: int | None = None) -> DataFrame:
         """The rejected rows, of all loads or of one, untouched and with their ``reasons``."""
         if load_id is None:
-            return self._quarantine.read()
-        return self._quarantine.read(self._quarantine.days(load_id)).where(f"load_id = {load_id}")
+            return self._quarantine.read().drop("date")
+        return self._quarantine.read(self._quarantine.days(load_id)).where(f"load_id = {load_id}").drop("date")
 
     def add(self, raw: DataFrame, assets: DataFrame, load_id: int) -> list[date]:
         """Store a load's rows that no earlier load had, and return the days that gained clean rows.
@@ -88,12 +90,15 @@ class SilverFeed:
     def _add_clean(self, load: DataFrame, assets: DataFrame, load_id: int, days: set[date]) -> None:
         stored = self._clean.read(days).where(f"load_id < {load_id}")
         both = cleaning.valid_rows(load, self.feed).unionByName(stored)
-        unseen = keep_first(both, cleaning.valid_identity(self.feed), self._order).where(f"load_id = {load_id}")
-        self._clean.replace_partitions(cleaning.keep_known_assets(unseen, assets))
+        firsts = both.groupBy(*cleaning.valid_identity(self.feed)).agg(
+            F.min("load_id").alias("load_id"), *values_of_first(self._provenance, self._order)
+        )
+        self._clean.replace_partitions(cleaning.keep_known_assets(firsts.where(f"load_id = {load_id}"), assets))
 
     def _add_rejected(self, load: DataFrame, assets: DataFrame, load_id: int, days: set[date | None]) -> None:
-        stored = self._quarantine.read(days).where(f"load_id < {load_id}").drop("date")
+        mondays = {day and day - timedelta(days=day.weekday()) for day in days}
+        stored = self._quarantine.read(mondays).where(f"load_id < {load_id}").drop("date")
         both = cleaning.failing_rows(load, assets, self.feed).unionByName(stored)
-        unseen = cleaning.drop_repeats(both, self.feed, self._order).where(f"load_id = {load_id}")
-        dated = unseen.withColumn("instant", to_instant("ts")).withColumn("date", utc_date("instant"))
+        unseen = cleaning.drop_repeats(both, self.feed, ["load_id", *self._order]).where(f"load_id = {load_id}")
+        dated = unseen.withColumn("instant", to_instant("ts")).withColumn("date", F.trunc(utc_date("instant"), "week"))
         self._quarantine.replace_partitions(dated)

@@ -20,7 +20,7 @@ from plantroom.sources.layout import write_clustered
 from plantroom.sources.raw_tables import RawTables
 from plantroom.sources.scratch import materialize, session_folder, temporary_folder
 from plantroom.sources.warehouse import Warehouse
-from plantroom.streaming.replay import arrival_cuts
+from plantroom.streaming.replay import deliveries
 
 
 def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +61,8 @@ def scheduled_incremental_load(spark: SparkSession, folder: str, runs: int = 3)
     tables = RawTables(spark, folder)
     feeds = [tables.raw(TELEMETRY), tables.raw(EVENTS)]
     load = IncrementalLoad(spark, session_folder(spark, "incremental"), aggregates=["agg_asset_metrics"])
-    for cut in arrival_cuts(feeds, "unix_micros(landed_at)", runs):
-        load.run(tables.assets, *(rows.where(f"landed_at <= timestamp_micros({cut})") for rows in feeds))
+    for delivery in deliveries(feeds, "landed_at", runs):
+        load.run(tables.assets, *(rows.where(delivery.so_far) for rows in feeds))
     return load.gold.table("agg_asset_metrics")
 
 
@@ -124,10 +124,9 @@ def fact_event_merge(spark: SparkSession, folder: str, loads: int = 2) -> DataFr
     """Merge the event log into a stored fact in several loads and give each event's latest version."""
     tables = RawTables(spark, folder)
     fact = EventFact(spark, session_folder(spark, "events"))
-    remaining = tables.raw(EVENTS)
-    for cut in arrival_cuts([remaining], "ingest_seq", loads):
-        fact.merge(remaining.where(f"ingest_seq <= {cut}"), tables.assets)
-        remaining = remaining.where(f"ingest_seq > {cut}")
+    log = tables.raw(EVENTS)
+    for delivery in deliveries([log], "ingest_seq", loads):
+        fact.merge(log.where(delivery.new), tables.assets)
     return fact.read()
 
 

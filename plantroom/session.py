@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,10 +19,20 @@ _DEFAULTS = {
     **SKIPPABLE_TIMESTAMPS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Parsing a megabyte of feed text costs far more than opening a file, so small inputs are split finely.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Most jobs start with the same cleaning stage. These let them share its compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression takes longer than planning these queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting, the values that running ``settings`` blocks replaced, oldest first.
+_overridden: dict[tuple[str, str], list[str]] = {}
+_overrides_lock = Lock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the cluster is the one ``spark-submit`` chose."""
@@ -33,16 +44,23 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 @contextmanager
 def settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block and then put the session's own back."""
-    previous = {key: spark.conf.get(key) for key in wanted}
-    changed = [key for key in wanted if previous[key] != wanted[key]]
-    for key in changed:
-        spark.conf.set(key, wanted[key])
+    """Apply SQL settings for the length of a block.
+
+    Concurrent blocks may ask for the same value; the session's own returns when the last one ends.
+    """
+    claims = [(spark._jsparkSession.sessionUUID(), key) for key in wanted]
+    with _overrides_lock:
+        for claim, (key, value) in zip(claims, wanted.items()):
+            _overridden.setdefault(claim, []).append(spark.conf.get(key))
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in changed:
-            spark.conf.set(key, previous[key])
+        with _overrides_lock:
+            for claim, key in zip(claims, wanted):
+                spark.conf.set(key, _overridden[claim].pop())
+                if not _overridden[claim]:
+                    del _overridden[claim]
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

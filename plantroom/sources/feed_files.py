@@ -41,7 +41,8 @@ def read_csv_feed(spark: SparkSession, feed: Feed, path: str, multiline: bool =
     One header is checked at once and every other when its file is read. Line breaks in quoted values
     tie a file to one task; pass ``multiline=False`` to split large files that have none.
     """
-    reader = spark.read.options(**_CSV_DIALECT)
+    # Left unset, the character that escapes an escape is NUL, which would then vanish from quoted values.
+    reader = spark.read.options(**_CSV_DIALECT, charToEscapeQuoteEscaping='"')
     header = reader.csv(path).columns
     names = [_FIELD_ALIASES.get(name, name) for name in header]
     if names not in (["ingest_seq", *feed.fields], list(feed.fields)):

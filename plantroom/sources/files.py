@@ -60,6 +60,13 @@ class Location:
                     part.close()
             stream.write(tail.encode())
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder to a path that does not exist yet."""
+        (system, path), (_, destination) = self.resolve(), target.resolve()
+        system.mkdirs(destination.getParent())
+        if not system.rename(path, destination):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def resolve(self):
         """Hadoop's file system and path objects for this location."""
         path = self._hadoop("fs.Path")(self.path)

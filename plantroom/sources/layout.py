@@ -15,6 +15,22 @@ GRAINS = ("day", "month")
 # Site ids that every file system can use as a folder name.
 _PORTABLE_NAME = r"^[A-Za-z0-9][A-Za-z0-9_-]{0,99}\z"
 
+# A small write into many folders is bound by creating files, so its tasks are not merged by size alone.
+_MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
+
+def write_partitioned(
+    rows: DataFrame, folders: Sequence[str], path: str, sorted_by: Sequence[str] = (), keep_others: bool = False
+) -> None:
+    """Replace a table that has nested folders for these columns, or with ``keep_others`` only those written to.
+
+    A small partition gets one file, and a large one is shared among as many writers as its size needs.
+    """
+    arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *sorted_by)
+    writer = arranged.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    with settings(rows.sparkSession, _MANY_WRITERS | SKIPPABLE_TIMESTAMPS):
+        writer.parquet(path, mode="overwrite", partitionBy=list(folders))
+
 
 def write_clustered(rows: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
     """Replace ``path`` with the rows sorted by ``keys`` across and within files, and return a scan of it.
@@ -51,8 +67,7 @@ class PartitionedFact:
             site = F.col("site_id")
             filed = filed.withColumn("unportable_site_id", F.when(~site.rlike(_PORTABLE_NAME), site))
             folders["site_id"] = _site_folder(site)
-        writer = filed.withColumns(folders).hint("rebalance", *folders).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._path, mode="overwrite", partitionBy=list(folders))
+        write_partitioned(filed.withColumns(folders), list(folders), self._path)
 
     def read(self, day: date | None = None, site_id: str | None = None) -> DataFrame:
         """The rows with their period's first ``date``; only those of one period or site, if given."""

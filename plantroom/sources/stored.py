@@ -12,6 +12,7 @@ from plantroom.functions.clock import utc_date
 from plantroom.schemas import TableSpec, column_names, literal_frame
 from plantroom.session import run_together
 from plantroom.sources.files import Location
+from plantroom.sources.layout import write_partitioned
 
 # Spark's folder name for a null partition value.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -104,17 +105,15 @@ class DailyTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, "static")
+        self._write(rows, keep_others=False)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the folders that these rows fall into and leave the others alone."""
-        self._write(rows, "dynamic")
+        self._write(rows, keep_others=True)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _write(self, rows: DataFrame, keep_others: bool) -> None:
         dated = rows.selectExpr(*self._spec.columns).withColumn("date", _day_of(self._spec.dated_by))
-        arranged = dated.hint("rebalance", "date").sortWithinPartitions(*self._folders, *self._spec.sorted_by)
-        writer = arranged.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self._root.path, mode="overwrite", partitionBy=self._folders)
+        write_partitioned(dated, self._folders, self._root.path, self._spec.sorted_by, keep_others)
 
     def _day(self, day: date | None) -> Location:
         return self._root / f"date={day or _NO_DAY}"
