@@ -80,7 +80,8 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Audit three CSV feeds and save the JSON report."""
     feeds = (args.assets, args.telemetry, args.events)
-    return quality_report.report_metrics(quality_report.audit_csv_feeds(spark, *feeds, args.report, not args.single_line))
+    report = quality_report.audit_csv_feeds(spark, *feeds, args.report, multiline=not args.single_line)
+    return quality_report.report_metrics(report)
 
 
 def _headline(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -181,7 +182,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *positionals: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        title = run.__name__.strip("_").replace("_", "-")
+        added = commands.add_parser(title, help=run.__doc__, description=run.__doc__)
         added.set_defaults(command=run)
         added.add_argument("--master", help="Spark master URL; by default spark-submit's")
         added.add_argument("--output", help="save the whole result as Parquet at this new path")

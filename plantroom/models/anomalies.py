@@ -5,7 +5,7 @@ Both detectors compare a reading with what is usual for its own asset in the sam
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantroom.functions.clock import utc_date
@@ -17,7 +17,7 @@ MIN_VALUES = 30
 _GROUP = ("asset_id", "operating_mode")
 _SINGLE_MEASURES = ("temperature", "vibration", "power_consumption")
 
-# Each measure is judged given those before it, so the two that are never null come first.
+# Each measure is scored given those before it, so the two that are never null come first.
 _JOINT_MEASURES = ("temperature", "power_consumption", "pressure", "vibration", "humidity")
 
 # The 99.9th percentile of the chi-squared distribution with one to five degrees of freedom.
@@ -29,11 +29,13 @@ _SHRINKAGE = 0.02
 
 def sensor_anomalies(readings: DataFrame, z_limit: float = 4.0) -> DataFrame:
     """One row per reading and measure that lies more than ``z_limit`` standard deviations from its mean."""
-    stated = materialize(readings.where("operating_mode IS NOT NULL").select("ingest_seq", "ts", *_GROUP, *_SINGLE_MEASURES))
+    needed = readings.select("ingest_seq", "ts", *_GROUP, *_SINGLE_MEASURES)
+    stated = materialize(needed.where("operating_mode IS NOT NULL"))
     usual = stated.groupBy(*_GROUP).agg(*_usual_values(_SINGLE_MEASURES))
     scores = ", ".join(f"'{name}', {name}, {_z_score(name)}" for name in _SINGLE_MEASURES)
     return (
         lookup(stated, usual, _GROUP)
+        .where(" OR ".join(f"abs({_z_score(name)}) > {z_limit}" for name in _SINGLE_MEASURES))
         .selectExpr("*", f"stack({len(_SINGLE_MEASURES)}, {scores}) AS (measure, value, z_score)")
         .where(F.abs("z_score") > z_limit)
         .select("ingest_seq", "measure", "asset_id", "ts", "value", "z_score")
@@ -52,7 +54,7 @@ def fit_joint_behaviour(readings: DataFrame, assets: DataFrame) -> DataFrame:
         *_usual_values(_JOINT_MEASURES),
         *(F.expr(f"covar_samp({a}, {b}) AS {name}") for name, (a, b) in pairs.items()),
     )
-    correlated = moments.withColumns({name: F.expr(f"{name} / spread_{a} / spread_{b}") for name, (a, b) in pairs.items()})
+    correlated = moments.withColumns({r: F.expr(f"{r} / spread_{a} / spread_{b}") for r, (a, b) in pairs.items()})
     groups = materialize(lookup(correlated, assets.select("asset_id", "asset_type"), ["asset_id"]))
     pooled = groups.groupBy("asset_type").agg(
         *(
@@ -63,7 +65,9 @@ def fit_joint_behaviour(readings: DataFrame, assets: DataFrame) -> DataFrame:
     return lookup(groups.drop(*pairs), _cholesky_factors(pooled), ["asset_type"])
 
 
-def score_joint_behaviour(readings: DataFrame, model: DataFrame, drift_days: int = 3, drift_limit: float = 1.0) -> DataFrame:
+def score_joint_behaviour(
+    readings: DataFrame, model: DataFrame, drift_days: int = 3, drift_limit: float = 1.0
+) -> DataFrame:
     """Score every reading for an unusual combination of values and for slow drift.
 
     ``anomaly_score`` is the reading's Mahalanobis distance from normal, and ``is_anomaly`` is set beyond
@@ -100,7 +104,7 @@ def score_joint_behaviour(readings: DataFrame, model: DataFrame, drift_days: int
     )
 
 
-def _usual_values(measures: tuple[str, ...]) -> list:
+def _usual_values(measures: tuple[str, ...]) -> list[Column]:
     """Aggregates: each measure's mean, and its spread if there are enough values and they vary."""
     aggregates = []
     for name in measures:
@@ -137,7 +141,8 @@ def _with_distance(rows: DataFrame, vector: str, name: str) -> DataFrame:
     solved = rows
     for row in indexes:
         expected = " + ".join(["0", *(f"l_{row}_{k} * surprise_{k}" for k in range(row))])
-        solved = solved.selectExpr("*", f"coalesce(({vector}_{row} - ({expected})) / l_{row}_{row}, 0) AS surprise_{row}")
+        surprise = f"({vector}_{row} - ({expected})) / l_{row}_{row}"
+        solved = solved.selectExpr("*", f"coalesce({surprise}, 0) AS surprise_{row}")
     any_value = f"coalesce({', '.join(f'{vector}_{row}' for row in indexes)})"
     squares = " + ".join(f"pow(surprise_{row}, 2)" for row in indexes)
     return solved.selectExpr(*rows.columns, f"if({any_value} IS NULL, NULL, sqrt({squares})) AS {name}")

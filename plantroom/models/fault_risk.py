@@ -25,19 +25,19 @@ _PREDICTORS = (
 )
 
 
-def train(features: DataFrame, model_path: str) -> None:
-    """Fit a model to labelled feature rows and save it. Without both labels it gives even odds to all."""
+def train(features: DataFrame, target: str) -> None:
+    """Fit a model to labelled feature rows and save it below ``target``. Lacking a label, it gives even odds."""
     examples = _with_vector(features).select("vector", LABEL)
     if min(_label_counts(features)) == 0:
         blank = array_to_vector(F.array_repeat(F.lit(0.0), len(_PREDICTORS)))
         examples = features.sparkSession.range(2).select(blank.alias("vector"), F.col("id").alias(LABEL))
     learner = LogisticRegression(featuresCol="vector", labelCol=LABEL, regParam=0.01, tol=1e-4)
-    learner.fit(examples).write().overwrite().save(model_path)
+    learner.fit(examples).write().overwrite().save(f"{target}/model")
 
 
-def score(features: DataFrame, model_path: str) -> DataFrame:
-    """Each feature row's ``risk`` by a saved model, beside its label."""
-    predicted = LogisticRegressionModel.load(model_path).transform(_with_vector(features))
+def score(features: DataFrame, target: str) -> DataFrame:
+    """Each feature row's ``risk`` by the model saved below ``target``, beside its label."""
+    predicted = LogisticRegressionModel.load(f"{target}/model").transform(_with_vector(features))
     return predicted.select("asset_id", "date", LABEL, vector_to_array("probability")[1].alias("risk"))
 
 
@@ -49,18 +49,18 @@ def quality(scores: DataFrame) -> dict:
     return {"rows_without_fault": quiet, "rows_with_fault": faulty, "area_under_roc": area}
 
 
-def train_and_score(features: DataFrame, folder: str, held_out_days: int = 4) -> DataFrame:
+def train_and_score(features: DataFrame, target: str, held_out_days: int = 4) -> DataFrame:
     """Score the latest day and the ``held_out_days`` before it with a model of the days before those.
 
-    ``folder`` receives the ``model`` and its ``quality.json`` on the held-out days.
+    ``target`` receives the ``model`` and its ``quality.json`` on the held-out days.
     """
     (latest,) = features.agg(F.max("date")).first()
     first_scored = latest and latest - timedelta(days=held_out_days)
     is_scored = F.col("date") >= F.lit(first_scored)
-    train(features.where(~is_scored), f"{folder}/model")
-    scores = score(features.where(is_scored), f"{folder}/model")
+    train(features.where(~is_scored), target)
+    scores = score(features.where(is_scored), target)
     record = {"first_scored_day": first_scored, "last_scored_day": latest, **quality(scores)}
-    Location(features.sparkSession, f"{folder}/quality.json").write_text(json.dumps(record, default=str))
+    Location(features.sparkSession, f"{target}/quality.json").write_text(json.dumps(record, default=str))
     return scores
 
 

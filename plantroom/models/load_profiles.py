@@ -17,7 +17,8 @@ def load_profiles(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
     Only assets with readings in every hour and some power have a ``profile``.
     """
-    hourly = with_local_time(readings, sites).groupBy("asset_id", "local_hour").agg(F.avg("power_consumption").alias("kw"))
+    local = with_local_time(readings, sites)
+    hourly = local.groupBy("asset_id", "local_hour").agg(F.avg("power_consumption").alias("kw"))
     by_hour = ", ".join(f"max(kw) FILTER (WHERE local_hour = {hour})" for hour in HOURS)
     return (
         hourly.groupBy("asset_id")
@@ -27,10 +28,10 @@ def load_profiles(readings: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, centres_path: str, clusters: int = 4, seed: int = 0) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, target: str, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Each asset's k-means ``cluster`` and its ``distance`` to that cluster's mean profile.
 
-    The mean profiles replace the table at ``centres_path``.
+    The mean profiles replace the table ``mean_profiles`` below ``target``.
     """
     profiles = materialize(profiles)
     if profiles.isEmpty():
@@ -42,6 +43,7 @@ def cluster_profiles(profiles: DataFrame, centres_path: str, clusters: int = 4,
 
     means = ", ".join(f"avg(profile[{hour}])" for hour in HOURS)
     centres = members.groupBy("cluster").agg(F.expr("count(*) AS assets"), F.expr(f"array({means}) AS mean_profile"))
+    centres_path = f"{target}/mean_profiles"
     centres.write.parquet(centres_path, mode="overwrite")
     saved = profiles.sparkSession.read.schema(centres.schema).parquet(centres_path)
     squares = " + ".join(f"pow(profile[{hour}] - mean_profile[{hour}], 2)" for hour in HOURS)

@@ -26,8 +26,8 @@ def power_baselines(readings: DataFrame, min_readings: int = 30) -> DataFrame:
             F.expr("if(min(y) = max(y), 0, covar_pop(x, y)) AS covariance"),
         )
     )
-    fitted = moments.where(f"reading_count >= {min_readings} AND var_x > 0").selectExpr("*", "covariance / var_x AS slope")
-    return fitted.selectExpr(
+    usable = moments.where(f"reading_count >= {min_readings} AND var_x > 0")
+    return usable.selectExpr("*", "covariance / var_x AS slope").selectExpr(
         "asset_id",
         "reading_count",
         "slope",

@@ -19,7 +19,7 @@ def reporting_status(last_reports: DataFrame, assets: DataFrame, hours: int = SI
     """Every asset with its last report and a ``status``: ``reporting``, ``silent`` or ``never_reported``.
 
     ``last_reports`` has one row per asset with its ``last_reported_time``. The present is the latest of
-    those times and not the clock, so old data is judged as it stood.
+    those times and not the clock, so an archive gives the answer of its own day.
     """
     status = (
         F.when(F.isnull("last_reported_time"), "never_reported")
@@ -56,13 +56,15 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 def recent_readings(readings: DataFrame, hours: int = 24) -> DataFrame:
     """Each asset's readings from its own last ``hours``, however long ago it stopped reporting."""
     latest = readings.groupBy("asset_id").agg(F.max("ts").alias("_latest"))
-    return lookup(readings, latest, ["asset_id"]).where(seconds_between("ts", "_latest") <= hours * HOUR).drop("_latest")
+    is_recent = seconds_between("ts", "_latest") <= hours * HOUR
+    return lookup(readings, latest, ["asset_id"]).where(is_recent).drop("_latest")
 
 
-def hourly_building_utilization(readings: DataFrame) -> DataFrame:
+def hourly_building_utilization(readings: DataFrame, limit: int | None = None) -> DataFrame:
     """Percentage of a building's readings in normal operation each hour, to two places.
 
-    Unlike the daily rate of an asset, this counts readings without a mode in the total.
+    Unlike the daily rate of an asset, this counts readings without a mode in the total. With ``limit``,
+    only the first rows by building and hour are given, for a preview.
     """
     counts = (
         readings.where("building_id IS NOT NULL")
@@ -73,7 +75,8 @@ def hourly_building_utilization(readings: DataFrame) -> DataFrame:
         )
     )
     percentage = rounded_quotient(F.col("normal_readings") * 100, F.col("total_readings"))
-    return counts.withColumn("utilization_percentage", percentage)
+    hours = counts.withColumn("utilization_percentage", percentage)
+    return hours if limit is None else hours.orderBy("building_id", "hour_timestamp").limit(limit)
 
 
 def asset_daily_history(asset_metrics: DataFrame, assets: DataFrame, selection: Selection = None) -> DataFrame:

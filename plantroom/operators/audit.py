@@ -204,7 +204,7 @@ def missing_values_by_asset(raw: DataFrame, assets: DataFrame, feed: Feed = TELE
 
 
 def batch_reconciliation(raw: DataFrame, assets: DataFrame, feed: Feed) -> DataFrame:
-    """What became of each landed batch's rows. Repeats are judged against the whole feed."""
+    """What became of each landed batch's rows. A repeat's original may be in any batch."""
     originals = keep_first(comparable_rows(raw, feed), raw_identity(feed)).withColumn("ts", to_instant("ts"))
     checked = lookup(originals, assets.selectExpr("asset_id", "true AS registered"), ["asset_id"], "left")
     is_clean = F.expr(" AND ".join(["registered", "ts IS NOT NULL", *(limit.holds for limit in feed.ranges)]))

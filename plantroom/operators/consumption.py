@@ -38,7 +38,8 @@ def daily_site_energy(readings: DataFrame, reading_hours: float = READING_HOURS,
 def avg_daily_site_energy(readings: DataFrame, reading_hours: float = READING_HOURS) -> DataFrame:
     """A site's mean energy over its days with readings, to two places. Partial days count in full."""
     days = daily_site_energy(readings, reading_hours, exact=True)
-    return days.groupBy("site_id").agg(rounded_quotient(F.sum("energy_kwh"), F.count("*")).alias("avg_daily_energy_kwh"))
+    mean = rounded_quotient(F.sum("energy_kwh"), F.count("*"))
+    return days.groupBy("site_id").agg(mean.alias("avg_daily_energy_kwh"))
 
 
 def site_energy_spikes(readings: DataFrame, factor: float = 1.5, reading_hours: float = READING_HOURS) -> DataFrame:

@@ -60,7 +60,7 @@ def fault_alerts(events: DataFrame, days: int = FAULT_WINDOW_DAYS, limit: int =
     return (
         counts.where(F.col("in_window") > limit)
         .groupBy("asset_id")
-        .agg(F.timestamp_seconds(F.min("second")).alias("alert_ts"), F.min_by("in_window", "second").alias("fault_count"))
+        .agg(F.expr("timestamp_seconds(min(second)) AS alert_ts"), F.expr("min_by(in_window, second) AS fault_count"))
     )
 
 
@@ -194,12 +194,12 @@ def _sums_before(faults: DataFrame, readings: DataFrame, seconds: int) -> DataFr
     in_slot = Window.partitionBy("asset_id", "slot")
     head = in_slot.orderBy("second").rangeBetween(Window.unboundedPreceding, -1)
     tail = in_slot.orderBy(F.desc("second")).rangeBetween(Window.unboundedPreceding, 0)
-    ends_window = F.col("second") == F.col("fault_second")
+    at_end = F.col("second") == F.col("fault_second")
     halves = per_second.unionByName(markers, allowMissingColumns=True).select(
         "asset_id",
         "fault_second",
         F.max("ts").over(head).alias("last_ts"),
-        *(F.when(ends_window, F.sum(name).over(head)).otherwise(F.sum(name).over(tail)).alias(name) for name in amounts),
+        *(F.when(at_end, F.sum(name).over(head)).otherwise(F.sum(name).over(tail)).alias(name) for name in amounts),
     )
     return (
         halves.where("fault_second IS NOT NULL")

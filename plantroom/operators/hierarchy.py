@@ -146,12 +146,11 @@ class Hierarchy:
         # Amounts lap a cycle several times. Each of its members feeds its whole system instead.
         systems = amounts.join(self._rootless, "asset_id").groupBy("cycle_id").agg(*sums)
         on_cycles = lookup(self._cycle_members(), systems, ["cycle_id"])
+        without_own = (f"coalesce(system, subtree).{name} - {name} AS downstream_{name}" for name in names)
         return (
             amounts.join(subtrees.selectExpr("asset_id", f"{together} AS subtree"), "asset_id")
             .join(on_cycles.selectExpr("asset_id", f"{together} AS system"), "asset_id", "left")
-            .selectExpr(
-                "asset_id", *names, *(f"coalesce(system, subtree).{name} - {name} AS downstream_{name}" for name in names)
-            )
+            .selectExpr("asset_id", *names, *without_own)
         )
 
     def diagnostics(self) -> DataFrame:

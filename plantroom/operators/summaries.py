@@ -1,6 +1,6 @@
 """Fleet-wide summaries of the clean feeds whose state per group stays small."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantroom.feeds import MEASURES
@@ -18,21 +18,19 @@ def active_sensors(readings: DataFrame, precision: int = 14) -> DataFrame:
     """
     seen = readings.select("site_id", utc_date().alias("date"), "sensor_id").dropna().distinct()
     sketches = seen.groupBy("site_id", "date").agg(F.hll_sketch_agg("sensor_id", precision).alias("sketch"))
-    return sketches.cube("site_id", "date").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_sensors"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.cube("site_id", "date").agg(estimate.alias("active_sensors"))
 
 
 def measure_percentiles(readings: DataFrame, assets: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Estimated percentiles of each measure per asset type, off in rank by ``1 / accuracy`` at most."""
-    levels = ", ".join(str(level) for level in PERCENTILES.values())
+
+    def summary(measure: str) -> Column:
+        estimates = F.percentile_approx(measure, list(PERCENTILES.values()), accuracy)
+        return F.struct(F.count(measure).alias("size"), estimates.alias("at")).alias(measure)
+
     typed = lookup(readings, assets.select("asset_id", "asset_type"), ["asset_id"])
-    per_type = typed.groupBy("asset_type").agg(
-        *(
-            F.expr(f"struct(count({name}) AS size, percentile_approx({name}, array({levels}), {accuracy}) AS at)").alias(
-                name
-            )
-            for name in MEASURES
-        )
-    )
+    per_type = typed.groupBy("asset_type").agg(*map(summary, MEASURES))
     return (
         per_type.unpivot("asset_type", list(MEASURES), "measure", "summary")
         .where("summary.size > 0")

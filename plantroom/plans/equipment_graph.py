@@ -22,8 +22,8 @@ def publish_graph(hierarchy: Hierarchy, target: str) -> DataFrame:
     """Replace the tables ``nodes`` and ``edges``, the latter sorted by parent, and return their sizes."""
     nodes, edges = run_together(
         hierarchy.nodes().sparkSession,
-        lambda: write_clustered(hierarchy.nodes(), ["asset_id"], f"{target}/nodes"),
-        lambda: write_clustered(hierarchy.edges(), ["parent_id", "child_id"], f"{target}/edges"),
+        lambda: write_clustered(hierarchy.nodes(), ["asset_id"], f"{target}/nodes", "overwrite"),
+        lambda: write_clustered(hierarchy.edges(), ["parent_id", "child_id"], f"{target}/edges", "overwrite"),
     )
     elements = nodes.selectExpr("true AS is_node").union(edges.selectExpr("false"))
     return elements.selectExpr("count_if(is_node) AS node_count", "count_if(NOT is_node) AS edge_count")

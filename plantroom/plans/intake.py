@@ -1,4 +1,4 @@
-"""One-off intake jobs that keep whatever cannot be used in a quarantine table. A rerun replaces it."""
+"""One-off intake jobs that keep whatever cannot be used in a table below ``target``. A rerun replaces it."""
 
 from pyspark.sql import DataFrame
 
@@ -8,15 +8,15 @@ from plantroom.sources.broker import decode_messages, typed_messages, undecodabl
 from plantroom.sources.scratch import materialize
 
 
-def quarantine_feed(raw: DataFrame, assets: DataFrame, feed: Feed, path: str) -> DataFrame:
-    """Store a feed's rejected rows with all raw fields and their ``reasons``, and return them as stored."""
-    rejected = rejected_rows(raw, assets, feed)
+def quarantine_feed(raw: DataFrame, assets: DataFrame, feed: Feed, target: str) -> DataFrame:
+    """Store the rejected rows, with all raw fields and their ``reasons``, as ``rejected_<feed>`` and return it."""
+    rejected, path = rejected_rows(raw, assets, feed), f"{target}/rejected_{feed.name}"
     rejected.write.parquet(path, mode="overwrite")
     return raw.sparkSession.read.schema(rejected.schema).parquet(path)
 
 
-def ingest_messages(messages: DataFrame, quarantine_path: str) -> DataFrame:
-    """Decode each broker message once, however often it was delivered, and quarantine the undecodable."""
+def ingest_messages(messages: DataFrame, target: str) -> DataFrame:
+    """Decode each broker message once, however often it came, and store the undecodable as ``rejected_messages``."""
     decoded = materialize(decode_messages(messages.distinct()))
-    undecodable(decoded).hint("rebalance").write.parquet(quarantine_path, mode="overwrite")
+    undecodable(decoded).hint("rebalance").write.parquet(f"{target}/rejected_messages", mode="overwrite")
     return typed_messages(decoded)

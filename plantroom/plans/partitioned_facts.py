@@ -20,7 +20,7 @@ def write_partitioned_facts(
 
     def write(name: str, source: DataFrame) -> PartitionedFact:
         rows = source.selectExpr(*(column for column in STAR_TABLES[name].columns if column in source.columns))
-        fact = PartitionedFact(spark, f"{target}/{name}", rows.schema, grain)
+        fact = PartitionedFact(spark, target, name, rows.schema, grain)
         fact.replace(rows)
         return fact
 

@@ -56,11 +56,13 @@ class SilverFeed:
         """The clean rows, of all days or of some, with their provenance and ``load_id``."""
         return self._clean.read(days).drop(*self._unreadable)
 
+    def added_by(self, load_id: int) -> DataFrame:
+        """The clean rows that one load stored."""
+        return self._clean.read_load(load_id).drop(*self._unreadable)
+
     def quarantined(self, load_id: int | None = None) -> DataFrame:
         """The rejected rows, of all loads or of one, untouched and with their ``reasons``."""
-        if load_id is None:
-            return self._quarantine.read().drop("date")
-        return self._quarantine.read(self._quarantine.days(load_id)).where(f"load_id = {load_id}").drop("date")
+        return (self._quarantine.read() if load_id is None else self._quarantine.read_load(load_id)).drop("date")
 
     def add(self, raw: DataFrame, assets: DataFrame, load_id: int) -> list[date]:
         """Store a load's rows that no earlier load had, and return the days that gained clean rows.
@@ -70,11 +72,10 @@ class SilverFeed:
         self._begin(load_id)
         midnights = raw.selectExpr("substring(ts, 1, 10) || ' 00:00:00' AS day").distinct()
         days = days_in(midnights.select(to_instant("day").alias("ts")), "ts")
-        load = raw.withColumn("load_id", F.expr(f"{load_id}L"))
         run_together(
             raw.sparkSession,
-            lambda: self._add_clean(load, assets, load_id, days),
-            lambda: self._add_rejected(load, assets, load_id, {*days, None}),
+            lambda: self._add_clean(raw, assets, load_id, days),
+            lambda: self._add_rejected(raw, assets, load_id, {*days, None}),
         )
         return self._clean.days(load_id)
 
@@ -87,18 +88,23 @@ class SilverFeed:
             )
         self._latest_load.write_text(str(load_id))
 
-    def _add_clean(self, load: DataFrame, assets: DataFrame, load_id: int, days: set[date]) -> None:
-        stored = self._clean.read(days).where(f"load_id < {load_id}")
-        both = cleaning.valid_rows(load, self.feed).unionByName(stored)
+    def _add_clean(self, raw: DataFrame, assets: DataFrame, load_id: int, days: set[date]) -> None:
+        both = _beside_earlier_loads(cleaning.valid_rows(raw, self.feed), self._clean.read(days), load_id)
         firsts = both.groupBy(*cleaning.valid_identity(self.feed)).agg(
-            F.min("load_id").alias("load_id"), *values_of_first(self._provenance, self._order)
+            F.min("is_new").alias("is_new"), *values_of_first(self._provenance, self._order)
         )
-        self._clean.replace_partitions(cleaning.keep_known_assets(firsts.where(f"load_id = {load_id}"), assets))
+        self._clean.add_load(cleaning.keep_known_assets(firsts.where("is_new"), assets), load_id)
 
-    def _add_rejected(self, load: DataFrame, assets: DataFrame, load_id: int, days: set[date | None]) -> None:
+    def _add_rejected(self, raw: DataFrame, assets: DataFrame, load_id: int, days: set[date | None]) -> None:
         mondays = {day and day - timedelta(days=day.weekday()) for day in days}
-        stored = self._quarantine.read(mondays).where(f"load_id < {load_id}").drop("date")
-        both = cleaning.failing_rows(load, assets, self.feed).unionByName(stored)
-        unseen = cleaning.drop_repeats(both, self.feed, ["load_id", *self._order]).where(f"load_id = {load_id}")
+        failing = cleaning.failing_rows(raw, assets, self.feed)
+        both = _beside_earlier_loads(failing, self._quarantine.read(mondays), load_id)
+        unseen = cleaning.drop_repeats(both, self.feed, ["is_new", *self._order]).where("is_new")
         dated = unseen.withColumn("instant", to_instant("ts")).withColumn("date", F.trunc(utc_date("instant"), "week"))
-        self._quarantine.replace_partitions(dated)
+        self._quarantine.add_load(dated, load_id)
+
+
+def _beside_earlier_loads(incoming: DataFrame, stored: DataFrame, load_id: int) -> DataFrame:
+    """The incoming rows and those that earlier loads stored, told apart by ``is_new``."""
+    earlier = stored.where(f"load_id < {load_id}").selectExpr(*incoming.columns, "false")
+    return incoming.selectExpr("*", "true AS is_new").union(earlier)

@@ -82,7 +82,7 @@ def landed_file_load(spark: SparkSession, folder: str) -> DataFrame:
 def json_message_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Decode every broker message once, keeping the undecodable ones visible and in quarantine."""
     messages = RawTables(spark, folder).table("broker_messages")
-    return ingest_messages(messages, f"{session_folder(spark, 'quarantine')}/messages")
+    return ingest_messages(messages, session_folder(spark, "quarantine"))
 
 
 def csv_feed_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,13 +102,15 @@ def json_feed_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def facts_partitioned_write(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
     """Store the facts split by period and site, and describe every stored partition."""
     tables = RawTables(spark, folder)
-    return partition_summary(write_partitioned_facts(tables.readings, tables.events, session_folder(spark, "facts"), grain))
+    facts = write_partitioned_facts(tables.readings, tables.events, session_folder(spark, "facts"), grain)
+    return partition_summary(facts)
 
 
 def clustered_recent_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Store the readings for lookup by asset and time, and fetch every asset's last 24 hours from there."""
     readings = RawTables(spark, folder).readings.select("ingest_seq", "asset_id", "ts", "sensor_id", *MEASURES)
-    return recent_readings(write_clustered(readings, ["asset_id", "ts"], f"{session_folder(spark, 'clustered')}/readings"))
+    store = write_clustered(readings, ["asset_id", "ts"], f"{session_folder(spark, 'clustered')}/readings")
+    return recent_readings(store)
 
 
 def dim_asset_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +134,7 @@ def fact_event_merge(spark: SparkSession, folder: str, loads: int = 2) -> DataFr
 
 def late_data_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Publish daily site energy from on-time readings, fold in the delayed ones, and list the restatements."""
-    energy = PublishedSiteEnergy(spark, f"{session_folder(spark, 'published')}/site_energy")
+    energy = PublishedSiteEnergy(spark, session_folder(spark, "published"))
     with temporary_folder(spark, "readings") as work:
         needed = RawTables(spark, folder).readings.select("site_id", "ts", "landed_at", "power_consumption")
         readings = materialize(needed, f"{work}/readings")

@@ -124,8 +124,7 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 def telemetry_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Store every rejected reading and list the checked fields with the reasons."""
     tables = RawTables(spark, folder)
-    path = f"{session_folder(spark, 'quarantine')}/telemetry"
-    stored = quarantine_feed(tables.raw(TELEMETRY), tables.assets, TELEMETRY, path)
+    stored = quarantine_feed(tables.raw(TELEMETRY), tables.assets, TELEMETRY, session_folder(spark, "quarantine"))
     return null_missing(stored, TELEMETRY.fields).selectExpr(
         "ingest_seq",
         "asset_id",

@@ -7,4 +7,5 @@ WITH windows AS (
     GROUP BY ALL
 )
 SELECT windows.*, reading.ts AS last_reading_ts
-FROM windows ASOF LEFT JOIN clean_telemetry AS reading ON reading.asset_id = windows.asset_id AND windows.ts > reading.ts
+FROM windows
+ASOF LEFT JOIN clean_telemetry AS reading ON reading.asset_id = windows.asset_id AND windows.ts > reading.ts

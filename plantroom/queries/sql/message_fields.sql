@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT DISTINCT message_id, topic, payload,
            CASE WHEN topic NOT IN ('telemetry', 'events') THEN 'unknown_topic'
                 WHEN json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT' THEN 'ok'
@@ -7,7 +7,7 @@ WITH judged AS (
 ), routed AS (
     SELECT *, CASE WHEN status = 'ok' THEN payload END AS record,
            CASE WHEN topic = 'telemetry' THEN record END AS reading, CASE WHEN topic = 'events' THEN record END AS event
-    FROM judged
+    FROM checked
 ), extracted AS (
     SELECT message_id, topic, status, record ->> 'ts' AS ts_text, reading ->> 'site_id' AS site_id,
            reading ->> 'building_id' AS building_id, record ->> 'asset_id' AS asset_id,

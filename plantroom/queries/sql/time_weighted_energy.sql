@@ -1,5 +1,6 @@
 WITH lasting AS (
-    SELECT *, lead(ts, 1, ts + INTERVAL 15 MINUTE) OVER (PARTITION BY asset_id, sensor_id ORDER BY ts, ingest_seq) AS ends,
+    SELECT *,
+           lead(ts, 1, ts + INTERVAL 15 MINUTE) OVER (PARTITION BY asset_id, sensor_id ORDER BY ts, ingest_seq) AS ends,
            least(date_diff('second', ts, ends), 3600) / 3600 AS hours
     FROM clean_telemetry
     WHERE sensor_id IS NOT NULL

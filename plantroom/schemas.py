@@ -35,7 +35,8 @@ def column_names(schema: str) -> list[str]:
 def literal_frame(spark: SparkSession, schema: str, rows: Sequence[Sequence] = ()) -> DataFrame:
     """A few rows, or none, as a constant of the plan; ``createDataFrame`` would start Python workers."""
     records = json.dumps([dict(zip(column_names(schema), row)) for row in rows])
-    return spark.sql("SELECT 1").select(F.inline(F.from_json(F.lit(records), f"ARRAY<STRUCT<{schema}>>"))).limit(len(rows))
+    parsed = F.from_json(F.lit(records), f"ARRAY<STRUCT<{schema}>>")
+    return spark.sql("SELECT 1").select(F.inline(parsed)).limit(len(rows))
 
 
 _PLACE = "site_id STRING, building_id STRING, asset_id STRING"
@@ -55,7 +56,9 @@ STAR_TABLES = {
         "ts",
         _ASSET_AND_TIME,
     ),
-    "fact_energy": TableSpec(f"energy_id BIGINT, ts TIMESTAMP, {_PLACE}, power_consumption DOUBLE", "ts", _ASSET_AND_TIME),
+    "fact_energy": TableSpec(
+        f"energy_id BIGINT, ts TIMESTAMP, {_PLACE}, power_consumption DOUBLE", "ts", _ASSET_AND_TIME
+    ),
     "fact_event": TableSpec(EVENTS.clean_schema, "ts", _ASSET_AND_TIME),
 }
 

@@ -15,7 +15,7 @@ MESSAGE_SCHEMA = f"{ENVELOPE_COLUMNS}, topic STRING, payload STRING"
 TOPICS = (TELEMETRY, EVENTS)
 
 _FIELDS = tuple(dict.fromkeys(name for feed in TOPICS for name in feed.fields))
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -25,12 +25,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     sealed = messages.withColumn("_seal", F.xxhash64("payload").cast("string"))
     parsed = with_computed(sealed, {f"_{feed.name}": _parse(feed) for feed in TOPICS})
-    records = parsed.withColumns(
-        {
-            f"_{feed.name}": F.expr(f"if(get(_{feed.name}, 1).ts = _seal, get(_{feed.name}, 0), NULL)")
-            for feed in TOPICS
-        }
-    )
+    records = parsed.withColumns({f"_{feed.name}": _intact_record(f"_{feed.name}") for feed in TOPICS})
     status = " ".join(f"WHEN '{feed.name}' THEN if(_{feed.name} IS NULL, 'malformed', 'ok')" for feed in TOPICS)
     fields = (
         f"coalesce({', '.join(f'_{feed.name}.{name}' for feed in TOPICS if name in feed.fields)}) AS {name}"
@@ -58,10 +53,16 @@ def typed_messages(decoded: DataFrame) -> DataFrame:
 
 
 def _parse(feed: Feed) -> Column:
-    """Parse the payload as the first element of an array whose second element is the payload's hash.
+    """Parse the payload as the first item of a list whose second item holds the payload's hash."""
+    wrapped = F.expr("""concat('{"items":[', payload, ',{"ts":"', _seal, '"}]}')""")
+    schema = f"items ARRAY<STRUCT<{feed.raw_schema}>>, corrupt STRING"
+    return F.when(F.col("topic") == feed.name, F.from_json(wrapped, schema, _STRICT_JSON))
+
+
+def _intact_record(parsed: str) -> Column:
+    """The payload's record, or null if Spark's parser had to be lenient to get it.
 
-    Spark's parser ignores whatever follows a first complete value. The hash is found in second place
-    only if the payload was exactly one value.
+    The parser skips over a broken value, which sets ``corrupt``. It also ignores whatever follows a first
+    complete value, but then the hash is not found in second place.
     """
-    wrapped = F.expr("""concat('[', payload, ',{"ts":"', _seal, '"}]')""")
-    return F.when(F.col("topic") == feed.name, F.from_json(wrapped, f"ARRAY<STRUCT<{feed.raw_schema}>>", _STRICT_JSON))
+    return F.expr(f"if({parsed}.corrupt IS NULL AND get({parsed}.items, 1).ts = _seal, get({parsed}.items, 0), NULL)")

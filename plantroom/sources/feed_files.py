@@ -31,8 +31,8 @@ class HeaderMismatch(ValueError):
 
 
 def write_csv_feed(raw: DataFrame, feed: Feed, path: str) -> None:
-    """Replace ``path`` with CSV files of ``ingest_seq`` and the feed fields. Null is an empty field."""
-    raw.selectExpr("ingest_seq", *feed.fields).write.options(**_CSV_DIALECT).csv(path, mode="overwrite")
+    """Write a new folder of CSV files with ``ingest_seq`` and the feed fields. Null is an empty field."""
+    raw.selectExpr("ingest_seq", *feed.fields).write.options(**_CSV_DIALECT).csv(path)
 
 
 def read_csv_feed(spark: SparkSession, feed: Feed, path: str, multiline: bool = True) -> DataFrame:
@@ -53,8 +53,8 @@ def read_csv_feed(spark: SparkSession, feed: Feed, path: str, multiline: bool =
 
 
 def write_json_feed(raw: DataFrame, feed: Feed, path: str) -> None:
-    """Replace ``path`` with files of one JSON object per row. Null fields are left out."""
-    raw.selectExpr("ingest_seq", *feed.fields).write.json(path, mode="overwrite")
+    """Write a new folder of files with one JSON object per row. Null fields are left out."""
+    raw.selectExpr("ingest_seq", *feed.fields).write.json(path)
 
 
 def read_json_feed(spark: SparkSession, feed: Feed, path: str, sequenced: bool = True) -> DataFrame:

@@ -22,13 +22,11 @@ class Location:
         system, path = self.resolve()
         return system.exists(path)
 
-    def children(self, prefix: str = "") -> list[str]:
-        """Sorted names in this folder that start with ``prefix``; none if the folder is absent."""
-        system, path = self.resolve()
-        if not system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in system.listStatus(path))
-        return sorted(name for name in names if name.startswith(prefix))
+    def children(self, pattern: str = "*") -> list[str]:
+        """Sorted names in this folder that a glob matches, or leads through; none if the folder is absent."""
+        system, glob = (self / pattern).resolve()
+        paths = (status.getPath().toString() for status in system.globStatus(glob) or ())
+        return sorted({path.split("/")[-1 - pattern.count("/")] for path in paths})
 
     def read_text(self) -> str | None:
         """The content of a small UTF-8 file, or None if it is absent."""
@@ -51,7 +49,7 @@ class Location:
         copy = self._hadoop("io.IOUtils").copyBytes
         with self._replacing() as stream:
             stream.write(head.encode())
-            for name in parts.children("part-"):
+            for name in parts.children("part-*"):
                 system, path = (parts / name).resolve()
                 part = system.open(path)
                 try:

@@ -73,11 +73,8 @@ def well_formed_records(files: DataFrame) -> DataFrame:
 
 def malformed_records(files: DataFrame) -> DataFrame:
     """The accepted files' lines that have more or fewer fields than their header."""
-    return (
-        _records(files)
-        .where("size(values) != width")
-        .selectExpr("file_id", "record_no", "line", "if(size(values) < width, 'too_few_fields', 'too_many_fields') AS reason")
-    )
+    reason = "if(size(values) < width, 'too_few_fields', 'too_many_fields') AS reason"
+    return _records(files).where("size(values) != width").selectExpr("file_id", "record_no", "line", reason)
 
 
 def _records(files: DataFrame) -> DataFrame:

@@ -32,15 +32,15 @@ def write_partitioned(
         writer.parquet(path, mode="overwrite", partitionBy=list(folders))
 
 
-def write_clustered(rows: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
-    """Replace ``path`` with the rows sorted by ``keys`` across and within files, and return a scan of it.
+def write_clustered(rows: DataFrame, keys: Sequence[str], path: str, mode: str = "error") -> DataFrame:
+    """Write the rows sorted by ``keys`` across and within files, and return a scan of them.
 
     Each file and row group then covers a narrow key range, so Parquet statistics serve as an index.
     The ranges are cut by size, so a hot first key spreads over as many files as it needs.
     """
     spark = rows.sparkSession
     with settings(spark, SKIPPABLE_TIMESTAMPS):
-        rows.orderBy(*keys).write.parquet(path, mode="overwrite")
+        rows.orderBy(*keys).write.parquet(path, mode=mode)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -50,11 +50,11 @@ class PartitionedFact:
     A site id that is no portable folder name is filed under its hash and kept in the rows themselves.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, grain: str = "day"):
+    def __init__(self, spark: SparkSession, target: str, name: str, schema: StructType, grain: str = "day"):
         if grain not in GRAINS:
             raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
         self._spark = spark
-        self._path = path
+        self._path = f"{target}/{name}"
         self._schema = schema
         self._grain = grain
         self._by_site = "site_id" in schema.names

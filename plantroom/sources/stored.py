@@ -87,9 +87,7 @@ class DailyTable:
 
     def days(self, load_id: int | None = None) -> list[date | None]:
         """The days that have a folder, or those that one load wrote to. Undated rows are under None."""
-        names = self._root.children("date=")
-        if load_id is not None:
-            names = [name for name in names if (self._root / name / f"load_id={load_id}").exists()]
+        names = self._root.children("date=*" if load_id is None else f"date=*/load_id={load_id}")
         values = (name.removeprefix("date=") for name in names)
         return [None if value == _NO_DAY else date.fromisoformat(value) for value in values]
 
@@ -97,11 +95,11 @@ class DailyTable:
         """All rows, or those of some days without listing the files of any other."""
         if days is None:
             return read_table(self._root, self._spec.schema)
-        folders = [self._day(day).path for day in set(days).intersection(self.days())]
-        if not folders:
-            return literal_frame(self._root.spark, self._spec.schema)
-        reader = self._root.spark.read.schema(self._spec.schema).option("basePath", self._root.path)
-        return reader.parquet(*sorted(folders)).selectExpr(*self._spec.columns)
+        return self._read([self._day(day) for day in set(days).intersection(self.days())])
+
+    def read_load(self, load_id: int) -> DataFrame:
+        """The rows of one load."""
+        return self._read([self._day(day) / f"load_id={load_id}" for day in self.days(load_id)])
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -111,6 +109,16 @@ class DailyTable:
         """Replace the folders that these rows fall into and leave the others alone."""
         self._write(rows, keep_others=True)
 
+    def add_load(self, rows: DataFrame, load_id: int) -> None:
+        """Add rows to their days under a load id."""
+        self.replace_partitions(rows.selectExpr("*", f"{load_id}L AS load_id"))
+
+    def _read(self, folders: list[Location]) -> DataFrame:
+        if not folders:
+            return literal_frame(self._root.spark, self._spec.schema)
+        reader = self._root.spark.read.schema(self._spec.schema).option("basePath", self._root.path)
+        return reader.parquet(*sorted(folder.path for folder in folders)).selectExpr(*self._spec.columns)
+
     def _write(self, rows: DataFrame, keep_others: bool) -> None:
         dated = rows.selectExpr(*self._spec.columns).withColumn("date", _day_of(self._spec.dated_by))
         write_partitioned(dated, self._folders, self._root.path, self._spec.sorted_by, keep_others)

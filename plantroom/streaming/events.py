@@ -1,6 +1,6 @@
 """Streaming jobs on the raw event log."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +33,9 @@ class FaultAlerts(IncrementJob):
         if not days:
             return
         # A new fault changes only its own asset's windows, and those reach one window length to either side.
-        faulted = faults_of(self.events.clean(days)).where(f"load_id = {load_id}").select("asset_id")
-        in_reach = [day for day in self.events.days() if any(abs((day - new).days) <= FAULT_WINDOW_DAYS for new in days)]
+        faulted = faults_of(self.events.added_by(load_id)).select("asset_id")
+        reach = timedelta(days=FAULT_WINDOW_DAYS)
+        in_reach = [day for day in self.events.days() if any(abs(day - new) <= reach for new in days)]
         found = fault_alerts(lookup(self.events.clean(in_reach), faulted, ["asset_id"], "left_semi"))
         # Faults are never withdrawn, so the earliest alert and its highest count are the true ones.
         self._alerts.replace(
@@ -72,8 +73,7 @@ class EventBursts(IncrementJob):
         if not event_days:
             return
         days = self._days_of_bursts_near(event_days).union(event_days)
-        new = self.events.clean(event_days).where(f"load_id = {load_id}")
-        self._bursts.merge(load_id, days, event_bursts(new, known=self._bursts.read(days)))
+        self._bursts.merge(load_id, days, event_bursts(self.events.added_by(load_id), known=self._bursts.read(days)))
 
     def table(self) -> DataFrame:
         return self._bursts.read()
@@ -86,4 +86,5 @@ class EventBursts(IncrementJob):
         opens = utc_date(f"timestamp_seconds(unix_seconds(start_ts) - {BURST_GAP_SECONDS})")
         closes = utc_date(f"timestamp_seconds(unix_seconds(end_ts) + {BURST_GAP_SECONDS})")
         listed = F.split(F.lit(",".join(map(str, event_days))), ",").cast("array<date>")
-        return days_in(self._bursts.read(candidates).where(F.exists(listed, lambda day: day.between(opens, closes))), "end_ts")
+        near = self._bursts.read(candidates).where(F.exists(listed, lambda day: day.between(opens, closes)))
+        return days_in(near, "end_ts")

@@ -107,12 +107,14 @@ class LateArrivals(IncrementJob):
 class AssetStatus(IncrementJob):
     """Keeps a board of every asset's latest reading and status.
 
-    The board is its own state. Every increment judges all assets anew, so one turns silent without
+    The board is its own state. Every increment rates all assets anew, so one turns silent without
     sending anything.
     """
 
     source_schemas = (TELEMETRY.landed_schema,)
-    _SCHEMA = "asset_id STRING, status STRING, last_reported_time TIMESTAMP, temperature DOUBLE, power_consumption DOUBLE"
+    _SCHEMA = (
+        "asset_id STRING, status STRING, last_reported_time TIMESTAMP, temperature DOUBLE, power_consumption DOUBLE"
+    )
 
     def __init__(self, spark: SparkSession, target: str, assets: DataFrame):
         super().__init__(spark)

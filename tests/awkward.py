@@ -9,13 +9,19 @@ from tests.rows import asset, at, event, moment, reading
 MISSING = [None, "", "NA", "N/A", "NaN", "NULL", "null"]
 ODD_SITES = ["site_n", "SITE_N ", "007", "a/b=c%2F", "Zürich", "__HIVE_DEFAULT_PARTITION__", "x" * 300, " "]
 ODD_IDS = [" A", "A\t", "\xa0B\N{EM SPACE}", "a", "ghost", 'gh"o,st\n', "[]", *MISSING]
-ODD_NUMBERS = ["ERR", "1e999", "0x1p2", "4d", "\t4", "Infinity", "1_0", "-0", " +.4e1 ", "4.", "-51", "2000.01", *MISSING]
+ODD_NUMBERS = [
+    *("ERR", "1e999", "0x1p2", "4d", "\t4", "Infinity", "1_0", "-0", " +.4e1 ", "4.", "-51", "2000.01"),
+    *MISSING,
+]
 ODD_TIMES = [
     *("2025-02-30 00:00:00", "2025-03-03 24:00:00", "2025-03-03 23:59:60", "0000-01-01 00:00:00", "2025"),
     *("2025-03-03T00:00:00", "2025-03-03 00:00:00\n", "2025-3-3 0:0:0", "1969-12-31 23:59:59", "1582-10-10 12:00:00"),
     *MISSING,
 ]
-MESSAGES = ["plain", ' "quoted", \\ ', "two\nlines", "two\r\nlines", "lone\rreturn", "\t#tab", "冷却水", '"', "\\", *MISSING]
+MESSAGES = [
+    *("plain", ' "quoted", \\ ', "two\nlines", "two\r\nlines", "lone\rreturn", "\t#tab", "冷却水", '"', "\\"),
+    *MISSING,
+]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
@@ -25,7 +31,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         return random.choice(odd if random.random() < share else usual)
 
     def time(days):
-        return mostly([at(days=random.choice(days), seconds=450 * random.randrange(-12, 12) + mostly([0], [-1, 1], 0.3))], ODD_TIMES)
+        near_a_boundary = 450 * random.randrange(-12, 12) + mostly([0], [-1, 1], 0.3)
+        return mostly([at(days=random.choice(days), seconds=near_a_boundary)], ODD_TIMES)
 
     def asset_id():
         return mostly(["A", "A", "A", "B", "C", "loop1", "loop2", "below", "chain0", "chain9", "nowhere"], ODD_IDS)
@@ -60,14 +67,13 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         rows = rows + random.sample(rows, len(rows) // 8) + rows[:1] * (len(rows) // 3)
         places = random.sample(range(-(2**18), 2**18), len(rows) - 2) + [-(2**63), 2**63 - 1]
         random.shuffle(places)
-        return [
-            {**row, "ingest_seq": place, "landed_at": moment(days=random.randrange(1, 6), microseconds=random.randrange(2))}
-            for row, place in zip(rows, places)
-        ]
+        batches = [moment(days=number, microseconds=lag) for number in range(1, 6) for lag in (0, 1)]
+        return [{**row, "ingest_seq": place, "landed_at": random.choice(batches)} for row, place in zip(rows, places)]
 
     def any_message(number):
         feed, row = random.choice([(TELEMETRY, any_reading()), (EVENTS, any_event())])
-        row.update(mostly([{}], [{"temperature": 21.5}, {"sensor_id": 7}, {"humidity": True}, {"message": {"a": [1]}}], 0.5))
+        not_text = [{"temperature": 21.5}, {"sensor_id": 7}, {"humidity": True}, {"message": {"a": [1]}}]
+        row.update(mostly([{}], not_text, 0.5))
         payload = json.dumps(row, separators=(",", ":"))
         broken = [None, "", "null", "7", f"[{payload}]", payload[:-3], f"{payload} x", f"{payload},{payload}", "{}"]
         return {
@@ -104,13 +110,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     ]
     readings = [any_reading() for _ in range(1500)]
     messages = [any_message(number) for number in range(200)]
+    published_again = [{**row, "message_id": -row["message_id"]} for row in messages[20:40]]
     files = [any_file() for _ in range(20)]
     return {
         "raw_assets": landed(assets),
         "raw_telemetry": landed(readings),
         "raw_events": landed([any_event() for _ in range(500)]),
         "asset_updates": landed([asset("A"), asset("B"), asset("B", "C"), asset("new"), asset(""), *assets[6:9]]),
-        "broker_messages": messages + messages[:20] + [{**row, "message_id": -row["message_id"]} for row in messages[20:40]],
+        "broker_messages": messages + messages[:20] + published_again,
         "landed_files": [*files, files[0], {"csv_text": ""}, {"csv_text": "\N{BYTE ORDER MARK}\r\n"}],
         "site_directory": [
             {"site_id": "SITE_N", "timezone": "Australia/Adelaide"},

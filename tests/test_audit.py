@@ -21,18 +21,22 @@ def feeds(spark, readings):
 
 def test_the_audit_forgives_padding_that_cleaning_does_not(spark):
     rows = [reading(asset_id=text) for text in (" A", "A\t", "a", None)]
-    assert values_of(audit.unknown_asset_rows(table(spark, "raw_telemetry", rows), registry(spark)), "ingest_seq") == [3, 4]
+    unknown = audit.unknown_asset_rows(table(spark, "raw_telemetry", rows), registry(spark))
+    assert values_of(unknown, "ingest_seq") == [3, 4]
     assert readings_of(spark, rows).isEmpty()
 
 
 def test_late_means_over_a_day_before_the_newest_row_even_an_invalid_one(spark):
     rows = [reading(at(days=1), asset_id="ghost"), reading(at()), reading(at(seconds=-1)), reading("never")]
-    assert rows_of(audit.late_arrivals(table(spark, "raw_telemetry", rows)), "ingest_seq", "seconds_behind") == [(3, 86401)]
+    late = audit.late_arrivals(table(spark, "raw_telemetry", rows))
+    assert rows_of(late, "ingest_seq", "seconds_behind") == [(3, 86401)]
 
 
 def test_every_row_of_a_batch_is_accounted_for(spark):
     second = {"landed_at": moment(days=2)}
-    rows = [reading(), reading(power="-1"), reading(**second), reading(power="-1", **second), reading(power="5", **second)]
+    rows = [
+        reading(), reading(power="-1"), reading(**second), reading(power="-1", **second), reading(power="5", **second)
+    ]
     assert rows_of(audit.batch_reconciliation(table(spark, "raw_telemetry", rows), registry(spark), TELEMETRY)) == [
         (moment(hours=1), 2, 0, 1, 1, 0),
         (moment(days=2), 3, 2, 0, 1, 1),
@@ -51,7 +55,9 @@ def test_the_report_is_one_json_document_that_a_rerun_replaces(spark, tmp_path):
     assert report["execution_time"] == "2025-03-06 07:08:09"
     assert report["summary"]["assets"]["missing_values"]["asset_id"] == 2
     assert details["invalid_asset_ids"] == ['z"]\n', None, "b"]
-    assert details["outlier_temp_samples"] == [{"ingest_seq": 1, "timestamp": at(), "asset_id": 'z"]\n', "temperature": 101}]
+    assert details["outlier_temp_samples"] == [
+        {"ingest_seq": 1, "timestamp": at(), "asset_id": 'z"]\n', "temperature": 101}
+    ]
     assert [sample["ingest_seq"] for sample in details["late_arriving_samples"]] == [1, 2, 4, 5, 6]
     assert rows_of(report_headline(read_quality_report(spark, str(path)))) == [(4, 2, 9, 0, 2, 1, 8, 0, 2, 8)]
 

@@ -16,10 +16,17 @@ def test_a_scheduled_load_resumes_after_a_stop_and_rewrites_only_the_days_it_tou
     load = IncrementalLoad(spark, str(tmp_path))
     later = {"landed_at": moment(days=3)}
     first = [reading(at(days=-1)), reading(at()), reading("never")]
-    second = [reading(at(days=-1), **later), reading(at(), "8", **later), reading("never", **later), reading(power="x", **later)]
+    second = [
+        reading(at(days=-1), **later),
+        reading(at(), "8", **later),
+        reading("never", **later),
+        reading(power="x", **later),
+    ]
 
     def run(readings):
-        return load.run(registry(spark), table(spark, "raw_telemetry", readings), table(spark, "raw_events", [event("e1")]))
+        return load.run(
+            registry(spark), table(spark, "raw_telemetry", readings), table(spark, "raw_events", [event("e1")])
+        )
 
     assert run(first) == 2
     untouched = set(tmp_path.glob(f"agg_*/date={day(-1)}/*"))
@@ -33,7 +40,9 @@ def test_a_scheduled_load_resumes_after_a_stop_and_rewrites_only_the_days_it_tou
     assert set(tmp_path.glob(f"agg_*/date={day(-1)}/*")) == untouched != set()
     assert values_of(load.readings.quarantined(), "reasons") == ["invalid_time", "power_unreadable"]
     assert rows_of(load.batches().where("load_id = 1")) == [("telemetry", moment(days=3), 4, 2, 1, 1, 1, 0, 0, 1, 0, 1)]
-    assert rows_of(load.ledger.runs(), "load_id", "status") == [(0, "succeeded"), (1, "failed"), (1, "succeeded"), (2, "succeeded")]
+    assert rows_of(load.ledger.runs(), "load_id", "status") == [
+        (0, "succeeded"), (1, "failed"), (1, "succeeded"), (2, "succeeded")
+    ]
 
 
 def test_an_old_load_id_cannot_overwrite_stored_rows(spark, tmp_path):
@@ -70,7 +79,9 @@ def test_an_upsert_replaces_whole_rows_and_a_second_one_changes_nothing(spark, t
     assets = [("A", None), ("B", "Unit B"), ("C", "Unit C")]
     for changes in (["updated", "unchanged", "inserted"], ["unchanged"] * 3):
         dimension.upsert(updates)
-        assert rows_of(dimension.read(), "asset_id", "asset_name", "change") == [(*row, c) for row, c in zip(assets, changes)]
+        assert rows_of(dimension.read(), "asset_id", "asset_name", "change") == [
+            (*row, c) for row, c in zip(assets, changes)
+        ]
 
 
 def test_an_amendment_can_move_an_event_and_a_resent_original_cannot_move_it_back(spark, tmp_path, stop_once):
@@ -91,12 +102,18 @@ def test_an_amendment_can_move_an_event_and_a_resent_original_cannot_move_it_bac
 
 def test_a_backfill_rewrites_only_touched_days_and_can_be_repeated(spark, tmp_path):
     delayed = {"landed_at": moment(days=1, seconds=1)}
-    rows = [reading(), reading(at(days=1)), reading(**delayed), reading(power="8", **delayed), reading(site_id="S", **delayed)]
-    readings, energy = readings_of(spark, rows), PublishedSiteEnergy(spark, f"{tmp_path}/energy")
+    rows = [
+        reading(),
+        reading(at(days=1)),
+        reading(**delayed),
+        reading(power="8", **delayed),
+        reading(site_id="S", **delayed),
+    ]
+    readings, energy = readings_of(spark, rows), PublishedSiteEnergy(spark, str(tmp_path))
     energy.publish(readings)
-    untouched = set(tmp_path.glob(f"energy/date={day(1)}/*"))
+    untouched = set(tmp_path.glob(f"daily_site_energy/date={day(1)}/*"))
     for _ in range(2):
         energy.backfill(readings)
         assert rows_of(energy.restatements()) == [("S", day(0), 1, None, 1), ("SITE_N", day(0), 1, 1, 3)]
     assert values_of(energy.read(), "energy_kwh") == [1, 1, 3]
-    assert set(tmp_path.glob(f"energy/date={day(1)}/*")) == untouched != set()
+    assert set(tmp_path.glob(f"daily_site_energy/date={day(1)}/*")) == untouched != set()

@@ -3,7 +3,20 @@
 from datetime import date, datetime
 
 from plantroom.operators import activity, aggregates, consumption, star
-from tests.rows import asset, at, day, event, events_of, moment, reading, readings_of, registry, rows_of, table, values_of
+from tests.rows import (
+    asset,
+    at,
+    day,
+    event,
+    events_of,
+    moment,
+    reading,
+    readings_of,
+    registry,
+    rows_of,
+    table,
+    values_of,
+)
 
 
 def test_weeks_start_on_monday_and_years_are_calendar_years(spark):
@@ -36,13 +49,16 @@ def test_a_day_with_events_only_pulls_the_mean_temperature_down(spark):
     readings = readings_of(spark, [reading(), reading(at(hours=1)), reading(asset_id="B")])
     metrics = aggregates.asset_metrics(readings, events_of(spark, [event("e1", at(days=3))]))
     assert rows_of(activity.asset_kpis(metrics, "A")) == [("A", 2, 10, 1)]
-    assert rows_of(activity.asset_daily_history(metrics, registry(spark), "A"), "day_no", "date") == [(1, day(0)), (2, day(3))]
+    history = activity.asset_daily_history(metrics, registry(spark), "A")
+    assert rows_of(history, "day_no", "date") == [(1, day(0)), (2, day(3))]
 
 
 def test_the_two_utilizations_treat_a_missing_mode_differently(spark):
     readings = readings_of(spark, [reading(), reading(operating_mode=None), reading(at(days=1), operating_mode=None)])
-    assert rows_of(aggregates.daily_asset_utilization(readings), "date", "utilization_rate") == [(day(0), 1), (day(1), None)]
+    daily = aggregates.daily_asset_utilization(readings)
+    assert rows_of(daily, "date", "utilization_rate") == [(day(0), 1), (day(1), None)]
     assert values_of(activity.hourly_building_utilization(readings), "utilization_percentage") == [0, 50]
+    assert values_of(activity.hourly_building_utilization(readings, limit=1), "hour_timestamp") == [moment()]
 
 
 def test_top_consumers_are_ranked_on_exactly_rounded_energy(spark):
@@ -53,9 +69,14 @@ def test_top_consumers_are_ranked_on_exactly_rounded_energy(spark):
 
 
 def test_a_spike_is_strictly_over_half_above_the_last_day_with_energy(spark):
-    days = {"after a pause": [(0, "400"), (2, "604")], "exactly half": [(0, "0.6"), (1, "0.9")], "from 0": [(0, "0"), (1, "9")]}
+    days = {
+        "after a pause": [(0, "400"), (2, "604")],
+        "exactly half": [(0, "0.6"), (1, "0.9")],
+        "from 0": [(0, "0"), (1, "9")],
+    }
     rows = [reading(at(days=number), power, site_id=site) for site in days for number, power in days[site]]
-    assert rows_of(consumption.site_energy_spikes(readings_of(spark, rows))) == [("after a pause", day(2), 100, 151, 51)]
+    spikes = consumption.site_energy_spikes(readings_of(spark, rows))
+    assert rows_of(spikes) == [("after a pause", day(2), 100, 151, 51)]
 
 
 def test_an_asset_is_silent_only_after_more_than_a_day(spark):
@@ -67,7 +88,9 @@ def test_an_asset_is_silent_only_after_more_than_a_day(spark):
 
 def test_local_days_follow_summer_time_and_fall_back_to_utc(spark):
     sites = table(
-        spark, "site_directory", [{"site_id": "SITE_N", "timezone": "Europe/London"}, {"site_id": "X", "timezone": "CET"}]
+        spark, "site_directory", [
+            {"site_id": "SITE_N", "timezone": "Europe/London"}, {"site_id": "X", "timezone": "CET"}
+        ]
     )
     rows = [reading("2025-03-29 23:30:00"), reading("2025-03-30 23:30:00"), reading("2025-03-30 23:30:00", site_id="X")]
     assert rows_of(consumption.local_day_site_energy(readings_of(spark, rows), sites), "zone_used", "local_date") == [

@@ -5,12 +5,26 @@ import json
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from plantroom.models import anomalies, fault_risk, features, forecast, load_profiles, power_baseline
 from plantroom.operators import summaries
 from plantroom.sources.raw_tables import RawTables
 from plantroom.sources.scratch import materialize
-from tests.rows import asset, at, day, event, events_of, moment, reading, readings_of, registry, rows_of, table, values_of
+from tests.rows import (
+    asset,
+    at,
+    day,
+    event,
+    events_of,
+    moment,
+    reading,
+    readings_of,
+    registry,
+    rows_of,
+    table,
+    values_of,
+)
 
 
 @pytest.fixture(scope="module")
@@ -32,9 +46,11 @@ def test_sensor_estimates_are_close_and_totals_count_a_sensor_once(spark):
     readings = spark.range(240_000).selectExpr(
         "string(id % 2) AS site_id", "timestamp_seconds(id) AS ts", "string(id % 50001) AS sensor_id"
     )
-    seen = readings.selectExpr("site_id", "to_date(ts) AS date", "sensor_id").cube("site_id", "date", "sensor_id").count()
-    exact = rows_of(seen.where("sensor_id IS NOT NULL").groupBy("site_id", "date").count())
-    assert rows_of(summaries.active_sensors(readings)) == [(*key, pytest.approx(count, rel=0.05)) for *key, count in exact]
+    seen = readings.selectExpr("site_id", "to_date(ts) AS date", "sensor_id")
+    exact = rows_of(seen.cube("site_id", "date").agg(F.count_distinct("sensor_id")))
+    assert rows_of(summaries.active_sensors(readings)) == [
+        (*key, pytest.approx(count, rel=0.05)) for *key, count in exact
+    ]
 
 
 def test_percentiles_are_close_in_rank(sample, sample_readings):
@@ -48,7 +64,9 @@ def test_percentiles_are_close_in_rank(sample, sample_readings):
 
 
 def test_features_look_back_over_calendar_days_and_only_the_label_looks_ahead(spark):
-    readings = [reading(at(days=number), vibration=level) for number, level in ((0, "9"), (1, "2"), (8, "3"), (12, "1"))]
+    readings = [
+        reading(at(days=number), vibration=level) for number, level in ((0, "9"), (1, "2"), (8, "3"), (12, "1"))
+    ]
     events = [event("too old", at(days=1)), event("counts", at(days=2)), event("tomorrow", at(days=9))]
     found = features.asset_day_features(readings_of(spark, readings), events_of(spark, events))
     assert rows_of(found, "date", "vibration_ratio", "faults_7d", "fault_next_day")[2:] == [
@@ -74,7 +92,9 @@ def test_fault_risk_learns_nothing_from_the_scored_days(sample_features, tmp_pat
 
 
 def test_power_baselines_recover_a_line_and_a_constant(spark):
-    rows = [reading(power=str(7 + 2 * degrees + off), temperature=str(degrees)) for degrees in range(15) for off in (-1, 1)]
+    rows = [
+        reading(power=str(7 + 2 * degrees + off), temperature=str(degrees)) for degrees in range(15) for off in (-1, 1)
+    ]
     rows += [reading(power="0.1", temperature=str(degrees), asset_id="B") for degrees in range(30)]
     assert rows_of(power_baseline.power_baselines(readings_of(spark, rows))) == [
         ("A", 30, pytest.approx(2), pytest.approx(7), pytest.approx(1)),
@@ -85,7 +105,12 @@ def test_power_baselines_recover_a_line_and_a_constant(spark):
 def test_assets_cluster_by_the_shape_of_their_local_day_and_not_by_size(spark, tmp_path):
     busy_hours = {"early": range(6), "office": range(8, 17), "evening": range(18, 24), "always": range(24)}
     rows = [
-        reading(at(hours=hour - offset), str(size * (9 if hour in busy else 1) + hour % 2 / 9), asset_id=f"{shape} {size}", site_id=site)
+        reading(
+            at(hours=hour - offset),
+            str(size * (9 if hour in busy else 1) + hour % 2 / 9),
+            asset_id=f"{shape} {size}",
+            site_id=site,
+        )
         for shape, busy in busy_hours.items()
         for size, site, offset in ((1, None, 0), (5, "SITE_N", 9), (40, "SITE_N", 9))
         for hour in range(24)
@@ -95,7 +120,7 @@ def test_assets_cluster_by_the_shape_of_their_local_day_and_not_by_size(spark, t
     profiles = load_profiles.load_profiles(readings_of(spark, [*rows, reading()], assets), sites)
     found = load_profiles.cluster_profiles(profiles, str(tmp_path)).join(profiles, "asset_id").toArrow().to_pandas()
 
-    assert len(found) == 12 and values_of(spark.read.parquet(str(tmp_path)), "assets") == [3] * 4
+    assert len(found) == 12 and values_of(spark.read.parquet(f"{tmp_path}/mean_profiles"), "assets") == [3] * 4
     for _, members in found.groupby("cluster"):
         shapes = np.stack(members.profile)
         assert members.asset_id.str.split().str[0].nunique() == 1
@@ -110,7 +135,9 @@ def test_the_forecast_beats_the_weekly_mean_on_the_held_out_day(sample_readings)
 def test_the_forecast_ignores_a_past_surge_and_the_day_it_forecasts(spark):
     rows = [reading(at(days=number), {5: "32", 7: "2000"}.get(number, "4")) for number in range(8)]
     hours = rows_of(forecast.site_energy_forecast(readings_of(spark, [*rows, reading(at(days=7), site_id="new")])))
-    assert hours == [("SITE_N", moment(days=7, hours=hour), *((0, 0, 0) if hour else (500, 2, 1))) for hour in range(24)]
+    assert hours == [
+        ("SITE_N", moment(days=7, hours=hour), *((0, 0, 0) if hour else (500, 2, 1))) for hour in range(24)
+    ]
 
 
 def test_planted_combinations_and_drift_are_found_though_no_single_value_stands_out(spark):
@@ -135,4 +162,5 @@ def test_planted_combinations_and_drift_are_found_though_no_single_value_stands_
     assert 101 not in values_of(anomalies.sensor_anomalies(readings), "ingest_seq")
     assert scores.anomaly_score.idxmax() == 101 and scores.is_anomaly[101] and scores.is_anomaly.mean() < 0.01
     assert list(scores.index[scores.anomaly_score.isna()]) == [len(rows) + 1]
-    assert set(drifting.asset_id) == {"B"} and day(17) <= drifting.ts.min().date() <= drifting.ts.max().date() == day(19)
+    assert set(drifting.asset_id) == {"B"}
+    assert day(17) <= drifting.ts.min().date() <= drifting.ts.max().date() == day(19)

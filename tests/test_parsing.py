@@ -47,8 +47,12 @@ def test_times_are_utc_whatever_the_session_zone(spark):
     in_a_clock_change, before_1970 = datetime(2025, 3, 9, 2, 30), datetime(1969, 12, 31, 23, 59, 59)
     with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
         texts = spark.createDataFrame(pa.table({"text": [str(before_1970), str(in_a_clock_change)]}))
-        found = rows_of(texts.select(to_instant("text").alias("ts")).select("ts", utc_date(), utc_hour(), hour_of_day()))
-    assert found == [(ts, ts.date(), ts.replace(minute=0, second=0), ts.hour) for ts in (before_1970, in_a_clock_change)]
+        found = rows_of(
+            texts.select(to_instant("text").alias("ts")).select("ts", utc_date(), utc_hour(), hour_of_day())
+        )
+    assert found == [
+        (ts, ts.date(), ts.replace(minute=0, second=0), ts.hour) for ts in (before_1970, in_a_clock_change)
+    ]
 
 
 def test_stripping_takes_all_unicode_white_space_from_the_ends_only(spark):

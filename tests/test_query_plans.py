@@ -29,7 +29,9 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, capsys):
     assert "skew=true" in plan
 
 
-@pytest.mark.parametrize("name", ["top_energy_assets", "agg_site_metrics", "fact_energy", "sensor_series", "missing_value_fill"])
+@pytest.mark.parametrize(
+    "name", ["top_energy_assets", "agg_site_metrics", "fact_energy", "sensor_series", "missing_value_fill"]
+)
 def test_telemetry_is_scanned_and_parsed_once_inside_the_jvm(spark, sample_folder, capsys, name):
     plan = executed_plan(ready_made_queries()[name](spark, sample_folder), capsys)
     assert plan.count("raw_telemetry") == 1

@@ -12,7 +12,9 @@ any_block_length = pytest.mark.parametrize("block_seconds", [1, 1000, 10**7])
 
 def test_numbers_are_gapless_however_the_sequence_is_spread(spark):
     random = Random(1)
-    places = {-(2**63), 2**63 - 1, -1, 0} | {random.randrange(-(2**bits), 2**bits) for bits in range(1, 63) for _ in range(5)}
+    places = {-(2**63), 2**63 - 1, -1, 0} | {
+        random.randrange(-(2**bits), 2**bits) for bits in range(1, 63) for _ in range(5)
+    }
     numbered = number_in_load_order(spark.createDataFrame(pa.table({"ingest_seq": list(places)})), "number")
     assert rows_of(numbered) == [(place, number) for number, place in enumerate(sorted(places), start=1)]
 
@@ -63,6 +65,11 @@ def test_runs_outlast_midnight_pauses_and_readings_without_a_mode(spark, block_s
 
 @any_block_length
 def test_a_reading_lasts_until_the_next_but_at_most_an_hour(spark, block_seconds):
-    rows = [reading(at(minutes=-10), "1000"), reading(at(minutes=-10), "8"), reading(at(minutes=20), "4"), reading(at(hours=9), "40")]
+    rows = [
+        reading(at(minutes=-10), "1000"),
+        reading(at(minutes=-10), "8"),
+        reading(at(minutes=20), "4"),
+        reading(at(hours=9), "40"),
+    ]
     energy = series.time_weighted_energy(readings_of(spark, rows), block_seconds=block_seconds)
     assert rows_of(energy) == [("A", day(-1), 0.5, 4, 252), ("A", day(0), 1.25, 14, 11)]

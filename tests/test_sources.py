@@ -11,6 +11,7 @@ from plantroom.feeds import EVENTS, TELEMETRY
 from plantroom.plans.intake import ingest_messages
 from plantroom.session import settings
 from plantroom.sources import feed_files, gateway_files
+from plantroom.sources.broker import decode_messages
 from tests.rows import event, rows_of, table, values_of
 
 EVENT_HEADER = "event_id,timestamp,asset_id,event_type,severity,message\n"
@@ -25,8 +26,8 @@ def test_any_text_survives_export_and_import(spark, tmp_path, write, read):
     letters = ["a", " ", "\t", ",", '"', "\\", "\n", "\r", "#", "\0", "水", "\N{BYTE ORDER MARK}"]
     texts = ["".join(text) for size in (1, 2, 3) for text in product(letters, repeat=size)] + ["long, " * 50_000]
     raw = table(spark, "raw_events", [event(text, message=text) for text in texts])
-    write(raw, EVENTS, str(tmp_path))
-    assert set(rows_of(read(spark, EVENTS, str(tmp_path)))) ^ set(rows_of(raw.drop("landed_at"))) == set()
+    write(raw, EVENTS, f"{tmp_path}/export")
+    assert set(rows_of(read(spark, EVENTS, f"{tmp_path}/export"))) ^ set(rows_of(raw.drop("landed_at"))) == set()
 
 
 @pytest.mark.parametrize("multiline", [True, False])
@@ -54,18 +55,39 @@ def test_one_wrong_header_among_right_ones_is_refused(spark, tmp_path):
 
 def test_only_one_whole_strict_json_object_decodes(spark, tmp_path):
     whole = ["{}", ' {\n"ts": "t"} ', '{"ts": "a", "ts": "b"}']
-    broken = [None, "", "null", "[{}]", "{} {}", "{},{}", "{}]", "{}x", '{"ts": "', "{'ts': 1}", '{"a": NaN}', '{"a": 1,}']
-    messages = [{"topic": "events", "payload": payload} for payload in whole + broken] + [{"topic": "ping", "payload": "{}"}]
+    broken = [
+        None, "", "null", "[{}]", "{} {}", "{},{}", "{}]", "{}x", '{"ts": "', "{'ts': 1}", '{"a": NaN}', '{"a": 1,}'
+    ]
+    messages = [{"topic": "events", "payload": payload} for payload in whole + broken] + [
+        {"topic": "ping", "payload": "{}"}
+    ]
     decoded = ingest_messages(table(spark, "broker_messages", messages), str(tmp_path))
 
     statuses = ["ok"] * len(whole) + ["malformed"] * len(broken) + ["unknown_topic"]
     assert [status for _, status in rows_of(decoded, "message_id", "status")] == statuses
-    assert [payload for _, payload in rows_of(spark.read.parquet(str(tmp_path)), "message_id", "payload")] == [*broken, "{}"]
+    rejected = spark.read.parquet(f"{tmp_path}/rejected_messages")
+    assert [payload for _, payload in rows_of(rejected, "message_id", "payload")] == [*broken, "{}"]
+
+
+def test_every_one_character_corruption_of_a_payload_is_treated_as_a_strict_parser_would(spark):
+    def is_object(payload):
+        try:
+            return isinstance(json.loads(payload), dict)
+        except ValueError:
+            return False
+
+    whole = '{"ts":"a\\u0041","message":{"a":[1,true,"b"]},"other":["c",{"d":-1.5}],"severity":10}'
+    edits = product(range(len(whole) + 1), (0, 1), ["", *'"\\,:[]{}x0-. \n'])
+    payloads = {whole[:place] + letter + whole[place + dropped :] for place, dropped, letter in edits}
+    decoded = decode_messages(table(spark, "broker_messages", [{"topic": "events", "payload": p} for p in payloads]))
+    assert values_of(decoded.where("status = 'ok'"), "payload") == sorted(filter(is_object, payloads))
 
 
 def test_fields_come_from_exact_top_level_keys_of_the_topics_feed(spark, tmp_path):
     fields = {"sensor_id": 7, "site_id": {"a": [True]}, "ASSET_ID": "A", "temperature": " 2e1", "humidity": 4.5}
-    message = {"topic": "telemetry", "message_id": 1, "payload": json.dumps({**fields, "pressure": [1], "message": "m"})}
+    message = {
+        "topic": "telemetry", "message_id": 1, "payload": json.dumps({**fields, "pressure": [1], "message": "m"})
+    }
     decoded = ingest_messages(table(spark, "broker_messages", [message, message]), str(tmp_path))
     assert rows_of(decoded, "sensor_id", "site_id", "asset_id", "temperature", "humidity", "pressure", "message") == [
         ("7", '{"a":[true]}', None, 20, 4.5, None, None)

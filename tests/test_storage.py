@@ -57,23 +57,29 @@ def test_a_merge_stopped_after_staging_is_finished_once_and_can_empty_a_day(spar
 def test_one_period_and_site_is_read_without_touching_the_others(spark, tmp_path, grain, rows_in_period):
     rows = [reading(at(days=number), site_id=site) for number in (0, 1, 40) for site in ("SITE_N", "a/b ", None)]
     readings = readings_of(spark, rows)
-    fact = PartitionedFact(spark, str(tmp_path), readings.schema, grain)
+    fact = PartitionedFact(spark, str(tmp_path), "fact", readings.schema, grain)
     for _ in range(2):
         fact.replace(readings)
     assert rows_of(fact.read().drop("date")) == rows_of(readings)
 
-    for path in [*tmp_path.glob("date=2025-04*/*/*.parquet"), *tmp_path.glob("*/site_id=SITE_N/*.parquet")]:
+    others = [*tmp_path.glob("fact/date=2025-04*/*/*.parquet"), *tmp_path.glob("fact/*/site_id=SITE_N/*.parquet")]
+    assert others
+    for path in others:
         path.write_text("made unreadable for the test")
     assert values_of(fact.read(day(1), "a/b "), "site_id") == ["a/b "] * rows_in_period
 
 
 def test_clustered_files_cover_separate_ranges_even_of_one_hot_asset(spark, tmp_path):
-    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 'hot', string(id % 50)) AS asset_id", "timestamp_seconds(id) AS ts")
-    small_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.parquet.outputTimestampType": "INT96"}
+    rows = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id % 50)) AS asset_id", "timestamp_seconds(id) AS ts"
+    )
+    small_files = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.parquet.outputTimestampType": "INT96"
+    }
     with settings(spark, small_files):
-        write_clustered(rows, ["asset_id", "ts"], str(tmp_path))
+        write_clustered(rows, ["asset_id", "ts"], f"{tmp_path}/store")
 
-    groups = [pq.read_metadata(path).row_group(0) for path in sorted(tmp_path.glob("*.parquet"))]
+    groups = [pq.read_metadata(path).row_group(0) for path in sorted(tmp_path.glob("store/*.parquet"))]
     assets = [group.column(0).statistics for group in groups]
     assert all(group.column(1).statistics.has_min_max for group in groups)
     assert all(earlier.max <= later.min for earlier, later in zip(assets, assets[1:]))

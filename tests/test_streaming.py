@@ -122,7 +122,9 @@ def test_site_metrics_do_not_wait_for_the_slower_stream(spark, tmp_path):
 def test_the_broker_path_survives_a_stop_between_clean_rows_and_metrics(spark, tmp_path, stop_once):
     job = BuildingMetrics(spark, str(tmp_path), registry(spark))
     feeder = Feeder(tmp_path, job, "broker_messages")
-    records = [("telemetry", reading()), ("telemetry", reading(power=4)), ("telemetry", reading("x")), ("events", event("e1"))]
+    records = [
+        ("telemetry", reading()), ("telemetry", reading(power=4)), ("telemetry", reading("x")), ("events", event("e1"))
+    ]
     stop_once(GoldTables, "refresh")
     with pytest.raises(StreamingQueryException):
         feeder.send(*({"topic": topic, "payload": json.dumps(row)} for topic, row in records), {"topic": "ping"})

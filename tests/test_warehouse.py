@@ -86,7 +86,9 @@ def test_tables_are_readable_by_name_while_empty(spark, tmp_path):
 
 
 def test_the_standard_questions_save_the_same_answers_as_the_operators(spark, warehouse):
-    energy, telemetry, events, assets = map(warehouse.table, ["fact_energy", "fact_telemetry", "fact_event", "dim_asset"])
+    energy, telemetry, events, assets = map(
+        warehouse.table, ["fact_energy", "fact_telemetry", "fact_event", "dim_asset"]
+    )
     expected = {
         "top_energy_assets": consumption.top_energy_assets(energy, assets),
         "avg_daily_site_energy": consumption.avg_daily_site_energy(energy),
