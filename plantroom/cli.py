@@ -17,6 +17,7 @@ from plantroom.plans.gateway_load import GatewayLoad
 from plantroom.plans.incremental_load import IncrementalLoad
 from plantroom.queries import analytics, hierarchy, learning, loading, modelling, quality, streams
 from plantroom.schemas import STAR_TABLES
+from plantroom.scratch import materialize
 from plantroom.session import build_session
 from plantroom.sources.feed_files import HeaderMismatch
 from plantroom.sources.gateway_files import read_landing_folder
@@ -58,8 +59,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, show or save its result, and return the exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    spark = build_session(args.master)
+    spark.sparkContext.setLogLevel(args.log_level)
     try:
-        result = args.command(build_session(args.master), args)
+        result = args.command(spark, args)
     except (CommandFailed, FileNotFoundError, HeaderMismatch, full_refresh.ConstraintsBroken) as error:
         print(f"plantroom: {error}", file=sys.stderr)
         return 1
@@ -165,7 +168,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.job in _PLAIN_STREAMS:
         job = _PLAIN_STREAMS[args.job](spark, args.target)
     elif args.warehouse:
-        job = _VALIDATING_STREAMS[args.job](spark, args.target, Warehouse(spark, args.warehouse).table("dim_asset"))
+        # The stream may outlive several refreshes of the warehouse, so it keeps its own copy of the registry.
+        assets = materialize(Warehouse(spark, args.warehouse).table("dim_asset"))
+        job = _VALIDATING_STREAMS[args.job](spark, args.target, assets)
     else:
         raise CommandFailed(f"{args.job} checks rows against the registry and needs --warehouse")
     job.start(*args.sources, progress=args.progress, every=args.every).awaitTermination()
@@ -186,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(title, help=run.__doc__, description=run.__doc__)
         added.set_defaults(command=run)
         added.add_argument("--master", help="Spark master URL; by default spark-submit's")
+        added.add_argument("--log-level", default="ERROR", help="level of Spark's own log")
         added.add_argument("--output", help="save the whole result as Parquet at this new path")
         added.add_argument("--rows", type=int, default=50, help="rows to show if the result is not saved")
         for name in positionals:

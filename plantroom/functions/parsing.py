@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 # What devices and exports write in place of a value.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
-# Casts check the grammar and the calendar, but also take hex numbers, type suffixes, bare years and
-# zone offsets. These patterns shut those out.
-_NUMBER_CHARACTERS = r"^[-+.0-9eE ]++\z"
+# A cast alone would also take hex numbers, type suffixes, bare years and zone offsets.
+_NUMBER_SHAPE = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _TIME_SHAPE = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 _OUTER_WHITE_SPACE = r"(?U)^\s++|(?<!\s)\s++\z"
@@ -22,7 +21,7 @@ def null_if_missing(column: str) -> Column:
 
 def to_number(column: str) -> Column:
     """The value of a finite decimal literal; sign, point, exponent and outer spaces are optional."""
-    value = f"try_cast(CASE WHEN {column} RLIKE r'{_NUMBER_CHARACTERS}' THEN {column} END AS DOUBLE)"
+    value = f"try_cast(CASE WHEN {column} RLIKE r'{_NUMBER_SHAPE}' THEN {column} END AS DOUBLE)"
     # The remainder keeps a finite value and turns an overflow into NaN, without parsing twice.
     return F.expr(f"nanvl({value} % double('Infinity'), NULL)")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plantroom.functions.clock import utc_date
 from plantroom.operators.relational import lookup
-from plantroom.sources.scratch import materialize
+from plantroom.scratch import materialize
 
 MIN_VALUES = 30
 

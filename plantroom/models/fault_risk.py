@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantroom.sources.files import Location
+from plantroom.files import Location
 
 LABEL = "fault_next_day"
 

@@ -7,7 +7,7 @@ from plantroom.feeds import FAULT, WARNING
 from plantroom.functions.clock import utc_date
 from plantroom.functions.energy import energy_kwh
 from plantroom.operators.relational import overall
-from plantroom.sources.scratch import materialize
+from plantroom.scratch import materialize
 
 HISTORY_DAYS = 7
 

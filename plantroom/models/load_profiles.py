@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plantroom.operators.relational import lookup
 from plantroom.operators.zones import with_local_time
-from plantroom.sources.scratch import materialize
+from plantroom.scratch import materialize
 
 HOURS = range(24)
 

@@ -155,28 +155,11 @@ def violation_samples(raw: DataFrame, size: int = SAMPLE_SIZE, feed: Feed = TELE
 
 
 def feed_metrics(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Every audit count that needs no other feed, from one pass, as ``metric`` and ``value`` rows."""
-    groups = comparable_rows(raw, feed).groupBy(*feed.fields, *unreadable_columns(feed.measures)).count()
-    conditions = {"total_records": "true"}
-    unreadable = dict(zip(feed.measures, unreadable_columns(feed.measures)))
-    for name in feed.fields:
-        conditions[MISSING_PREFIX + name] = f"{name} IS NULL AND {unreadable.get(name, name)} IS NULL"
-    if feed.is_timed:
-        groups = groups.withColumns({"instant": to_instant("ts"), "newest": _newest_time(raw)})
-        conditions["invalid_timestamps_count"] = "instant IS NULL"
-    for limit in feed.ranges:
-        conditions[f"{limit.audit_label}_outliers_count"] = f"NOT {limit.holds}"
-    if feed.measures:
-        conditions[f"{LATE_CHECK}_count"] = f"unix_seconds(newest) - unix_seconds(instant) > {LATE_AFTER_HOURS * HOUR}"
-
-    totals = {metric: f"sum(count) FILTER (WHERE {condition})" for metric, condition in conditions.items()}
-    if feed.is_timed:
-        totals["duplicates"] = "sum(count - 1)"
-    metrics = groups.selectExpr(*(f"coalesce({total}, 0) AS `{metric}`" for metric, total in totals.items()))
-    metrics = metrics.unpivot([], None, "metric", "value")
+    """Every audit count that needs no other feed, as ``metric`` and ``value`` rows."""
     if feed.is_timed:
-        return metrics
-    return metrics.union(duplicate_count(raw, feed).unpivot([], None, "metric", "value"))
+        return _as_metrics(_observation_counts(raw, feed))
+    missing = null_profile(raw, feed).selectExpr(f"'{MISSING_PREFIX}' || field", "missing_rows")
+    return _as_metrics(record_count(raw)).union(_as_metrics(duplicate_count(raw, feed))).union(missing)
 
 
 def missing_values_by_asset(raw: DataFrame, assets: DataFrame, feed: Feed = TELEMETRY) -> DataFrame:
@@ -242,13 +225,34 @@ def location_mismatches(readings: DataFrame, assets: DataFrame) -> DataFrame:
         f"reported_{place} IS NOT NULL AND reported_{place} IS DISTINCT FROM registry_{place}"
         for place in ("site_id", "building_id")
     )
-    return (
-        lookup(reported, registered, ["asset_id"])
-        .where(" OR ".join(differs))
-        .select(*reported.columns[:3], *registered.columns[1:], *reported.columns[3:])
+    places = ("reported_site_id", "reported_building_id", "registry_site_id", "registry_building_id")
+    mismatches = lookup(reported, registered, ["asset_id"]).where(" OR ".join(differs))
+    return mismatches.select("asset_id", *places, "reading_count", "first_ts", "last_ts")
+
+
+def _observation_counts(raw: DataFrame, feed: Feed) -> DataFrame:
+    """All counts of a large feed from one wide pass: each distinct row is checked once, weighted by its copies."""
+    unreadable = dict(zip(feed.measures, unreadable_columns(feed.measures)))
+    checks = {"invalid_timestamps_count": "instant IS NULL"}
+    for limit in feed.ranges:
+        checks[f"{limit.audit_label}_outliers_count"] = f"NOT {limit.holds}"
+    if feed.name == TELEMETRY.name:
+        checks[f"{LATE_CHECK}_count"] = f"unix_seconds(newest) - unix_seconds(instant) > {LATE_AFTER_HOURS * HOUR}"
+    for name in feed.fields:
+        checks[MISSING_PREFIX + name] = f"{name} IS NULL AND {unreadable.get(name, name)} IS NULL"
+
+    distinct = comparable_rows(raw, feed).groupBy(*raw_identity(feed)).agg(F.count("*").alias("copies"))
+    return distinct.withColumns({"instant": to_instant("ts"), "newest": _newest_time(raw)}).selectExpr(
+        "sum(copies) AS total_records",
+        "sum(copies - 1) AS duplicates",
+        *(f"sum(copies) FILTER (WHERE {failed}) AS `{metric}`" for metric, failed in checks.items()),
     )
 
 
+def _as_metrics(counts: DataFrame) -> DataFrame:
+    return counts.unpivot([], None, "metric", "value").fillna(0)
+
+
 def _timed_rows(raw: DataFrame) -> DataFrame:
     return with_computed(null_missing(raw, ["asset_id"]).withColumn("ts_text", F.col("ts")), {"ts": to_instant("ts")})
 

@@ -8,7 +8,7 @@ from plantroom.functions.energy import READING_HOURS, energy_kwh, exact_energy_k
 from plantroom.operators.hierarchy import Hierarchy
 from plantroom.operators.relational import lookup
 from plantroom.operators.zones import with_local_time
-from plantroom.sources.scratch import materialize
+from plantroom.scratch import materialize
 
 
 def top_energy_assets(

@@ -14,7 +14,7 @@ from plantroom.functions.clock import DAY, HOUR, MINUTE, as_utc, time_slot
 from plantroom.operators.hierarchy import Hierarchy
 from plantroom.operators.ordering import running_total
 from plantroom.operators.relational import lookup
-from plantroom.sources.scratch import materialize
+from plantroom.scratch import materialize
 
 # An asset needs attention once it has more than this many faults within this many days.
 FAULT_LIMIT = 10

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plantroom.operators.ordering import number_in_load_order
 from plantroom.operators.relational import lookup
-from plantroom.sources.scratch import materialize
+from plantroom.scratch import materialize
 
 # One asset id, a DataFrame with an ``asset_id`` column, or None for every asset.
 Selection = str | DataFrame | None

@@ -14,7 +14,7 @@ from plantroom.feeds import TELEMETRY
 from plantroom.functions.clock import HOUR, seconds_between, time_slot, utc_date
 from plantroom.functions.energy import READING_SECONDS, energy_kwh
 from plantroom.operators.ordering import carry_forward, time_block
-from plantroom.sources.scratch import materialize
+from plantroom.scratch import materialize
 
 _SENSOR = ("asset_id", "sensor_id")
 _ORDER = ("ts", "ingest_seq")
@@ -46,6 +46,7 @@ def fill_missing_values(
     Filled values are never carried further. ``filled_count`` tells how many of a row's values were filled.
     """
     measures = TELEMETRY.optional_measures
+    # Readings without a sensor pass through under an empty key, and neither give nor take values.
     rows = readings.selectExpr("ingest_seq", *_SENSOR, "ts", *measures, "coalesce(sensor_id, '') AS channel")
     measured = {
         f"last_{name}": F.expr(f"if(sensor_id IS NULL OR {name} IS NULL, NULL, struct(ts, {name} AS value))")

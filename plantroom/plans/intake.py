@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from plantroom.feeds import Feed
 from plantroom.operators.cleaning import rejected_rows
+from plantroom.scratch import materialize
 from plantroom.sources.broker import decode_messages, typed_messages, undecodable
-from plantroom.sources.scratch import materialize
 
 
 def quarantine_feed(raw: DataFrame, assets: DataFrame, feed: Feed, target: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantroom.schemas import STAR_TABLES
+from plantroom.scratch import materialize, temporary_folder
 from plantroom.session import run_together
 from plantroom.sources.layout import PartitionedFact
-from plantroom.sources.scratch import materialize, temporary_folder
 
 
 def write_partitioned_facts(

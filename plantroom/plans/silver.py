@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantroom.feeds import LANDING_COLUMNS, Feed
+from plantroom.files import Location
 from plantroom.functions.clock import utc_date
 from plantroom.functions.parsing import to_instant
 from plantroom.operators import cleaning
 from plantroom.operators.relational import values_of_first
 from plantroom.schemas import TableSpec, column_names
 from plantroom.session import run_together
-from plantroom.sources.files import Location
 from plantroom.sources.stored import DailyTable, days_in
 
 

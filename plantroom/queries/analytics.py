@@ -5,8 +5,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from plantroom.operators import activity, aggregates, consumption, faults, series, star, summaries
+from plantroom.scratch import materialize
 from plantroom.sources.raw_tables import RawTables
-from plantroom.sources.scratch import materialize
 
 # The moment that questions about "the last 30 days" of an archive are asked at, so that answers repeat.
 ARCHIVE_AS_OF = datetime(2026, 1, 4, tzinfo=timezone.utc)

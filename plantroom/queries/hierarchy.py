@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from plantroom.operators import consumption, faults, star
 from plantroom.operators.hierarchy import Hierarchy, site_rosters
 from plantroom.plans.equipment_graph import diagnose_hierarchy, publish_graph
+from plantroom.scratch import session_folder
 from plantroom.sources.raw_tables import RawTables
-from plantroom.sources.scratch import session_folder
 from plantroom.sources.warehouse import Warehouse
 
 

@@ -15,10 +15,10 @@ from plantroom.plans.merges import AssetDimension, EventFact, PublishedSiteEnerg
 from plantroom.plans.partitioned_facts import partition_summary, write_partitioned_facts
 from plantroom.plans.sql_report import run_report
 from plantroom.queries.analytics import ARCHIVE_AS_OF
+from plantroom.scratch import materialize, session_folder, temporary_folder
 from plantroom.sources import feed_files, gateway_files
 from plantroom.sources.layout import write_clustered
 from plantroom.sources.raw_tables import RawTables
-from plantroom.sources.scratch import materialize, session_folder, temporary_folder
 from plantroom.sources.warehouse import Warehouse
 from plantroom.streaming.replay import deliveries
 

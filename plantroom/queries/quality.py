@@ -13,8 +13,8 @@ from plantroom.plans.quality_report import (
     report_metrics,
     save_quality_report,
 )
+from plantroom.scratch import session_folder, temporary_folder
 from plantroom.sources.raw_tables import RawTables
-from plantroom.sources.scratch import session_folder, temporary_folder
 
 _TIMED_FEEDS = (TELEMETRY, EVENTS)
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plantroom.feeds import EVENTS, TELEMETRY
+from plantroom.scratch import session_folder
 from plantroom.sources.raw_tables import RawTables
-from plantroom.sources.scratch import session_folder
 from plantroom.streaming.broker import BuildingMetrics, RawMessages
 from plantroom.streaming.events import EventBursts, FaultAlerts
 from plantroom.streaming.metrics import SiteMetrics

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantroom.sources.files import Location
+from plantroom.files import Location
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,4 +1,4 @@
-"""Telemetry files from gateways: small, unquoted CSV files whose headers differ from file to file.
+"""Feed files from gateways: small, unquoted CSV files whose headers differ from file to file.
 
 A file is one row with its whole ``csv_text``. A leading byte-order mark and empty lines are ignored,
 lines end at LF or CRLF, and every comma separates fields.
@@ -7,17 +7,16 @@ lines end at LF or CRLF, and every comma separates fields.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantroom.feeds import TELEMETRY
+from plantroom.feeds import TELEMETRY, Feed
 from plantroom.operators.relational import with_computed
 
 FILE_SCHEMA = "file_id BIGINT, landed_at TIMESTAMP, file_name STRING, csv_text STRING"
 
-_FIELD_NAMES = f"array({', '.join(repr(name) for name in TELEMETRY.fields)})"
 _NAME_HASH_BITS = 20
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``.csv`` file in or below a folder.
+    """One row per ``.csv`` file in or below a folder. Spark skips files of no bytes at all.
 
     ``file_id`` is the modification time followed by a hash of the path, so it follows the landing
     order and stays the same however many other files come and go.
@@ -32,56 +31,60 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def with_verdicts(files: DataFrame) -> DataFrame:
+def with_verdicts(files: DataFrame, feed: Feed = TELEMETRY) -> DataFrame:
     """Add the ``header`` names, the ``records`` below them and a ``verdict``.
 
-    A file is ``accepted`` if it names every telemetry field exactly once, and ``diverted`` otherwise.
+    A file is ``accepted`` if it names every field of the feed exactly once, and ``diverted`` otherwise.
     """
     text = r"if(startswith(csv_text, '﻿'), substring(csv_text, 2), csv_text)"
     split = with_computed(files, {"lines": F.expr(rf"array_remove(split({text}, r'\r?\n'), '')")})
-    named_once = "size(header) - size(array_remove(header, name)) = 1"
+    all_named_once = f"forall({_field_names(feed)}, name -> size(header) - size(array_remove(header, name)) = 1)"
     return split.selectExpr(
         *files.columns,
         "coalesce(split(get(lines, 0), ','), array()) AS header",
         "slice(lines, 2, size(lines)) AS records",
-    ).withColumn("verdict", F.expr(f"if(forall({_FIELD_NAMES}, name -> {named_once}), 'accepted', 'diverted')"))
+    ).withColumn("verdict", F.expr(f"if({all_named_once}, 'accepted', 'diverted')"))
 
 
-def schema_check(files: DataFrame) -> DataFrame:
+def schema_check(files: DataFrame, feed: Feed = TELEMETRY) -> DataFrame:
     """Per file: the absent fields, the numbers of unknown columns, records and malformed records, and the verdict."""
-    return with_verdicts(files).selectExpr(
+    return with_verdicts(files, feed).selectExpr(
         "file_id",
         "file_name",
-        f"array_join(array_except({_FIELD_NAMES}, header), ',') AS missing_columns",
-        f"bigint(size(filter(header, name -> NOT array_contains({_FIELD_NAMES}, name)))) AS extra_columns",
+        f"array_join(array_except({_field_names(feed)}, header), ',') AS missing_columns",
+        f"bigint(size(filter(header, name -> NOT array_contains({_field_names(feed)}, name)))) AS extra_columns",
         "bigint(size(records)) AS record_count",
         "bigint(size(filter(records, line -> size(split(line, ',')) != size(header)))) AS malformed_records",
         "verdict",
     )
 
 
-def diverted_files(files: DataFrame) -> DataFrame:
+def diverted_files(files: DataFrame, feed: Feed = TELEMETRY) -> DataFrame:
     """The files from which nothing may be loaded, whole."""
-    return with_verdicts(files).where("verdict = 'diverted'").select(*files.columns)
+    return with_verdicts(files, feed).where("verdict = 'diverted'").select(*files.columns)
 
 
-def well_formed_records(files: DataFrame) -> DataFrame:
-    """The accepted files' records as raw telemetry, read by header name, with ``file_id`` and ``record_no``."""
-    fields = (f"values[places[{index}]] AS {name}" for index, name in enumerate(TELEMETRY.fields))
-    return _records(files).where("size(values) = width").selectExpr("file_id", "record_no", *fields)
+def well_formed_records(files: DataFrame, feed: Feed = TELEMETRY) -> DataFrame:
+    """The accepted files' records as raw rows, read by header name, with ``file_id`` and ``record_no``."""
+    fields = (f"values[places[{index}]] AS {name}" for index, name in enumerate(feed.fields))
+    return _records(files, feed).where("size(values) = width").selectExpr("file_id", "record_no", *fields)
 
 
-def malformed_records(files: DataFrame) -> DataFrame:
+def malformed_records(files: DataFrame, feed: Feed = TELEMETRY) -> DataFrame:
     """The accepted files' lines that have more or fewer fields than their header."""
     reason = "if(size(values) < width, 'too_few_fields', 'too_many_fields') AS reason"
-    return _records(files).where("size(values) != width").selectExpr("file_id", "record_no", "line", reason)
+    return _records(files, feed).where("size(values) != width").selectExpr("file_id", "record_no", "line", reason)
 
 
-def _records(files: DataFrame) -> DataFrame:
-    accepted = with_verdicts(files).where("verdict = 'accepted'")
+def _field_names(feed: Feed) -> str:
+    return f"array({', '.join(map(repr, feed.fields))})"
+
+
+def _records(files: DataFrame, feed: Feed) -> DataFrame:
+    accepted = with_verdicts(files, feed).where("verdict = 'accepted'")
     layout = {
         "width": F.size("header"),
-        "places": F.expr(f"transform({_FIELD_NAMES}, name -> int(array_position(header, name)) - 1)"),
+        "places": F.expr(f"transform({_field_names(feed)}, name -> int(array_position(header, name)) - 1)"),
     }
     lines = with_computed(accepted, layout).selectExpr("file_id", *layout, "posexplode(records) AS (index, line)")
     return with_computed(lines, {"values": F.split("line", ","), "record_no": F.expr("index + 1L")})

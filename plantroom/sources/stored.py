@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantroom.files import Location
 from plantroom.functions.clock import utc_date
 from plantroom.schemas import TableSpec, column_names, literal_frame
 from plantroom.session import run_together
-from plantroom.sources.files import Location
 from plantroom.sources.layout import write_partitioned
 
 # Spark's folder name for a null partition value.

@@ -5,9 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantroom.files import Location
 from plantroom.schemas import STAR_TABLES, WAREHOUSE_TABLES, literal_frame
 from plantroom.session import run_together
-from plantroom.sources.files import Location
 from plantroom.sources.stored import DailyTable, SwappedFolder, read_table
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plantroom.feeds import TELEMETRY
+from plantroom.files import Location
 from plantroom.functions.energy import energy_kwh
 from plantroom.operators.activity import latest_readings, reporting_status
 from plantroom.operators.aggregates import hourly_energy
@@ -12,8 +13,7 @@ from plantroom.operators.audit import late_within_batch
 from plantroom.operators.cleaning import keep_known_assets, valid_identity, valid_rows
 from plantroom.plans.silver import SilverFeed
 from plantroom.schemas import AGGREGATE_TABLES
-from plantroom.sources.files import Location
-from plantroom.sources.scratch import materialize, temporary_folder
+from plantroom.scratch import materialize, temporary_folder
 from plantroom.sources.stored import DailyTable, SnapshotTable, read_table
 from plantroom.streaming.job import IncrementJob, StreamJob
 

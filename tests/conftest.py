@@ -1,24 +1,26 @@
 import os
 from itertools import count
+from multiprocessing import get_context
 
+import pyarrow.parquet as pq
 import pytest
 
-from plantroom.session import build_session
+from tests.awkward import awkward_tables
+from tests.rows import arrow_table
+from tests.sessions import answer_queries, local_session
+
+
+def pytest_collection_modifyitems(items):
+    """Tests that wait for ``answers`` go last, so that the others run in the meantime."""
+    items.sort(key=lambda item: "data_set" in item.fixturenames)
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            # Thousands of tiny jobs never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            " -XX:+UseParallelGC -Xms2g -XX:MetaspaceSize=512m -Djdk.lang.Process.launchMechanism=VFORK",
-        },
-    )
-    session.sparkContext.setLogLevel("OFF")
+    """A few rows are interpreted sooner than their code is compiled; ``answers`` covers the compiled path."""
+    session = local_session()
+    session.conf.set("spark.sql.codegen.wholeStage", "false")
+    session.conf.set("spark.sql.codegen.factoryMode", "NO_CODEGEN")
     return session
 
 
@@ -27,6 +29,26 @@ def sample_folder():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def data_folders(sample_folder, tmp_path_factory):
+    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
+    for name, rows in awkward_tables().items():
+        pq.write_table(arrow_table(name, rows), awkward / f"{name}.parquet")
+        pq.write_table(arrow_table(name, []), empty / f"{name}.parquet")
+    return {"sample": sample_folder, "awkward": str(awkward), "empty": str(empty)}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def answers(request, data_folders):
+    """Per data set, the pending results of the selected ready-made queries, from a second process."""
+    wanted = {}
+    for item in request.session.items:
+        if "data_set" in item.fixturenames:
+            wanted.setdefault(item.callspec.params["data_set"], []).append(item.callspec.params["query"])
+    with get_context("spawn").Pool(1) as pool:
+        yield {name: pool.apply_async(answer_queries, (wanted[name], data_folders[name])) for name in wanted}
+
+
 @pytest.fixture
 def stop_once(monkeypatch):
     """Make a method fail on its next call only, as if the job had been stopped just before it."""

@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta, timezone
 
 import pyarrow as pa
 
-from plantroom.operators.cleaning import asset_registry, clean_events, clean_telemetry
+from plantroom.operators.cleaning import clean_events, clean_telemetry
 from plantroom.sources.raw_tables import TABLE_SCHEMAS
 
 START = datetime(2025, 3, 3)
@@ -74,7 +74,8 @@ def table(spark, name: str, rows, first_seq: int = 1):
 
 
 def registry(spark, *assets):
-    return asset_registry(table(spark, "raw_assets", assets or [asset("A"), asset("B")]))
+    """A registry of assets that are already clean and distinct."""
+    return table(spark, "raw_assets", assets or [asset("A"), asset("B")])
 
 
 def readings_of(spark, rows, assets=None):

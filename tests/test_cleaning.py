@@ -1,12 +1,13 @@
 from dataclasses import replace
 
 from plantroom.feeds import TELEMETRY, Range
-from plantroom.operators.cleaning import clean_rows, rejected_rows
+from plantroom.operators.cleaning import asset_registry, clean_rows, rejected_rows
 from tests.rows import asset, at, event, events_of, moment, reading, readings_of, registry, rows_of, table, values_of
 
 
 def test_the_first_listing_of_an_asset_wins_with_its_gaps(spark):
-    assets = registry(spark, asset("A", asset_name=""), asset("A", asset_name="Later"), asset(" A"), asset("NULL"))
+    listed = [asset("A", asset_name=""), asset("A", asset_name="Later"), asset(" A"), asset("NULL")]
+    assets = asset_registry(table(spark, "raw_assets", listed))
     assert rows_of(assets, "asset_id", "asset_name") == [(" A", "Unit  A"), ("A", None)]
 
 

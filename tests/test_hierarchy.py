@@ -3,7 +3,7 @@ from random import Random
 import pytest
 
 from plantroom.operators.hierarchy import Hierarchy
-from plantroom.sources.scratch import materialize
+from plantroom.scratch import materialize
 from tests.rows import asset, registry, rows_of, values_of
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from plantroom.models import anomalies, fault_risk, features, forecast, load_profiles, power_baseline
 from plantroom.operators import summaries
+from plantroom.scratch import materialize
 from plantroom.sources.raw_tables import RawTables
-from plantroom.sources.scratch import materialize
 from tests.rows import (
     asset,
     at,

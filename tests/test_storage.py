@@ -5,9 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from plantroom.schemas import TableSpec, literal_frame
+from plantroom.scratch import shared_folder, temporary_folder
 from plantroom.session import settings
 from plantroom.sources.layout import PartitionedFact, write_clustered
-from plantroom.sources.scratch import shared_folder, temporary_folder
 from plantroom.sources.stored import DailyTable, MergedTable, SnapshotTable
 from tests.rows import at, day, reading, readings_of, rows_of, values_of
 
