@@ -75,22 +75,10 @@ def score_joint_behaviour(
     mean over its last ``drift_days``, where noise cancels and a lasting shift does not. Scores are null
     where too little is known of the asset.
     """
+    dated = readings.withColumn("date", utc_date())
+    days = materialize(_daily_drift(dated, model, drift_days))
     z_scores = {f"z_{index}": F.expr(_z_score(name)) for index, name in enumerate(_JOINT_MEASURES)}
-    standardized = lookup(readings, model, _GROUP, "left").withColumns({**z_scores, "date": utc_date()})
-
-    recent = Window.partitionBy("asset_id").orderBy(F.unix_date("date")).rangeBetween(1 - drift_days, 0)
-    days = standardized.groupBy("asset_id", "date").agg(
-        *(F.expr(f"struct(sum({z}) AS total, count({z}) AS values) AS {z}") for z in z_scores)
-    )
-    counts = {z: F.sum(f"{z}.values").over(recent) for z in z_scores}
-    shifts = days.select(
-        "asset_id",
-        "date",
-        *(F.when(n >= MIN_VALUES, F.sum(f"{z}.total").over(recent) / n).alias(f"mean_{z}") for z, n in counts.items()),
-    )
-
-    scored = _with_distance(lookup(standardized, shifts, ["asset_id", "date"]), "z", "anomaly_score")
-    scored = _with_distance(scored, "mean_z", "drift_score")
+    scored = _with_distance(lookup(dated, days, [*_GROUP, "date"]).withColumns(z_scores), "anomaly_score")
     known = " + ".join(f"int({z} IS NOT NULL)" for z in z_scores)
     return scored.selectExpr(
         "ingest_seq",
@@ -104,6 +92,23 @@ def score_joint_behaviour(
     )
 
 
+def _daily_drift(dated: DataFrame, model: DataFrame, drift_days: int) -> DataFrame:
+    """The model's row for each asset, mode and day with readings, with the asset's ``drift_score`` that day."""
+    days = dated.groupBy(*_GROUP, "date").agg(
+        *(F.avg(name).alias(name) for name in _JOINT_MEASURES),
+        *(F.count(name).alias(f"count_{name}") for name in _JOINT_MEASURES),
+    )
+    recent = Window.partitionBy("asset_id").orderBy(F.unix_date("date")).rangeBetween(1 - drift_days, 0)
+
+    def mean_z_score(name: str) -> Column:
+        values = F.sum(F.expr(f"if(spread_{name} IS NULL, 0, count_{name})")).over(recent)
+        return F.when(values >= MIN_VALUES, F.sum(F.expr(f"{_z_score(name)} * count_{name}")).over(recent) / values)
+
+    shifts = {f"z_{index}": mean_z_score(name) for index, name in enumerate(_JOINT_MEASURES)}
+    drifted = _with_distance(lookup(days, model, _GROUP, "left").withColumns(shifts), "drift_score")
+    return drifted.selectExpr(*model.columns, "date", "drift_score")
+
+
 def _usual_values(measures: tuple[str, ...]) -> list[Column]:
     """Aggregates: each measure's mean, and its spread if there are enough values and they vary."""
     aggregates = []
@@ -132,8 +137,8 @@ def _cholesky_factors(correlations: DataFrame) -> DataFrame:
     return factors.select("asset_type", *(name for name in factors.columns if name.startswith("l_")))
 
 
-def _with_distance(rows: DataFrame, vector: str, name: str) -> DataFrame:
-    """Add the Mahalanobis length of the columns ``<vector>_i``, by forward substitution.
+def _with_distance(rows: DataFrame, name: str) -> DataFrame:
+    """Add the Mahalanobis length of the columns ``z_i``, by forward substitution.
 
     Each surprise is the part of one measure that those before it do not explain; a null has none.
     """
@@ -141,8 +146,8 @@ def _with_distance(rows: DataFrame, vector: str, name: str) -> DataFrame:
     solved = rows
     for row in indexes:
         expected = " + ".join(["0", *(f"l_{row}_{k} * surprise_{k}" for k in range(row))])
-        surprise = f"({vector}_{row} - ({expected})) / l_{row}_{row}"
+        surprise = f"(z_{row} - ({expected})) / l_{row}_{row}"
         solved = solved.selectExpr("*", f"coalesce({surprise}, 0) AS surprise_{row}")
-    any_value = f"coalesce({', '.join(f'{vector}_{row}' for row in indexes)})"
+    any_value = f"coalesce({', '.join(f'z_{row}' for row in indexes)})"
     squares = " + ".join(f"pow(surprise_{row}, 2)" for row in indexes)
     return solved.selectExpr(*rows.columns, f"if({any_value} IS NULL, NULL, sqrt({squares})) AS {name}")

@@ -210,12 +210,9 @@ def _sums_before(faults: DataFrame, readings: DataFrame, seconds: int) -> DataFr
 
 def _last_reading_before_slot(faults: DataFrame, readings: DataFrame) -> DataFrame:
     """For each slot with a fault, the asset's latest reading time in any earlier slot."""
-    slots = (
-        readings.selectExpr("asset_id", "slot", "ts", "false AS has_fault")
-        .union(faults.selectExpr("asset_id", "slot", "timestamp(NULL)", "true"))
-        .groupBy("asset_id", "slot")
-        .agg(F.max("ts").alias("last_ts"), F.bool_or("has_fault").alias("has_fault"))
-    )
+    read = readings.groupBy("asset_id", "slot").agg(F.max("ts").alias("last_ts"))
+    faulted = faults.groupBy("asset_id", "slot").agg(F.count("*").alias("faults"))
     earlier = Window.partitionBy("asset_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = read.join(faulted, ["asset_id", "slot"], "full")
     marked = slots.withColumn("last_before_slot", F.max("last_ts").over(earlier))
-    return marked.where("has_fault").select("asset_id", "slot", "last_before_slot")
+    return marked.where("faults > 0").select("asset_id", "slot", "last_before_slot")

@@ -32,7 +32,7 @@ def select_assets(rows: DataFrame, selection: Selection) -> DataFrame:
         return rows
     if isinstance(selection, str):
         return rows.where(F.col("asset_id") == selection)
-    return lookup(rows, selection.select("asset_id"), ["asset_id"], "left_semi")
+    return lookup(rows, selection.select("asset_id").distinct(), ["asset_id"], "left_semi")
 
 
 def site_rosters(registry: DataFrame) -> DataFrame:

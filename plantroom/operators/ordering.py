@@ -70,20 +70,19 @@ def carry_forward(
     rows: DataFrame, values: Mapping[str, Column], keys: Sequence[str], order: Sequence[str], block: Column
 ) -> DataFrame:
     """Add a column per entry of ``values``: its latest non-null value up to and including each row."""
-    marked = rows.withColumns({**values, "_block": _never_null(block)})
-    position = f"struct({', '.join(order)})"
-    closing = marked.groupBy(*keys, "_block").agg(
-        *(F.expr(f"max_by({name}, {position}) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in values)
-    )
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    # Shuffling before the values are computed lets the rows and their summaries read the same shuffle.
+    blocks = rows.withColumn("_block", _never_null(block)).repartition(*keys, "_block")
+    inside = blocks.withColumns({name: F.last(value, True).over(so_far) for name, value in values.items()})
+
+    closing = inside.withColumn("_next", F.lead("_block").over(in_block)).where("_next IS NULL")
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     opening = closing.select(
         *keys, "_block", *(F.last(name, True).over(earlier_blocks).alias(f"_opening_{name}") for name in values)
     )
-    so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        marked.withColumns({name: F.last(name, True).over(so_far) for name in values})
-        .join(opening.hint("merge"), [*keys, "_block"])
-        .selectExpr(*rows.columns, *(f"coalesce({name}, _opening_{name}) AS {name}" for name in values))
+    return inside.join(opening.hint("merge"), [*keys, "_block"]).selectExpr(
+        *rows.columns, *(f"coalesce({name}, _opening_{name}) AS {name}" for name in values)
     )
 
 

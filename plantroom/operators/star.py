@@ -35,7 +35,8 @@ def dim_time(readings: DataFrame, events: DataFrame) -> DataFrame:
     Weekdays run from Monday 0 to Sunday 6. The week is the ISO week but the year is the calendar
     year, so the last days of December can be in week 1.
     """
-    instants = readings.select("ts").union(events.select("ts")).distinct()
+    # With a distinct on each side, the optimizer sees that cleaning need not remove repeats first.
+    instants = readings.select("ts").distinct().union(events.select("ts").distinct()).distinct()
     return instants.withColumns({"hour": hour_of_day(), "date": utc_date()}).selectExpr(
         "ts AS time_id",
         "hour",
@@ -70,6 +71,11 @@ def fact_event(events: DataFrame) -> DataFrame:
     return events.selectExpr(*EVENTS.fields)
 
 
+def registry_dimensions(assets: DataFrame) -> dict[str, DataFrame]:
+    """The three dimensions that come from the registry alone, by name."""
+    return {"dim_asset": dim_asset(assets), "dim_building": dim_building(assets), "dim_site": dim_site(assets)}
+
+
 def star_tables(assets: DataFrame, keyed_readings: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
     """All seven tables by name."""
     return {
@@ -77,9 +83,7 @@ def star_tables(assets: DataFrame, keyed_readings: DataFrame, events: DataFrame)
         "fact_energy": fact_energy(keyed_readings),
         "fact_event": fact_event(events),
         "dim_time": dim_time(keyed_readings, events),
-        "dim_asset": dim_asset(assets),
-        "dim_building": dim_building(assets),
-        "dim_site": dim_site(assets),
+        **registry_dimensions(assets),
     }
 
 

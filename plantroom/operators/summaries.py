@@ -1,6 +1,6 @@
 """Fleet-wide summaries of the clean feeds whose state per group stays small."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantroom.feeds import MEASURES
@@ -9,6 +9,8 @@ from plantroom.operators.relational import lookup, overall
 
 PERCENTILES = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+_MERGE_FAN_IN = 256
+
 
 def active_sensors(readings: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated distinct sensor ids per site and day, with totals where either is null.
@@ -22,25 +24,24 @@ def active_sensors(readings: DataFrame, precision: int = 14) -> DataFrame:
     return sketches.cube("site_id", "date").agg(estimate.alias("active_sensors"))
 
 
-def measure_percentiles(readings: DataFrame, assets: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Estimated percentiles of each measure per asset type, off in rank by ``1 / accuracy`` at most."""
-
-    def summary(measure: str) -> Column:
-        estimates = F.percentile_approx(measure, list(PERCENTILES.values()), accuracy)
-        return F.struct(F.count(measure).alias("size"), estimates.alias("at")).alias(measure)
+def measure_percentiles(readings: DataFrame, assets: DataFrame, size: int = 4096) -> DataFrame:
+    """Estimated percentiles of each measure per asset type, with the exact ``value_count``.
 
+    KLL sketches of the default ``size`` are within 0.07% in rank 99 times in 100. They are merged in two
+    steps, so that no task has to merge the sketch of every other task.
+    """
     typed = lookup(readings, assets.select("asset_id", "asset_type"), ["asset_id"])
-    per_type = typed.groupBy("asset_type").agg(*map(summary, MEASURES))
-    return (
-        per_type.unpivot("asset_type", list(MEASURES), "measure", "summary")
-        .where("summary.size > 0")
-        .selectExpr(
-            "asset_type",
-            "measure",
-            "summary.size AS value_count",
-            *(f"summary.at[{index}] AS {name}" for index, name in enumerate(PERCENTILES)),
-        )
+    per_type = (
+        typed.withColumn("share", F.spark_partition_id() % _MERGE_FAN_IN)
+        .groupBy("asset_type", "share")
+        .agg(*(F.kll_sketch_agg_double(name, size).alias(name) for name in MEASURES))
+        .unpivot("asset_type", list(MEASURES), "measure", "sketch")
+        .groupBy("asset_type", "measure")
+        .agg(F.kll_merge_agg_double("sketch", size).alias("sketch"))
     )
+    filled = per_type.withColumn("value_count", F.kll_sketch_get_n_double("sketch")).where("value_count > 0")
+    estimates = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(level)) for name, level in PERCENTILES.items()}
+    return filled.withColumns(estimates).drop("sketch")
 
 
 def frequent_messages(events: DataFrame, share: float = 0.002) -> DataFrame:

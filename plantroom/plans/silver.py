@@ -14,7 +14,12 @@ from plantroom.operators import cleaning
 from plantroom.operators.relational import values_of_first
 from plantroom.schemas import TableSpec, column_names
 from plantroom.session import run_together
-from plantroom.sources.stored import DailyTable, days_in
+from plantroom.sources.stored import DailyTable
+
+# The most rows of a load whose 64-bit hashes are sent to every executor.
+MAX_BROADCAST_ROWS = 2_000_000
+
+_DAY_TEXT = "substring(ts, 1, 10)"
 
 
 class SilverFeed:
@@ -70,12 +75,11 @@ class SilverFeed:
         Load ids must rise. The latest may be added again, which replaces what it stored.
         """
         self._begin(load_id)
-        midnights = raw.selectExpr("substring(ts, 1, 10) || ' 00:00:00' AS day").distinct()
-        days = days_in(midnights.select(to_instant("day").alias("ts")), "ts")
+        rows_per_day = _rows_per_day(raw)
         run_together(
             raw.sparkSession,
-            lambda: self._add_clean(raw, assets, load_id, days),
-            lambda: self._add_rejected(raw, assets, load_id, {*days, None}),
+            lambda: self._add_clean(raw, assets, load_id, rows_per_day),
+            lambda: self._add_rejected(raw, assets, load_id, {*rows_per_day, None}),
         )
         return self._clean.days(load_id)
 
@@ -88,13 +92,28 @@ class SilverFeed:
             )
         self._latest_load.write_text(str(load_id))
 
-    def _add_clean(self, raw: DataFrame, assets: DataFrame, load_id: int, days: set[date]) -> None:
-        both = _beside_earlier_loads(cleaning.valid_rows(raw, self.feed), self._clean.read(days), load_id)
+    def _add_clean(self, raw: DataFrame, assets: DataFrame, load_id: int, rows_per_day: dict[date, int]) -> None:
+        stored = self._possible_originals(raw, rows_per_day)
+        both = _beside_earlier_loads(cleaning.valid_rows(raw, self.feed), stored, load_id)
         firsts = both.groupBy(*cleaning.valid_identity(self.feed)).agg(
             F.min("is_new").alias("is_new"), *values_of_first(self._provenance, self._order)
         )
         self._clean.add_load(cleaning.keep_known_assets(firsts.where("is_new"), assets), load_id)
 
+    def _possible_originals(self, raw: DataFrame, rows_per_day: dict[date, int]) -> DataFrame:
+        """Stored rows among which is every one that the load repeats.
+
+        A few late rows should not shuffle the whole days they fall on. While they are few enough to
+        broadcast, only the stored rows with one of their assets and times get past the scan.
+        """
+        revisited = [day for day in self.days() if day in rows_per_day]
+        stored = self._clean.read(revisited)
+        if not 0 < sum(rows_per_day[day] for day in revisited) <= MAX_BROADCAST_ROWS:
+            return stored
+        listed = ", ".join(f"'{day}'" for day in revisited)
+        probes = raw.where(f"{_DAY_TEXT} IN ({listed})").select(F.xxhash64("asset_id", to_instant("ts")).alias("probe"))
+        return stored.join(F.broadcast(probes), F.expr("xxhash64(asset_id, ts) = probe"), "left_semi")
+
     def _add_rejected(self, raw: DataFrame, assets: DataFrame, load_id: int, days: set[date | None]) -> None:
         mondays = {day and day - timedelta(days=day.weekday()) for day in days}
         failing = cleaning.failing_rows(raw, assets, self.feed)
@@ -104,6 +123,12 @@ class SilverFeed:
         self._quarantine.add_load(dated, load_id)
 
 
+def _rows_per_day(raw: DataFrame) -> dict[date, int]:
+    """How many rows name each calendar day. Only the distinct days are parsed, not every row's time."""
+    named = raw.groupBy(F.expr(f"{_DAY_TEXT} || ' 00:00:00' AS midnight")).count()
+    return dict(named.withColumn("ts", to_instant("midnight")).select(utc_date(), "count").dropna().collect())
+
+
 def _beside_earlier_loads(incoming: DataFrame, stored: DataFrame, load_id: int) -> DataFrame:
     """The incoming rows and those that earlier loads stored, told apart by ``is_new``."""
     earlier = stored.where(f"load_id < {load_id}").selectExpr(*incoming.columns, "false")

@@ -119,7 +119,7 @@ def dim_asset_upsert(spark: SparkSession, folder: str) -> DataFrame:
     dimension = AssetDimension(spark, session_folder(spark, "assets"))
     dimension.reset(tables.assets)
     dimension.upsert(tables.table("asset_updates"))
-    return dimension.read()
+    return dimension.last_changes()
 
 
 def fact_event_merge(spark: SparkSession, folder: str, loads: int = 2) -> DataFrame:

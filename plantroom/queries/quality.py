@@ -13,7 +13,7 @@ from plantroom.plans.quality_report import (
     report_metrics,
     save_quality_report,
 )
-from plantroom.scratch import session_folder, temporary_folder
+from plantroom.scratch import materialize, session_folder, temporary_folder
 from plantroom.sources.raw_tables import RawTables
 
 _TIMED_FEEDS = (TELEMETRY, EVENTS)
@@ -116,9 +116,10 @@ def location_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The values that would break the star schema's keys, required columns or foreign keys."""
     tables = RawTables(spark, folder)
-    # No checked constraint involves the surrogate key, so any unique number can stand in for it.
-    readings = tables.readings.withColumnRenamed("ingest_seq", "reading_id")
-    return constraints.constraint_violations(star.star_tables(tables.assets, readings, tables.events))
+    # Both reading facts have the same rows, and only their places can break a constraint.
+    places = materialize(tables.readings.select("site_id", "building_id"))
+    facts = {"fact_telemetry": places, "fact_energy": places, "fact_event": tables.events}
+    return constraints.constraint_violations(facts | star.registry_dimensions(tables.assets))
 
 
 def telemetry_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,7 @@ class FaultAlerts(IncrementJob):
         if not days:
             return
         # A new fault changes only its own asset's windows, and those reach one window length to either side.
-        faulted = faults_of(self.events.added_by(load_id)).select("asset_id")
+        faulted = faults_of(self.events.added_by(load_id)).select("asset_id").distinct()
         reach = timedelta(days=FAULT_WINDOW_DAYS)
         in_reach = [day for day in self.events.days() if any(abs(day - new) <= reach for new in days)]
         found = fault_alerts(lookup(self.events.clean(in_reach), faulted, ["asset_id"], "left_semi"))

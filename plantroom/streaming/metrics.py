@@ -34,7 +34,7 @@ class SiteMetrics(IncrementJob):
         def rows_of(feed: Feed) -> DataFrame:
             return increment.where(f"feed = '{feed.name}'").selectExpr(*column_names(feed.landed_schema))
 
-        self.gold.add(rows_of(TELEMETRY), rows_of(EVENTS), self._assets, load_id)
+        self.gold.load(rows_of(TELEMETRY), rows_of(EVENTS), self._assets, load_id)
 
     def table(self) -> DataFrame:
         return self.gold.table("agg_site_metrics")

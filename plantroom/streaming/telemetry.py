@@ -12,9 +12,9 @@ from plantroom.operators.aggregates import hourly_energy
 from plantroom.operators.audit import late_within_batch
 from plantroom.operators.cleaning import keep_known_assets, valid_identity, valid_rows
 from plantroom.plans.silver import SilverFeed
-from plantroom.schemas import AGGREGATE_TABLES
+from plantroom.schemas import AGGREGATE_TABLES, TableSpec
 from plantroom.scratch import materialize, temporary_folder
-from plantroom.sources.stored import DailyTable, SnapshotTable, read_table
+from plantroom.sources.stored import DailyTable, SnapshotTable, days_in, read_table
 from plantroom.streaming.job import IncrementJob, StreamJob
 
 
@@ -87,21 +87,25 @@ class ClosedHours(StreamJob):
 
 
 class LateArrivals(IncrementJob):
-    """Lists readings that are over a day older than the newest in their batch. Batches must arrive whole."""
+    """Lists readings that are over a day older than the newest in their batch.
+
+    A batch must arrive whole. One that is delivered again adds nothing.
+    """
 
     source_schemas = (TELEMETRY.landed_schema,)
     _SCHEMA = "ingest_seq BIGINT, landed_at TIMESTAMP, asset_id STRING, ts TIMESTAMP, batch_newest_ts TIMESTAMP"
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark)
-        self._folder = Location(spark, f"{target}/late_arrivals")
+        spec = TableSpec(f"{self._SCHEMA}, load_id BIGINT", "landed_at")
+        self._late = DailyTable(spark, f"{target}/late_arrivals", spec)
 
     def apply(self, increment: DataFrame, load_id: int) -> None:
-        late = late_within_batch(increment).hint("rebalance")
-        late.write.parquet((self._folder / f"load_id={load_id}").path, mode="overwrite")
+        listed = self._late.read(days_in(increment, "landed_at")).where(f"load_id < {load_id}")
+        self._late.add_load(late_within_batch(increment).exceptAll(listed.drop("load_id")), load_id)
 
     def table(self) -> DataFrame:
-        return read_table(self._folder, self._SCHEMA)
+        return self._late.read().drop("load_id")
 
 
 class AssetStatus(IncrementJob):

@@ -45,6 +45,16 @@ def test_a_scheduled_load_resumes_after_a_stop_and_rewrites_only_the_days_it_tou
     ]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_copies_of_earlier_loads_are_found_in_small_and_large_loads(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("plantroom.plans.silver.MAX_BROADCAST_ROWS", broadcast_limit)
+    silver = SilverFeed(spark, str(tmp_path), EVENTS)
+    first = [event("e1"), event("e2", at(days=1))]
+    silver.add(table(spark, "raw_events", first), registry(spark), 0)
+    assert silver.add(table(spark, "raw_events", [*first, event("e3")]), registry(spark), 1) == [day(0)]
+    assert rows_of(silver.clean(), "event_id", "load_id") == [("e1", 0), ("e2", 0), ("e3", 1)]
+
+
 def test_an_old_load_id_cannot_overwrite_stored_rows(spark, tmp_path):
     silver, raw = SilverFeed(spark, str(tmp_path), EVENTS), table(spark, "raw_events", [event("e1")])
     silver.add(raw, registry(spark), 5)
@@ -79,7 +89,7 @@ def test_an_upsert_replaces_whole_rows_and_a_second_one_changes_nothing(spark, t
     assets = [("A", None), ("B", "Unit B"), ("C", "Unit C")]
     for changes in (["updated", "unchanged", "inserted"], ["unchanged"] * 3):
         dimension.upsert(updates)
-        assert rows_of(dimension.read(), "asset_id", "asset_name", "change") == [
+        assert rows_of(dimension.last_changes(), "asset_id", "asset_name", "change") == [
             (*row, c) for row, c in zip(assets, changes)
         ]
 

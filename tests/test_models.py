@@ -63,6 +63,15 @@ def test_percentiles_are_close_in_rank(sample, sample_readings):
             assert (group <= row[name]).sum() >= (level - 0.002) * len(group) - 1
 
 
+def test_a_measure_without_values_has_no_percentiles(spark):
+    assets = registry(spark, asset("A", asset_type=None))
+    readings = readings_of(spark, [reading(humidity=None, pressure="ERR", vibration=None)], assets)
+    assert rows_of(summaries.measure_percentiles(readings, assets)) == [
+        (None, "power_consumption", 1, 4, 4, 4, 4),
+        (None, "temperature", 1, 20, 20, 20, 20),
+    ]
+
+
 def test_features_look_back_over_calendar_days_and_only_the_label_looks_ahead(spark):
     readings = [
         reading(at(days=number), vibration=level) for number, level in ((0, "9"), (1, "2"), (8, "3"), (12, "1"))

@@ -77,12 +77,13 @@ def test_closed_hours_are_final_once_the_watermark_passes(spark, tmp_path):
     assert feeder.send(reading(at(minutes=6))) == closed
 
 
-def test_lateness_is_judged_within_each_batch(spark, tmp_path):
+def test_lateness_is_measured_within_each_batch_and_listed_once(spark, tmp_path):
     feeder = Feeder(tmp_path, LateArrivals(spark, str(tmp_path)), "raw_telemetry")
     other_batch = reading(at(days=-9), landed_at=moment(hours=2))
-    stored = feeder.send(reading(at(days=-1, seconds=-1)), reading(at(days=-1)), reading(power="x"), other_batch)
+    batch = [reading(at(days=-1, seconds=-1), ingest_seq=1), reading(at(days=-1)), reading(power="x")]
+    stored = feeder.send(*batch, other_batch)
     assert stored == [(1, moment(hours=1), "A", moment(days=-1, seconds=-1), moment())]
-    assert feeder.lose_last_commit() == stored
+    assert feeder.lose_last_commit() == feeder.send(*batch) == stored
 
 
 def test_an_asset_turns_silent_through_the_readings_of_others(spark, tmp_path):
