@@ -31,7 +31,7 @@ def sensor_anomalies(readings: DataFrame, z_limit: float = 4.0) -> DataFrame:
     """One row per reading and measure that lies more than ``z_limit`` standard deviations from its mean."""
     needed = readings.select("ingest_seq", "ts", *_GROUP, *_SINGLE_MEASURES)
     stated = materialize(needed.where("operating_mode IS NOT NULL"))
-    usual = stated.groupBy(*_GROUP).agg(*_usual_values(_SINGLE_MEASURES))
+    usual = materialize(stated.groupBy(*_GROUP).agg(*_usual_values(_SINGLE_MEASURES)))
     scores = ", ".join(f"'{name}', {name}, {_z_score(name)}" for name in _SINGLE_MEASURES)
     return (
         lookup(stated, usual, _GROUP)

@@ -11,6 +11,7 @@ from plantroom.functions.energy import rounded_quotient
 from plantroom.operators.hierarchy import Selection, select_assets
 from plantroom.operators.ordering import number_rows, time_block
 from plantroom.operators.relational import lookup, overall
+from plantroom.scratch import materialize
 
 SILENT_AFTER_HOURS = 24
 
@@ -55,7 +56,7 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 
 def recent_readings(readings: DataFrame, hours: int = 24) -> DataFrame:
     """Each asset's readings from its own last ``hours``, however long ago it stopped reporting."""
-    latest = readings.groupBy("asset_id").agg(F.max("ts").alias("_latest"))
+    latest = materialize(readings.groupBy("asset_id").agg(F.max("ts").alias("_latest")))
     is_recent = seconds_between("ts", "_latest") <= hours * HOUR
     return lookup(readings, latest, ["asset_id"]).where(is_recent).drop("_latest")
 

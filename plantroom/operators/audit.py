@@ -121,12 +121,15 @@ def late_arrivals(raw: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
     )
 
 
-def late_within_batch(raw: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
-    """Rows more than ``hours`` older than the newest valid time of their own landed batch."""
-    timed = _timed_rows(raw)
-    newest = timed.groupBy("landed_at").agg(F.max("ts").alias("batch_newest_ts"))
+def newest_per_batch(raw: DataFrame) -> DataFrame:
+    """The newest valid time in each landed batch."""
+    return raw.groupBy("landed_at").agg(F.max(to_instant("ts")).alias("batch_newest_ts"))
+
+
+def late_within_batch(raw: DataFrame, newest: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """Rows more than ``hours`` older than their own batch's time in ``newest_per_batch``."""
     return (
-        lookup(timed, newest, ["landed_at"])
+        lookup(_timed_rows(raw), newest, ["landed_at"])
         .where(seconds_between("ts", "batch_newest_ts") > hours * HOUR)
         .select("ingest_seq", "landed_at", "asset_id", "ts", "batch_newest_ts")
     )

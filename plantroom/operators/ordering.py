@@ -40,6 +40,7 @@ def running_total(
 
 
 def _accumulate(rows: DataFrame, keys: list[str], levels: list[str], order: Sequence[str]) -> DataFrame:
+    """The total inside each finest block, plus that block's offset: the same total over the block sums."""
     block = keys + levels
     so_far = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     inside = rows.withColumn("_total", F.sum("_amount").over(so_far))

@@ -27,8 +27,8 @@ class SilverFeed:
 
     A copy has the time of its original and so belongs to the same day. Each load is therefore compared
     with the stored rows of its own days only. That drops a copy however late it comes, with no
-    watermark to lose late rows to and no state that grows with history. Rejected rows are few, so a
-    whole week of them is filed under its Monday.
+    watermark to lose late rows to. Rejected rows are few, so a whole week of them is filed under its
+    Monday. Those without a valid time belong to no week and are compared with all of their kind.
 
     ``provenance`` declares the columns that tell where a row came from, and ``order`` those of them
     that decide which of a load's copies is the first.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plantroom.feeds import Feed
 from plantroom.operators.cleaning import null_missing
 from plantroom.operators.relational import lookup
+from plantroom.scratch import materialize
 
 # RFC 4180, with white space kept as data.
 _CSV_DIALECT = {
@@ -74,12 +75,13 @@ def _as_feed(rows: DataFrame, feed: Feed, sequenced: bool) -> DataFrame:
 def _with_file_order(rows: DataFrame) -> DataFrame:
     """Derive ``ingest_seq`` from the rank of a row's input split and its place in that split.
 
-    The ranking has one row per split, which is the list that Spark plans the scan from.
+    The ranking has one row per split, which is the list that Spark plans the scan from. Storing it
+    shows the optimizer how small it is, so the rows are not shuffled to meet it.
     """
     split = ["_path", "_offset"]
     located = rows.selectExpr("*", "_metadata.file_path AS _path", "_metadata.file_block_start AS _offset")
     ranks = located.select(*split).distinct().withColumn("_rank", F.row_number().over(Window.orderBy(*split)))
     counted = located.withColumn("_place", F.monotonically_increasing_id() % 2**_ROW_COUNTER_BITS)
-    return lookup(counted, ranks, split).withColumn(
+    return lookup(counted, materialize(ranks), split).withColumn(
         "ingest_seq", F.expr(f"shiftleft(bigint(_rank), {_ROW_COUNTER_BITS}) + _place")
     )

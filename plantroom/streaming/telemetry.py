@@ -9,7 +9,7 @@ from plantroom.files import Location
 from plantroom.functions.energy import energy_kwh
 from plantroom.operators.activity import latest_readings, reporting_status
 from plantroom.operators.aggregates import hourly_energy
-from plantroom.operators.audit import late_within_batch
+from plantroom.operators.audit import late_within_batch, newest_per_batch
 from plantroom.operators.cleaning import keep_known_assets, valid_identity, valid_rows
 from plantroom.plans.silver import SilverFeed
 from plantroom.schemas import AGGREGATE_TABLES, TableSpec
@@ -101,8 +101,10 @@ class LateArrivals(IncrementJob):
         self._late = DailyTable(spark, f"{target}/late_arrivals", spec)
 
     def apply(self, increment: DataFrame, load_id: int) -> None:
-        listed = self._late.read(days_in(increment, "landed_at")).where(f"load_id < {load_id}")
-        self._late.add_load(late_within_batch(increment).exceptAll(listed.drop("load_id")), load_id)
+        with temporary_folder(self.spark, "late") as folder:
+            newest = materialize(newest_per_batch(increment), f"{folder}/newest")
+            listed = self._late.read(days_in(newest, "landed_at")).where(f"load_id < {load_id}")
+            self._late.add_load(late_within_batch(increment, newest).exceptAll(listed.drop("load_id")), load_id)
 
     def table(self) -> DataFrame:
         return self._late.read().drop("load_id")
