@@ -1,6 +1,7 @@
 """General building blocks that stay balanced when one key holds much of the data."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """Join ``rows`` to ``table`` on equally named keys, with null equal to null.
 
     Spark broadcasts the table if its size allows, and otherwise splits hot keys adaptively. It only
-    splits a join whose shuffles are not shared with a neighbouring aggregate or window. Null-safe
-    keys hash differently from the plain columns, so this join always has shuffles of its own.
+    splits a join whose shuffles are not shared with a neighbouring aggregate, window or join. So the
+    condition has one redundant term, tagged by what is looked up, that makes its partitioning its own.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    tag, key_type = crc32(repr((how, table.columns)).encode()), dict(table.dtypes)[keys[0]]
+    redundant = " = ".join(f"hash(try_cast({side} AS {key_type}), {tag}L)" for side in (keys[0], aliases[keys[0]]))
+    condition = F.expr(" AND ".join([*(f"{key} <=> {alias}" for key, alias in aliases.items()), redundant]))
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 

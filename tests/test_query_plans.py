@@ -15,7 +15,7 @@ def executed_plan(frame, capsys) -> str:
     return capsys.readouterr().out.split("\n+- == Initial Plan")[0]
 
 
-def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, capsys):
+def test_a_hot_key_is_split_even_between_aggregates_and_other_joins_on_it(spark, capsys):
     rows = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
     means = rows.groupBy("key").avg("value")
     small_cluster = {
@@ -25,8 +25,9 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, capsys):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, small_cluster):
-        plan = executed_plan(lookup(rows, means, ["key"]).groupBy("key").max("value", "avg(value)"), capsys)
-    assert "skew=true" in plan
+        known = lookup(rows, spark.range(90_000).toDF("key"), ["key"], "left_semi")
+        plan = executed_plan(lookup(known, means, ["key"]).groupBy("key").max("value", "avg(value)"), capsys)
+    assert plan.count("skew=true") == 2
 
 
 @pytest.mark.parametrize(
