@@ -41,8 +41,12 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Replace the file's content. Readers see the old text or the new, never a part."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Like ``write_text``, for binary content."""
         with self._replacing() as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def write_joined(self, head: str, parts: "Location", tail: str) -> None:
         """Replace the file with ``head``, the part files of a Spark text write in order, and ``tail``."""
