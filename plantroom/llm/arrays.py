@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -79,3 +80,19 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
             held = held[last_group:]
     if held is not None:
         yield held
+
+
+def runs_of(batch: pa.RecordBatch, key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each value of a numeric key with its rows, in a batch that is sorted by it."""
+    values, starts, counts = np.unique(batch[key], return_index=True, return_counts=True)
+    return ((value, batch.slice(start, count)) for value, start, count in zip(values.tolist(), starts, counts))
+
+
+def pack_integers(values: np.ndarray | pa.Array) -> bytes:
+    """Compress 32-bit integers. Bytes of equal weight are put together, so that the high ones all but vanish."""
+    return zstandard.compress(np.asarray(values).astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack_integers(packed: bytes) -> np.ndarray:
+    """The inverse of ``pack_integers``."""
+    return np.stack(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1), axis=1).view("<i4").ravel()

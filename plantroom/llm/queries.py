@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantroom.llm import embeddings, extraction, language, mixing, quality, simhash
+from plantroom.llm import bpe, embeddings, extraction, language, mixing, pii, quality, repeats, simhash, token_files
+from plantroom.llm.pii_patterns import PATTERN_KINDS
 from plantroom.llm.runtime import stored
+from plantroom.scratch import session_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -23,6 +25,49 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     return embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.93)
 
 
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of their decoded text."""
+    encoded = bpe.encode(read_table(spark, folder)).selectExpr(
+        "*", "bigint(size(ids)) AS n_tokens", "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256"
+    )
+    return bpe.decode(encoded).selectExpr("doc_id", "n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur more than once, and a digest of the rest."""
+    return repeats.remove_repeats(read_table(spark, folder), window=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the fixed patterns match, and all its spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    docs = read_table(spark, folder)
+    found = pii.find_personal_data(docs, pii.learn_tagger(docs))
+    return found.withColumn("base", F.filter("spans", lambda span: span.by_pattern)).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, each ended by id 1, and read back its place, length and checksum."""
+    target = f"{session_folder(spark, 'tokens')}/corpus"
+    token_files.write_token_files(read_table(spark, folder), target, end_id=1)
+    documents = token_files.read_token_files(spark, target, packed=True)
+    return documents.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     pages = extraction.extract_text(read_table(spark, folder, "pages"))
