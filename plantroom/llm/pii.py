@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from plantroom.llm.pii_examples import KINDS, planted_examples
 from plantroom.llm.pii_patterns import Span, pattern_spans
 from plantroom.llm.pii_segments import CUE, MAX_ENTITY_TOKENS, lattice, passages, tokenize
-from plantroom.llm.runtime import text_function, whole_text
+from plantroom.llm.runtime import bounded_sample, text_function, whole_text
 from plantroom.llm.semi_crf import SemiCrf, fit_semi_crf
 
 _FOUND = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}))
@@ -36,7 +36,7 @@ def learn_tagger(
     so the model learns what is ordinary in this corpus. Without documents, plain English words serve.
     """
     words = F.slice(F.split(whole_text(), r"\s+", _PROSE_WORDS_PER_DOCUMENT + 1), 1, _PROSE_WORDS_PER_DOCUMENT)
-    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "text").limit(max_documents)
+    sample = bounded_sample(docs.select("doc_id", "text"), max_documents)
     rows = sample.select(F.filter(words, lambda word: F.length(word).between(1, 40))).collect()
     prose = [word for row in rows for word in row[0] if not re.search(CUE, f"{word} ")]
     examples = [_labelled(text, spans) for text, spans in chain(planted_examples(prose, planted), annotated)]
@@ -85,7 +85,9 @@ def find_spans(text: str, tagger: SemiCrf) -> list[tuple[str, int, int, bool]]:
     for kind, start, end in pattern_spans(text):
         spans.append((kind, start, end, True))
         covered[start:end] = True
-    spans += [(kind, start, end, False) for kind, start, end in model_spans(text, tagger) if not covered[start:end].all()]
+    for kind, start, end in model_spans(text, tagger):
+        if not covered[start:end].all():
+            spans.append((kind, start, end, False))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 

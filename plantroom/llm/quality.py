@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plantroom.llm.arrays import as_struct, dense_codes, raw_bytes
 from plantroom.llm.boosting import Forest, fit_forest
-from plantroom.llm.runtime import arrow_function, text_function, whole_text
+from plantroom.llm.runtime import arrow_function, bounded_sample, stored, text_function, whole_text
 
 # Counts of characters, by the first byte of their UTF-8 form.
 _FIRST_BYTES = {
@@ -59,7 +59,7 @@ def learn_quality(statistics: DataFrame, labels: DataFrame, max_examples: int =
     """
     verdicts = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.expr("double(min(quality) > 0) AS good"))
     examples = statistics.select("doc_id", _features().alias("features")).join(verdicts, "doc_id")
-    sample = examples.orderBy(F.xxhash64("doc_id"), "features").limit(max_examples).toArrow()
+    sample = bounded_sample(stored(examples), max_examples).toArrow()
     features = _matrix(sample["features"].combine_chunks())
     return fit_forest(features, sample["good"].to_numpy(), np.array(list(FEATURES.values())))
 
@@ -78,7 +78,8 @@ def judge_quality(
 
     score = arrow_function(statistics.sparkSession, scores, "double")(_features())
     failed = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
-    return statistics.withColumns({"base_failed": failed, "quality_score": score, "kept": ~failed & (score >= min_score)})
+    kept = ~failed & (score >= min_score)
+    return statistics.withColumns({"base_failed": failed, "quality_score": score, "kept": kept})
 
 
 def _features() -> Column:

@@ -86,6 +86,13 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows, by a hash of ``doc_id``. A filter comes first, so not every task offers that many."""
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 60))
+    share = (2 * size + 100) / max(1, rows.count())
+    return rows.where(draw < share * (1 << 60)).orderBy(draw, *map(quoted, rows.columns)).limit(size)
+
+
 def quoted(name: str) -> Column:
     """The column of exactly this name, whatever dots or backticks it holds."""
     return F.col("`" + name.replace("`", "``") + "`")
