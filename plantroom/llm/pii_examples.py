@@ -11,7 +11,12 @@ from plantroom.llm.pii_segments import INTRODUCTIONS, TITLES
 # Per kind: forms of the entity, and phrases that may stand before it.
 _ENTITIES = {
     "email": (
-        ["{word}@{word}.com", "{word}.{word}@{word}.org", "{word}.##@{word}#.{word}.net", "{Word}_{word}#@{word}.co.uk"],
+        [
+            "{word}@{word}.com",
+            "{word}.{word}@{word}.org",
+            "{word}.##@{word}#.{word}.net",
+            "{Word}_{word}#@{word}.co.uk",
+        ],
         ["", "", "mail ", "contact: ", "<"],
     ),
     "ip": (
@@ -20,7 +25,14 @@ _ENTITIES = {
     ),
     "card": (["{card}", "{card}", "{card: }", "{card:-}"], ["", "", "card "]),
     "phone": (
-        ["+1 (###) ###-####", "+## ## #### ####", "+## ### #######", "(###) ###-####", "###-###-####", "0# ## ## ## ##"],
+        [
+            "+1 (###) ###-####",
+            "+## ## #### ####",
+            "+## ### #######",
+            "(###) ###-####",
+            "###-###-####",
+            "0# ## ## ## ##",
+        ],
         ["", "", "call ", "tel. ", "phone: "],
     ),
     "national_id": (["###-##-####"], ["", "SSN ", "id: "]),
@@ -39,12 +51,14 @@ _ENTITIES = {
 }
 # Text that resembles an entity and is none.
 _LOOK_ALIKES = (
-    "#|##|###|####|######|#.#|#.#.#|#,###.##|$##.##|##%|##:##|####-##-##|##/##/####|##.##.####|19##-20##|###-###|"
-    "version #.|Version #.#|v#.##.#|{Word} {Word}, Version #.#.|{WORD} {WORD}-{WORD} #.#.|{WORD}-#.#|{Word} ##, ####|"
-    "(c) 20## {Word} {Word}.|Copyright 20## {Word}|## {Word} ####|# {Word} {Word}|{Word} {Word} ##|page ###|+##|{word}#|"
-    "ISBN 978-#-###-#####-#|order ##########|{not_card}|{not_card}|3##.{byte}.4##.{byte}|{byte}.{byte}.9##.{byte}|"
-    f"commit {'~' * 40}|checksum {'~' * 32}|@{{word}}|is {{Word}} {{Word}} #|is {{Word}} #|{{Word}}: {{Word}} #"
-).split("|")
+    *("#", "##", "###", "####", "######", "#.#", "#.#.#", "#,###.##", "$##.##", "##%", "+##", "###-###", "{word}#"),
+    *("##:##", "####-##-##", "##/##/####", "##.##.####", "19##-20##", "{Word} ##, ####", "## {Word} ####"),
+    *("version #.", "Version #.#", "v#.##.#", "{Word} {Word}, Version #.#.", "{WORD} {WORD}-{WORD} #.#.", "{WORD}-#.#"),
+    *("(c) 20## {Word} {Word}.", "Copyright 20## {Word}", "page ###", "ISBN 978-#-###-#####-#", "order ##########"),
+    *("# {Word} {Word}", "{Word} {Word} ##", "is {Word} {Word} #", "is {Word} #", "{Word}: {Word} #", "@{word}"),
+    *("{not_card}", "{not_card}", "3##.{byte}.4##.{byte}", "{byte}.{byte}.9##.{byte}"),
+    *("commit " + "~" * 40, "checksum " + "~" * 32),
+)
 _PLAIN_WORDS = "the of and to in that was for with on by from this have not are but they which one".split()
 _CLOSING = {'"': '"', "'": "'", "<": ">"}
 

@@ -14,11 +14,14 @@ MAX_ENTITY_WORDS = 6
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora")
 INTRODUCTIONS = ("Dear", "name is", "Name:", "Name ist", "m'appelle", "me llamo")
 
+_BEFORE_NAME = rf"\b(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(INTRODUCTIONS)}) "
+
 # Every kind of entity holds or follows one of these. The pattern is valid for both Python and RE2.
-CUE = rf"[0-9@]|\b(?:{'|'.join(TITLES)})\.? |\b(?:{'|'.join(INTRODUCTIONS)}) "
+CUE = f"[0-9@]|{_BEFORE_NAME}"
 
 _REACH = 64
 _CUE = re.compile(CUE)
+_INTRODUCED = re.compile(rf"{_BEFORE_NAME}\Z")
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _WORD = re.compile(r"\S+")
 _REST_OF_WORD = re.compile(r"\S*")
@@ -63,6 +66,7 @@ def lattice(text: str, tokens: list[tuple[int, int, int, bool]]) -> Lattice:
         if not stands_out or not (words[first].isalnum() or words[first] in "+("):
             continue
         opening = _opening(words[first], text[max(0, start - 2) : start], lowered[first : first + 3])
+        is_introduced = bool(_INTRODUCED.search(text, max(0, start - 16), start))
         for last in range(first, min(len(tokens), first + MAX_ENTITY_TOKENS)):
             _, end, last_number, stands_out = tokens[last]
             if not stands_out or last_number - number >= MAX_ENTITY_WORDS or "\n" in (span := text[start:end]):
@@ -70,14 +74,15 @@ def lattice(text: str, tokens: list[tuple[int, int, int, bool]]) -> Lattice:
             if closings[last]:
                 whole = _whole(span)
                 segments.append((first, last + 1))
-                features.append((*whole, *opening, *closings[last], f"{opening[0]} {whole[0]}"))
+                in_context = (f"{opening[0]} {whole[0]}", f"introduced {is_introduced}", f"{is_introduced} {whole[2]}")
+                features.append((*whole, *opening, *closings[last], *in_context))
     return Lattice(len(tokens), segments, features)
 
 
 def _whole(span: str) -> tuple[str, ...]:
     classes = span.translate(_CLASSES)
     shape, digits = _RUNS.sub(_first_character, classes), len(digits_of(span))
-    matched = [kind for kind, *bounds in pattern_spans(span) if bounds == [0, len(span)]] if digits or "@" in span else []
+    matched = [kind for kind, *bounds in pattern_spans(span) if bounds == [0, len(span)]]
     is_scrambled = " " not in span and shape.count("9") > 2 and len(shape) > 7 and len(span) > digits + shape.count("9")
     return (
         f"shape {shape if len(shape) < 18 and not (is_scrambled and span.isalnum()) else 'long'}",
