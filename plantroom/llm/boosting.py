@@ -65,7 +65,8 @@ def fit_forest(
                 continue
             feature, cut, middle = split
             nodes.append((feature, cuts[feature][cut], roots[-1] + len(tree), 0.0))
-            limits = [(low, middle), (middle, high)][:: directions[feature]] if directions[feature] else [(low, high)] * 2
+            direction = directions[feature]
+            limits = [(low, middle), (middle, high)][::direction] if direction else [(low, high)] * 2
             above = bins[rows, feature] > cut
             tree += [(rows[~above], level + 1, *limits[0]), (rows[above], level + 1, *limits[1])]
     return Forest(bias, depth, np.array(roots), *map(np.array, zip(*nodes)))
@@ -90,7 +91,8 @@ def _best_split(bins, residuals, curvatures, directions, low, high) -> tuple[int
     right = left[:, :, -1:] - left
     left_value, left_gain = _newton_step(left[0], left[1], low, high)
     right_value, right_gain = _newton_step(right[0], right[1], low, high)
-    allowed = (np.minimum(left[2], right[2]) >= _MIN_LEAF_ROWS) & (directions[:, None] * (right_value - left_value) >= 0)
+    allowed = np.minimum(left[2], right[2]) >= _MIN_LEAF_ROWS
+    allowed &= directions[:, None] * (right_value - left_value) >= 0
     gains = np.where(allowed, left_gain + right_gain - left_gain[:, -1:], 0)
     best = np.unravel_index(gains.argmax(), gains.shape)
     return (*best, (left_value[best] + right_value[best]) / 2) if gains[best] > _MIN_GAIN else None

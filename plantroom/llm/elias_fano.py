@@ -55,7 +55,8 @@ class EliasFano:
             raise IndexError(f"the sequence has {self.count} numbers")
         width = np.uint64(self.low_bits)
         word, shift = np.divmod(ranks.astype(np.uint64) * width, np.uint64(64))
-        low = (self.low[word] >> shift | self.low[word + _ONE] << _ONE << (np.uint64(63) - shift)) & (_ONE << width) - _ONE
+        low = self.low[word] >> shift | self.low[word + _ONE] << _ONE << (np.uint64(63) - shift)
+        low &= (_ONE << width) - _ONE
         return (self._set_bits(ranks) - ranks).astype(np.uint64) << width | low
 
     def _set_bits(self, ranks: np.ndarray) -> np.ndarray:

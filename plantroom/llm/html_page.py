@@ -17,7 +17,12 @@ _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _IMPLIED = frozenset({"html", "head", "body"})
 # The open elements that a start tag ends. Every block also ends a paragraph.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
+    **dict.fromkeys(("td", "th"), {"td", "th"}),
+    "tr": {"td", "th", "tr"},
+}
 
 # Words in a class, id or role that mark page furniture.
 _FURNITURE_WORDS = frozenset(

@@ -64,8 +64,8 @@ def _ordered_valleys(text: DiskList, valleys: DiskList, scratch: Scratch, limit:
 
 def _valley_ranks(text: DiskList, valleys: DiskList, scratch: Scratch, limit: int) -> Iterator[tuple[int, int, int]]:
     """In text order: each valley's number, its rank, and the whole stretches it shares with the next smaller one."""
-    by_symbol = disk_sorted(scratch, ((symbol, 0, position, run, 0, before) for symbol, position, run, before in valleys))
-    tied, top = False, 0
+    unranked = ((symbol, 0, position, run, 0, before) for symbol, position, run, before in valleys)
+    by_symbol, tied, top = disk_sorted(scratch, unranked), False, 0
 
     def stretches() -> Iterator[tuple[int, int]]:
         nonlocal tied, top

@@ -103,7 +103,7 @@ def fit_semi_crf(
 
 
 def marginals(lattices: list[Lattice], scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By forward-backward over all lattices at once: each candidate's chance per label, and the expected transitions."""
+    """By forward-backward over all lattices: each candidate's chance per label, and the expected transitions."""
     tokens = np.array([lattice.tokens for lattice in lattices])
     owners = np.repeat(np.arange(len(lattices)), [len(lattice.segments) for lattice in lattices])
     starts, ends = np.concatenate([lattice.segments for lattice in lattices]).T

@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from plantroom.llm.arrays import ranges, slices_by_size, whole_groups
 from plantroom.llm.components import smallest_in_component, unite
-from plantroom.llm.runtime import Batches, map_batches, spare_name, stored, text_function, whole_text
+from plantroom.llm.runtime import Batches, map_batches, quoted, spare_name, stored, text_function, whole_text
 from plantroom.operators.relational import lookup
 
 SHINGLE_SEED = 42
@@ -42,8 +42,8 @@ def near_duplicate_groups(
     empty table gives no rows. ``tile_rows`` bounds what one comparison holds and never changes the result.
     """
     prints = _fingerprinted(docs, shingle_words)
-    leaders = _group_leaders(prints, max_distance, tile_rows)
-    return lookup(prints, leaders, ["node"]).selectExpr("doc_id", "node AS fingerprint", "leader.doc_id AS component_id")
+    grouped = lookup(prints, _group_leaders(prints, max_distance, tile_rows), ["node"])
+    return grouped.selectExpr("doc_id", "node AS fingerprint", "leader.doc_id AS component_id")
 
 
 def drop_near_duplicates(
@@ -54,17 +54,14 @@ def drop_near_duplicates(
     It is the row of smallest id. Null ids come last, and ties are settled by the rows' content.
     """
     leaders = _group_leaders(_fingerprinted(docs, shingle_words), max_distance, tile_rows)
-    text_hash, place = spare_name(docs, "text_hash"), spare_name(docs, "place")
-    wanted = leaders.where("node = leader.node").select("leader.doc_id", F.col("leader.text_hash").alias(text_hash))
-    details = F.to_json(F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != "text")))
-    identity = F.struct("doc_id", F.xxhash64("text").alias(text_hash))
-    # Copies of a row are thinned out before the shuffle, which the join then reuses.
-    ranked = docs.withColumn(text_hash, identity).withColumn(
-        place, F.row_number().over(Window.partitionBy(text_hash).orderBy(details))
-    )
-    wanted = wanted.select(F.struct("doc_id", text_hash).alias(text_hash))
-    kept = ranked.where(F.col(place) == 1).join(wanted, ranked[text_hash] == wanted[text_hash], "left_semi")
-    return kept.drop(text_hash, place)
+    identity, place = spare_name(docs, "identity"), spare_name(docs, "place")
+    wanted = leaders.where("node = leader.node").selectExpr("struct(leader.doc_id, leader.text_hash) AS leader")
+    details = F.to_json(F.struct(*(quoted(name) for name in docs.columns if name != "text")))
+    # Repeats of a row are thinned out before the shuffle, which the join then reuses.
+    named = docs.withColumn(identity, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    ranked = named.withColumn(place, F.row_number().over(Window.partitionBy(identity).orderBy(details)))
+    kept = ranked.where(F.col(place) == 1).join(wanted, F.col(identity) == wanted.leader, "left_semi")
+    return kept.drop(identity, place)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

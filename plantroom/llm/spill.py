@@ -33,7 +33,8 @@ class Scratch:
         if not self.pages_written:
             self._store.create_dir(self._folder)
         self.pages_written += 1
-        with self._store.open_output_stream(path := f"{self._folder}/{self.pages_written}", compression="lz4") as target:
+        path = f"{self._folder}/{self.pages_written}"
+        with self._store.open_output_stream(path, compression="lz4") as target:
             target.write(pickle.dumps(items, pickle.HIGHEST_PROTOCOL))
         return path
 

@@ -45,8 +45,7 @@ def write_token_files(
     spark = docs.sparkSession
     if Location(spark, folder).exists():
         raise FileExistsError(folder)
-    system, path = Location(spark, folder).resolve()
-    shards = f"{system.makeQualified(path).toString()}/shards"
+    shards = _shard_folder(spark, folder)
     definition = spark.sparkContext.broadcast(tokenizer_definition(tokenizer))
 
     def write(batches: Batches) -> Batches:
@@ -71,8 +70,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
     The ids are an array of integers, or if ``packed`` a binary of little-endian 32-bit integers.
     """
-    system, path = Location(spark, folder).resolve()
-    shards = f"{system.makeQualified(path).toString()}/shards"
+    shards = _shard_folder(spark, folder)
 
     def read(batches: Batches) -> Batches:
         for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -87,7 +85,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
     manifest = spark.read.parquet(f"{folder}/manifest").select("name", "start")
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    return map_batches(manifest.repartition(max(1, manifest.count()), "name"), read, schema)
+    return map_batches(manifest.repartitionByRange(max(1, manifest.count()), "start"), read, schema)
 
 
 class TokenShard:
@@ -123,6 +121,12 @@ class TokenShard:
         return pa.concat_arrays([pa.nulls(len(self) - len(named), pa.int64()), pa.array(named)])
 
 
+def _shard_folder(spark: SparkSession, folder: str) -> str:
+    """The path with its scheme, which means the same on every executor."""
+    system, path = Location(spark, folder).resolve()
+    return f"{system.makeQualified(path).toString()}/shards"
+
+
 def _encoded(batches: Batches, encoder: WordEncoder, end_id: int, text_bytes: int) -> Iterator[tuple]:
     """For a few documents at a time: their non-null ids, their lengths in tokens, and their token ids."""
     for batch in batches:

@@ -22,7 +22,8 @@ def by_all_pairs(rows, threshold):
 
     for one, group in enumerate(components(len(rows), linked)):
         vec_id, leader = rows[one][0], smallest(rows[member][0] for member in group)
-        yield vec_id, sum(linked(one, other) for other in range(len(rows))), leader, vec_id is not None and vec_id == leader
+        links = sum(linked(one, other) for other in range(len(rows)))
+        yield vec_id, links, leader, vec_id is not None and vec_id == leader
 
 
 def clustered_rows():
@@ -35,7 +36,11 @@ def clustered_rows():
 
 ODD_ROWS = [
     *[(900, None, 0), (901, [], 0), (902, [0.0] * 40, 0), (903, [0.0] * 40, 0)],
-    *((904 + 2 * place + copy, [1.0, bad], 0) for place, bad in enumerate([None, math.nan, math.inf]) for copy in (0, 1)),
+    *(
+        (904 + 2 * place + copy, [1.0, bad], 0)
+        for place, bad in enumerate([None, math.nan, math.inf])
+        for copy in (0, 1)
+    ),
     *[(910, [1.0, 2.0], None), (911, [1.0, 2.0], None), (912, [1.0, 2.0], 7), (913, [1.0, 2.0], 8)],
     *[(914, [3.0, 0.0], 0), (914, [3.0, 0.0], 0), (915, [3.0, -0.0], 0), (None, [6.0, 0.1], 0), (914, [0.0, 1.0], 0)],
     *[(916, [3.0, 0.0, 0.0], 0), (None, [1.0], 9), (None, None, None)],
@@ -50,7 +55,10 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(spark, threshold, til
 
 
 def test_a_cosine_exactly_at_the_threshold_links_whatever_the_scale(spark):
-    rows = [(1, [1.0, 0.0], 0), (2, [4.0, 3.0], 0), (3, [4.0, -3.000000001], 0), (4, [2.0**900] * 2, 1), (5, [2.0**-900] * 2, 1)]
+    rows = [
+        (1, [1.0, 0.0], 0), (2, [4.0, 3.0], 0), (3, [4.0, -3.000000001], 0),
+        (4, [2.0**900] * 2, 1), (5, [2.0**-900] * 2, 1),
+    ]
     found = near_duplicate_vectors(frame(spark, rows, **TYPES), 0.8)
     assert bag(found) == bag([(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 1, 4, True), (5, 1, 4, False)])
 

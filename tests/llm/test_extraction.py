@@ -7,10 +7,13 @@ from tests.llm.corpus import bag, frame, prose, with_clashes
 
 TYPES = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}
 
-FURNISHED = """<!DOCTYPE html><html><head><title>Title</title><style>p{}</style><script>var t="</p><p>no";</script></head>
-<body class="has-sidebar"><header><h1>Site</h1></header><nav><ul><li><a href="/">Home<li><a href="/a>b">More</a></ul></nav>
+FURNISHED = """<!DOCTYPE html><html><head><title>Title</title><style>p{}</style>
+<script>var t="</p><p>no";</script></head>
+<body class="has-sidebar"><header><h1>Site</h1></header>
+<nav><ul><li><a href="/">Home<li><a href="/a>b">More</a></ul></nav>
 <div id="cookie-notice">We use a great many cookies on this site, far more than there are words in the article.</div>
-<!-- <p>ad</p> --><main><article><header><h1>Head&shy;line</h1></header><p><b>One &amp;amp;   two<br>three<p>un<i>broken</i>
+<!-- <p>ad</p> --><main><article><header><h1>Head&shy;line</h1></header>
+<p><b>One &amp;amp;   two<br>three<p>un<i>broken</i>
 <div class="ad">Buy</div><aside>See also</aside><form><label>Mail<input></label></form><p hidden>no<p>1 < 2 &#x41;
 <section class="comments"><article><p>First!</p></article></section></article></main><footer>&copy; us"""
 
@@ -41,7 +44,10 @@ def test_a_page_alone(html, text):
 def test_the_hosts_vote_corrects_a_misleading_page_and_odd_rows_get_a_text(spark):
     misleading, long_story = templated(77, "A short note.", prose(0, 80)), prose(1, 60_000)
     cases = [
-        *((f"https://WWW.example.org:8080/{number}", templated(number, prose(number, 50), "x"), prose(number, 50)) for number in range(9)),
+        *(
+            (f"https://WWW.example.org:8080/{number}", templated(number, prose(number, 50), "x"), prose(number, 50))
+            for number in range(9)
+        ),
         ("http://example.org/note", misleading, "A short note."),
         ("http://example.org/note", misleading, "A short note."),
         ("http://example.org/blank", templated(5, "", "column"), ""),

@@ -10,14 +10,19 @@ TYPES = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()}
 
 # Eleven invented languages, more than one byte of the filters holds.
 SYLLABLES = {
-    f"l{number:02d}": " ".join("".join(Random(number * 99 + each).choices("abcdeéilmnorstuñ", k=2)) for each in range(14))
+    f"l{number:02d}": " ".join(
+        "".join(Random(number * 99 + each).choices("abcdeéilmnorstuñ", k=2)) for each in range(14)
+    )
     for number in range(11)
 }
 
 
 def labelled(first, count, words):
     names = list(SYLLABLES)
-    return [(number, prose(number, words, SYLLABLES[names[number % 11]]), names[number % 11]) for number in range(first, first + count)]
+    return [
+        (number, prose(number, words, SYLLABLES[names[number % 11]]), names[number % 11])
+        for number in range(first, first + count)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +46,8 @@ def test_held_out_texts_are_identified_whatever_their_case_or_label(spark, filte
 
 
 def test_odd_rows(spark, filters):
-    found = language.identify_languages(with_clashes(frame(spark, [(1, "123 ?!"), (2, "ζζζ"), *odd_rows()])), filters).collect()
+    docs = with_clashes(frame(spark, [(1, "123 ?!"), (2, "ζζζ"), *odd_rows()]))
+    found = language.identify_languages(docs, filters).collect()
     verdicts = {row.doc_id: (row.lang_pred, row.score) for row in found}
     assert len(found) == len(odd_rows()) + 2 and all(0 <= row.score <= 1 for row in found)
     assert {verdicts[doc_id] for doc_id in (1, 9001, 9002, 9003)} == {("und", 0)}
@@ -49,7 +55,10 @@ def test_odd_rows(spark, filters):
 
 
 def test_a_prediction_reads_the_whole_text_and_not_its_neighbours(filters):
-    texts = [prose(1, 15_000, SYLLABLES["l03"]) + " " + prose(2, 25_000, SYLLABLES["l09"]), "a", "", prose(3, 9, SYLLABLES["l02"])]
+    texts = [
+        prose(1, 15_000, SYLLABLES["l03"]) + " " + prose(2, 25_000, SYLLABLES["l09"]), "a",
+        "", prose(3, 9, SYLLABLES["l02"]),
+    ]
     together = filters.predict(pa.array(texts)).to_pylist()
     assert together == [filters.predict(pa.array([text]))[0].as_py() for text in texts]
     assert together[0]["lang_pred"] == "l09"

@@ -24,7 +24,9 @@ def rates_of(rates):
 
 
 def test_rates_follow_weights_temperature_and_sizes(docs):
-    assert rates_of(repetition_rates(docs, {"web": 2, None: 2, "absent": 9})) == pytest.approx({"web": 0.625, "books": 0, None: 25})
+    assert rates_of(repetition_rates(docs, {"web": 2, None: 2, "absent": 9})) == pytest.approx(
+        {"web": 0.625, "books": 0, None: 25}
+    )
     assert rates_of(repetition_rates(docs, temperature=1, epochs=3)) == pytest.approx({"web": 3, "books": 3, None: 3})
     by_length = repetition_rates(docs, {"web": 1, "books": 1}, size=F.length("text"))
     assert rates_of(by_length) == pytest.approx({"web": 1, "books": 16000 / 14400, None: 0})

@@ -13,11 +13,13 @@ from plantroom.llm.pii_patterns import pattern_spans
 from tests.llm.corpus import CLASHING_NAMES, bag, frame, odd_rows, prose, with_clashes
 
 SECRET = "04dbebab91ab85687d33eeaaf9ac699e1188f9aa"
+PIECES = [*"a@.-+ (0é٣_", "a@b.c", "@d.e", "1.2.", "255", "256", "0007", "4111111111111111", "+1 555"]
 
 
 def plain_pattern_spans(text):
     def luhn(digits):
-        return sum(int(digit) for place, each in enumerate(digits[::-1]) for digit in str(int(each) * (1 + place % 2))) % 10 == 0
+        doubled = "".join(str(int(each) * (1 + place % 2)) for place, each in enumerate(digits[::-1]))
+        return sum(map(int, doubled)) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda *_: True),
@@ -40,7 +42,7 @@ def tagger(spark):
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.sampled_from([*"a@.-+ (0é٣_", "a@b.c", "@d.e", "1.2.", "255", "256", "0007", "4111111111111111", "+1 555"]), max_size=14))
+@given(st.lists(st.sampled_from(PIECES), max_size=14))
 def test_the_linear_scans_match_the_plain_patterns(parts):
     assert pattern_spans("".join(parts)) == plain_pattern_spans("".join(parts))
 
@@ -78,7 +80,9 @@ def test_a_passage_longer_than_one_lattice_loses_no_entity(tagger):
     assert [text[start:end] for _, start, end in pii.model_spans(text, tagger)] == ["(212) 555-0188"] * 700
 
 
-@pytest.mark.parametrize("text", ["a" * 300_000 + "1", "7" * 300_000, "+1" + " " * 300_000], ids=["word", "number", "gap"])
+@pytest.mark.parametrize(
+    "text", ["a" * 300_000 + "1", "7" * 300_000, "+1" + " " * 300_000], ids=["word", "number", "gap"]
+)
 def test_long_runs_take_linear_time(tagger, text):
     started = time.process_time()
     assert not [span for span in pii.find_spans(text, tagger) if span[3]]

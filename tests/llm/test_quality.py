@@ -19,7 +19,8 @@ def plain_counts(text):
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
-    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+    symbols = len(re.findall("[#*$%&|<>]", text))
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_statistics_match_their_plain_definition(spark):
@@ -34,7 +35,10 @@ def test_trees_reject_held_out_junk_and_keep_held_out_prose(spark):
     # Junk is made up for the test by corrupting prose.
     corruptions = [str, str, str, lambda text: text.replace(" ", " | "), lambda text: text.upper().replace(" ", "!! ")]
     rows = [(number, corruptions[number % 5](prose(number, 60 + number % 97))) for number in range(400)]
-    limits = [(500, prose(1, 49)), (501, prose(1, 50)), (502, "a b c d e " * 6 + prose(2, 30)), (503, "a b c d e " * 6 + prose(2, 29))]
+    limits = [
+        (500, prose(1, 49)), (501, prose(1, 50)),
+        (502, "a b c d e " * 6 + prose(2, 30)), (503, "a b c d e " * 6 + prose(2, 29)),
+    ]
     labels = [*((number, int(number % 5 < 3)) for number in range(200)), (3, 1), (4, None), (None, 0), (777, 0)]
     statistics = quality.document_statistics(with_clashes(frame(spark, rows + limits + odd_rows())))
     forest = quality.learn_quality(statistics, frame(spark, labels, **LABEL_TYPES), max_examples=150)
@@ -49,7 +53,9 @@ def test_trees_reject_held_out_junk_and_keep_held_out_prose(spark):
 def test_constraints_hold_even_against_the_data():
     random = np.random.default_rng(0)
     features = random.random((3000, 3))
-    labels = (np.sin(7 * features).sum(axis=1) + 3 * features[:, 0] + random.normal(size=3000) * 0.3 > 1.5).astype(float)
+    labels = (
+        np.sin(7 * features).sum(axis=1) + 3 * features[:, 0] + random.normal(size=3000) * 0.3 > 1.5
+    ).astype(float)
 
     def steps(forest, feature):
         grid = np.repeat(features[:100], 50, axis=0)

@@ -1,5 +1,5 @@
 from collections import Counter
-from itertools import groupby
+from itertools import chain, groupby
 from random import Random
 
 import pyarrow as pa
@@ -13,19 +13,21 @@ from plantroom.llm.segments import cut_segments
 from plantroom.llm.spill import Scratch
 from tests.llm.corpus import bag, frame, odd_rows, prose, with_clashes
 
+PIECES = [b"a", b"b", b"\0", b" ", b"abaab" * 3, b"b" * 9]
+
 
 def covered_bytes(texts: list[bytes], window: int) -> list[bytearray]:
     """By counting every window of every text."""
-    seen = Counter(text[start : start + window] for text in texts for start in range(len(text) - window + 1))
-    masks = [bytearray(len(text)) for text in texts]
-    for text, mask in zip(texts, masks):
-        for start in range(len(text) - window + 1):
-            if seen[text[start : start + window]] > 1:
+    windows = [[hash(text[start : start + window]) for start in range(len(text) - window + 1)] for text in texts]
+    seen, masks = Counter(chain.from_iterable(windows)), [bytearray(len(text)) for text in texts]
+    for hashes, mask in zip(windows, masks):
+        for start, each in enumerate(hashes):
+            if seen[each] > 1:
                 mask[start : start + window] = b"\1" * window
     return masks
 
 
-def expected(rows, window):
+def by_counting_windows(rows, window):
     texts = [(text or "").encode() for _, text in rows]
     for (doc_id, _), text, mask in zip(rows, texts, covered_bytes(texts, window)):
         runs = [list(run) for gone, run in groupby(range(len(mask)), mask.__getitem__) if gone]
@@ -39,11 +41,15 @@ def removal(docs, *arguments):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from([b"a", b"b", b"\0", b" ", b"abaab" * 3, b"b" * 9]), max_size=14), max_size=5), st.integers(1, 33))
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=14), max_size=5), st.integers(1, 33))
 def test_one_shard_of_segments_covers_what_counting_all_windows_does(tmp_path_factory, parts, window):
     texts = [b"".join(each) for each in parts]
     columns = {"key": list(range(len(texts))), "data": pa.array(texts, pa.binary()), "copies": [1] * len(texts)}
-    cuts = [row for batch in cut_segments([pa.record_batch(columns)], window, (window + 1) // 2) for row in batch.to_pylist()]
+    cuts = [
+        row
+        for batch in cut_segments([pa.record_batch(columns)], window, (window + 1) // 2)
+        for row in batch.to_pylist()
+    ]
     shard = [
         (number, cut["anchor_offset"], texts[cut["key"]][cut["start"] :][: cut["length"]])
         for number, cut in enumerate(cuts)
@@ -76,7 +82,7 @@ def test_passages_copies_and_odd_rows_match_counting_all_windows(spark):
         *odd_rows(),
     ]
     found = removal(with_clashes(frame(spark, rows)))
-    assert found == bag(expected(rows, 400))
+    assert found == bag(by_counting_windows(rows, 400))
     removed = {doc_id: spans for doc_id, _, spans, _ in found}
     assert [len(removed[doc_id]) for doc_id in (3, 4, 5, 8, 9)] == [0, 2, 0, 0, 1]
 
@@ -85,7 +91,7 @@ def test_crowded_anchors_small_shards_and_small_memory_change_nothing(spark):
     random, passage = Random(3), prose(1, 12)
     rows = [(number, f"{prose(random.randrange(25), 3)} {passage} {prose(number, 3)}") for number in range(60)]
     limits = Limits(shard_bytes=3000, memory_items=64, crowded_anchor=6)
-    assert removal(frame(spark, rows), 20, limits) == bag(expected(rows, 20))
+    assert removal(frame(spark, rows), 20, limits) == bag(by_counting_windows(rows, 20))
 
 
 def test_an_empty_table_gives_no_rows_and_a_window_must_have_bytes(spark):

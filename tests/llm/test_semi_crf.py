@@ -10,7 +10,9 @@ LABELS = 3
 
 def random_problem(seed, tokens):
     random = np.random.default_rng(seed)
-    segments = [(a, b) for a in range(tokens) for b in range(a + 1, min(tokens, a + 3) + 1) if a == 0 or random.random() < 0.7]
+    segments = [
+        (a, b) for a in range(tokens) for b in range(a + 1, min(tokens, a + 3) + 1) if a == 0 or random.random() < 0.7
+    ]
     transitions = np.random.default_rng(seed // 2).normal(scale=0.5, size=(LABELS, LABELS))
     transitions[0, 0] = 0
     features = {str(segment): row for row, segment in enumerate(segments, 1)}

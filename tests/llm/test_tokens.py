@@ -44,7 +44,9 @@ def test_a_tokenizer_that_encodes_white_space_is_refused():
 
 @pytest.mark.parametrize("block_bytes", [1, 64 << 20])
 def test_ids_and_decoded_texts_are_those_of_the_library(spark, library, block_bytes):
-    encoded = bpe.encode(with_clashes(frame(spark, rows())), keep=("doc_id", "row", "a.b", "ids"), block_bytes=block_bytes)
+    encoded = bpe.encode(
+        with_clashes(frame(spark, rows())), keep=("doc_id", "row", "a.b", "ids"), block_bytes=block_bytes
+    )
     found = bpe.decode(encoded.withColumn("id", encoded.ids)).collect()
     wanted = [(doc_id, ids_of(library, text)) for doc_id, text in rows()]
     assert bag((*row[:3], tuple(row.id), row.decoded) for row in found) == bag(
@@ -54,11 +56,15 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, library, block_by
 
 def test_the_word_table_has_each_word_once(spark, library):
     table = bpe.word_table(frame(spark, [("the",)] * 300 + [("Theory",)], word=pa.string())).collect()
-    assert sorted((word, tuple(ids)) for word, ids in table) == [(word, ids_of(library, word)) for word in ("Theory", "the")]
+    assert sorted((word, tuple(ids)) for word, ids in table) == [
+        (word, ids_of(library, word)) for word in ("Theory", "the")
+    ]
 
 
 def test_decoding_skips_unknown_ids_and_shuffles_nothing(spark):
-    encoded = spark.sql("SELECT * FROM VALUES (NULL), (array()), (array(0, NULL, 99999, -1, 1)), (array(99999)) AS t(ids)")
+    encoded = spark.sql(
+        "SELECT * FROM VALUES (NULL), (array()), (array(0, NULL, 99999, -1, 1)), (array(99999)) AS t(ids)"
+    )
     decoded = bpe.decode(encoded)
     assert [row.decoded for row in decoded.collect()] == ["", "", '! "', ""]
     assert "BroadcastHashJoin" in plan(decoded) and "hashpartitioning" not in plan(decoded)
@@ -66,10 +72,13 @@ def test_decoding_skips_unknown_ids_and_shuffles_nothing(spark):
 
 def test_token_files_hold_every_document_in_id_order(spark, library, tmp_path):
     folder = str(tmp_path / "a corpus")
-    manifest = write_token_files(with_clashes(frame(spark, rows())), folder, 1, shard_tokens=6000).sort("start").collect()
+    docs = with_clashes(frame(spark, rows()))
+    manifest = write_token_files(docs, folder, 1, shard_tokens=6000).sort("start").collect()
     Path(folder, "shards", "left-by-a-lost-executor.ids").write_bytes(b"\1\2")
     found = read_token_files(spark, folder).sort("start").collect()
-    assert bag((row.doc_id, tuple(row.ids)) for row in found) == bag((key, (*ids_of(library, text), 1)) for key, text in rows())
+    assert bag((row.doc_id, tuple(row.ids)) for row in found) == bag(
+        (key, (*ids_of(library, text), 1)) for key, text in rows()
+    )
     assert [row.doc_id for row in found] == [None, None, *sorted(key for key, _ in rows() if key is not None)]
     assert [row.start for row in found] == [0, *accumulate(row.n_tokens for row in found[:-1])]
 
