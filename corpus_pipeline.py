@@ -36,9 +36,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, mixing.repetition_rates(docs, temperature=2.0), numbered=False)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row of the mix: ``doc_id``, ``lang``, ``source``, its token ``ids`` and their number, ``n_tokens``."""
-    return bpe.encode(docs, keep=("doc_id", "lang", "source")).withColumn("n_tokens", F.size("ids").cast("long"))
+def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Per row of the mix: ``doc_id``, ``lang``, ``source``, ``token_ids``, ``n_tokens`` and their ``decoded`` text."""
+    encoded = bpe.encode(docs, keep=("doc_id", "lang", "source"))
+    return bpe.decode(encoded.selectExpr("*", "ids AS token_ids", "bigint(size(ids)) AS n_tokens"))
 
 
 STAGES = [
@@ -46,7 +47,7 @@ STAGES = [
     ("simhash_near_dedup", drop_near_duplicates),
     ("pii", mask_personal_data),
     ("source_mixing", mix_sources),
-    ("bpe_encoding", encode),
+    ("bpe_encode_decode", encode_and_decode),
 ]
 
 
