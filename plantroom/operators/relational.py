@@ -14,7 +14,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     splits a join whose shuffles are not shared with a neighbouring aggregate, window or join. So the
     condition has one redundant term, tagged by what is looked up, that makes its partitioning its own.
     """
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    prefix, taken = "_lookup_", [name.lower() for name in rows.columns]
+    while any(name.startswith(prefix) for name in taken):
+        prefix += "_"
+    aliases = {key: prefix + key for key in keys}
     tag, key_type = crc32(repr((how, table.columns)).encode()), dict(table.dtypes)[keys[0]]
     redundant = " = ".join(f"hash(try_cast({side} AS {key_type}), {tag}L)" for side in (keys[0], aliases[keys[0]]))
     condition = F.expr(" AND ".join([*(f"{key} <=> {alias}" for key, alias in aliases.items()), redundant]))
