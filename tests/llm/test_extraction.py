@@ -59,7 +59,9 @@ def test_the_hosts_vote_corrects_a_misleading_page_and_odd_rows_get_a_text(spark
         ("not a url", "", ""),
     ]
     pages = with_clashes(frame(spark, [(None, url, html) for url, html, _ in cases], **TYPES))
-    assert consensus_paths(pages).collect() == [("example.org", ["body/div.wrap/div.post-#.story"])]
+    # The side column gets three of the fourteen votes, which is just enough for second place.
+    winners = ["body/div.wrap/div.post-#.story", "body/div.wrap/div.c#"]
+    assert consensus_paths(pages).collect() == [("example.org", winners)]
     extracted = extract_text(pages)
     assert extracted.columns == [*pages.columns, "text"]
     assert bag(extracted.select("url", "host", "text")) == bag((url, "mine", text) for url, _, text in cases)
