@@ -1,5 +1,7 @@
 """Decoding the message broker's JSON payloads into feed rows."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +19,24 @@ TOPICS = (TELEMETRY, EVENTS)
 _FIELDS = tuple(dict.fromkeys(name for feed in TOPICS for name in feed.fields))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
+# Everything up to the next number that is a value, and that number. Spark's parser would rewrite it as a double.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+)
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``status`` and the fields of both feeds as text, null unless the message supplies them.
 
     The status is ``unknown_topic``, ``malformed`` if the payload is not one whole JSON object, or ``ok``.
+    Numbers keep the spelling they came in.
     """
-    sealed = messages.withColumn("_seal", F.xxhash64("payload").cast("string"))
+    sealed = messages.withColumn("_seal", F.expr("'#' || xxhash64(payload)"))
     parsed = with_computed(sealed, {f"_{feed.name}": _parse(feed) for feed in TOPICS})
     records = parsed.withColumns({f"_{feed.name}": _intact_record(f"_{feed.name}") for feed in TOPICS})
     status = " ".join(f"WHEN '{feed.name}' THEN if(_{feed.name} IS NULL, 'malformed', 'ok')" for feed in TOPICS)
-    fields = (
-        f"coalesce({', '.join(f'_{feed.name}.{name}' for feed in TOPICS if name in feed.fields)}) AS {name}"
-        for name in _FIELDS
-    )
+    fields = (f"{_field_text(name)} AS {name}" for name in _FIELDS)
     return records.selectExpr(*messages.columns, f"CASE topic {status} ELSE 'unknown_topic' END AS status", *fields)
 
 
@@ -52,9 +58,20 @@ def typed_messages(decoded: DataFrame) -> DataFrame:
     return typed.selectExpr("message_id", "topic", "status", *_FIELDS).withColumnRenamed("ts", "ts_text")
 
 
+def _field_text(name: str) -> str:
+    """The field in either topic's record, with the marks taken off numbers, and the quotes off nested ones."""
+    text = f"coalesce({', '.join(f'_{feed.name}.{name}' for feed in TOPICS if name in feed.fields)})"
+    marks = ["""'"<' || _seal""", """_seal || '>"'""", "'<' || _seal", "_seal || '>'"]
+    return reduce(lambda marked, mark: f"replace({marked}, {mark})", marks, text)
+
+
 def _parse(feed: Feed) -> Column:
-    """Parse the payload as the first item of a list whose second item holds the payload's hash."""
-    wrapped = F.expr("""concat('{"items":[', payload, ',{"ts":"', _seal, '"}]}')""")
+    """Parse the payload as the first item of a list whose second item holds the payload's hash.
+
+    Numbers are first turned into strings, marked by that hash.
+    """
+    quoted = F.regexp_replace("payload", F.lit(_NEXT_NUMBER), F.expr("""concat('$1"<', _seal, '$2', _seal, '>"')"""))
+    wrapped = F.concat(F.lit('{"items":['), quoted, F.lit(',{"ts":"'), "_seal", F.lit('"}]}'))
     schema = f"items ARRAY<STRUCT<{feed.raw_schema}>>, corrupt STRING"
     return F.when(F.col("topic") == feed.name, F.from_json(wrapped, schema, _STRICT_JSON))
 
