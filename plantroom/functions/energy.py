@@ -9,6 +9,10 @@ from plantroom.functions.clock import HOUR, MINUTE
 READING_SECONDS = 15 * MINUTE
 READING_HOURS = READING_SECONDS / HOUR
 
+# Twenty places hold every digit of a double from a tenth of a watt up. The rest of smaller values is the remainder.
+EXACT_POWER = "CAST(power_consumption AS DECIMAL(24, 20))"
+POWER_REMAINDER = f"if(power_consumption < 1e-4, power_consumption - double({EXACT_POWER}), 0)"
+
 
 def energy_kwh(reading_hours: float = READING_HOURS) -> Column:
     """Aggregate: the energy of a group of readings."""
@@ -16,12 +20,12 @@ def energy_kwh(reading_hours: float = READING_HOURS) -> Column:
 
 
 def exact_energy_kwh(reading_hours: float = READING_HOURS) -> Column:
-    """Aggregate: the energy as a decimal, with power taken to twelve places.
+    """Aggregate: the energy as a decimal.
 
     A quarter of two-place power often lands exactly on a rounding tie, where the noise of a
-    floating-point sum would pick the side. Figures that get rounded or compared start from this.
+    floating-point sum would pick the side. Figures that get rounded start from this.
     """
-    return F.expr(f"sum(CAST(power_consumption AS DECIMAL(18, 12))) * {reading_hours}BD")
+    return F.expr(f"sum({EXACT_POWER}) * {reading_hours}BD")
 
 
 def rounded_quotient(dividend: Column, divisor: Column) -> Column:

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantroom.functions.clock import utc_date
-from plantroom.functions.energy import READING_HOURS, energy_kwh, exact_energy_kwh, rounded_quotient
+from plantroom.functions.energy import (
+    EXACT_POWER,
+    POWER_REMAINDER,
+    READING_HOURS,
+    energy_kwh,
+    exact_energy_kwh,
+    rounded_quotient,
+)
 from plantroom.operators.hierarchy import Hierarchy
 from plantroom.operators.relational import lookup
 from plantroom.operators.zones import with_local_time
@@ -14,7 +21,7 @@ from plantroom.scratch import materialize
 def top_energy_assets(
     readings: DataFrame, assets: DataFrame, count: int = 10, reading_hours: float = READING_HOURS
 ) -> DataFrame:
-    """The largest consumers by energy rounded to two places. Ties go to the smaller asset id."""
+    """The largest registered consumers by energy rounded to two places. Ties go to the smaller asset id."""
     totals = readings.groupBy("asset_id").agg(F.round(exact_energy_kwh(reading_hours), 2).alias("energy"))
     ranking = [F.desc("energy"), F.asc("asset_id")]
     leaders = totals.join(assets, "asset_id").orderBy(*ranking).limit(count)
@@ -43,16 +50,24 @@ def avg_daily_site_energy(readings: DataFrame, reading_hours: float = READING_HO
 
 
 def site_energy_spikes(readings: DataFrame, factor: float = 1.5, reading_hours: float = READING_HOURS) -> DataFrame:
-    """Days on which a site used more than ``factor`` times the energy of its previous day with readings."""
-    current, previous = F.col("energy_kwh"), F.col("previous_kwh")
-    days = daily_site_energy(readings, reading_hours, exact=True)
-    paired = days.withColumn("previous_kwh", F.lag(current).over(Window.partitionBy("site_id").orderBy("date")))
-    return paired.where(f"previous_kwh > 0 AND energy_kwh > previous_kwh * {factor}BD").select(
+    """Days on which a site used more than ``factor`` times the energy of its previous day with readings.
+
+    The comparison is made on the summed power with all its digits; only the figures shown are rounded.
+    """
+    sited = readings.where("site_id IS NOT NULL").groupBy("site_id", utc_date().alias("detection_date"))
+    days = sited.agg(F.expr(f"struct(sum({EXACT_POWER}) AS exact, sum({POWER_REMAINDER}) AS rest) AS now"))
+    paired = days.withColumn("before", F.lag("now").over(Window.partitionBy("site_id").orderBy("detection_date")))
+    now, before = (F.expr(f"double({day}.exact) + {day}.rest") for day in ("now", "before"))
+    excess = F.expr(f"double(now.exact - before.exact * {factor}BD) + (now.rest - before.rest * {factor}D)")
+    # A rise from next to nothing can be more percent than a decimal holds.
+    exact_increase = rounded_quotient(F.expr("(now.exact - before.exact) * 100"), F.col("before.exact"))
+    increase = F.when(before >= 1e-4, exact_increase).otherwise(F.round(100 * (now - before) / before, 2))
+    return paired.where((before > 0) & (excess > 0)).select(
         "site_id",
-        F.col("date").alias("detection_date"),
-        F.round(previous, 2).cast("double").alias("previous_day_energy_kwh"),
-        F.round(current, 2).cast("double").alias("current_day_energy_kwh"),
-        rounded_quotient((current - previous) * 100, previous).alias("percentage_increase"),
+        "detection_date",
+        F.expr(f"double(round(before.exact * {reading_hours}BD, 2)) AS previous_day_energy_kwh"),
+        F.expr(f"double(round(now.exact * {reading_hours}BD, 2)) AS current_day_energy_kwh"),
+        increase.alias("percentage_increase"),
     )
 
 
