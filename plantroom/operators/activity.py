@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from plantroom.feeds import CONDITIONS, NORMAL_MODE
 from plantroom.functions.clock import HOUR, seconds_between, utc_hour
 from plantroom.functions.energy import rounded_quotient
+from plantroom.operators.cleaning import keep_known_assets
 from plantroom.operators.hierarchy import Selection, select_assets
-from plantroom.operators.ordering import number_rows, time_block
+from plantroom.operators.ordering import number_rows, with_time_blocks
 from plantroom.operators.relational import lookup, overall
 from plantroom.scratch import materialize
 
@@ -36,10 +37,10 @@ def reporting_status(last_reports: DataFrame, assets: DataFrame, hours: int = SI
 
 
 def silent_assets(readings: DataFrame, assets: DataFrame, hours: int = SILENT_AFTER_HOURS) -> DataFrame:
-    """Assets with no clean reading in the ``hours`` before the newest one of any asset."""
+    """Assets with no valid reading in the ``hours`` before the newest one of any registered asset."""
     identified = readings.where("asset_id IS NOT NULL")
     last_reports = identified.groupBy("asset_id").agg(F.max("ts").alias("last_reported_time"))
-    quiet = reporting_status(last_reports, assets, hours).where("status != 'reporting'")
+    quiet = reporting_status(keep_known_assets(last_reports, assets), assets, hours).where("status != 'reporting'")
     return quiet.select("asset_id", "asset_name", "asset_type", "site_id", "last_reported_time")
 
 
@@ -109,6 +110,6 @@ def sensor_series(
     readings: DataFrame, selection: Selection = None, measures: Sequence[str] = CONDITIONS, sequence: str = "ingest_seq"
 ) -> DataFrame:
     """The selected assets' readings, numbered by time and then by the unique ``sequence`` column."""
-    points = select_assets(readings, selection)
-    numbered = number_rows(points, "point_no", ["asset_id"], ["ts", sequence], [time_block(points)])
+    points = with_time_blocks(select_assets(readings, selection), ["asset_id"], sequence=sequence)
+    numbered = number_rows(points, "point_no", ["asset_id"], ["ts", sequence], [F.col("block")])
     return numbered.select("asset_id", "point_no", "ts", *measures)

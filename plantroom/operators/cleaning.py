@@ -70,10 +70,17 @@ def valid_identity(feed: Feed) -> list[str]:
     return [*feed.fields, *unreadable_columns(feed.optional_measures)]
 
 
+def distinct_valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The first copy of each of ``valid_rows``. Only the registry check is left to do.
+
+    An aggregate by asset should check its own few rows instead, which saves a shuffle of the feed.
+    """
+    return keep_first(valid_rows(raw, feed), valid_identity(feed))
+
+
 def clean_rows(raw: DataFrame, assets: DataFrame, feed: Feed) -> DataFrame:
     """The feed's clean rows, typed. Columns other than feed fields come from the first copy."""
-    distinct = keep_first(valid_rows(raw, feed), valid_identity(feed))
-    return keep_known_assets(distinct, assets).selectExpr(*raw.columns)
+    return keep_known_assets(distinct_valid_rows(raw, feed), assets).selectExpr(*raw.columns)
 
 
 def clean_telemetry(raw: DataFrame, assets: DataFrame) -> DataFrame:

@@ -126,7 +126,8 @@ def fault_root_causes(events: DataFrame, hierarchy: Hierarchy, seconds: int = 15
         .groupBy("source_id", "slot")
         .agg(F.collect_list("fault").alias("faults"))
     )
-    suspects = lookup(moments, hierarchy.upstream(faults), ["asset_id"])
+    faulty = faults.selectExpr("asset_id AS source_id").distinct()
+    suspects = lookup(moments, lookup(hierarchy.upstream(faults), faulty, ["source_id"], "left_semi"), ["asset_id"])
     earliest = f"array_min(filter(faults, fault -> fault.second >= second - {seconds} AND fault.second <= second))"
     causes = (
         lookup(suspects, nearby, ["source_id", "slot"])

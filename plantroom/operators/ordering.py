@@ -7,11 +7,19 @@ be null.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantroom.functions.clock import DAY, time_slot
+from plantroom.functions.clock import DAY, MINUTE, time_slot
+from plantroom.operators.relational import lookup
+from plantroom.scratch import materialize
+
+# The rows of one key that one task should have to sort.
+BLOCK_ROWS = 1_000_000
+_SAMPLED_PER_BLOCK = 64
 
 
 def sequence_blocks(column: str = "ingest_seq") -> list[Column]:
@@ -22,9 +30,31 @@ def sequence_blocks(column: str = "ingest_seq") -> list[Column]:
     return [F.shiftright(column, 40), F.shiftright(column, 16)]
 
 
-def time_block(rows: DataFrame, seconds: int | None = None) -> Column:
-    """The block of a row's ``ts``. By default a day has as many blocks as the cluster has cores."""
-    return time_slot(seconds or max(1, DAY // rows.sparkSession.sparkContext.defaultParallelism))
+def with_time_blocks(
+    rows: DataFrame, keys: Sequence[str], seconds: int = DAY, max_rows: int = BLOCK_ROWS, sequence: str = "ingest_seq"
+) -> DataFrame:
+    """Add ``block``, which never decreases along a key's ``ts`` and unique ``sequence``.
+
+    A block is a slot of ``seconds``. A slot in which one key has over ``max_rows`` is cut into minutes,
+    such a minute into seconds, and such a second into ranges of the sequence. A first pass finds them
+    from a hashed sample, which decides only the balance of the tasks.
+    """
+    step = max(1, max_rows // _SAMPLED_PER_BLOCK)
+    starts = [time_slot(length) * length for length in (seconds, min(seconds, MINUTE), 1)]
+    sampled = rows.where(F.xxhash64(sequence) % step == 0).select(*keys, F.posexplode(F.array(*starts)))
+    crowded = sampled.toDF(*keys, "_level", "_slot").groupBy(*keys, "_level", "_slot").count()
+    crowded = materialize(crowded.where(F.col("count") * step > max_rows))
+    if crowded.isEmpty():
+        return rows.withColumn("block", starts[0])
+
+    marked = rows
+    for level, start in enumerate(starts):
+        slots = crowded.where(F.col("_level") == level).select(*keys, "_slot", F.lit(True).alias(f"_crowded_{level}"))
+        marked = lookup(marked.withColumn("_slot", start), slots, [*keys, "_slot"], "left")
+    by_minute, by_second, by_sequence = accumulate((F.col(f"_crowded_{level}") for level in range(3)), and_)
+    start = F.greatest(starts[0], F.when(by_minute, starts[1]), F.when(by_second, starts[2]))
+    part = F.when(by_sequence, F.expr(f"{sequence} DIV {max_rows}")).otherwise(0)
+    return marked.select(*rows.columns, (start.cast("decimal(13)") * F.expr(f"{2**64}BD") + part).alias("block"))
 
 
 def running_total(

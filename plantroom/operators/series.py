@@ -2,7 +2,8 @@
 
 A sensor is a pair of asset id and non-null sensor id, and its clean readings are ordered by time and
 then by ``ingest_seq``. No operator sorts a sensor's whole series in one task: the work is done per
-block of time, and only block summaries meet. ``block_seconds`` changes the balance, never the result.
+block of time, and only block summaries meet. A block lasts ``block_seconds``, or less where a sensor
+has more than ``block_rows`` in it. These change the balance, never the result.
 """
 
 import math
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantroom.feeds import TELEMETRY
-from plantroom.functions.clock import HOUR, seconds_between, time_slot, utc_date
+from plantroom.functions.clock import DAY, HOUR, seconds_between, time_slot, utc_date
 from plantroom.functions.energy import READING_SECONDS, energy_kwh
-from plantroom.operators.ordering import carry_forward, time_block
+from plantroom.operators.ordering import BLOCK_ROWS, carry_forward, with_time_blocks
 from plantroom.scratch import materialize
 
 _SENSOR = ("asset_id", "sensor_id")
@@ -39,7 +40,7 @@ def reporting_gaps(readings: DataFrame, cadence_seconds: int = READING_SECONDS)
 
 
 def fill_missing_values(
-    readings: DataFrame, max_age_seconds: int = HOUR, block_seconds: int | None = None
+    readings: DataFrame, max_age_seconds: int = HOUR, block_seconds: int = DAY, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Fill null humidity, pressure and vibration from the sensor's last measured value, if it is recent.
 
@@ -52,7 +53,9 @@ def fill_missing_values(
         f"last_{name}": F.expr(f"if(sensor_id IS NULL OR {name} IS NULL, NULL, struct(ts, {name} AS value))")
         for name in measures
     }
-    carried = carry_forward(rows, measured, ["asset_id", "channel"], _ORDER, time_block(rows, block_seconds))
+    channel = ["asset_id", "channel"]
+    blocks = with_time_blocks(rows, channel, block_seconds, block_rows)
+    carried = carry_forward(blocks, measured, channel, _ORDER, F.col("block"))
 
     def filled(name: str) -> str:
         is_recent = f"unix_seconds(ts) - unix_seconds(last_{name}.ts) <= {max_age_seconds}"
@@ -64,7 +67,7 @@ def fill_missing_values(
     )
 
 
-def operating_mode_runs(readings: DataFrame, block_seconds: int | None = None) -> DataFrame:
+def operating_mode_runs(readings: DataFrame, block_seconds: int = DAY, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """A sensor's unbroken stretches of one operating mode, numbered from 1, with their energy.
 
     Readings without a mode, midnight and pauses do not end a run.
@@ -74,7 +77,7 @@ def operating_mode_runs(readings: DataFrame, block_seconds: int | None = None) -
     in_block = Window.partitionBy(*block).orderBy(*_ORDER)
     changes = ~F.col("operating_mode").eqNullSafe(F.lag("operating_mode").over(in_block))
     pieces = materialize(
-        stated.withColumn("block", time_block(stated, block_seconds))
+        with_time_blocks(stated, _SENSOR, block_seconds, block_rows)
         .withColumn("piece_no", F.count_if(changes).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*block, "piece_no", "operating_mode")
         .agg(
@@ -109,16 +112,17 @@ def operating_mode_runs(readings: DataFrame, block_seconds: int | None = None) -
     )
 
 
-def time_weighted_energy(readings: DataFrame, max_seconds: int = HOUR, block_seconds: int | None = None) -> DataFrame:
+def time_weighted_energy(
+    readings: DataFrame, max_seconds: int = HOUR, block_seconds: int = DAY, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """An asset's daily energy over the real time between readings, beside the quarter-hour figure.
 
     A reading lasts until its sensor's next one but at most ``max_seconds``, and a sensor's last reading
     lasts a quarter of an hour. It counts wholly on the day it was taken.
     """
     block = [*_SENSOR, "date", "block"]
-    timed = readings.where("sensor_id IS NOT NULL").withColumns(
-        {"date": utc_date(), "block": time_block(readings, block_seconds), "second": F.unix_seconds("ts")}
-    )
+    timed = with_time_blocks(readings.where("sensor_id IS NOT NULL"), _SENSOR, block_seconds, block_rows)
+    timed = timed.withColumns({"date": utc_date(), "second": F.unix_seconds("ts")})
     following = F.lead("second").over(Window.partitionBy(*block).orderBy(*_ORDER))
     lasts = f"least(next_second - second, {max_seconds})"
     blocks = (

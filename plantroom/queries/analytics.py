@@ -4,7 +4,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantroom.operators import activity, aggregates, consumption, faults, series, star, summaries
+from plantroom.feeds import TELEMETRY
+from plantroom.operators import activity, cleaning, consumption, faults, series, star, summaries
+from plantroom.queries.modelling import agg_asset_metrics
 from plantroom.scratch import materialize
 from plantroom.sources.raw_tables import RawTables
 
@@ -15,7 +17,7 @@ ARCHIVE_AS_OF = datetime(2026, 1, 4, tzinfo=timezone.utc)
 def top_energy_assets(spark: SparkSession, folder: str) -> DataFrame:
     """The ten assets that consumed the most energy."""
     tables = RawTables(spark, folder)
-    return consumption.top_energy_assets(tables.readings, tables.assets)
+    return consumption.top_energy_assets(cleaning.distinct_valid_rows(tables.raw(TELEMETRY), TELEMETRY), tables.assets)
 
 
 def daily_site_energy(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +54,7 @@ def time_weighted_energy(spark: SparkSession, folder: str) -> DataFrame:
 def silent_assets(spark: SparkSession, folder: str) -> DataFrame:
     """The assets that sent no telemetry in the last 24 hours of the data, or never."""
     tables = RawTables(spark, folder)
-    return activity.silent_assets(tables.readings, tables.assets)
+    return activity.silent_assets(cleaning.valid_rows(tables.raw(TELEMETRY), TELEMETRY), tables.assets)
 
 
 def hourly_building_utilization(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,15 +69,12 @@ def list_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 def asset_daily_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store the daily asset metrics and give every asset's history from them in date order."""
-    tables = RawTables(spark, folder)
-    stored = materialize(aggregates.asset_metrics(tables.readings, tables.events))
-    return activity.asset_daily_history(stored, tables.assets)
+    return activity.asset_daily_history(materialize(agg_asset_metrics(spark, folder)), RawTables(spark, folder).assets)
 
 
 def asset_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Every asset's total energy, average temperature and logged events."""
-    tables = RawTables(spark, folder)
-    return activity.asset_kpis(aggregates.asset_metrics(tables.readings, tables.events))
+    return activity.asset_kpis(agg_asset_metrics(spark, folder))
 
 
 def sensor_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,17 +60,17 @@ def events_with_assets(spark: SparkSession, folder: str) -> DataFrame:
 
 def agg_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
     """Each asset's hourly mean power and energy."""
-    return aggregates.hourly_energy(RawTables(spark, folder).readings)
+    return RawTables(spark, folder).per_asset(aggregates.hourly_energy)
 
 
 def agg_daily_asset_utilization(spark: SparkSession, folder: str) -> DataFrame:
     """Each asset's daily share of readings in normal operation."""
-    return aggregates.daily_asset_utilization(RawTables(spark, folder).readings)
+    return RawTables(spark, folder).per_asset(aggregates.daily_asset_utilization)
 
 
 def agg_daily_environmental_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """Each asset's daily mean temperature, humidity, pressure and vibration."""
-    return aggregates.daily_environmental_conditions(RawTables(spark, folder).readings)
+    return RawTables(spark, folder).per_asset(aggregates.daily_environmental_conditions)
 
 
 def agg_daily_fault_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,4 +93,4 @@ def agg_building_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def agg_asset_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each asset's daily energy, mean temperature and logged events."""
     tables = RawTables(spark, folder)
-    return aggregates.asset_metrics(tables.readings, tables.events)
+    return tables.per_asset(lambda readings: aggregates.asset_metrics(readings, tables.events))

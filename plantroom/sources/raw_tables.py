@@ -1,11 +1,12 @@
 """The raw feeds as DataFrames, and a folder that archives them as Parquet tables."""
 
+from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plantroom.feeds import ASSETS, EVENTS, FEEDS, TELEMETRY, Feed
-from plantroom.operators.cleaning import asset_registry, clean_events, clean_telemetry
+from plantroom.operators import cleaning
 from plantroom.session import run_together
 from plantroom.sources.broker import MESSAGE_SCHEMA
 from plantroom.sources.feed_files import write_csv_feed
@@ -46,14 +47,19 @@ class RawTables:
     @cached_property
     def assets(self) -> DataFrame:
         """The asset registry."""
-        return asset_registry(self.raw(ASSETS))
+        return cleaning.asset_registry(self.raw(ASSETS))
 
     @cached_property
     def readings(self) -> DataFrame:
         """The clean readings."""
-        return clean_telemetry(self.raw(TELEMETRY), self.assets)
+        return cleaning.clean_telemetry(self.raw(TELEMETRY), self.assets)
 
     @cached_property
     def events(self) -> DataFrame:
         """The clean events."""
-        return clean_events(self.raw(EVENTS), self.assets)
+        return cleaning.clean_events(self.raw(EVENTS), self.assets)
+
+    def per_asset(self, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """An aggregate of the clean readings that is keyed by asset, checked against the registry only afterwards."""
+        readings = cleaning.distinct_valid_rows(self.raw(TELEMETRY), TELEMETRY)
+        return cleaning.keep_known_assets(aggregate(readings), self.assets)

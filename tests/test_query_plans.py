@@ -40,6 +40,19 @@ def test_telemetry_is_scanned_and_parsed_once_inside_the_jvm(spark, sample_folde
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["top_energy_assets", "silent_assets", "agg_hourly_energy", "agg_asset_metrics"])
+def test_readings_are_aggregated_before_they_meet_a_registry_too_large_to_broadcast(spark, sample_folder, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = ready_made_queries()[name](spark, sample_folder)._jdf.queryExecution().optimizedPlan()
+    above_readings = []
+    while plan.children().nonEmpty():
+        above_readings.append(plan.simpleString(99))
+        children = (plan.children().apply(index) for index in range(plan.children().size()))
+        plan = next(child for child in children if "power_consumption" in child.treeString())
+    first = next(step for step in above_readings[::-1] if re.match(r"Join|Aggregate.*(sum|max)\(", step))
+    assert first.startswith("Aggregate")
+
+
 def test_a_check_reads_only_the_columns_it_needs(spark, sample_folder, capsys):
     plan = executed_plan(ready_made_queries()["invalid_timestamp_rows"](spark, sample_folder), capsys)
     assert set(re.findall(r"ReadSchema: (\S+)", plan)) == {"struct<ingest_seq:bigint,ts:string,asset_id:string>"}

@@ -4,8 +4,9 @@ import pyarrow as pa
 import pytest
 
 from plantroom.operators import series
-from plantroom.operators.ordering import number_in_load_order
-from tests.rows import at, day, moment, reading, readings_of, rows_of
+from plantroom.operators.ordering import number_in_load_order, with_time_blocks
+from plantroom.scratch import materialize
+from tests.rows import at, day, moment, reading, readings_of, rows_of, values_of
 
 any_block_length = pytest.mark.parametrize("block_seconds", [1, 1000, 10**7])
 
@@ -73,3 +74,32 @@ def test_a_reading_lasts_until_the_next_but_at_most_an_hour(spark, block_seconds
     ]
     energy = series.time_weighted_energy(readings_of(spark, rows), block_seconds=block_seconds)
     assert rows_of(energy) == [("A", day(-1), 0.5, 4, 252), ("A", day(0), 1.25, 14, 11)]
+
+
+@pytest.fixture(scope="module")
+def flooded(spark):
+    """Twenty sensors at the usual cadence, and one with a third of all rows in a single minute, half in one second."""
+    return materialize(
+        spark.range(6000).selectExpr(
+            "id AS ingest_seq",
+            "'A' AS asset_id",
+            "if(id % 3 = 0, 'hot', string(id % 20)) AS sensor_id",
+            "timestamp_seconds(if(id % 3 > 0, id DIV 20 * 900, if(id % 2 = 0, 7, id % 59))) AS ts",
+            *(f"double(nullif(id % 7, 0)) AS {name}" for name in ("humidity", "pressure", "vibration")),
+            "double(id % 5) AS power_consumption",
+            "if(id % 11 < 8, 'NORMAL', 'STANDBY') AS operating_mode",
+        )
+    )
+
+
+def test_blocks_follow_the_rows_so_that_a_flood_is_spread_and_summaries_stay_few(flooded):
+    blocks = with_time_blocks(flooded, ["sensor_id"], max_rows=250).groupBy("sensor_id", "block").count()
+    sizes = values_of(blocks, "count")
+    assert max(sizes) <= 250 and len(sizes) < 0.05 * sum(sizes)
+
+
+@pytest.mark.parametrize(
+    "operator", [series.fill_missing_values, series.operating_mode_runs, series.time_weighted_energy]
+)
+def test_splitting_a_flood_changes_no_result(flooded, operator):
+    assert rows_of(operator(flooded, block_rows=250)) == rows_of(operator(flooded))
