@@ -26,6 +26,13 @@ _CHI_SQUARED_LIMITS = (10.828, 13.816, 16.266, 18.467, 20.515)
 # Correlations are pulled towards 0, and no measure counts as fully explained by the others.
 _SHRINKAGE = 0.02
 
+# Drift is measured against up to four earlier weeks, and only once they cover a whole weekly cycle.
+_BASELINE_DAYS = 28
+_MIN_BASELINE_DAYS = 7
+_MIN_VALUES_PER_DAY = 8
+# The interquartile range of a normal distribution, in standard deviations.
+_QUARTILE_SPAN = 1.349
+
 
 def sensor_anomalies(readings: DataFrame, z_limit: float = 4.0) -> DataFrame:
     """One row per reading and measure that lies more than ``z_limit`` standard deviations from its mean."""
@@ -47,11 +54,13 @@ def fit_joint_behaviour(readings: DataFrame, assets: DataFrame) -> DataFrame:
 
     Means and spreads are the asset's own, because equipment of one type comes in all sizes. How the
     measures move together is pooled over the type and kept as the Cholesky factor of their correlations.
+    An asset with too few values of a measure takes the mean and spread of its whole type in that mode.
     """
     pairs = {f"r_{j}_{i}": (a, b) for (i, a), (j, b) in combinations(enumerate(_JOINT_MEASURES), 2)}
     moments = readings.groupBy(*_GROUP).agg(
         F.expr("count(*) AS readings"),
         *_usual_values(_JOINT_MEASURES),
+        *(F.expr(f"struct(count({name}) AS n, var_pop({name}) AS variance) AS of_{name}") for name in _JOINT_MEASURES),
         *(F.expr(f"covar_samp({a}, {b}) AS {name}") for name, (a, b) in pairs.items()),
     )
     correlated = moments.withColumns({r: F.expr(f"{r} / spread_{a} / spread_{b}") for r, (a, b) in pairs.items()})
@@ -62,7 +71,7 @@ def fit_joint_behaviour(readings: DataFrame, assets: DataFrame) -> DataFrame:
             for name in pairs
         )
     )
-    return lookup(groups.drop(*pairs), _cholesky_factors(pooled), ["asset_type"])
+    return lookup(_with_type_fallback(groups), _cholesky_factors(pooled), ["asset_type"])
 
 
 def score_joint_behaviour(
@@ -71,9 +80,10 @@ def score_joint_behaviour(
     """Score every reading for an unusual combination of values and for slow drift.
 
     ``anomaly_score`` is the reading's Mahalanobis distance from normal, and ``is_anomaly`` is set beyond
-    what one normal reading in a thousand reaches. ``drift_score`` is the same distance for the asset's
-    mean over its last ``drift_days``, where noise cancels and a lasting shift does not. Scores are null
-    where too little is known of the asset.
+    what one normal reading in a thousand reaches. ``drift_score`` is the same distance for how far the asset's
+    last ``drift_days`` lie outside the range of its earlier days, which contains any weekly cycle. It
+    is built from medians, so neither wild values nor one odd day move it, and is null for the first
+    days. ``anomaly_score`` is null where too little is known even of the type.
     """
     dated = readings.withColumn("date", utc_date())
     days = materialize(_daily_drift(dated, model, drift_days))
@@ -92,21 +102,45 @@ def score_joint_behaviour(
     )
 
 
+def _with_type_fallback(groups: DataFrame) -> DataFrame:
+    """Each group's means and spreads, or where it has few values those of all values of its type and mode."""
+    kind, pooled, chosen = ["asset_type", "operating_mode"], [], []
+    for name in _JOINT_MEASURES:
+        values = f"nullif(sum(of_{name}.n), 0)"
+        mean = f"sum(of_{name}.n * mean_{name}) / {values}"
+        variance = f"sum(of_{name}.n * (of_{name}.variance + pow(mean_{name}, 2))) / {values} - pow({mean}, 2)"
+        usable = f"{values} >= {MIN_VALUES} AND {variance} BETWEEN 1e-12 * pow({mean}, 2) + 1e-300 AND 1e300"
+        pooled += [f"{mean} AS type_mean_{name}", f"if({usable}, sqrt({variance}), NULL) AS type_spread_{name}"]
+        for column in (f"mean_{name}", f"spread_{name}"):
+            chosen.append(f"if(of_{name}.n < {MIN_VALUES}, type_{column}, {column}) AS {column}")
+    types = groups.groupBy(*kind).agg(*map(F.expr, pooled))
+    return lookup(groups, types, kind).selectExpr(*_GROUP, "asset_type", *chosen)
+
+
 def _daily_drift(dated: DataFrame, model: DataFrame, drift_days: int) -> DataFrame:
-    """The model's row for each asset, mode and day with readings, with the asset's ``drift_score`` that day."""
+    """The model's row for each asset, mode and day with readings, with the ``drift_score`` on that day."""
+    quartiles = "if(count({0}) >= {1}, percentile_approx({0}, array(0.25, 0.5, 0.75), 1000), NULL) AS {0}"
     days = dated.groupBy(*_GROUP, "date").agg(
-        *(F.avg(name).alias(name) for name in _JOINT_MEASURES),
-        *(F.count(name).alias(f"count_{name}") for name in _JOINT_MEASURES),
+        *(F.expr(quartiles.format(name, _MIN_VALUES_PER_DAY)) for name in _JOINT_MEASURES)
     )
-    recent = Window.partitionBy("asset_id").orderBy(F.unix_date("date")).rangeBetween(1 - drift_days, 0)
+    by_day = Window.partitionBy(*_GROUP).orderBy(F.unix_date("date"))
+    recent = by_day.rangeBetween(1 - drift_days, 0)
+    earlier = by_day.rangeBetween(1 - drift_days - _BASELINE_DAYS, -drift_days)
+
+    def shift(name: str) -> Column:
+        level, spread = F.col(name)[1], (F.col(name)[2] - F.col(name)[0]) / _QUARTILE_SPAN
+        now = _median(F.collect_list(level).over(recent))
+        nearest_usual = F.greatest(F.min(level).over(earlier), F.least(now, F.max(level).over(earlier)))
+        is_known = (F.count(level).over(earlier) >= _MIN_BASELINE_DAYS) & (F.count(level).over(recent) == drift_days)
+        return F.when(is_known, F.try_divide(now - nearest_usual, _median(F.collect_list(spread).over(earlier))))
+
+    shifts = days.withColumns({f"z_{index}": shift(name) for index, name in enumerate(_JOINT_MEASURES)})
+    drifted = _with_distance(lookup(shifts, model, _GROUP, "left"), "drift_score")
+    return drifted.selectExpr(*model.columns, "date", "drift_score")
 
-    def mean_z_score(name: str) -> Column:
-        values = F.sum(F.expr(f"if(spread_{name} IS NULL, 0, count_{name})")).over(recent)
-        return F.when(values >= MIN_VALUES, F.sum(F.expr(f"{_z_score(name)} * count_{name}")).over(recent) / values)
 
-    shifts = {f"z_{index}": mean_z_score(name) for index, name in enumerate(_JOINT_MEASURES)}
-    drifted = _with_distance(lookup(days, model, _GROUP, "left").withColumns(shifts), "drift_score")
-    return drifted.selectExpr(*model.columns, "date", "drift_score")
+def _median(values: Column) -> Column:
+    return F.get(F.sort_array(values), (F.size(values) / 2).cast("int"))
 
 
 def _usual_values(measures: tuple[str, ...]) -> list[Column]:

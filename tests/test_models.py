@@ -1,6 +1,7 @@
 """Estimates against exact figures, and models against held-out or planted truth."""
 
 import json
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -136,6 +137,29 @@ def test_assets_cluster_by_the_shape_of_their_local_day_and_not_by_size(spark, t
         assert list(members.distance) == pytest.approx(np.linalg.norm(shapes - shapes.mean(axis=0), axis=1))
 
 
+def test_sample_assets_lie_nearest_to_their_own_cluster_which_explains_most_of_their_spread(
+    sample, sample_readings, tmp_path
+):
+    profiles = load_profiles.load_profiles(sample_readings, sample.table("site_directory"))
+    found = load_profiles.cluster_profiles(profiles, str(tmp_path)).join(profiles, "asset_id").toArrow().to_pandas()
+    shapes, (clusters, own) = np.stack(found.profile), np.unique(found.cluster, return_inverse=True)
+    distances = np.stack(
+        [((shapes - shapes[found.cluster == each].mean(axis=0)) ** 2).sum(axis=1) for each in clusters]
+    )
+    assert len(clusters) == 4 and (distances.argmin(axis=0) == own).mean() >= 0.95
+    assert (found.distance**2).sum() <= 0.7 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
+
+
+def test_forecast_weights_are_chosen_on_earlier_days_only(spark):
+    def chosen(weekend_kwh, last_day_kwh):
+        usual = f"if(weekday(date) >= 5, {weekend_kwh}, 10)"
+        days = spark.range(22).selectExpr("'S' AS site_id", f"date_add('{day(0)}', int(id)) AS date", "0 AS hour")
+        hours = days.selectExpr("*", f"double(if(date = '{day(21)}', {last_day_kwh}, {usual})) AS kwh")
+        return forecast.best_weighting(hours, F.lit(day(21)))
+
+    assert chosen(10, 10) == (1, 1, 1) != chosen(1, 10) == chosen(1, 10_000)
+
+
 def test_the_forecast_beats_the_weekly_mean_on_the_held_out_day(sample_readings):
     hours = forecast.site_energy_forecast(sample_readings).toArrow().to_pandas()
     assert (hours.forecast_kwh - hours.actual_kwh).abs().sum() < (hours.baseline_kwh - hours.actual_kwh).abs().sum()
@@ -173,3 +197,25 @@ def test_planted_combinations_and_drift_are_found_though_no_single_value_stands_
     assert list(scores.index[scores.anomaly_score.isna()]) == [len(rows) + 1]
     assert set(drifting.asset_id) == {"B"}
     assert day(17) <= drifting.ts.min().date() <= drifting.ts.max().date() == day(19)
+
+
+def test_a_weekly_cycle_and_wild_values_are_no_drift_and_a_new_asset_is_scored_by_its_type(spark):
+    random = np.random.default_rng(1)
+    rows = []
+    for name, step in product("ABCDEF", range(21 * 24)):
+        weekend, noise = step // 24 % 7 >= 5, random.normal(size=5)
+        values = {
+            "temperature": 22 - 4 * weekend + noise[0],
+            "power": 1900 if step % 97 == 0 else 60 - 30 * weekend + noise[1],
+        }
+        values |= dict(zip(("humidity", "pressure", "vibration"), 50 + noise[2:]))
+        rows.append(reading(at(hours=step), asset_id=name, **{key: str(value) for key, value in values.items()}))
+    rows += [{**rows[1], "asset_id": "new"}, {**rows[2], "asset_id": "new", "vibration": "70"}]
+    assets = registry(spark, *map(asset, [*"ABCDEF", "new"]))
+    readings = materialize(readings_of(spark, rows, assets))
+    model = anomalies.fit_joint_behaviour(readings, assets)
+    scores = anomalies.score_joint_behaviour(readings, model).toArrow().to_pandas()
+
+    assert scores.drift_score.notna().mean() > 0.5 and not scores.is_drifting.any()
+    assert scores.anomaly_score.notna().all()
+    assert list(scores[scores.asset_id == "new"].sort_values("ingest_seq").is_anomaly) == [False, True]
