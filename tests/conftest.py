@@ -39,6 +39,13 @@ def data_folders(sample_folder, tmp_path_factory):
 
 
 @pytest.fixture(scope="session", autouse=True)
+def answering_early(request):
+    """Start on ``answers`` at once. Without the sample data, only the tests that need it fail."""
+    if "TEST_DATA_DIR" in os.environ and any("data_set" in item.fixturenames for item in request.session.items):
+        request.getfixturevalue("answers")
+
+
+@pytest.fixture(scope="session")
 def answers(request, data_folders):
     """Per data set, the pending results of the selected ready-made queries, from a second process."""
     wanted = {}
