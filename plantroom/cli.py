@@ -9,30 +9,31 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantroom.feeds import EVENTS, TELEMETRY
+from plantroom.feeds import ASSETS, EVENTS, TELEMETRY
 from plantroom.operators import activity
 from plantroom.operators.constraints import all_constraints, constraint_violations
 from plantroom.plans import equipment_graph, full_refresh, quality_report, sql_report
 from plantroom.plans.gateway_load import GatewayLoad
 from plantroom.plans.incremental_load import IncrementalLoad
+from plantroom.plans.ledger import UnfinishedLoad
+from plantroom.plans.merges import AssetDimension, EventFact
+from plantroom.plans.warehouse_load import WarehouseLoad
 from plantroom.queries import analytics, hierarchy, learning, loading, modelling, quality, streams
 from plantroom.schemas import STAR_TABLES
 from plantroom.scratch import materialize
 from plantroom.session import build_session
 from plantroom.sources.feed_files import HeaderMismatch
-from plantroom.sources.gateway_files import read_landing_folder
 from plantroom.sources.raw_tables import RawTables
 from plantroom.sources.warehouse import Warehouse
 from plantroom.streaming.broker import BuildingMetrics, RawMessages
 from plantroom.streaming.events import EventBursts, FaultAlerts
-from plantroom.streaming.metrics import SiteMetrics
-from plantroom.streaming.telemetry import AssetStatus, CleanReadings, ClosedHours, HourlyEnergy, LateArrivals
+from plantroom.streaming.metrics import LiveWarehouse, SiteMetrics
+from plantroom.streaming.telemetry import AssetStatus, CleanReadings, HourlyEnergy, LateArrivals
 
-_PLAIN_STREAMS = {"raw-messages": RawMessages, "late-arrivals": LateArrivals}
+_PLAIN_STREAMS = {"raw-messages": RawMessages, "late-arrivals": LateArrivals, "warehouse": LiveWarehouse}
 _VALIDATING_STREAMS = {
     "clean-readings": CleanReadings,
     "hourly-energy": HourlyEnergy,
-    "closed-hours": ClosedHours,
     "asset-status": AssetStatus,
     "fault-alerts": FaultAlerts,
     "event-bursts": EventBursts,
@@ -63,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark.sparkContext.setLogLevel(args.log_level)
     try:
         result = args.command(spark, args)
-    except (CommandFailed, FileNotFoundError, HeaderMismatch, full_refresh.ConstraintsBroken) as error:
+    except (CommandFailed, FileNotFoundError, HeaderMismatch, UnfinishedLoad, full_refresh.ConstraintsBroken) as error:
         print(f"plantroom: {error}", file=sys.stderr)
         return 1
     if args.output:
@@ -83,7 +84,7 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Audit three CSV feeds and save the JSON report."""
     feeds = (args.assets, args.telemetry, args.events)
-    report = quality_report.audit_csv_feeds(spark, *feeds, args.report, multiline=not args.single_line)
+    report = quality_report.audit_csv_feeds(spark, *feeds, args.report, **_csv_options(args))
     return quality_report.report_metrics(report)
 
 
@@ -95,7 +96,7 @@ def _headline(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the warehouse from three CSV feeds."""
     feeds = (args.assets, args.telemetry, args.events)
-    warehouse = full_refresh.refresh_from_csv(spark, *feeds, args.warehouse, args.strict, not args.single_line)
+    warehouse = full_refresh.refresh_from_csv(spark, *feeds, args.warehouse, args.strict, **_csv_options(args))
     return full_refresh.table_totals(warehouse)
 
 
@@ -150,19 +151,43 @@ def _asset(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _load_new(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load the batches that landed since the last run."""
-    tables, load = RawTables(spark, args.raw_tables), IncrementalLoad(spark, args.target)
+    """Add the assets and batches that landed since the last run to the warehouse."""
+    tables, load = RawTables(spark, args.raw_tables), IncrementalLoad(spark, args.warehouse)
     load.run(tables.assets, tables.raw(TELEMETRY), tables.raw(EVENTS))
     return load.batches().orderBy("landed_at", ascending=False)
 
 
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load new gateway CSV files, checked against the warehouse's assets."""
-    load = GatewayLoad(spark, args.target)
-    load.run(read_landing_folder(spark, args.landing), Warehouse(spark, args.warehouse).table("dim_asset"))
+    """Add the readings of new gateway CSV files to the warehouse."""
+    load = GatewayLoad(spark, args.warehouse)
+    load.run_on_folder(args.landing)
     return load.side_table("checked_files").orderBy("file_id", ascending=False)
 
 
+def _update_assets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge a Parquet table of later equipment records into the warehouse's dimensions."""
+    dimension = AssetDimension(spark, args.warehouse)
+    dimension.upsert(spark.read.schema(ASSETS.landed_schema).parquet(args.updates))
+    return dimension.changes().where("change != 'unchanged'")
+
+
+def _merge_events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add a Parquet delivery of raw events to the warehouse, and keep each id's latest version in current_events."""
+    load, current = WarehouseLoad(Warehouse(spark, args.warehouse)), EventFact(spark, args.warehouse)
+    delivery, assets = spark.read.schema(EVENTS.landed_schema).parquet(args.events), load.warehouse.table("dim_asset")
+    with load.ledger.run("merge-events") as load_id:
+        load.add(None, delivery, load_id)
+        current.merge(delivery, assets)
+    return current.read()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files that loads have left in the warehouse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    WarehouseLoad(warehouse).compact()
+    return full_refresh.table_totals(warehouse)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Follow folders of Parquet files and keep a table current."""
     if args.job in _PLAIN_STREAMS:
@@ -182,6 +207,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ready_made_queries()[args.name](spark, args.raw_tables)
 
 
+def _csv_options(args: argparse.Namespace) -> dict:
+    return {"multiline": False if args.single_line else None, "time_format": args.time_format}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plantroom", description="Jobs on the telemetry of building equipment.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -204,7 +233,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command(_refresh, "assets", "telemetry", "events", "warehouse")
     refresh.add_argument("--strict", action="store_true", help="write no table if a constraint is broken")
     for reading_csv in (audit, refresh):
-        reading_csv.add_argument("--single-line", action="store_true", help="no value has a line break: split files")
+        reading_csv.add_argument("--single-line", action="store_true", help="do not look for line breaks in values")
+        reading_csv.add_argument("--time-format", help="a Spark datetime pattern that times may have instead")
     command(_verify, "warehouse")
 
     report = command(_report, "warehouse")
@@ -218,11 +248,14 @@ def _parser() -> argparse.ArgumentParser:
     asset = command(_asset, "warehouse", "asset_id")
     asset.add_argument("view", choices=["details", "links", "impact", "kpis", "history", "series"])
 
-    command(_load_new, "raw_tables", "target")
-    command(_load_files, "landing", "warehouse", "target")
+    command(_load_new, "raw_tables", "warehouse")
+    command(_load_files, "landing", "warehouse")
+    command(_update_assets, "updates", "warehouse")
+    command(_merge_events, "events", "warehouse")
+    command(_compact, "warehouse")
     stream = command(_stream)
     stream.add_argument("job", choices=[*_PLAIN_STREAMS, *_VALIDATING_STREAMS])
-    stream.add_argument("sources", nargs="+", help="one folder, or for site-metrics telemetry's and the events'")
+    stream.add_argument("sources", nargs="+", help="one folder, or telemetry's and the events' for a job on both")
     stream.add_argument("--target", required=True)
     stream.add_argument("--progress", required=True)
     stream.add_argument("--warehouse", help="where the asset registry is stored")

@@ -1,5 +1,7 @@
 """Strict readers for the text of feed fields. Bad text gives null and never an error."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,17 @@ def to_instant(column: str) -> Column:
     return F.expr(f"CASE WHEN {column} RLIKE r'{_TIME_SHAPE}' THEN try_cast({column} || 'Z' AS TIMESTAMP) END")
 
 
+def standard_time_text(column: str, pattern: str) -> Column:
+    """Text in a Spark datetime pattern, as the UTC text that ``to_instant`` reads. Other text is unchanged.
+
+    A pattern without a zone or offset is taken to be in UTC. Fractions of a second are dropped.
+    """
+    has_zone = re.search("[VOXxZz]", re.sub("'[^']*'", "", pattern))
+    text, zoned = (F.col(column), pattern) if has_zone else (F.concat(column, F.lit(" Z")), f"{pattern} X")
+    since_epoch = F.make_dt_interval(secs=F.unix_seconds(F.try_to_timestamp(text, F.lit(zoned))))
+    return F.coalesce((F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).cast("string"), column)
+
+
 def strip_white_space(column: str) -> Column:
     """The text without leading and trailing Unicode white space; ``trim`` would leave tabs."""
     return F.regexp_replace(column, _OUTER_WHITE_SPACE, "")

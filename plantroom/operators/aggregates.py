@@ -79,20 +79,6 @@ def asset_metrics(readings: DataFrame, events: DataFrame) -> DataFrame:
     return daily_metrics(readings, events, "asset_id")
 
 
-def aggregate_table(name: str, readings: DataFrame, events: DataFrame, assets: DataFrame) -> DataFrame:
-    """One of the seven tables, by its name in the warehouse."""
-    builders = {
-        "agg_hourly_energy": lambda: hourly_energy(readings),
-        "agg_daily_asset_utilization": lambda: daily_asset_utilization(readings),
-        "agg_daily_environmental_conditions": lambda: daily_environmental_conditions(readings),
-        "agg_daily_fault_statistics": lambda: daily_fault_statistics(events),
-        "agg_site_metrics": lambda: site_metrics(readings, events, assets),
-        "agg_building_metrics": lambda: building_metrics(readings, events, assets),
-        "agg_asset_metrics": lambda: asset_metrics(readings, events),
-    }
-    return builders[name]()
-
-
 def _by_period_and_place(readings: DataFrame, period: Column) -> GroupedData:
     placed = readings.where("site_id IS NOT NULL AND building_id IS NOT NULL")
     return placed.groupBy(period, "site_id", "building_id", "asset_id")

@@ -76,40 +76,52 @@ def registry_dimensions(assets: DataFrame) -> dict[str, DataFrame]:
     return {"dim_asset": dim_asset(assets), "dim_building": dim_building(assets), "dim_site": dim_site(assets)}
 
 
-def star_tables(assets: DataFrame, keyed_readings: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
-    """All seven tables by name."""
+def fact_tables(keyed_readings: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
+    """The three facts by name."""
     return {
         "fact_telemetry": fact_telemetry(keyed_readings),
         "fact_energy": fact_energy(keyed_readings),
         "fact_event": fact_event(events),
-        "dim_time": dim_time(keyed_readings, events),
-        **registry_dimensions(assets),
     }
 
 
+def star_tables(assets: DataFrame, keyed_readings: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
+    """All seven tables by name."""
+    dimensions = {"dim_time": dim_time(keyed_readings, events), **registry_dimensions(assets)}
+    return fact_tables(keyed_readings, events) | dimensions
+
+
 def events_with_assets(events: DataFrame, assets: DataFrame) -> DataFrame:
     """Events with their asset's registry fields, which give them a site and a building."""
     return lookup(events, dim_asset(assets), ["asset_id"], "left")
 
 
-def apply_asset_updates(assets: DataFrame, updates: DataFrame) -> DataFrame:
-    """The asset dimension after each asset's last update has replaced its whole row.
+def asset_versions(known: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each asset's registry row, whose ``ingest_seq`` is null, and its latest update among the known and the new.
+
+    Delivering an update again, or an older one, changes nothing.
+    """
+    columns = ["ingest_seq", *ASSETS.fields]
+    delivered = null_missing(updates, ASSETS.fields).where("asset_id IS NOT NULL").selectExpr(*columns)
+    versions = known.selectExpr(*columns).union(delivered).groupBy("asset_id", F.isnull("ingest_seq"))
+    return versions.agg(F.max(F.struct(*columns)).alias("latest")).select("latest.*")
+
+
+def current_assets(versions: DataFrame) -> DataFrame:
+    """Each asset after its update, if any, has replaced its whole row.
 
-    ``change`` tells whether an asset was ``inserted``, ``updated`` or left ``unchanged``.
+    ``change`` tells whether it is ``inserted``, ``updated`` or ``unchanged`` compared with the registry.
     """
     details = f"struct({', '.join(name for name in ASSETS.fields if name != 'asset_id')})"
-    latest = (
-        null_missing(updates, ASSETS.fields)
-        .where("asset_id IS NOT NULL")
-        .groupBy("asset_id")
-        .agg(F.expr(f"max_by({details}, ingest_seq) AS incoming"))
+    merged = versions.groupBy("asset_id").agg(
+        F.expr(f"max({details}) FILTER (WHERE ingest_seq IS NULL) AS listed"),
+        F.expr(f"max({details}) FILTER (WHERE ingest_seq IS NOT NULL) AS updated"),
     )
-    merged = assets.selectExpr("asset_id", f"{details} AS stored").join(latest, "asset_id", "full")
     return merged.selectExpr(
         "asset_id",
-        "coalesce(incoming, stored) AS details",
-        """CASE WHEN stored IS NULL THEN 'inserted'
-                WHEN incoming IS NULL OR incoming <=> stored THEN 'unchanged'
+        "coalesce(updated, listed) AS details",
+        """CASE WHEN listed IS NULL THEN 'inserted'
+                WHEN updated IS NULL OR updated <=> listed THEN 'unchanged'
                 ELSE 'updated' END AS change""",
     ).select("asset_id", "details.*", "change")
 

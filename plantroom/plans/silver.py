@@ -83,6 +83,21 @@ class SilverFeed:
         )
         return self._clean.days(load_id)
 
+    def reset(self, raw: DataFrame, assets: DataFrame, load_id: int) -> None:
+        """Replace all clean and rejected rows by those of one load, ordered by ``ingest_seq``."""
+        clean = cleaning.keep_known_assets(cleaning.distinct_valid_rows(raw, self.feed), assets)
+        rejected = _filed_by_week(cleaning.rejected_rows(raw, assets, self.feed))
+        run_together(
+            raw.sparkSession,
+            lambda: self._clean.replace(clean.withColumn("load_id", F.lit(load_id))),
+            lambda: self._quarantine.replace(rejected.withColumn("load_id", F.lit(load_id))),
+        )
+
+    def compact(self) -> None:
+        """Merge each day's loads. No load may be open."""
+        self._clean.compact()
+        self._quarantine.compact()
+
     def _begin(self, load_id: int) -> None:
         latest = int(self._latest_load.read_text() or 0)
         if load_id < latest:
@@ -119,8 +134,11 @@ class SilverFeed:
         failing = cleaning.failing_rows(raw, assets, self.feed)
         both = _beside_earlier_loads(failing, self._quarantine.read(mondays), load_id)
         unseen = cleaning.drop_repeats(both, self.feed, ["is_new", *self._order]).where("is_new")
-        dated = unseen.withColumn("instant", to_instant("ts")).withColumn("date", F.trunc(utc_date("instant"), "week"))
-        self._quarantine.add_load(dated, load_id)
+        self._quarantine.add_load(_filed_by_week(unseen), load_id)
+
+
+def _filed_by_week(rejected: DataFrame) -> DataFrame:
+    return rejected.withColumn("instant", to_instant("ts")).withColumn("date", F.trunc(utc_date("instant"), "week"))
 
 
 def _rows_per_day(raw: DataFrame) -> dict[date, int]:

@@ -60,7 +60,7 @@ def scheduled_incremental_load(spark: SparkSession, folder: str, runs: int = 3)
     """Catch up with the archive in several scheduled runs and give the stored daily asset metrics."""
     tables = RawTables(spark, folder)
     feeds = [tables.raw(TELEMETRY), tables.raw(EVENTS)]
-    load = IncrementalLoad(spark, session_folder(spark, "incremental"), aggregates=["agg_asset_metrics"])
+    load = IncrementalLoad(spark, session_folder(spark, "warehouse"))
     for delivery in deliveries(feeds, "landed_at", runs):
         load.run(tables.assets, *(rows.where(delivery.so_far) for rows in feeds))
     return load.gold.table("agg_asset_metrics")
@@ -119,7 +119,7 @@ def dim_asset_upsert(spark: SparkSession, folder: str) -> DataFrame:
     dimension = AssetDimension(spark, session_folder(spark, "assets"))
     dimension.reset(tables.assets)
     dimension.upsert(tables.table("asset_updates"))
-    return dimension.last_changes()
+    return dimension.changes()
 
 
 def fact_event_merge(spark: SparkSession, folder: str, loads: int = 2) -> DataFrame:

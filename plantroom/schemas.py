@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ class TableSpec:
         """The column names in order."""
         return column_names(self.schema)
 
+    @property
+    def by_load(self) -> "TableSpec":
+        """The same table with a ``load_id``, by which each day is filed further."""
+        return replace(self, schema=f"{self.schema}, load_id BIGINT")
+
 
 def column_names(schema: str) -> list[str]:
     """The names in a DDL list of columns with simple types."""
@@ -88,3 +93,7 @@ AGGREGATE_TABLES = {
 }
 
 WAREHOUSE_TABLES = {**STAR_TABLES, **AGGREGATE_TABLES}
+FACT_TABLES = ("fact_telemetry", "fact_energy", "fact_event")
+
+# The latest version of each event, which merges keep beside the warehouse's tables.
+CURRENT_EVENTS = TableSpec(f"{EVENTS.clean_schema}, ingest_seq BIGINT, versions BIGINT", "ts", ("event_id",))

@@ -1,13 +1,15 @@
 """Feeds as headered CSV files or as JSON lines.
 
 Readers return ``ingest_seq`` and the feed fields as text, with missing values as null. Files need
-not carry ``ingest_seq``: rows are then ordered by file path and by their place in the file.
+not carry ``ingest_seq``: rows are then ordered by file path and by their place in the file. Times
+that follow ``time_format``, a Spark datetime pattern, are rewritten in the standard form.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantroom.feeds import Feed
+from plantroom.functions.parsing import standard_time_text
 from plantroom.operators.cleaning import null_missing
 from plantroom.operators.relational import lookup
 from plantroom.scratch import materialize
@@ -20,6 +22,9 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A line whose last field opens a quote and does not close it.
+_ENDS_INSIDE_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
 # Some exports spell the time field out.
 _FIELD_ALIASES = {"timestamp": "ts"}
 
@@ -36,21 +41,27 @@ def write_csv_feed(raw: DataFrame, feed: Feed, path: str) -> None:
     raw.selectExpr("ingest_seq", *feed.fields).write.options(**_CSV_DIALECT).csv(path)
 
 
-def read_csv_feed(spark: SparkSession, feed: Feed, path: str, multiline: bool = True) -> DataFrame:
+def read_csv_feed(
+    spark: SparkSession, feed: Feed, path: str, multiline: bool | None = None, time_format: str | None = None
+) -> DataFrame:
     """Read a CSV file, or a folder of files with equal headers, without damaging any text.
 
-    One header is checked at once and every other when its file is read. Line breaks in quoted values
-    tie a file to one task; pass ``multiline=False`` to split large files that have none.
+    One header is checked at once and every other when its file is read. A record with too many or too
+    few fields fails the read; ``read_csv_records`` keeps such records instead. Line breaks in quoted
+    values tie a file to one task, so a parallel pass finds those files and all others are split.
+    ``multiline`` says whether there are any, which saves that pass.
     """
-    # Left unset, the character that escapes an escape is NUL, which would then vanish from quoted values.
-    reader = spark.read.options(**_CSV_DIALECT, charToEscapeQuoteEscaping='"')
-    header = reader.csv(path).columns
-    names = [_FIELD_ALIASES.get(name, name) for name in header]
-    if names not in (["ingest_seq", *feed.fields], list(feed.fields)):
-        raise HeaderMismatch(f"{path}: expected the {feed.name} columns {list(feed.fields)}, found {header}")
-    schema = ", ".join(f"{name} {'BIGINT' if name == 'ingest_seq' else 'STRING'}" for name in header)
-    rows = reader.csv(path, schema=schema, enforceSchema=False, multiLine=multiline)
-    return _as_feed(rows, feed, sequenced="ingest_seq" in header)
+    return _read_csv(spark, feed, path, multiline, time_format, "FAILFAST").drop("malformed_record")
+
+
+def read_csv_records(
+    spark: SparkSession, feed: Feed, path: str, multiline: bool | None = None, time_format: str | None = None
+) -> DataFrame:
+    """Like ``read_csv_feed``, with the text of a record that does not fit the header in ``malformed_record``.
+
+    The fields of such a row may be shifted and must not be used.
+    """
+    return _read_csv(spark, feed, path, multiline, time_format, "PERMISSIVE")
 
 
 def write_json_feed(raw: DataFrame, feed: Feed, path: str) -> None:
@@ -58,30 +69,69 @@ def write_json_feed(raw: DataFrame, feed: Feed, path: str) -> None:
     raw.selectExpr("ingest_seq", *feed.fields).write.json(path)
 
 
-def read_json_feed(spark: SparkSession, feed: Feed, path: str, sequenced: bool = True) -> DataFrame:
+def read_json_feed(
+    spark: SparkSession, feed: Feed, path: str, sequenced: bool = True, time_format: str | None = None
+) -> DataFrame:
     """Read JSON lines keyed by the feed fields, and by ``ingest_seq`` if they are ``sequenced``.
 
     A line that is no JSON object stays as a row of nulls, which the audit counts and cleaning rejects.
     """
-    schema = f"ingest_seq BIGINT, {feed.raw_schema}" if sequenced else feed.raw_schema
-    return _as_feed(spark.read.json(path, schema=schema), feed, sequenced)
+    rows = spark.read.json(path, schema=f"ingest_seq BIGINT, {feed.raw_schema}" if sequenced else feed.raw_schema)
+    ordered = rows if sequenced else _with_file_order(_located(rows), _located(rows))
+    return _as_feed(ordered, feed, time_format).selectExpr("ingest_seq", *feed.fields)
+
+
+def _read_csv(
+    spark: SparkSession, feed: Feed, path: str, multiline: bool | None, time_format: str | None, mode: str
+) -> DataFrame:
+    # Left unset, the character that escapes an escape is NUL, which would then vanish from quoted values.
+    dialect = {**_CSV_DIALECT, "charToEscapeQuoteEscaping": '"'}
+    header = spark.read.csv(path, **dialect).columns
+    if [_FIELD_ALIASES.get(name, name) for name in header] not in (["ingest_seq", *feed.fields], list(feed.fields)):
+        raise HeaderMismatch(f"{path}: expected the {feed.name} columns {list(feed.fields)}, found {header}")
+    columns = [f"{name} {'BIGINT' if name == 'ingest_seq' else 'STRING'}" for name in (*header, "malformed_record")]
+    unsplittable = _files_with_line_breaks(spark, path) if multiline is None else []
+
+    def scan(**options) -> DataFrame:
+        reader = spark.read.schema(", ".join(columns)).options(columnNameOfCorruptRecord="malformed_record", **options)
+        usual = _located(reader.csv(path, multiLine=bool(multiline), **dialect))
+        if not unsplittable:
+            return usual
+        is_unsplittable = F.col("_path").isin(unsplittable)
+        whole = _located(reader.csv(path, multiLine=True, **dialect))
+        return usual.where(~is_unsplittable).union(whole.where(is_unsplittable))
+
+    # A parser that skips unused columns does not count a record's fields.
+    rows = scan(mode=mode, enforceSchema=False, columnPruning=False)
+    ordered = rows if "ingest_seq" in header else _with_file_order(rows, scan())
+    return _as_feed(ordered, feed, time_format).selectExpr("ingest_seq", *feed.fields, "malformed_record")
+
+
+def _files_with_line_breaks(spark: SparkSession, path: str) -> list[str]:
+    """At most the files that Spark lists to plan any scan of the path."""
+    open_ended = spark.read.text(path).where(F.col("value").contains('"') & F.col("value").rlike(_ENDS_INSIDE_QUOTES))
+    return [name for (name,) in open_ended.select("_metadata.file_path").distinct().collect()]
+
+
+def _as_feed(rows: DataFrame, feed: Feed, time_format: str | None) -> DataFrame:
+    named = null_missing(rows.withColumnsRenamed(_FIELD_ALIASES), feed.fields)
+    return named.withColumn("ts", standard_time_text("ts", time_format)) if time_format and feed.is_timed else named
 
 
-def _as_feed(rows: DataFrame, feed: Feed, sequenced: bool) -> DataFrame:
-    ordered = rows if sequenced else _with_file_order(rows)
-    return null_missing(ordered.withColumnsRenamed(_FIELD_ALIASES), feed.fields).selectExpr("ingest_seq", *feed.fields)
+def _located(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "_metadata.file_path AS _path", "_metadata.file_block_start AS _offset")
 
 
-def _with_file_order(rows: DataFrame) -> DataFrame:
+def _with_file_order(rows: DataFrame, quick_scan: DataFrame) -> DataFrame:
     """Derive ``ingest_seq`` from the rank of a row's input split and its place in that split.
 
-    The ranking has one row per split, which is the list that Spark plans the scan from. Storing it
-    shows the optimizer how small it is, so the rows are not shuffled to meet it.
+    The ranking has one row per split, which is the list that Spark plans the scan from, and comes from
+    a scan that parses no field. Storing it shows the optimizer how small it is, so the rows are not
+    shuffled to meet it.
     """
     split = ["_path", "_offset"]
-    located = rows.selectExpr("*", "_metadata.file_path AS _path", "_metadata.file_block_start AS _offset")
-    ranks = located.select(*split).distinct().withColumn("_rank", F.row_number().over(Window.orderBy(*split)))
-    counted = located.withColumn("_place", F.monotonically_increasing_id() % 2**_ROW_COUNTER_BITS)
+    ranks = quick_scan.select(*split).distinct().withColumn("_rank", F.row_number().over(Window.orderBy(*split)))
+    counted = rows.withColumn("_place", F.monotonically_increasing_id() % 2**_ROW_COUNTER_BITS)
     return lookup(counted, materialize(ranks), split).withColumn(
         "ingest_seq", F.expr(f"shiftleft(bigint(_rank), {_ROW_COUNTER_BITS}) + _place")
     )

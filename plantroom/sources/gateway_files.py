@@ -8,27 +8,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantroom.feeds import TELEMETRY, Feed
-from plantroom.operators.relational import with_computed
+from plantroom.functions.clock import MINUTE, time_slot
+from plantroom.operators.ordering import number_rows
+from plantroom.operators.relational import lookup, overall, with_computed
+from plantroom.schemas import column_names, literal_frame
+from plantroom.scratch import materialize
 
 FILE_SCHEMA = "file_id BIGINT, landed_at TIMESTAMP, file_name STRING, csv_text STRING"
 
-_NAME_HASH_BITS = 20
 
+def read_landing_folder(spark: SparkSession, folder: str, seen: DataFrame | None = None) -> DataFrame:
+    """One row per file in or below a folder, empty ones included, without opening those already ``seen``.
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``.csv`` file in or below a folder. Spark skips files of no bytes at all.
-
-    ``file_id`` is the modification time followed by a hash of the path, so it follows the landing
-    order and stays the same however many other files come and go.
+    ``seen`` has the ``file_id``, ``file_name`` and ``landed_at`` that an earlier call gave; a file that
+    has changed since is new again. Ids continue from there in landing order. As everywhere in Spark,
+    names that start with a dot or an underscore are unfinished files.
     """
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return files.selectExpr(
-        f"shiftleft(unix_millis(modificationTime), {_NAME_HASH_BITS})"
-        f" + pmod(xxhash64(path), {2**_NAME_HASH_BITS}) AS file_id",
-        "modificationTime AS landed_at",
-        "path AS file_name",
-        "make_valid_utf8(string(content)) AS csv_text",
-    )
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    described = ["_metadata.file_path AS file_name", "modificationTime AS landed_at"]
+    # A scan skips files of no bytes, so the names come from the listing.
+    names = spark.createDataFrame([(name,) for name in files.inputFiles()], "file_name STRING")
+    listed = names.withColumn("file_name", F.regexp_replace("file_name", "^([^:/]+):///", "$1:/"))
+    listed = listed.join(files.selectExpr(*described), "file_name", "left")
+
+    seen = literal_frame(spark, FILE_SCHEMA) if seen is None else seen
+    unseen = lookup(listed, seen.select("file_name", "landed_at"), ["file_name", "landed_at"], "left_anti")
+    by_minute = F.coalesce(time_slot(MINUTE, "landed_at"), F.lit(-(2**40)))
+    numbered = number_rows(materialize(unseen), "file_id", [], ["landed_at", "file_name"], [by_minute])
+    new = materialize(numbered.withColumn("file_id", F.col("file_id") + overall(seen, F.zeroifnull(F.max("file_id")))))
+
+    wanted = files.where(F.col("_metadata.file_path").isin([name for (name,) in new.select("file_name").collect()]))
+    texts = wanted.selectExpr(described[0], "make_valid_utf8(string(content)) AS csv_text")
+    return new.join(texts, "file_name", "left").fillna({"csv_text": ""}).select(*column_names(FILE_SCHEMA))
 
 
 def with_verdicts(files: DataFrame, feed: Feed = TELEMETRY) -> DataFrame:

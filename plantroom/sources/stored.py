@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,7 +112,31 @@ class DailyTable:
 
     def add_load(self, rows: DataFrame, load_id: int) -> None:
         """Add rows to their days under a load id."""
-        self.replace_partitions(rows.selectExpr("*", f"{load_id}L AS load_id"))
+        self.replace_partitions(rows.withColumn("load_id", F.lit(load_id)))
+
+    def compact(self) -> None:
+        """Rewrite each day that several loads wrote to as one load, the last of them. No load may be open.
+
+        The rows are staged beside the table first. If this is stopped, the next call finishes from there.
+        """
+        spark, journal = self._root.spark, self._root / "_compaction.json"
+        stage = DailyTable(spark, f"{self._root.path}.compacted", self._spec)
+        days = json.loads(journal.read_text() or "{}")
+        if not days:
+            loads = {folder: (self._root / folder).children("load_id=*") for folder in self._root.children("date=*")}
+            days = {folder: max(names, key=_load_of) for folder, names in loads.items() if len(names) > 1}
+            if not days:
+                return
+            stage.replace(self._read([self._root / folder for folder in days]).withColumn("load_id", F.lit(0)))
+            journal.write_text(json.dumps(days))
+
+        def rewrite(folder: str, last_load: str) -> None:
+            rows = stage._read([stage._root / folder]).drop("date").withColumn("load_id", F.lit(_load_of(last_load)))
+            write_partitioned(rows, ["load_id"], (self._root / folder).path, self._spec.sorted_by)
+
+        run_together(spark, *(partial(rewrite, *day) for day in days.items()))
+        journal.write_text("{}")
+        stage.replace(stage.read([]))
 
     def _read(self, folders: list[Location]) -> DataFrame:
         if not folders:
@@ -165,3 +190,7 @@ class MergedTable(DailyTable):
 
 def _day_of(column: str) -> Column:
     return F.col(column) if column == "date" else utc_date(column)
+
+
+def _load_of(folder: str) -> int:
+    return int(folder.removeprefix("load_id="))

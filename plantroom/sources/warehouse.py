@@ -1,32 +1,43 @@
 """The stored star schema and its aggregate tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantroom.files import Location
-from plantroom.schemas import STAR_TABLES, WAREHOUSE_TABLES, literal_frame
+from plantroom.schemas import CURRENT_EVENTS, FACT_TABLES, STAR_TABLES, WAREHOUSE_TABLES, TableSpec, literal_frame
 from plantroom.session import run_together
 from plantroom.sources.stored import DailyTable, SwappedFolder, read_table
 
 
 class Warehouse:
-    """Fourteen Parquet tables under one root. Facts are partitioned by day and sorted by asset and time."""
+    """Fourteen Parquet tables under one root. Facts are filed by day and load, and sorted by asset and time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
         self._tables = SwappedFolder(spark, f"{root}/tables")
 
+    @property
+    def folder(self) -> Location:
+        """The folder of the current tables."""
+        return self._tables.live
+
+    def first_load(self) -> int:
+        """The id of the first load after the last full refresh."""
+        return int((self.folder / "_first_load").read_text() or 0)
+
     def table_names(self) -> list[str]:
         """The tables that exist."""
-        present = self._tables.live.children()
+        present = self.folder.children()
         return [name for name in WAREHOUSE_TABLES if name in present]
 
     def location(self, name: str) -> Location:
         """The folder of a table's current rows."""
-        return self._tables.live / name
+        return self.folder / name
 
     def table(self, name: str) -> DataFrame:
         """A table's current rows."""
@@ -35,37 +46,62 @@ class Warehouse:
             raise FileNotFoundError(f"no table {name} in {self.root.path}; set up or load the warehouse first")
         return read_table(location, WAREHOUSE_TABLES[name].schema)
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with the columns and types that its files have, whatever is declared."""
+        folders = {"date", "load_id"}.difference(WAREHOUSE_TABLES[name].columns)
+        return self.spark.read.parquet(self.location(name).path).drop(*folders)
+
+    def fact(self, name: str) -> DailyTable:
+        """A current fact table, to add loads to."""
+        return DailyTable(self.spark, self.location(name).path, STAR_TABLES[name].by_load)
+
     def register_views(self) -> None:
-        """Make the current rows of every table available to SQL under the table's name."""
-        for name in self.table_names():
-            self.table(name).createOrReplaceTempView(name)
+        """Make every table, and ``current_events`` once events are merged, available to SQL by name.
+
+        A table that is filed by day also shows that ``date``; a condition on it skips the other days.
+        """
+        views = {name: (self.location(name), WAREHOUSE_TABLES[name]) for name in self.table_names()}
+        if (merged := self.root / "current_events").exists():
+            views["current_events"] = (merged, CURRENT_EVENTS)
+        for name, (location, spec) in views.items():
+            schema = spec.schema if spec.dated_by in (None, "date") else f"{spec.schema}, date DATE"
+            read_table(location, schema).createOrReplaceTempView(name)
 
     def create_missing_tables(self, names: Iterable[str] = tuple(STAR_TABLES)) -> None:
         """Create the star tables that are absent, empty and with their declared columns."""
+        run_together(self.spark, *(partial(_declare, self.location(name), WAREHOUSE_TABLES[name]) for name in names))
+
+    def add_missing(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append the rows whose keys a dimension does not have yet, which is safe to repeat."""
+        location, spec = self.location(name), WAREHOUSE_TABLES[name]
+        missing = rows.join(read_table(location, spec.schema), list(keys), "left_anti").selectExpr(*spec.columns)
+        if not (location.exists() and missing.isEmpty()):
+            missing.hint("rebalance").write.parquet(location.path, mode="append")
+
+    def write_tables(self, tables: Mapping[str, DataFrame], folder: Location | None = None, load_id: int = 0) -> None:
+        """Replace some tables, in place or in the folder that ``rebuilding`` gave."""
+
+        def write(name: str, rows: DataFrame) -> None:
+            spec, location = WAREHOUSE_TABLES[name], (folder or self.folder) / name
+            if name in FACT_TABLES:
+                DailyTable(self.spark, location.path, spec.by_load).replace(rows.withColumn("load_id", F.lit(load_id)))
+            elif spec.dated_by:
+                DailyTable(self.spark, location.path, spec).replace(rows)
+            else:
+                rows.selectExpr(*spec.columns).write.parquet(location.path, mode="overwrite")
+            _declare(location, spec)
 
-        def create(name: str) -> None:
-            literal_frame(self.spark, WAREHOUSE_TABLES[name].schema).write.parquet(self.location(name).path, "ignore")
-
-        present = self.table_names()
-        run_together(self.spark, *(partial(create, name) for name in names if name not in present))
-
-    def write_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace some tables in place."""
-        self._write(self._tables.live, tables)
+        run_together(self.spark, *(partial(write, *table) for table in tables.items()))
 
-    def publish(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace all fourteen tables together. Readers see the old ones until the last is written."""
-        if set(tables) != set(WAREHOUSE_TABLES):
-            raise ValueError(f"expected the tables {sorted(WAREHOUSE_TABLES)}, got {sorted(tables)}")
+    @contextmanager
+    def rebuilding(self, load_id: int) -> Iterator[Location]:
+        """Give a folder in which to replace all tables. Readers see the old ones until the block succeeds."""
         with self._tables.replacing() as spare:
-            self._write(spare, tables)
+            yield spare
+            (spare / "_first_load").write_text(str(load_id + 1))
 
-    def _write(self, folder: Location, tables: Mapping[str, DataFrame]) -> None:
-        def write(name: str) -> None:
-            spec, path = WAREHOUSE_TABLES[name], (folder / name).path
-            if spec.dated_by:
-                DailyTable(self.spark, path, spec).replace(tables[name])
-            else:
-                tables[name].selectExpr(*spec.columns).write.parquet(path, mode="overwrite")
 
-        run_together(self.spark, *(partial(write, name) for name in tables))
+def _declare(location: Location, spec: TableSpec) -> None:
+    """Give a table that has no files an empty one with its columns."""
+    if not location.children("[^_.]*"):
+        literal_frame(location.spark, spec.schema).write.parquet(location.path, mode="append")

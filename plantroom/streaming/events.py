@@ -11,32 +11,41 @@ from plantroom.operators.faults import BURST_GAP_SECONDS, FAULT_WINDOW_DAYS, eve
 from plantroom.operators.relational import lookup
 from plantroom.plans.silver import SilverFeed
 from plantroom.schemas import TableSpec
-from plantroom.sources.stored import MergedTable, SnapshotTable, days_in
+from plantroom.sources.stored import DailyTable, MergedTable, SnapshotTable, days_in
 from plantroom.streaming.job import IncrementJob
 
 
 class FaultAlerts(IncrementJob):
-    """Raises one alert per asset when it passes ten faults in 30 days. A late fault may move it earlier."""
+    """Raises one alert per asset when it passes ten faults in 30 days. A late fault may move it earlier.
+
+    An alert never moves later, so faults after it are of no account. Only the others are kept to count
+    in, and an increment without any leaves the alerts untouched.
+    """
 
     source_schemas = (EVENTS.landed_schema,)
+    _COUNTED = TableSpec("asset_id STRING, ts TIMESTAMP, event_id STRING, event_type STRING", "ts", ("asset_id",))
 
     def __init__(self, spark: SparkSession, target: str, assets: DataFrame):
         super().__init__(spark)
         self.events = SilverFeed(spark, target, EVENTS)
+        self._counted = DailyTable(spark, f"{target}/counted_faults", self._COUNTED.by_load)
         self._alerts = SnapshotTable(
             spark, f"{target}/fault_alerts", "asset_id STRING, alert_ts TIMESTAMP, fault_count BIGINT"
         )
         self._assets = assets
 
     def apply(self, increment: DataFrame, load_id: int) -> None:
-        days = self.events.add(increment, self._assets, load_id)
+        self.events.add(increment, self._assets, load_id)
+        faults = lookup(faults_of(self.events.added_by(load_id)), self.table(), ["asset_id"], "left")
+        self._counted.add_load(faults.where("event_id IS NOT NULL AND ts > alert_ts IS NOT TRUE"), load_id)
+        days = self._counted.days(load_id)
         if not days:
             return
         # A new fault changes only its own asset's windows, and those reach one window length to either side.
-        faulted = faults_of(self.events.added_by(load_id)).select("asset_id").distinct()
+        faulted = self._counted.read_load(load_id).select("asset_id").distinct()
         reach = timedelta(days=FAULT_WINDOW_DAYS)
-        in_reach = [day for day in self.events.days() if any(abs(day - new) <= reach for new in days)]
-        found = fault_alerts(lookup(self.events.clean(in_reach), faulted, ["asset_id"], "left_semi"))
+        in_reach = [day for day in self._counted.days() if any(abs(day - new) <= reach for new in days)]
+        found = fault_alerts(lookup(self._counted.read(in_reach), faulted, ["asset_id"], "left_semi"))
         # Faults are never withdrawn, so the earliest alert and its highest count are the true ones.
         self._alerts.replace(
             found.union(self.table())

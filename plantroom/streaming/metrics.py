@@ -1,4 +1,6 @@
-"""Daily site metrics from the telemetry and event streams together."""
+"""Jobs on the telemetry and event streams together. Both feed one query, with one writer and one record of progress."""
+
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -6,24 +8,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from plantroom.feeds import EVENTS, TELEMETRY, Feed
 from plantroom.plans.gold import GoldTables
 from plantroom.plans.silver import SilverFeed
+from plantroom.plans.warehouse_load import WarehouseLoad
 from plantroom.schemas import column_names
+from plantroom.sources.warehouse import Warehouse
 from plantroom.streaming.job import IncrementJob
 
 
-class SiteMetrics(IncrementJob):
-    """Keeps daily site metrics current, however far one stream runs ahead of the other.
-
-    Both streams feed one query, so the table has a single writer and one record of progress.
-    """
+class BothFeedsJob(IncrementJob):
+    """A job that gets each increment of the two streams at once, however far one runs ahead of the other."""
 
     source_schemas = (TELEMETRY.landed_schema, EVENTS.landed_schema)
 
-    def __init__(self, spark: SparkSession, target: str, assets: DataFrame):
-        super().__init__(spark)
-        feeds = (SilverFeed(spark, target, feed) for feed in (TELEMETRY, EVENTS))
-        self.gold = GoldTables(spark, target, ["agg_site_metrics"], *feeds)
-        self._assets = assets
-
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         telemetry, events = (
             stream.selectExpr("*", f"'{feed.name}' AS feed") for stream, feed in zip(streams, (TELEMETRY, EVENTS))
@@ -34,7 +29,42 @@ class SiteMetrics(IncrementJob):
         def rows_of(feed: Feed) -> DataFrame:
             return increment.where(f"feed = '{feed.name}'").selectExpr(*column_names(feed.landed_schema))
 
-        self.gold.load(rows_of(TELEMETRY), rows_of(EVENTS), self._assets, load_id)
+        self.apply_feeds(rows_of(TELEMETRY), rows_of(EVENTS), load_id)
+
+    @abstractmethod
+    def apply_feeds(self, telemetry: DataFrame, events: DataFrame, load_id: int) -> None:
+        """Like ``apply``, with the raw rows of each feed."""
+
+
+class SiteMetrics(BothFeedsJob):
+    """Keeps daily site metrics current."""
+
+    def __init__(self, spark: SparkSession, target: str, assets: DataFrame):
+        super().__init__(spark)
+        feeds = (SilverFeed(spark, target, feed) for feed in (TELEMETRY, EVENTS))
+        self.gold = GoldTables(spark, target, ["agg_site_metrics"], *feeds)
+        self._assets = assets
+
+    def apply_feeds(self, telemetry: DataFrame, events: DataFrame, load_id: int) -> None:
+        self.gold.load(telemetry, events, self._assets, load_id)
 
     def table(self) -> DataFrame:
         return self.gold.table("agg_site_metrics")
+
+
+class LiveWarehouse(BothFeedsJob):
+    """Keeps the facts and all aggregates of the warehouse at ``target`` current.
+
+    Each increment is a load of its own. One that is applied again holds only repeats and adds nothing.
+    """
+
+    def __init__(self, spark: SparkSession, target: str):
+        super().__init__(spark)
+        self._load = WarehouseLoad(Warehouse(spark, target))
+
+    def apply_feeds(self, telemetry: DataFrame, events: DataFrame, load_id: int) -> None:
+        with self._load.ledger.run("stream") as warehouse_load_id:
+            self._load.add(telemetry, events, warehouse_load_id)
+
+    def table(self) -> DataFrame:
+        return self._load.gold.table("agg_site_metrics")

@@ -1,21 +1,17 @@
 """Streaming jobs on raw telemetry."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from plantroom.feeds import TELEMETRY
-from plantroom.files import Location
-from plantroom.functions.energy import energy_kwh
+from plantroom.feeds import EVENTS, TELEMETRY
 from plantroom.operators.activity import latest_readings, reporting_status
-from plantroom.operators.aggregates import hourly_energy
 from plantroom.operators.audit import late_within_batch, newest_per_batch
-from plantroom.operators.cleaning import keep_known_assets, valid_identity, valid_rows
+from plantroom.operators.cleaning import keep_known_assets, valid_rows
+from plantroom.plans.gold import GoldTables
 from plantroom.plans.silver import SilverFeed
-from plantroom.schemas import AGGREGATE_TABLES, TableSpec
+from plantroom.schemas import TableSpec
 from plantroom.scratch import materialize, temporary_folder
-from plantroom.sources.stored import DailyTable, SnapshotTable, days_in, read_table
-from plantroom.streaming.job import IncrementJob, StreamJob
+from plantroom.sources.stored import DailyTable, SnapshotTable, days_in
+from plantroom.streaming.job import IncrementJob
 
 
 class CleanReadings(IncrementJob):
@@ -42,57 +38,25 @@ class HourlyEnergy(IncrementJob):
 
     def __init__(self, spark: SparkSession, target: str, assets: DataFrame):
         super().__init__(spark)
-        self.readings = SilverFeed(spark, target, TELEMETRY)
-        self._hours = DailyTable(spark, f"{target}/agg_hourly_energy", AGGREGATE_TABLES["agg_hourly_energy"])
+        feeds = (SilverFeed(spark, target, feed) for feed in (TELEMETRY, EVENTS))
+        self.gold = GoldTables(spark, target, ["agg_hourly_energy"], *feeds)
         self._assets = assets
 
     def apply(self, increment: DataFrame, load_id: int) -> None:
-        days = self.readings.add(increment, self._assets, load_id)
-        self._hours.replace_partitions(hourly_energy(self.readings.clean(days)))
-
-    def table(self) -> DataFrame:
-        return self._hours.read()
-
-
-class ClosedHours(StreamJob):
-    """Appends each hour's energy once, when the newest reading is ``delay`` past its end.
-
-    For consumers that cannot take corrections. Copies and open hours live in Spark's state store, which
-    the watermark keeps bounded; in exchange, readings later than ``delay`` are left out.
-    """
-
-    source_schemas = (TELEMETRY.landed_schema,)
-
-    def __init__(self, spark: SparkSession, target: str, assets: DataFrame, delay: str = "24 hours"):
-        super().__init__(spark)
-        self._hours = Location(spark, f"{target}/closed_hours")
-        self._assets = assets
-        self._delay = delay
-
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        (raw,) = streams
-        placed = valid_rows(raw, TELEMETRY).where("site_id IS NOT NULL AND building_id IS NOT NULL")
-        hours = (
-            keep_known_assets(placed, self._assets)
-            .withWatermark("ts", self._delay)
-            .dropDuplicates(valid_identity(TELEMETRY))
-            .groupBy(F.window("ts", "1 hour"), "site_id", "building_id", "asset_id")
-            .agg(F.avg("power_consumption").alias("avg_power"), energy_kwh().alias("energy_kwh"))
-        )
-        closed = hours.withColumn("hour_timestamp", F.col("window.start")).drop("window")
-        return closed.writeStream.format("parquet").option("path", self._hours.path)
+        self.gold.load(increment, None, self._assets, load_id)
 
     def table(self) -> DataFrame:
-        return read_table(self._hours, AGGREGATE_TABLES["agg_hourly_energy"].schema)
+        return self.gold.table("agg_hourly_energy")
 
 
 class LateArrivals(IncrementJob):
     """Lists readings that are over a day older than the newest in their batch.
 
-    A batch must arrive whole. One that is delivered again adds nothing.
+    A batch must arrive whole, so increments are not cut by size. One that is delivered again adds nothing.
     """
 
     source_schemas = (TELEMETRY.landed_schema,)
+    max_increment_bytes = None
     _SCHEMA = "ingest_seq BIGINT, landed_at TIMESTAMP, asset_id STRING, ts TIMESTAMP, batch_newest_ts TIMESTAMP"
 
     def __init__(self, spark: SparkSession, target: str):

@@ -9,6 +9,7 @@ from plantroom.plans.incremental_load import IncrementalLoad
 from plantroom.plans.merges import AssetDimension, EventFact, PublishedSiteEnergy
 from plantroom.plans.silver import SilverFeed
 from plantroom.sources.stored import MergedTable
+from plantroom.sources.warehouse import Warehouse
 from tests.rows import asset, at, day, event, moment, reading, readings_of, registry, rows_of, table, values_of
 
 
@@ -29,7 +30,7 @@ def test_a_scheduled_load_resumes_after_a_stop_and_rewrites_only_the_days_it_tou
         )
 
     assert run(first) == 2
-    untouched = set(tmp_path.glob(f"agg_*/date={day(-1)}/*"))
+    untouched = set(tmp_path.glob(f"tables/*/agg_*/date={day(-1)}/*"))
     stop_once(GoldTables, "refresh")
     with pytest.raises(InterruptedError):
         run(first + second)
@@ -37,7 +38,7 @@ def test_a_scheduled_load_resumes_after_a_stop_and_rewrites_only_the_days_it_tou
 
     assert rows_of(load.gold.table("agg_asset_metrics")) == [(day(-1), "A", 1, 20, 0), (day(0), "A", 3, 20, 1)]
     assert values_of(load.gold.table("agg_hourly_energy"), "energy_kwh") == [1, 3]
-    assert set(tmp_path.glob(f"agg_*/date={day(-1)}/*")) == untouched != set()
+    assert set(tmp_path.glob(f"tables/*/agg_*/date={day(-1)}/*")) == untouched != set()
     assert values_of(load.readings.quarantined(), "reasons") == ["invalid_time", "power_unreadable"]
     assert rows_of(load.batches().where("load_id = 1")) == [("telemetry", moment(days=3), 4, 2, 1, 1, 1, 0, 0, 1, 0, 1)]
     assert rows_of(load.ledger.runs(), "load_id", "status") == [
@@ -82,16 +83,33 @@ def test_every_gateway_record_ends_up_in_one_place_however_often_the_load_runs(s
     assert values_of(load.side_table("diverted_files"), "csv_text") == [files[1]["csv_text"]]
 
 
-def test_an_upsert_replaces_whole_rows_and_a_second_one_changes_nothing(spark, tmp_path):
+def test_an_upsert_replaces_whole_rows_and_a_stop_a_repeat_or_an_old_delivery_changes_nothing(
+    spark, tmp_path, stop_once
+):
     dimension = AssetDimension(spark, str(tmp_path))
     dimension.reset(registry(spark))
-    updates = table(spark, "asset_updates", [asset("A", "B"), asset("A", asset_name="NA"), asset("C"), asset(None)])
-    assets = [("A", None), ("B", "Unit B"), ("C", "Unit C")]
-    for changes in (["updated", "unchanged", "inserted"], ["unchanged"] * 3):
-        dimension.upsert(updates)
-        assert rows_of(dimension.last_changes(), "asset_id", "asset_name", "change") == [
-            (*row, c) for row, c in zip(assets, changes)
+    updates = [asset("A", "B"), asset("A", asset_name="NA"), asset("C"), asset(None)]
+    stop_once(Warehouse, "write_tables")
+    with pytest.raises(InterruptedError):
+        dimension.upsert(table(spark, "asset_updates", updates))
+    for delivery in (updates, updates, updates[:1]):
+        dimension.upsert(table(spark, "asset_updates", delivery))
+        assert rows_of(dimension.changes(), "asset_id", "asset_name", "change") == [
+            ("A", None, "updated"), ("B", "Unit B", "unchanged"), ("C", "Unit C", "inserted")
         ]
+    assert rows_of(dimension.read()) == rows_of(dimension.changes().drop("change"))
+
+
+def test_the_refresh_for_a_late_reading_rereads_no_stored_reading(spark, tmp_path):
+    feeds = [SilverFeed(spark, str(tmp_path), feed) for feed in (TELEMETRY, EVENTS)]
+    gold = GoldTables(spark, str(tmp_path), ["agg_site_metrics"], *feeds)
+    gold.load(table(spark, "raw_telemetry", [reading(), reading(asset_id="B")]), None, registry(spark), 0)
+    gold.store(table(spark, "raw_telemetry", [reading(power="8", temperature="50")]), None, registry(spark), 1)
+    (earlier,) = tmp_path.glob("clean_telemetry/*/load_id=0/*.parquet")
+    earlier.write_text("made unreadable for the test")
+    for _ in range(2):
+        gold.refresh(registry(spark), 1)
+    assert rows_of(gold.table("agg_site_metrics")) == [(day(0), "SITE_N", 4, 30, 0)]
 
 
 def test_an_amendment_can_move_an_event_and_a_resent_original_cannot_move_it_back(spark, tmp_path, stop_once):

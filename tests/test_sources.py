@@ -1,6 +1,7 @@
 """File and message formats. All broken text in here is made up for the tests."""
 
 import json
+import os
 from itertools import product
 
 import pytest
@@ -30,7 +31,7 @@ def test_any_text_survives_export_and_import(spark, tmp_path, write, read):
     assert set(rows_of(read(spark, EVENTS, f"{tmp_path}/export"))) ^ set(rows_of(raw.drop("landed_at"))) == set()
 
 
-@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("multiline", [True, False, None])
 def test_files_without_a_sequence_are_ordered_by_name_and_line(spark, tmp_path, multiline):
     ids = [f"e{number}" for number in range(600)]
     for name, part in (("b 2.csv", ids[200:]), ("a%.csv", ids[:200])):
@@ -40,6 +41,37 @@ def test_files_without_a_sequence_are_ordered_by_name_and_line(spark, tmp_path,
     assert [row[1:] for row in found] == [(event_id, None, None, None, None, None) for event_id in ids]
 
 
+def test_only_files_with_quoted_line_breaks_are_read_by_one_task(spark, tmp_path):
+    (tmp_path / "a %.csv").write_text(EVENT_HEADER + 'e,,5" pipe,,,"two\nlines"\n' * 200)
+    (tmp_path / "b.csv").write_text(EVENT_HEADER + 'e,,5" pipe,,,"one ""line"""\n' * 200)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = feed_files.read_csv_feed(spark, EVENTS, str(tmp_path))
+        found = rows_of(rows.selectExpr("ingest_seq", "message", "spark_partition_id()"))
+    assert [message for _, message, _ in found] == ["two\nlines"] * 200 + ['one "line"'] * 200
+    assert [len({task for _, _, task in file}) for file in (found[:200], found[200:])] == [1, 6]
+
+
+@pytest.mark.parametrize("message", ["plain", '"two\nlines"'])
+def test_a_record_that_does_not_fit_the_header_is_marked_or_refused_whatever_is_selected(spark, tmp_path, message):
+    (tmp_path / "events.csv").write_text(f"{EVENT_HEADER}long,,,,,,\nfine,,,,,{message}\nshort,\n")
+    records = feed_files.read_csv_records(spark, EVENTS, str(tmp_path))
+    assert values_of(records.where("malformed_record IS NOT NULL"), "event_id") == ["long", "short"]
+    with pytest.raises((PySparkException, Py4JJavaError), match="events.csv"):
+        feed_files.read_csv_feed(spark, EVENTS, str(tmp_path)).select("event_id").collect()
+
+
+@pytest.mark.parametrize(
+    ("pattern", "text"), [
+        ("dd.MM.yyyy HH:mm", "09.03.2025 02:30"), ("yyyy-MM-dd'T'HH:mm:ssXXX", "2025-03-09T04:30:00+02:00")
+    ]
+)
+def test_times_in_another_format_are_rewritten_in_utc(spark, tmp_path, pattern, text):
+    (tmp_path / "events.csv").write_text(f"{EVENT_HEADER}e1,{text},,,,\ne2,never,,,,\n")
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        rows = feed_files.read_csv_feed(spark, EVENTS, str(tmp_path), time_format=pattern)
+        assert values_of(rows, "ts") == ["2025-03-09 02:30:00", "never"]
+
+
 def test_a_header_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "events.csv").write_text("ts,event_id,asset_id,event_type,severity,message\n")
     with pytest.raises(feed_files.HeaderMismatch):
@@ -94,6 +126,13 @@ def test_fields_come_from_exact_top_level_keys_of_the_topics_feed(spark, tmp_pat
     ]
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    texts = ["1.10", "20260101.10", "1e999", "-0", '{"a":[1.50,"2.50"]}']
+    messages = [{"topic": "events", "payload": f'{{"message": "\\" 7.0,", "event_id": {text} }}'} for text in texts]
+    decoded = decode_messages(table(spark, "broker_messages", messages))
+    assert rows_of(decoded, "event_id", "message") == sorted((text, '" 7.0,') for text in texts)
+
+
 def test_a_file_is_diverted_for_an_absent_or_doubled_field_but_not_for_an_extra_one(spark):
     texts = [
         f"\N{BYTE ORDER MARK}{TELEMETRY_HEADER},battery,battery\r\n\r\n{',' * 12}\r\n,\n",
@@ -110,11 +149,15 @@ def test_a_file_is_diverted_for_an_absent_or_doubled_field_but_not_for_an_extra_
     ]
 
 
-def test_a_landing_folder_gives_whole_files_with_lasting_ids(spark, tmp_path):
-    (tmp_path / "first.csv").write_bytes(b"one\r\ntwo\xff")
-    (tmp_path / "notes.txt").write_text("not telemetry")
-    (before,) = rows_of(gateway_files.read_landing_folder(spark, str(tmp_path)), "file_id", "csv_text")
-    (tmp_path / "another.csv").write_text("three")
-    after = values_of(gateway_files.read_landing_folder(spark, str(tmp_path)), "file_id")
-    assert before == (after[0], "one\r\ntwo\N{REPLACEMENT CHARACTER}")
-    assert len(after) == 2
+def test_a_landing_folder_gives_every_file_once_with_an_id_of_its_own(spark, tmp_path):
+    contents = {"first.csv": b"one\r\ntwo\xff", "UP.CSV": b"x", "notes 1%.txt": b"not telemetry", "empty.csv": b""}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+        os.utime(tmp_path / name, (1e9, 1e9))
+    seen = gateway_files.read_landing_folder(spark, str(tmp_path))
+    texts = ["", "x", "one\r\ntwo\N{REPLACEMENT CHARACTER}", "not telemetry"]
+    assert rows_of(seen, "file_id", "csv_text") == list(enumerate(texts, 1))
+
+    (tmp_path / "empty.csv").write_text("filled")
+    later = gateway_files.read_landing_folder(spark, str(tmp_path), seen)
+    assert rows_of(later, "file_id", "csv_text") == [(5, "filled")]

@@ -10,7 +10,7 @@ from plantroom.plans.gold import GoldTables
 from plantroom.streaming.broker import BuildingMetrics, RawMessages
 from plantroom.streaming.events import EventBursts, FaultAlerts
 from plantroom.streaming.metrics import SiteMetrics
-from plantroom.streaming.telemetry import AssetStatus, CleanReadings, ClosedHours, HourlyEnergy, LateArrivals
+from plantroom.streaming.telemetry import AssetStatus, CleanReadings, HourlyEnergy, LateArrivals
 from tests.rows import arrow_table, at, day, event, moment, reading, registry, rows_of, values_of
 
 
@@ -69,12 +69,12 @@ def test_a_late_reading_corrects_its_hour(spark, tmp_path):
     assert feeder.lose_last_commit() == stored
 
 
-def test_closed_hours_are_final_once_the_watermark_passes(spark, tmp_path):
-    feeder = Feeder(tmp_path, ClosedHours(spark, str(tmp_path), registry(spark), delay="2 hours"), "raw_telemetry")
-    assert feeder.send(reading(), reading(at(hours=2)), reading("never")) == []
-    closed = feeder.send(reading(), reading(at(minutes=5), "8"), reading(at(hours=3, minutes=1)))
-    assert closed == [(moment(), "SITE_N", "BLDG_1", "A", 6, 3)]
-    assert feeder.send(reading(at(minutes=6))) == closed
+def test_a_backlog_is_taken_in_bounded_increments(spark, tmp_path):
+    feeder = Feeder(tmp_path, CleanReadings(spark, str(tmp_path), registry(spark)), "raw_telemetry")
+    feeder.job.max_increment_bytes = 1
+    pq.write_table(arrow_table("raw_telemetry", [reading(power="9")], 100), feeder.sources[0] / "backlog.parquet")
+    feeder.send(reading())
+    assert values_of(feeder.job.readings.clean(), "load_id") == [0, 1]
 
 
 def test_lateness_is_measured_within_each_batch_and_listed_once(spark, tmp_path):
@@ -104,6 +104,10 @@ def test_a_late_fault_moves_an_alert_earlier(spark, tmp_path):
     assert feeder.send(daily[0], event("late", at(days=-21))) == [("A", moment(days=9), 11)]
     assert feeder.send(event("same instant", at(days=9))) == feeder.lose_last_commit() == [("A", moment(days=9), 12)]
 
+    alert_files = set(tmp_path.glob("fault_alerts/*/*"))
+    assert feeder.send(event("after the alert", at(days=20))) == [("A", moment(days=9), 12)]
+    assert set(tmp_path.glob("fault_alerts/*/*")) == alert_files != set()
+
 
 def test_late_events_join_bursts_and_fall_into_ones_that_last_for_days(spark, tmp_path):
     feeder = Feeder(tmp_path, EventBursts(spark, str(tmp_path), registry(spark)), "raw_events")

@@ -1,6 +1,9 @@
 """The full refresh, the SQL report and the command line, on one small warehouse."""
 
 import csv
+import json
+import re
+from importlib.resources import files
 
 import pytest
 
@@ -9,10 +12,11 @@ from plantroom.feeds import ASSETS, EVENTS, TELEMETRY
 from plantroom.operators import activity, consumption, faults
 from plantroom.plans import full_refresh
 from plantroom.plans.sql_report import run_report, split_questions
-from plantroom.schemas import STAR_TABLES, WAREHOUSE_TABLES
+from plantroom.plans.warehouse_load import WarehouseLoad
+from plantroom.schemas import FACT_TABLES, STAR_TABLES, WAREHOUSE_TABLES
 from plantroom.sources.stored import DailyTable
 from plantroom.sources.warehouse import Warehouse
-from tests.rows import asset, at, event, moment, reading, rows_of, values_of
+from tests.rows import asset, at, event, moment, reading, readings_of, rows_of, values_of
 
 READINGS = [
     reading(at(), "0.02"),
@@ -79,12 +83,57 @@ def test_tables_are_readable_by_name_while_empty(spark, tmp_path):
     empty = Warehouse(spark, str(tmp_path))
     empty.create_missing_tables()
     empty.register_views()
-    assert {name: spark.table(name).columns for name in STAR_TABLES} == {
-        name: spec.columns for name, spec in STAR_TABLES.items()
-    }
+    for name, spec in STAR_TABLES.items():
+        assert empty.as_stored(name).columns == empty.table(name).columns == spec.columns
+        assert spark.table(name).columns == spec.columns + ["date"] * (name in FACT_TABLES)
     assert rows_of(run_report(spark, str(tmp_path)), "status", "row_count") == [("ok", 0)] * 6
 
 
+def test_set_up_describes_the_columns_that_are_stored_and_leaves_them_alone(spark, tmp_path):
+    odd = Warehouse(spark, str(tmp_path))
+    spark.range(2).toDF("foo").write.parquet(odd.location("dim_site").path)
+    odd.create_missing_tables(["dim_site"])
+    assert rows_of(full_refresh.table_columns(odd)) == [("dim_site", "foo", "bigint", 2)]
+
+
+def test_malformed_and_rejected_records_are_counted_and_kept(spark, tmp_path):
+    paths = write_feeds(tmp_path, [reading("2025-03-03T00:00:00"), reading(power="-1")])
+    # Both records are broken for the test: one by a decimal comma, one cut short.
+    broken = [f"{at()},SITE_N,BLDG_1,A,s1,21,5,50,100,0.2,55,NORMAL", f"{at()},SITE_N,BLDG_1,A,s1,21,50,100,0.2,5"]
+    with open(paths[1], "a") as file:
+        file.write("\n".join(broken))
+    assert main(["refresh", *paths, f"{tmp_path}/root", "--time-format", "yyyy-MM-dd'T'HH:mm:ss"]) == 0
+
+    loaded, report = Warehouse(spark, f"{tmp_path}/root"), tmp_path / "root" / full_refresh.REPORT_FILE
+    malformed = spark.read.parquet(f"{tmp_path}/root/{full_refresh.MALFORMED_FOLDER}/telemetry")
+    assert rows_of(loaded.table("fact_energy"), "ts", "power_consumption") == [(moment(), 4)]
+    assert json.loads(report.read_text())["details"]["malformed_records"] == {"assets": 0, "telemetry": 2, "events": 0}
+    assert [text for _, text in rows_of(malformed)] == broken
+    assert values_of(WarehouseLoad(loaded).readings.quarantined(), "reasons") == ["power_out_of_range"]
+
+
+def standard_question(name):
+    script = files("plantroom.plans").joinpath("standard_questions.sql").read_text()
+    return next(question.sql for question in split_questions(script) if question.name == name)
+
+
+def test_the_thirty_day_question_skips_the_folders_of_earlier_days(spark, warehouse, capsys):
+    warehouse.register_views()
+    spark.sql(standard_question("frequent_fault_assets"), {"as_of": moment(days=30)}).explain("formatted")
+    assert re.search(r"PartitionFilters: .*date#\d+ >= 2025-03-03", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize(
+    ("before", "after", "increases"),
+    [("2", "3.0000000000001", [50]), ("1e-13", "5", [5e15]), ("1e-30", "2e-30", [100]), ("0.1", "0.15", [])],
+)
+def test_spikes_are_decided_on_every_digit(spark, before, after, increases):
+    readings = readings_of(spark, [reading(at(), before), reading(at(days=1), after)])
+    readings.selectExpr("*", "to_date(ts) AS date").createOrReplaceTempView("fact_energy")
+    for spikes in (consumption.site_energy_spikes(readings), spark.sql(standard_question("site_energy_spikes"))):
+        assert values_of(spikes, "percentage_increase") == pytest.approx(increases)
+
+
 def test_the_standard_questions_save_the_same_answers_as_the_operators(spark, warehouse):
     energy, telemetry, events, assets = map(
         warehouse.table, ["fact_energy", "fact_telemetry", "fact_event", "dim_asset"]
