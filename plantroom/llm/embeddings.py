@@ -25,18 +25,22 @@ _USABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 _SLABS_PER_UNIT = 512
 _BLOCK_ROWS = 256
+# A label that would fit in fewer tiles is still cut, so that it keeps several tasks busy.
+_FEWEST_TILES = 6
+_SMALLEST_TILE = 1024
 # Far more than rotation can change a cosine. Pairs this near the threshold are decided on the original vectors.
 _ROUNDING = 1e-9
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, tile_rows: int = 4096) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, tile_values: int = 1 << 21) -> DataFrame:
     """Link rows ``(vec_id, embedding, label)`` of equal label and length whose cosine reaches the threshold.
 
     Returns per row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest
     id reachable) and ``kept`` (whether that is its own). A null label, and a vector that is null, empty
     or zero or holds a null or non-finite component, link with nothing. Repeated rows link with each
     other. A row with a null id links as usual and is never kept. Other columns are ignored, and an
-    empty table gives no rows. A task holds about twice ``tile_rows`` vectors; larger tiles shuffle less.
+    empty table gives no rows. A task holds two tiles of up to ``tile_values`` components; larger ones
+    shuffle less.
     """
     rows = vectors.select("vec_id", "label", "embedding")
     distinct = rows.where(_USABLE).groupBy("label", "embedding")
@@ -45,7 +49,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, tile_row
             {"node": F.monotonically_increasing_id(), "dimensions": F.size("embedding")}
         )
     )
-    found = stored(_compare_tiles(points, principal_axes(points), threshold, tile_rows))
+    found = stored(_compare_tiles(points, principal_axes(points), threshold, tile_values))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = smallest_in_component(points.select("node", "component_id"), found, "component_id")
     verdicts = points.drop("component_id").join(named.join(degrees, "node", "left"), "node")
@@ -83,7 +87,7 @@ def principal_axes(points: DataFrame) -> np.ndarray:
     return np.linalg.eigh(matrix.reshape(size, size)).eigenvectors[:, ::-1].copy()
 
 
-def _compare_tiles(points: DataFrame, axes: np.ndarray, threshold: float, tile_rows: int) -> DataFrame:
+def _compare_tiles(points: DataFrame, axes: np.ndarray, threshold: float, tile_values: int) -> DataFrame:
     """Per pair of tiles and linked point: the rows it links with there, and its parent in a spanning forest."""
     spark, first_axis = points.sparkSession, axes[:, 0].copy()
     shared_axes = spark.sparkContext.broadcast(axes)
@@ -98,12 +102,12 @@ def _compare_tiles(points: DataFrame, axes: np.ndarray, threshold: float, tile_r
         return _links(members.sort_by("in_second"), shared_axes.value, threshold)
 
     placed = stored(points.withColumn("slab", arrow_function(spark, slabs, "long")("embedding")))
-    dealt = _deal_to_tiles(placed, sqrt(max(0.0, 2 - 2 * threshold)), tile_rows)
+    dealt = _deal_to_tiles(placed, sqrt(max(0.0, 2 - 2 * threshold)), tile_values)
     tile_pairs = dealt.groupBy("label", "dimensions", "first_tile", "second_tile")
     return tile_pairs.applyInArrow(compare, "node long, parent long, links long")
 
 
-def _deal_to_tiles(points: DataFrame, radius: float, tile_rows: int) -> DataFrame:
+def _deal_to_tiles(points: DataFrame, radius: float, tile_values: int) -> DataFrame:
     """Give each point a tile by its slab on the first axis, and send it to meet the tiles within ``radius``.
 
     The windows see one row per slab. A crowded slab is spread over as many tiles as it fills.
@@ -115,10 +119,12 @@ def _deal_to_tiles(points: DataFrame, radius: float, tile_rows: int) -> DataFram
         return F.coalesce(F.sum("count").over(along.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
 
     bounds = {"before": rows_up_to(-1), "too_low": rows_up_to(-reach - 1), "in_reach": rows_up_to(reach)}
+    evenly = F.greatest(F.ceil(rows_up_to(Window.unboundedFollowing) / _FEWEST_TILES), F.lit(_SMALLEST_TILE))
+    bounds["tile_rows"] = F.least(evenly, F.ceil(tile_values / F.col("dimensions")))
     tiled = lookup(points, stored(points.groupBy(*slab).count().withColumns(bounds)), slab).selectExpr(
         "*",
-        f"(before + pmod(xxhash64(node), count)) DIV {tile_rows} AS tile",
-        f"explode(sequence(too_low DIV {tile_rows}, (in_reach - 1) DIV {tile_rows})) AS other",
+        f"(before + pmod(xxhash64(node), count)) DIV tile_rows AS tile",
+        f"explode(sequence(too_low DIV tile_rows, (in_reach - 1) DIV tile_rows)) AS other",
     )
     return tiled.selectExpr(
         *("label", "dimensions", "node", "copies", "embedding"),

@@ -24,7 +24,7 @@ from plantroom.operators.relational import lookup
 
 SHINGLE_SEED = 42
 
-# Reference fingerprints in groups of eight, so that a group's distances fill one machine word.
+# Fixed fingerprints in groups of eight, so that a group's distances fill one machine word.
 PIVOTS = np.array([xxh64_intdigest(b"pivot", seed) for seed in range(32)], np.uint64).reshape(-1, 8)
 
 # A row's part in a comparison: in the first of two tiles, in a tile compared with itself, or in the second.

@@ -47,10 +47,10 @@ ODD_ROWS = [
 ]
 
 
-@pytest.mark.parametrize(("threshold", "tile_rows"), [(0.93, 4096), (0.93, 12), (0.5, 40)])
-def test_links_and_groups_are_those_of_comparing_all_pairs(spark, threshold, tile_rows):
+@pytest.mark.parametrize(("threshold", "tile_values"), [(0.93, 1 << 21), (0.93, 12 * 40), (0.5, 40 * 40)])
+def test_links_and_groups_are_those_of_comparing_all_pairs(spark, threshold, tile_values):
     rows = clustered_rows() + ODD_ROWS
-    found = near_duplicate_vectors(with_clashes(frame(spark, rows, **TYPES)), threshold, tile_rows)
+    found = near_duplicate_vectors(with_clashes(frame(spark, rows, **TYPES)), threshold, tile_values)
     assert bag(found) == bag(by_all_pairs(rows, threshold))
 
 
