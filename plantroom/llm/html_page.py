@@ -26,9 +26,10 @@ _ENDS = {
 
 # Words in a class, id or role that mark page furniture.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar""".split()
+    """ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies copyright discussion foot footer login masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply responses share sharing side sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # Classes that tell the state or topic of one page rather than its place in the site's template.
 _VARYING_CLASS = re.compile(r"(?:author|category|has|is|no|tag|with)[-_].*|active|current|even|first|last|odd")
@@ -43,9 +44,11 @@ _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE
 
 # As in browsers, deeper elements become siblings. Their text is kept.
 _MAX_DEPTH = 256
-# The share of a container's score that its parent inherits: two similar sections outweigh either one.
-_INHERITED = 0.7
-_ARTICLE_BONUS = 3.0
+# The share of a container's score that its parent inherits. Two similar sections outweigh either one.
+_INHERITED, _INHERITED_FROM_SECTION = 0.5, 0.7
+_ARTICLE_BONUS, _HEADLINE_BONUS = 3, 2
+# An unmarked menu is a box with at least this many links, which hold this many times its other text.
+_MENU_LINKS, _MENU_LINK_RATIO = 3, 3
 
 
 @dataclass(slots=True, eq=False)
@@ -58,8 +61,19 @@ class _Element:
     in_article: bool = False
     holds_headline: bool = False
     characters: int = 0
+    link_characters: int = 0
+    links: int = 0
     score: float = 0.0
 
+    @property
+    def is_headline(self) -> bool:
+        return self.tag == "h1" and not self.is_furniture
+
+    @property
+    def is_menu(self) -> bool:
+        is_box = self.tag in ("div", "td") or self.tag in ("ul", "ol") and not self.in_article
+        return is_box and self.links >= _MENU_LINKS and self.link_characters >= _MENU_LINK_RATIO * self.characters
+
 
 class Page:
     """A parsed page. A container's *path* lists the tags and generalised classes of the containers down to it."""
@@ -76,14 +90,15 @@ class Page:
         for element, text in self._runs:
             if element and not element.is_furniture:
                 element.score += len(text.strip()) * (0.01 if element.in_link else 1)
-        scores = Counter()
+        scores, headed = Counter(), {element.path for element in self._elements if element.is_headline} - {"body"}
         for element in reversed(self._elements):
-            score, element.score, parent = element.score, 0.0, element.parent
-            is_candidate = not parent or element.tag in _CONTAINERS and not parent.in_article
-            if is_candidate and score:
-                scores[element.path] = max(scores[element.path], score * (_ARTICLE_BONUS if element.in_article else 1))
+            score, element.score, parent, path = element.score, 0.0, element.parent, element.path
+            if score and (not parent or element.tag in _CONTAINERS and not parent.in_article):
+                bonus = (_ARTICLE_BONUS if element.in_article else 1) * (_HEADLINE_BONUS if path in headed else 1)
+                scores[path] = max(scores[path], score * bonus)
+                score *= _INHERITED_FROM_SECTION if element.tag == "section" else _INHERITED
             if parent:
-                parent.score += score * (_INHERITED if is_candidate else 1)
+                parent.score += score
         return max(scores, key=scores.get, default=None)
 
     def text_at(self, path: str | None) -> str | None:
@@ -116,8 +131,10 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text:
-            self._runs.append((self._open[-1], unescape(text)))
-            self._open[-1].characters += 0 if self._open[-1].in_link else len(text.strip())
+            element, size = self._open[-1], len(text.strip())
+            self._runs.append((element, unescape(text)))
+            element.link_characters += size * element.in_link
+            element.characters += size * (not element.in_link)
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -135,6 +152,7 @@ class Page:
             in_link=parent.in_link or tag == "a",
             in_article=parent.in_article or tag == "article",
             holds_headline=tag in ("h1", "main"),
+            links=int(tag == "a"),
         )
         self._elements.append(element)
         self._open.append(element)
@@ -153,6 +171,10 @@ class Page:
         body, *nested = self._elements
         for element in reversed(nested):
             element.parent.characters += element.characters
+            element.is_furniture |= element.is_menu
+            if not element.is_furniture:
+                element.parent.link_characters += element.link_characters
+                element.parent.links += element.links
             element.parent.holds_headline |= element.holds_headline
         for element in nested:
             wraps_page = element.tag != "header" and element.holds_headline and 2 * element.characters > body.characters

@@ -27,6 +27,8 @@ def templated(number, story, column):
     [
         (FURNISHED, "Head­line One &amp; two three unbroken 1 < 2 A"),
         ("just text", "just text"),
+        ("<div><a>Home</a> | <a>News</a> | <a>Shop</a></div><p>Read <a>this</a>", "Read this"),
+        ("<div class=a><h1>Title</h1>story</div><div class=b>" + "<div class=c>my view</div>" * 4, "Title story"),
         ("<div><section><p>first half</section><section><p>other half</section></div>", "first half other half"),
         ("<form><h1>A form</h1><p>around the whole page</form>", "A form around the whole page"),
         ("<table><tr><td class=menu>Menu<td>cell one<ul><li class=ad>x<li>item</ul></table>", "cell one item"),
@@ -34,7 +36,7 @@ def templated(number, story, column):
         ("<div>" * 5000 + "deep", "deep"),
         ("<nav>only furniture</nav><script>open", ""),
     ],
-    ids=["furniture", "bare", "sections", "wrapper", "unclosed", "cut off", "deep", "no prose"],
+    ids=["furniture", "bare", "menu", "comments", "sections", "wrapper", "unclosed", "cut off", "deep", "no prose"],
 )
 def test_a_page_alone(html, text):
     page = Page(html)
