@@ -4,7 +4,9 @@ One pass over the clean rows gives sums at the finest grain that the wanted tabl
 then a roll-up of those, with the same rows as its operator in ``aggregates``.
 """
 
-from collections.abc import Iterable
+import re
+from collections.abc import Collection, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,23 +60,21 @@ _ONE_FEED = {
 }
 
 
-def sums_schema(names: Iterable[str]) -> str:
+def sums_schema(names: Collection[str]) -> str:
     """The columns of ``partial_sums`` for these tables, as DDL."""
     sums = _READING_SUMS | _EVENT_SUMS
     types = _KEYS | {name: "DOUBLE" if sql.startswith("sum") else "BIGINT" for name, sql in sums.items()}
-    return ", ".join(f"{name} {types[name]}" for name in (*_grain(names), *sums))
+    return ", ".join(f"{name} {types[name]}" for name in _needed(names, types))
 
 
-def partial_sums(names: Iterable[str], readings: DataFrame, events: DataFrame, assets: DataFrame) -> DataFrame:
+def partial_sums(names: Collection[str], readings: DataFrame, events: DataFrame, assets: DataFrame) -> DataFrame:
     """The sums behind these tables. Readings name their own site and building; events take their asset's."""
-    grain = _grain(names)
-
-    def summed(rows: DataFrame, sums: dict[str, str]) -> DataFrame:
-        timed = rows.withColumns({"date": utc_date(), "hour_timestamp": utc_hour()})
-        return timed.groupBy(*grain).agg(*(F.expr(sql).alias(name) for name, sql in sums.items()))
-
-    logged = summed(events_with_assets(events, assets), _EVENT_SUMS)
-    return summed(readings, _READING_SUMS).unionByName(logged, allowMissingColumns=True)
+    parts = []
+    for rows, sums in ((readings, _READING_SUMS), (events_with_assets(events, assets), _EVENT_SUMS)):
+        if wanted := _needed(names, sums):
+            timed = rows.withColumns({"date": utc_date(), "hour_timestamp": utc_hour()})
+            parts.append(timed.groupBy(_needed(names, _KEYS)).agg(*(F.expr(sums[name]).alias(name) for name in wanted)))
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
 
 def rolled_up(name: str, sums: DataFrame) -> DataFrame:
@@ -86,6 +86,8 @@ def rolled_up(name: str, sums: DataFrame) -> DataFrame:
     return sums.where(required).groupBy(*keys).agg(*values)
 
 
-def _grain(names: Iterable[str]) -> list[str]:
-    needed = {"date", *(column for name in names for column in AGGREGATE_TABLES[name].columns)}
-    return [key for key in _KEYS if key in needed]
+def _needed(names: Collection[str], candidates: Iterable[str]) -> list[str]:
+    """Those of some keys or sums that any of the tables is made from."""
+    columns = [column for name in names for column in (*AGGREGATE_TABLES[name].columns, _ONE_FEED.get(name, "date"))]
+    used = {"date", *(word for column in columns for word in re.findall(r"\w+", _DERIVED.get(column, column)))}
+    return [name for name in candidates if name in used]

@@ -83,14 +83,12 @@ class SilverFeed:
         )
         return self._clean.days(load_id)
 
-    def reset(self, raw: DataFrame, assets: DataFrame, load_id: int) -> None:
-        """Replace all clean and rejected rows by those of one load, ordered by ``ingest_seq``."""
-        clean = cleaning.keep_known_assets(cleaning.distinct_valid_rows(raw, self.feed), assets)
-        rejected = _filed_by_week(cleaning.rejected_rows(raw, assets, self.feed))
+    def reset(self, clean: DataFrame, rejected: DataFrame, load_id: int) -> None:
+        """Replace all rows by one load's registered ``distinct_valid_rows`` and its ``rejected_rows``."""
         run_together(
-            raw.sparkSession,
+            clean.sparkSession,
             lambda: self._clean.replace(clean.withColumn("load_id", F.lit(load_id))),
-            lambda: self._quarantine.replace(rejected.withColumn("load_id", F.lit(load_id))),
+            lambda: self._quarantine.replace(_filed_by_week(rejected).withColumn("load_id", F.lit(load_id))),
         )
 
     def compact(self) -> None:

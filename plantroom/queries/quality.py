@@ -1,6 +1,7 @@
 """What is wrong with the raw feeds, and what the load does about it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantroom.feeds import EVENTS, FEEDS, TELEMETRY
 from plantroom.operators import audit, constraints, star
@@ -117,7 +118,7 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The values that would break the star schema's keys, required columns or foreign keys."""
     tables = RawTables(spark, folder)
     # Both reading facts have the same rows, and only their places can break a constraint.
-    places = materialize(tables.readings.select("site_id", "building_id"))
+    places = materialize(tables.readings.groupBy("site_id", "building_id").agg(F.count("*").alias("row_count")))
     facts = {"fact_telemetry": places, "fact_energy": places, "fact_event": tables.events}
     return constraints.constraint_violations(facts | star.registry_dimensions(tables.assets))
 
