@@ -128,6 +128,17 @@ def test_an_amendment_can_move_an_event_and_a_resent_original_cannot_move_it_bac
     assert values_of(fact.unidentified(), "ingest_seq") == [2]
 
 
+def test_a_merge_opens_no_day_that_its_events_never_had(spark, tmp_path):
+    fact = EventFact(spark, str(tmp_path))
+    fact.merge(table(spark, "raw_events", [event("e1"), event("e2", at(days=1))]), registry(spark))
+    (other_day,) = tmp_path.glob(f"current_events/date={day(1)}/*.parquet")
+    content = other_day.read_bytes()
+    other_day.write_text("made unreadable for the test")
+    fact.merge(table(spark, "raw_events", [event("e1", severity="High"), event("e3")], first_seq=3), registry(spark))
+    other_day.write_bytes(content)
+    assert rows_of(fact.read(), "event_id", "versions") == [("e1", 2), ("e2", 1), ("e3", 1)]
+
+
 def test_a_backfill_rewrites_only_touched_days_and_can_be_repeated(spark, tmp_path):
     delayed = {"landed_at": moment(days=1, seconds=1)}
     rows = [
