@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -22,6 +22,7 @@ from plantroom.llm.runtime import Batches, arrow_function, map_batches, quoted,
 from plantroom.llm.vocabulary import WordEncoder, split_words, tokenizer_definition, worker_encoder
 
 _WORDS_PER_ROW = 4096
+_IDS_PER_ROW = 8
 
 
 def encode(
@@ -67,12 +68,21 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
         raise ValueError("only tokenizers without a decoder can be decoded piece by piece")
     vocabulary = library.get_vocab()
     pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": [f"{each} " for each in vocabulary]})
+    pieces = F.broadcast(encoded.sparkSession.createDataFrame(pieces))
 
-    # The other columns travel with a row's first token only.
+    # Passing a row on costs more than a lookup, so a row holds several ids. The other columns travel with the first.
     others = (quoted(name) for name in encoded.columns if name.lower() not in ("ids", "decoded"))
-    opening = F.array(F.struct(*others, F.lit(True).alias("ids"))).alias("row")
-    tokens = encoded.select(F.inline(F.arrays_zip(opening, F.coalesce("ids", F.array()).alias("id"))))
-    spelled = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left").select("row", "piece")
+    carried, places = F.struct(*others, F.lit(True).alias("ids")), range(_IDS_PER_ROW)
+
+    def some_ids(start: Column) -> Column:
+        ids = (F.get("ids", start + place).alias(f"id_{place}") for place in places)
+        return F.struct(F.when(start == 0, carried).alias("row"), *ids)
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
+    tokens = encoded.select(F.inline(F.transform(starts, some_ids)))
+    for place in places:
+        tokens = tokens.join(pieces.toDF(f"id_{place}", f"piece_{place}"), f"id_{place}", "left")
+    spelled = tokens.select("row", F.concat_ws("", *(f"piece_{place}" for place in places)).alias("piece"))
     schema = StructType([spelled.schema["row"]]).add("decoded", "string")
     return map_batches(spelled, _concatenate, schema).select("row.*", "decoded").drop("ids")
 
@@ -164,7 +174,7 @@ def _concatenate(batches: Batches) -> Batches:
     def joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.concat_arrays([part["row"].drop_null() for part in parts])
         opens = np.flatnonzero(np.concatenate([*(part["row"].is_valid() for part in parts), [True]]))
-        pieces = pa.concat_arrays([part["piece"].fill_null("") for part in parts]).cast(pa.string())
+        pieces = pa.concat_arrays([part["piece"] for part in parts]).cast(pa.string())
         _, offsets, letters = pieces.buffers()
         texts = pa.StringArray.from_buffers(len(rows), pa.py_buffer(np.frombuffer(offsets, np.int32)[opens]), letters)
         return pa.record_batch({"row": rows, "decoded": pc.utf8_rtrim(texts, " ")})
