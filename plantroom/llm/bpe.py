@@ -7,6 +7,7 @@ with the word table; their ids then return to the block and are laid out by posi
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -26,22 +27,31 @@ _IDS_PER_ROW = 8
 
 
 def encode(
-    docs: DataFrame, tokenizer: str | None = None, keep: Sequence[str] = ("doc_id",), block_bytes: int = 64 << 20
+    docs: DataFrame,
+    tokenizer: str | None = None,
+    keep: Sequence[str] = ("doc_id",),
+    block_bytes: int = 64 << 20,
+    waves: int = 4,
 ) -> DataFrame:
     """Per row, the columns in ``keep`` and ``ids``: its whole text as the ``tokenizers`` library encodes it.
 
     No special token is added. A null or blank text has no ids. Rows are matched by position, not by
     key, so null ids and repeated rows each get their own result. An empty table gives no rows.
+    The words are joined in ``waves`` by their hash, each of which frees its shuffle files before the next.
     """
     carried = F.struct(*(quoted(name) for name in keep if name != "ids"))
     words = docs.select(carried.alias("row"), split_words(whole_text()).alias("words"))
     blocks = stored(_blocks(words, block_bytes))
     slots = blocks.selectExpr("block", "first_slot", "posexplode(words) AS (place, word)")
     slots = slots.selectExpr("block", "first_slot + place AS slot", "word")
-    answers = stored(_by_block(slots.join(word_table(slots, tokenizer).hint("merge"), "word")))
 
+    def answered(wave: int) -> DataFrame:
+        asked = slots.where(F.pmod(F.xxhash64("word"), waves) == wave)
+        return stored(_packed(_to_blocks(asked.join(word_table(asked, tokenizer).hint("merge"), "word").drop("word"))))
+
+    answers = reduce(DataFrame.union, map(answered, range(waves)))
     layouts = blocks.where("positions IS NOT NULL").select("block", "rows", "word_counts", "positions")
-    together = answers.unionByName(layouts, allowMissingColumns=True).repartition("block")
+    together = _to_blocks(answers.unionByName(layouts, allowMissingColumns=True))
     answers_first = together.sortWithinPartitions("block", F.col("positions").isNotNull())
     schema = StructType([words.schema["row"], *StructType.fromDDL("ids array<int>")])
     return map_batches(answers_first, _lay_out, schema).select("row.*", "ids")
@@ -131,21 +141,24 @@ def _block_rows(block: int, rows: Sequence, word_counts: Sequence, words: Sequen
         yield row(rows=some, word_counts=pack_integers(counts), positions=pack_integers(slots[part.indices.to_numpy()]))
 
 
-def _by_block(answered: DataFrame) -> DataFrame:
-    """Pack what one task knows of a block's slots into one row, ready to be sent there."""
+def _to_blocks(rows: DataFrame) -> DataFrame:
+    """Deal blocks out in turn. They are few and large, so hashing would give some tasks several."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(partitions, F.expr(f"int(shiftright(block, 32) + block % {1 << 32})"))
+
+
+def _packed(answered: DataFrame) -> DataFrame:
+    """Pack the ids of a block's slots into a few rows."""
 
     def pack(batches: Batches) -> Batches:
         for several in gathered(batches, 16 << 20, size=lambda batch: batch.nbytes):
-            for block, part in runs_of(pa.concat_batches(several).sort_by([("block", "ascending"), ("slot", "ascending")]), "block"):
-                numbers = {
-                    "slot_gaps": np.diff(part["slot"], prepend=0),
-                    "id_counts": part["ids"].value_lengths(),
-                    "ids": part["ids"].flatten(),
-                }
-                yield pa.record_batch({"block": [block], **{name: [pack_integers(each)] for name, each in numbers.items()}})
-
-    schema = "block long, slot_gaps binary, id_counts binary, ids binary"
-    return map_batches(answered.select("block", "slot", "ids"), pack, schema)
+            in_order = pa.concat_batches(several).sort_by([("block", "ascending"), ("slot", "ascending")])
+            for block, part in runs_of(in_order, "block"):
+                numbers = np.diff(part["slot"], prepend=0), part["ids"].value_lengths(), part["ids"].flatten()
+                columns = [[block], *([pack_integers(each)] for each in numbers)]
+                yield pa.record_batch(columns, ["block", "slot_gaps", "id_counts", "ids"])
+
+    return map_batches(answered, pack, "block long, slot_gaps binary, id_counts binary, ids binary")
 
 
 def _lay_out(batches: Batches) -> Batches:

@@ -42,11 +42,10 @@ def test_a_tokenizer_that_encodes_white_space_is_refused():
         tokenizer_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-@pytest.mark.parametrize("block_bytes", [1, 64 << 20])
-def test_ids_and_decoded_texts_are_those_of_the_library(spark, library, block_bytes):
-    encoded = bpe.encode(
-        with_clashes(frame(spark, rows())), keep=("doc_id", "row", "a.b", "ids"), block_bytes=block_bytes
-    )
+@pytest.mark.parametrize(("block_bytes", "waves"), [(1, 2), (64 << 20, 1)])
+def test_ids_and_decoded_texts_are_those_of_the_library(spark, library, block_bytes, waves):
+    docs = with_clashes(frame(spark, rows()))
+    encoded = bpe.encode(docs, keep=("doc_id", "row", "a.b", "ids"), block_bytes=block_bytes, waves=waves)
     found = bpe.decode(encoded.withColumn("id", encoded.ids)).collect()
     wanted = [(doc_id, ids_of(library, text)) for doc_id, text in rows()]
     assert bag((*row[:3], tuple(row.id), row.decoded) for row in found) == bag(
