@@ -9,6 +9,7 @@ with the word table; their ids then return to the block and are laid out by posi
 from collections.abc import Sequence
 from functools import reduce
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -103,24 +104,35 @@ def _blocks(words: DataFrame, block_bytes: int) -> DataFrame:
     schema = StructType.fromDDL(listing).add("rows", ArrayType(words.schema["row"].dataType))
 
     def index(batches: Batches) -> Batches:
-        coded = (
-            (batch.nbytes, pa.concat_arrays([batch["row"]]), lists.value_lengths(), pc.dictionary_encode(lists.flatten()))
-            for batch in batches
-            if len(lists := batch["words"])
-        )
-        for number, parts in enumerate(gathered(coded, block_bytes, size=lambda part: part[0])):
-            yield from _block_rows(TaskContext.get().partitionId() << 32 | number, *list(zip(*parts))[1:])
+        parts = map(_Part.of, filter(len, batches))
+        for number, block in enumerate(gathered(parts, block_bytes, size=lambda part: part.size)):
+            yield from _block_rows(TaskContext.get().partitionId() << 32 | number, block)
 
     return map_batches(words, index, schema)
 
 
-def _block_rows(block: int, rows: Sequence, word_counts: Sequence, words: Sequence) -> Batches:
+class _Part(NamedTuple):
+    """One batch of documents, with their words already numbered so that a whole block takes little memory."""
+
+    size: int
+    rows: pa.StructArray
+    word_counts: pa.Array
+    words: pa.DictionaryArray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> "_Part":
+        # The rows are copied, since a view would keep the whole batch alive.
+        rows, words = pa.concat_arrays([batch["row"]]), batch["words"]
+        return cls(batch.nbytes, rows, words.value_lengths(), pc.dictionary_encode(words.flatten()))
+
+
+def _block_rows(block: int, parts: list[_Part]) -> Batches:
     types = {
         "first_slot": pa.int32(),
-        "words": pa.list_(words[0].type.value_type),
+        "words": pa.list_(parts[0].words.type.value_type),
         "word_counts": pa.binary(),
         "positions": pa.binary(),
-        "rows": pa.list_(rows[0].type),
+        "rows": pa.list_(parts[0].rows.type),
     }
 
     def row(**values) -> pa.RecordBatch:
@@ -130,15 +142,16 @@ def _block_rows(block: int, rows: Sequence, word_counts: Sequence, words: Sequen
         }
         return pa.record_batch({"block": [block], **columns})
 
-    words = pa.chunked_array(words).unify_dictionaries().chunks
+    words = pa.chunked_array([part.words for part in parts]).unify_dictionaries().chunks
     listed = words[0].dictionary
     # Frequent words get low slots, which pack into fewer bytes.
-    by_frequency = np.argsort(-sum(np.bincount(part.indices, minlength=len(listed)) for part in words), kind="stable")
+    by_frequency = np.argsort(-sum(np.bincount(some.indices, minlength=len(listed)) for some in words), kind="stable")
     slots = np.argsort(by_frequency).astype(np.uint32)
     for first in range(0, len(listed), _WORDS_PER_ROW):
         yield row(first_slot=first, words=listed.take(by_frequency[first : first + _WORDS_PER_ROW]))
-    for some, counts, part in zip(rows, word_counts, words):
-        yield row(rows=some, word_counts=pack_integers(counts), positions=pack_integers(slots[part.indices.to_numpy()]))
+    for part, some in zip(parts, words):
+        positions = pack_integers(slots[some.indices.to_numpy()])
+        yield row(rows=part.rows, word_counts=pack_integers(part.word_counts), positions=positions)
 
 
 def _to_blocks(rows: DataFrame) -> DataFrame:
