@@ -25,6 +25,7 @@ from plantroom.llm.vocabulary import WordEncoder, split_words, tokenizer_definit
 
 _WORDS_PER_ROW = 4096
 _IDS_PER_ROW = 8
+_HELD_BYTES = 96 << 20
 
 
 def encode(
@@ -195,6 +196,13 @@ def _numbers(row: pa.RecordBatch, column: str) -> np.ndarray:
 
 
 def _concatenate(batches: Batches) -> Batches:
+    """Hand texts back in few, large portions. Spark reads none until the socket is full, which can stall it."""
+    for several in gathered(_whole_texts(batches), _HELD_BYTES, size=lambda batch: batch.nbytes):
+        yield from several
+        several.clear()
+
+
+def _whole_texts(batches: Batches) -> Batches:
     """Join the pieces from each opening row up to the next. The last document of a batch may continue."""
 
     def joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
