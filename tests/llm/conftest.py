@@ -1,8 +1,13 @@
 import pytest
+from hypothesis import HealthCheck, settings
 from tokenizers import Tokenizer
 
 from plantroom.llm.vocabulary import tokenizer_definition
 
+# Spark shares the machine with these tests, so their timing says nothing.
+settings.register_profile("beside spark", deadline=None, suppress_health_check=[HealthCheck.too_slow], database=None)
+settings.load_profile("beside spark")
+
 
 @pytest.fixture(scope="session")
 def spark(spark):

@@ -31,7 +31,7 @@ def fibonacci_word(length):
     return longer
 
 
-@settings(deadline=None, max_examples=400)
+@settings(max_examples=400)
 @given(st.lists(st.lists(st.integers(0, 2), max_size=9), max_size=8), st.integers(1, 4), st.integers(1, 40))
 def test_order_and_common_prefixes_are_those_of_plain_sorting(tmp_path_factory, parts, repeats, limit):
     text = [symbol for part in parts for symbol in part * repeats]

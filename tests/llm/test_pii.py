@@ -41,7 +41,7 @@ def tagger(spark):
     return pii.learn_tagger(with_clashes(frame(spark, rows + odd_rows())))
 
 
-@settings(max_examples=1500, deadline=None)
+@settings(max_examples=1500)
 @given(st.lists(st.sampled_from(PIECES), max_size=14))
 def test_the_linear_scans_match_the_plain_patterns(parts):
     assert pattern_spans("".join(parts)) == plain_pattern_spans("".join(parts))

@@ -40,7 +40,7 @@ def removal(docs, *arguments):
     return bag((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in rows)
 
 
-@settings(deadline=None, max_examples=200)
+@settings(max_examples=200)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=14), max_size=5), st.integers(1, 33))
 def test_one_shard_of_segments_covers_what_counting_all_windows_does(tmp_path_factory, parts, window):
     texts = [b"".join(each) for each in parts]
