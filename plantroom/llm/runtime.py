@@ -57,7 +57,9 @@ def arrow_function(spark: SparkSession, function: Callable[..., pa.Array], retur
     prepare_workers(spark)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return function(*columns)
+        result = function(*columns)
+        _return_free_memory()
+        return result
 
     return F.arrow_udf(apply, returns)
 
@@ -74,7 +76,17 @@ def text_function(spark: SparkSession, function: Callable[..., pa.Array], return
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _return_free_memory()
+
+    return rows.mapInArrow(apply, schema)
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and each would otherwise hold on to the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:

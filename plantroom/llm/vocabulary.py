@@ -1,7 +1,7 @@
 """A word-level BPE tokenizer: one that gives a text the ids of its words, one word after the other."""
 
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -44,10 +44,14 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.largest_id = max(self.tokenizer.get_vocab().values())
         self._memory_bytes = memory_bytes
         self._known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int32()))})
 
+    @cached_property
+    def largest_id(self) -> int:
+        """The largest id of the vocabulary."""
+        return max(self.tokenizer.get_vocab().values())
+
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word."""
         ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
