@@ -55,10 +55,10 @@ def drop_near_duplicates(
     """
     leaders = _group_leaders(_fingerprinted(docs, shingle_words), max_distance, tile_rows)
     identity, place = spare_name(docs, "identity"), spare_name(docs, "place")
-    wanted = leaders.where("node = leader.node").selectExpr("struct(leader.doc_id, leader.text_hash) AS leader")
+    wanted = leaders.where("node = leader.node").selectExpr("concat_ws(' ', leader.doc_id, leader.text_hash) AS leader")
     details = F.to_json(F.struct(*(quoted(name) for name in docs.columns if name != "text")))
     # Repeats of a row are thinned out before the shuffle, which the join then reuses.
-    named = docs.withColumn(identity, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    named = docs.withColumn(identity, F.concat_ws(" ", "doc_id", F.xxhash64("text")))
     ranked = named.withColumn(place, F.row_number().over(Window.partitionBy(identity).orderBy(details)))
     kept = ranked.where(F.col(place) == 1).join(wanted, F.col(identity) == wanted.leader, "left_semi")
     return kept.drop(identity, place)

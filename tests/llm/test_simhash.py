@@ -9,7 +9,9 @@ from xxhash import xxh64_intdigest
 
 from plantroom.llm import simhash
 from plantroom.llm.components import connected_components
-from tests.llm.corpus import bag, components, frame, odd_rows, prose, smallest, with_clashes
+from plantroom.llm.runtime import stored
+from plantroom.session import settings
+from tests.llm.corpus import bag, components, frame, odd_rows, plan, prose, smallest, with_clashes
 
 
 def plain_fingerprint(text, length=4):
@@ -67,6 +69,13 @@ def test_exactly_one_whole_row_of_each_group_stays(spark):
     assert bag(kept.select("doc_id", "text", "place")) == bag((*row, "mine") for row in leaders)
 
 
+def test_texts_are_shuffled_once_to_drop_their_copies(spark):
+    docs = stored(frame(spark, drifting_copies()))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        text_side = plan(simhash.drop_near_duplicates(docs)).split("FileScan")[0]
+    assert text_side.count("Exchange") == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert not simhash.near_duplicate_groups(frame(spark, [])).collect()
 
