@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from plantroom.files import Location
 from plantroom.llm.arrays import as_lists, gathered, offsets_of, pack_integers, runs_of, unpack_integers
 from plantroom.llm.runtime import Batches, arrow_function, map_batches, quoted, stored, whole_text
 from plantroom.llm.vocabulary import WordEncoder, split_words, tokenizer_definition, worker_encoder
+from plantroom.scratch import session_folder
 
 _WORDS_PER_ROW = 4096
 _IDS_PER_ROW = 8
@@ -43,8 +45,10 @@ def encode(
     """
     carried = F.struct(*(quoted(name) for name in keep if name != "ids"))
     words = docs.select(carried.alias("row"), split_words(whole_text()).alias("words"))
-    blocks = stored(_blocks(words, block_bytes))
-    slots = blocks.selectExpr("block", "first_slot", "posexplode(words) AS (place, word)")
+    folder = Location(docs.sparkSession, session_folder(docs.sparkSession, "words")) / "blocks"
+    kind = F.expr("if(positions IS NULL, 'words', 'layout')")
+    blocks = stored(_blocks(words, block_bytes).withColumn("kind", kind), folder.path, partition_by="kind")
+    slots = blocks.where("kind = 'words'").selectExpr("block", "first_slot", "posexplode(words) AS (place, word)")
     slots = slots.selectExpr("block", "first_slot + place AS slot", "word")
 
     def answered(wave: int) -> DataFrame:
@@ -52,7 +56,11 @@ def encode(
         return stored(_packed(_to_blocks(asked.join(word_table(asked, tokenizer).hint("merge"), "word").drop("word"))))
 
     answers = reduce(DataFrame.union, map(answered, range(waves)))
-    layouts = blocks.where("positions IS NOT NULL").select("block", "rows", "word_counts", "positions")
+    # The word lists written above have served their purpose, and the last shuffle can use their space.
+    system, word_lists = (folder / "kind=words").resolve()
+    system.delete(word_lists, True)
+
+    layouts = blocks.where("kind = 'layout'").select("block", "rows", "word_counts", "positions")
     together = _to_blocks(answers.unionByName(layouts, allowMissingColumns=True))
     answers_first = together.sortWithinPartitions("block", F.col("positions").isNotNull())
     schema = StructType([words.schema["row"], *StructType.fromDDL("ids array<int>")])

@@ -89,12 +89,12 @@ def _return_free_memory() -> None:
     pa.default_memory_pool().release_unused()
 
 
-def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+def stored(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once into a table in the shared folder, free the shuffles that made it, and scan it."""
     spark = rows.sparkSession
     path = path or f"{session_folder(spark, 'table')}/rows"
     with settings(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
