@@ -5,18 +5,23 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plantroom.feeds import ASSETS, EVENTS, TELEMETRY
+from plantroom.functions.parsing import STANDARD_TIME
 from plantroom.operators import activity
 from plantroom.operators.constraints import all_constraints, constraint_violations
-from plantroom.plans import equipment_graph, full_refresh, quality_report, sql_report
+from plantroom.operators.versions import activity_by_version
+from plantroom.plans import compaction, equipment_graph, full_refresh, quality_report, sql_report
+from plantroom.plans.asset_history import AssetHistory
+from plantroom.plans.event_fact import EventFact
 from plantroom.plans.gateway_load import GatewayLoad
 from plantroom.plans.incremental_load import IncrementalLoad
 from plantroom.plans.ledger import UnfinishedLoad
-from plantroom.plans.merges import AssetDimension, EventFact
+from plantroom.plans.merges import AssetDimension
+from plantroom.plans.quarantine_replay import QuarantineReplay
 from plantroom.plans.warehouse_load import WarehouseLoad
 from plantroom.queries import analytics, hierarchy, learning, loading, modelling, quality, streams
 from plantroom.schemas import STAR_TABLES
@@ -24,16 +29,23 @@ from plantroom.scratch import materialize
 from plantroom.session import build_session
 from plantroom.sources.feed_files import HeaderMismatch
 from plantroom.sources.raw_tables import RawTables
-from plantroom.sources.warehouse import Warehouse
-from plantroom.streaming.broker import BuildingMetrics, RawMessages
+from plantroom.sources.warehouse import EventsAlreadyStored, Warehouse
+from plantroom.streaming.broker import BrokerWarehouse, BuildingMetrics, RawMessages
+from plantroom.streaming.closed_hours import WATERMARK_DELAY, ClosedHours
 from plantroom.streaming.events import EventBursts, FaultAlerts
 from plantroom.streaming.metrics import LiveWarehouse, SiteMetrics
 from plantroom.streaming.telemetry import AssetStatus, CleanReadings, HourlyEnergy, LateArrivals
 
-_PLAIN_STREAMS = {"raw-messages": RawMessages, "late-arrivals": LateArrivals, "warehouse": LiveWarehouse}
+_PLAIN_STREAMS = {
+    "raw-messages": RawMessages,
+    "late-arrivals": LateArrivals,
+    "warehouse": LiveWarehouse,
+    "broker-warehouse": BrokerWarehouse,
+}
 _VALIDATING_STREAMS = {
     "clean-readings": CleanReadings,
     "hourly-energy": HourlyEnergy,
+    "closed-hours": ClosedHours,
     "asset-status": AssetStatus,
     "fault-alerts": FaultAlerts,
     "event-bursts": EventBursts,
@@ -46,6 +58,18 @@ class CommandFailed(Exception):
     """A command could not do all that was asked."""
 
 
+# Failures that a message explains better than a traceback.
+_EXPECTED_FAILURES = (
+    CommandFailed,
+    EventsAlreadyStored,
+    FileNotFoundError,
+    HeaderMismatch,
+    UnfinishedLoad,
+    compaction.RowsDiffer,
+    full_refresh.ConstraintsBroken,
+)
+
+
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of the ``queries`` package by name."""
     return {
@@ -64,7 +88,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark.sparkContext.setLogLevel(args.log_level)
     try:
         result = args.command(spark, args)
-    except (CommandFailed, FileNotFoundError, HeaderMismatch, UnfinishedLoad, full_refresh.ConstraintsBroken) as error:
+    except _EXPECTED_FAILURES as error:
         print(f"plantroom: {error}", file=sys.stderr)
         return 1
     if args.output:
@@ -77,6 +101,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _init(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Create the star tables that are absent."""
     warehouse = Warehouse(spark, args.warehouse)
+    if args.merge_events:
+        warehouse.start_merging_events()
     warehouse.create_missing_tables()
     return full_refresh.table_totals(warehouse)
 
@@ -146,28 +172,34 @@ def _asset(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             return activity.asset_kpis(table("agg_asset_metrics"), asset)
         case "history":
             return activity.asset_daily_history(table("agg_asset_metrics"), table("dim_asset"), asset).orderBy("day_no")
+        case "versions":
+            inputs = (AssetHistory(spark, args.warehouse).read(), table("fact_energy"), table("fact_event"))
+            return activity_by_version(*(rows.where(rows.asset_id == asset) for rows in inputs)).orderBy("version_no")
         case _:
             return activity.sensor_series(table("fact_telemetry"), asset, sequence="telemetry_id").orderBy("point_no")
 
 
 def _load_new(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the assets and batches that landed since the last run to the warehouse."""
-    tables, load = RawTables(spark, args.raw_tables), IncrementalLoad(spark, args.warehouse)
+    tables, load = RawTables(spark, args.raw_tables), IncrementalLoad(spark, args.warehouse, args.time_format)
     load.run(tables.assets, tables.raw(TELEMETRY), tables.raw(EVENTS))
     return load.batches().orderBy("landed_at", ascending=False)
 
 
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the readings of new gateway CSV files to the warehouse."""
-    load = GatewayLoad(spark, args.warehouse)
+    load = GatewayLoad(spark, args.warehouse, args.time_format)
     load.run_on_folder(args.landing)
     return load.side_table("checked_files").orderBy("file_id", ascending=False)
 
 
 def _update_assets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Merge a Parquet table of later equipment records into the warehouse's dimensions."""
-    dimension = AssetDimension(spark, args.warehouse)
-    dimension.upsert(spark.read.schema(ASSETS.landed_schema).parquet(args.updates))
+    """Merge a Parquet table of later equipment records into the warehouse's dimensions and their history."""
+    dimension, history = AssetDimension(spark, args.warehouse), AssetHistory(spark, args.warehouse)
+    updates = spark.read.schema(ASSETS.landed_schema).parquet(args.updates)
+    history.register(dimension.as_left())
+    history.apply(updates)
+    dimension.upsert(updates)
     return dimension.changes().where("change != 'unchanged'")
 
 
@@ -183,9 +215,15 @@ def _merge_events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge the small files that loads have left in the warehouse."""
-    warehouse = Warehouse(spark, args.warehouse)
-    WarehouseLoad(warehouse).compact()
-    return full_refresh.table_totals(warehouse)
+    return compaction.compact_warehouse(spark, args.warehouse, args.target_mib << 20).orderBy("table_name", "date")
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the quarantined rows that further time formats, or newly registered assets, make clean."""
+    recovery = QuarantineReplay(spark, args.warehouse, args.time_format)
+    recovery.run()
+    summary = ["feed", "source", "outcome", "reasons"]
+    return recovery.outcomes().groupBy(summary).count().orderBy(summary)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -195,7 +233,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     elif args.warehouse:
         # The stream may outlive several refreshes of the warehouse, so it keeps its own copy of the registry.
         assets = materialize(Warehouse(spark, args.warehouse).table("dim_asset"))
-        job = _VALIDATING_STREAMS[args.job](spark, args.target, assets)
+        options = {"delay": args.delay_hours} if args.job == "closed-hours" else {}
+        job = _VALIDATING_STREAMS[args.job](spark, args.target, assets, **options)
     else:
         raise CommandFailed(f"{args.job} checks rows against the registry and needs --warehouse")
     job.start(*args.sources, progress=args.progress, every=args.every).awaitTermination()
@@ -211,6 +250,10 @@ def _csv_options(args: argparse.Namespace) -> dict:
     return {"multiline": False if args.single_line else None, "time_format": args.time_format}
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plantroom", description="Jobs on the telemetry of building equipment.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -227,7 +270,8 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(name)
         return added
 
-    command(_init, "warehouse")
+    init = command(_init, "warehouse")
+    init.add_argument("--merge-events", action="store_true", help="keep only the latest version of each event id")
     audit = command(_audit, "assets", "telemetry", "events", "report")
     command(_headline, "report")
     refresh = command(_refresh, "assets", "telemetry", "events", "warehouse")
@@ -246,13 +290,18 @@ def _parser() -> argparse.ArgumentParser:
     command(_hierarchy, "warehouse")
     command(_site, "warehouse", "site_id")
     asset = command(_asset, "warehouse", "asset_id")
-    asset.add_argument("view", choices=["details", "links", "impact", "kpis", "history", "series"])
-
-    command(_load_new, "raw_tables", "warehouse")
-    command(_load_files, "landing", "warehouse")
+    asset.add_argument("view", choices=["details", "links", "impact", "kpis", "history", "series", "versions"])
+
+    load_new = command(_load_new, "raw_tables", "warehouse")
+    load_files = command(_load_files, "landing", "warehouse")
+    for cleaning in (load_new, load_files, command(_replay, "warehouse")):
+        cleaning.add_argument(
+            "--time-format", action="append", default=[STANDARD_TIME], help="a further Spark datetime pattern to accept"
+        )
     command(_update_assets, "updates", "warehouse")
     command(_merge_events, "events", "warehouse")
-    command(_compact, "warehouse")
+    compact = command(_compact, "warehouse")
+    compact.add_argument("--target-mib", type=int, default=compaction.TARGET_FILE_BYTES >> 20, help="size of a file")
     stream = command(_stream)
     stream.add_argument("job", choices=[*_PLAIN_STREAMS, *_VALIDATING_STREAMS])
     stream.add_argument("sources", nargs="+", help="one folder, or telemetry's and the events' for a job on both")
@@ -260,6 +309,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--progress", required=True)
     stream.add_argument("--warehouse", help="where the asset registry is stored")
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+    stream.add_argument("--delay-hours", type=_hours, default=WATERMARK_DELAY, help="watermark delay of closed-hours")
 
     query = command(_query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")

@@ -1,11 +1,13 @@
 """The three raw feeds and the rules their rows must meet.
 
 Every feed field arrives as text, so that a bad value survives long enough to be audited. To clean
-with other operating ranges, pass ``dataclasses.replace(TELEMETRY, ranges=...)`` as the feed.
+with other operating ranges or time formats, pass ``dataclasses.replace(TELEMETRY, ranges=...)`` as the feed.
 """
 
 from dataclasses import dataclass
 
+from plantroom.functions.parsing import STANDARD_TIME
+
 # The labels that carry a meaning in the feeds. They are compared exactly.
 NORMAL_MODE = "NORMAL"
 ALARM, WARNING, FAULT = "Alarm", "Warning", "Fault"
@@ -13,6 +15,14 @@ HIGH_SEVERITY = "High"
 
 # Columns added on landing: the row's place in its feed, and the batch it came in.
 LANDING_COLUMNS = "ingest_seq BIGINT, landed_at TIMESTAMP"
+# Their counterparts for the records of gateway files and for broker messages.
+RECORD_COLUMNS = "file_id BIGINT, record_no BIGINT"
+ENVELOPE_COLUMNS = "message_id BIGINT, received_at TIMESTAMP"
+
+# A stored row has the columns of its own source and nulls in the others.
+PROVENANCE = f"{LANDING_COLUMNS}, {RECORD_COLUMNS}, {ENVELOPE_COLUMNS}"
+# Nulls sort first, so this ranks batches before gateway files and those before the broker.
+ARRIVAL_ORDER = ("message_id", "file_id", "record_no", "ingest_seq")
 
 
 @dataclass(frozen=True)
@@ -36,12 +46,13 @@ class Range:
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed's fields in file order, those that hold numbers, and the ranges that bind them."""
+    """A feed's fields in file order, those that hold numbers, their ranges, and the patterns a time may have."""
 
     name: str
     fields: tuple[str, ...]
     measures: tuple[str, ...] = ()
     ranges: tuple[Range, ...] = ()
+    time_formats: tuple[str, ...] = (STANDARD_TIME,)
 
     @property
     def is_timed(self) -> bool:

@@ -1,6 +1,7 @@
 """UTC time arithmetic on epoch seconds, which gives the same answer in any session time zone."""
 
-from datetime import datetime, timezone
+from collections.abc import Iterable
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,12 @@ def utc_date(column: str = "ts") -> Column:
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({column}) / {DAY})))")
 
 
+def on_days(days: Iterable[date], column: str = "date") -> Column:
+    """Whether a date is one of some, of which there must be one at least."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{column} IN ({listed})")
+
+
 def utc_hour(column: str = "ts") -> Column:
     """The instant floored to the UTC hour."""
     return F.expr(f"timestamp_seconds(floor(unix_seconds({column}) / {HOUR}) * {HOUR})")

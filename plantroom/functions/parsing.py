@@ -1,6 +1,7 @@
 """Strict readers for the text of feed fields. Bad text gives null and never an error."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 # What devices and exports write in place of a value.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
+STANDARD_TIME = "yyyy-MM-dd HH:mm:ss"
+
 # A cast alone would also take hex numbers, type suffixes, bare years and zone offsets.
 _NUMBER_SHAPE = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _TIME_SHAPE = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
@@ -28,9 +31,18 @@ def to_number(column: str) -> Column:
     return F.expr(f"nanvl({value} % double('Infinity'), NULL)")
 
 
-def to_instant(column: str) -> Column:
-    """The UTC instant of text that is exactly ``yyyy-MM-dd HH:mm:ss`` and on the calendar."""
-    return F.expr(f"CASE WHEN {column} RLIKE r'{_TIME_SHAPE}' THEN try_cast({column} || 'Z' AS TIMESTAMP) END")
+def to_instant(column: str, formats: Sequence[str] = (STANDARD_TIME,)) -> Column:
+    """The instant of text that exactly fits one of some Spark datetime patterns and is on the calendar.
+
+    The first pattern that fits decides. One without a zone is in UTC, and fractions of a second are dropped.
+    """
+
+    def read_as(pattern: str) -> Column:
+        if pattern == STANDARD_TIME:
+            return F.expr(f"CASE WHEN {column} RLIKE r'{_TIME_SHAPE}' THEN try_cast({column} || 'Z' AS TIMESTAMP) END")
+        return F.when(F.col(column).rlike(_shape_of(pattern)), F.timestamp_seconds(_epoch_seconds(column, pattern)))
+
+    return F.coalesce(*map(read_as, formats))
 
 
 def standard_time_text(column: str, pattern: str) -> Column:
@@ -38,12 +50,27 @@ def standard_time_text(column: str, pattern: str) -> Column:
 
     A pattern without a zone or offset is taken to be in UTC. Fractions of a second are dropped.
     """
-    has_zone = re.search("[VOXxZz]", re.sub("'[^']*'", "", pattern))
-    text, zoned = (F.col(column), pattern) if has_zone else (F.concat(column, F.lit(" Z")), f"{pattern} X")
-    since_epoch = F.make_dt_interval(secs=F.unix_seconds(F.try_to_timestamp(text, F.lit(zoned))))
+    since_epoch = F.make_dt_interval(secs=_epoch_seconds(column, pattern))
     return F.coalesce((F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).cast("string"), column)
 
 
 def strip_white_space(column: str) -> Column:
     """The text without leading and trailing Unicode white space; ``trim`` would leave tabs."""
     return F.regexp_replace(column, _OUTER_WHITE_SPACE, "")
+
+
+def _epoch_seconds(column: str, pattern: str) -> Column:
+    has_zone = re.search("[VOXxZz]", re.sub("'[^']*'", "", pattern))
+    text, zoned = (F.col(column), pattern) if has_zone else (F.concat(column, F.lit(" Z")), f"{pattern} X")
+    return F.unix_seconds(F.try_to_timestamp(text, F.lit(zoned)))
+
+
+def _shape_of(pattern: str) -> str:
+    """A regular expression for what Spark's parser lets pass: the case of literal text, and signed or zero years."""
+    fixed = {"yyyy": r"(?!0000)\d{4}", **dict.fromkeys(("MM", "dd", "HH", "mm", "ss"), r"\d\d"), "[": "(?:", "]": ")?"}
+
+    def shape(part: re.Match) -> str:
+        text = part.group()
+        return fixed.get(text, r"\S+?" if text.isalpha() else re.escape(text.strip("'") or "'"))
+
+    return "^" + re.sub(r"'[^']*'|([A-Za-z])\1*|.", shape, pattern) + r"\z"

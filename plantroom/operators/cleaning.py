@@ -30,6 +30,11 @@ def asset_registry(raw_assets: DataFrame) -> DataFrame:
     return keep_first(listed, ["asset_id"])
 
 
+def rejected_assets(raw_assets: DataFrame) -> DataFrame:
+    """The listed rows that register nothing for want of an id, untouched and with that as their ``reasons``."""
+    return raw_assets.where(null_if_missing("asset_id").isNull()).withColumn("reasons", F.lit("missing_id"))
+
+
 def keep_known_assets(rows: DataFrame, assets: DataFrame) -> DataFrame:
     """Rows whose asset id is exactly a registered one."""
     return lookup(rows, assets.select("asset_id"), ["asset_id"], "left_semi")
@@ -126,4 +131,5 @@ def rejected_rows(raw: DataFrame, assets: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _checked_values(feed: Feed) -> dict[str, Column]:
-    return {"ts": to_instant("ts"), **{limit.measure: to_number(limit.measure) for limit in feed.ranges}}
+    measures = {limit.measure: to_number(limit.measure) for limit in feed.ranges}
+    return {"ts": to_instant("ts", feed.time_formats), **measures}

@@ -15,7 +15,7 @@ from plantroom.feeds import ALARM, CONDITIONS, FAULT, HIGH_SEVERITY, NORMAL_MODE
 from plantroom.functions.clock import utc_date, utc_hour
 from plantroom.functions.energy import READING_HOURS
 from plantroom.operators.star import events_with_assets
-from plantroom.schemas import AGGREGATE_TABLES
+from plantroom.schemas import AGGREGATE_TABLES, literal_frame
 
 _KEYS = {
     "date": "DATE",
@@ -67,16 +67,31 @@ def sums_schema(names: Collection[str]) -> str:
     return ", ".join(f"{name} {types[name]}" for name in _needed(names, types))
 
 
-def partial_sums(names: Collection[str], readings: DataFrame, events: DataFrame, assets: DataFrame) -> DataFrame:
-    """The sums behind these tables. Readings name their own site and building; events take their asset's."""
-    parts = []
-    for rows, sums in ((readings, _READING_SUMS), (events_with_assets(events, assets), _EVENT_SUMS)):
-        if wanted := _needed(names, sums):
+def counts_events(name: str) -> bool:
+    """Whether an aggregate table depends on the event log."""
+    return _ONE_FEED.get(name) != "readings"
+
+
+def partial_sums(
+    names: Collection[str], readings: DataFrame | None, events: DataFrame | None, assets: DataFrame
+) -> DataFrame:
+    """The sums behind these tables, from either feed or both. Events take their asset's site and building."""
+    placed = None if events is None else events_with_assets(events, assets)
+    parts = [literal_frame(assets.sparkSession, sums_schema(names))]
+    for rows, sums in ((readings, _READING_SUMS), (placed, _EVENT_SUMS)):
+        if rows is not None and (wanted := _needed(names, sums)):
             timed = rows.withColumns({"date": utc_date(), "hour_timestamp": utc_hour()})
             parts.append(timed.groupBy(_needed(names, _KEYS)).agg(*(F.expr(sums[name]).alias(name) for name in wanted)))
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
 
+def with_event_sums(name: str, sums: DataFrame, events: DataFrame, assets: DataFrame) -> DataFrame:
+    """Sums of readings, together with whatever one table needs of these events."""
+    if not counts_events(name):
+        return sums
+    return sums.unionByName(partial_sums([name], None, events, assets), allowMissingColumns=True)
+
+
 def rolled_up(name: str, sums: DataFrame) -> DataFrame:
     """One aggregate table, from the partial sums of any number of loads."""
     columns = AGGREGATE_TABLES[name].columns

@@ -10,6 +10,7 @@ from plantroom.operators.ordering import number_in_load_order
 from plantroom.operators.relational import lookup
 
 _READING_PLACE = ("ts", "site_id", "building_id", "asset_id")
+_EVENT_ORDER = ("message_id", "ingest_seq")
 
 
 def dim_asset(assets: DataFrame) -> DataFrame:
@@ -126,11 +127,14 @@ def current_assets(versions: DataFrame) -> DataFrame:
     ).select("asset_id", "details.*", "change")
 
 
-def latest_event_versions(events: DataFrame) -> DataFrame:
-    """One row per event id: its last version by ``ingest_seq``, with the rows' ``versions`` added up."""
-    payload = [name for name in EVENTS.fields if name != "event_id"]
-    return events.groupBy("event_id").agg(
-        *(F.expr(f"max_by({name}, ingest_seq) AS {name}") for name in payload),
-        F.max("ingest_seq").alias("ingest_seq"),
-        F.sum("versions").alias("versions"),
-    )
+def event_versions(events: DataFrame) -> DataFrame:
+    """Each distinct event with the ``message_id`` and ``ingest_seq`` of its first copy; the broker's come last."""
+    first = F.min(F.struct(*_EVENT_ORDER)).alias("first")
+    return events.groupBy(*EVENTS.fields).agg(first).select(*EVENTS.fields, "first.*")
+
+
+def latest_event_versions(versions: DataFrame) -> DataFrame:
+    """One row per event id: the last of its ``event_versions``, and the number of those as ``versions``."""
+    latest = F.max(F.struct(*_EVENT_ORDER, *(name for name in EVENTS.fields if name != "event_id")))
+    merged = versions.groupBy("event_id").agg(latest.alias("latest"), F.count("*").alias("versions"))
+    return merged.select("event_id", "latest.*", "versions")

@@ -3,23 +3,23 @@
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantroom.feeds import LANDING_COLUMNS, Feed
+from plantroom.feeds import ARRIVAL_ORDER, PROVENANCE, Feed
 from plantroom.files import Location
-from plantroom.functions.clock import utc_date
-from plantroom.functions.parsing import to_instant
+from plantroom.functions.clock import DAY, utc_date
+from plantroom.functions.parsing import STANDARD_TIME, to_instant
 from plantroom.operators import cleaning
 from plantroom.operators.relational import values_of_first
-from plantroom.schemas import TableSpec, column_names
+from plantroom.schemas import TableSpec, column_names, conformed
 from plantroom.session import run_together
 from plantroom.sources.stored import DailyTable
 
 # The most rows of a load whose 64-bit hashes are sent to every executor.
 MAX_BROADCAST_ROWS = 2_000_000
 
-_DAY_TEXT = "substring(ts, 1, 10)"
+_SOURCE = "CASE WHEN message_id IS NOT NULL THEN 'broker' WHEN file_id IS NOT NULL THEN 'gateway' ELSE 'batch' END"
 
 
 class SilverFeed:
@@ -30,44 +30,39 @@ class SilverFeed:
     watermark to lose late rows to. Rejected rows are few, so a whole week of them is filed under its
     Monday. Those without a valid time belong to no week and are compared with all of their kind.
 
-    ``provenance`` declares the columns that tell where a row came from, and ``order`` those of them
-    that decide which of a load's copies is the first.
+    Raw rows bring some of the ``PROVENANCE`` columns, which tell their source. Those of ``order`` that
+    they have decide which of a load's copies is the first.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        feed: Feed,
-        provenance: str = LANDING_COLUMNS,
-        order: Sequence[str] = ("ingest_seq",),
-    ):
+    def __init__(self, spark: SparkSession, root: str, feed: Feed, order: Sequence[str] = ARRIVAL_ORDER):
         self.feed = feed
-        self._provenance = column_names(provenance)
         self._order = order
         self._unreadable = cleaning.unreadable_columns(feed.optional_measures)
-        clean_columns = [provenance, feed.clean_schema, *(f"{name} STRING" for name in self._unreadable)]
-        clean = TableSpec(f"{', '.join(clean_columns)}, load_id BIGINT", "ts")
-        quarantine = TableSpec(f"{provenance}, {feed.raw_schema}, reasons STRING, date DATE, load_id BIGINT", "date")
-        self._clean = DailyTable(spark, f"{root}/clean_{feed.name}", clean)
-        self._quarantine = DailyTable(spark, f"{root}/quarantined_{feed.name}", quarantine)
+        clean = [PROVENANCE, "reading_id BIGINT", feed.clean_schema, *(f"{name} STRING" for name in self._unreadable)]
+        rejected = f"source STRING, {PROVENANCE}, {feed.raw_schema}, instant TIMESTAMP, reasons STRING, date DATE"
+        self.table = DailyTable(spark, f"{root}/clean_{feed.name}", TableSpec(", ".join(clean), "ts").by_load)
+        self.quarantine = DailyTable(spark, f"{root}/quarantined_{feed.name}", TableSpec(rejected, "date").by_load)
         self._latest_load = Location(spark, f"{root}/clean_{feed.name}/_latest_load")
 
     def days(self) -> list[date]:
         """The days that have clean rows."""
-        return self._clean.days()
+        return self.table.days()
 
     def clean(self, days: Iterable[date] | None = None) -> DataFrame:
         """The clean rows, of all days or of some, with their provenance and ``load_id``."""
-        return self._clean.read(days).drop(*self._unreadable)
+        return self.table.read(days).drop(*self._unreadable)
 
     def added_by(self, load_id: int) -> DataFrame:
         """The clean rows that one load stored."""
-        return self._clean.read_load(load_id).drop(*self._unreadable)
+        return self.table.read_load(load_id).drop(*self._unreadable)
 
     def quarantined(self, load_id: int | None = None) -> DataFrame:
-        """The rejected rows, of all loads or of one, untouched and with their ``reasons``."""
-        return (self._quarantine.read() if load_id is None else self._quarantine.read_load(load_id)).drop("date")
+        """The rejected rows of all loads or of one, untouched, with ``source``, ``reasons`` and any ``instant``."""
+        return (self.quarantine.read() if load_id is None else self.quarantine.read_load(load_id)).drop("date")
+
+    def possible_originals(self, raw: DataFrame) -> DataFrame:
+        """Stored clean rows among which is every one with the asset and time of one of these raw rows."""
+        return self._possible_originals(raw, _rows_per_day(raw, self.feed))
 
     def add(self, raw: DataFrame, assets: DataFrame, load_id: int) -> list[date]:
         """Store a load's rows that no earlier load had, and return the days that gained clean rows.
@@ -75,27 +70,23 @@ class SilverFeed:
         Load ids must rise. The latest may be added again, which replaces what it stored.
         """
         self._begin(load_id)
-        rows_per_day = _rows_per_day(raw)
+        rows_per_day = _rows_per_day(raw, self.feed)
         run_together(
             raw.sparkSession,
             lambda: self._add_clean(raw, assets, load_id, rows_per_day),
             lambda: self._add_rejected(raw, assets, load_id, {*rows_per_day, None}),
         )
-        return self._clean.days(load_id)
+        return self.table.days(load_id)
 
     def reset(self, clean: DataFrame, rejected: DataFrame, load_id: int) -> None:
         """Replace all rows by one load's registered ``distinct_valid_rows`` and its ``rejected_rows``."""
+        stored, filed = conformed(clean, self.table.spec.schema), self._filed_by_week(rejected)
         run_together(
             clean.sparkSession,
-            lambda: self._clean.replace(clean.withColumn("load_id", F.lit(load_id))),
-            lambda: self._quarantine.replace(_filed_by_week(rejected).withColumn("load_id", F.lit(load_id))),
+            lambda: self.table.replace(stored.withColumn("load_id", F.lit(load_id))),
+            lambda: self.quarantine.replace(filed.withColumn("load_id", F.lit(load_id))),
         )
 
-    def compact(self) -> None:
-        """Merge each day's loads. No load may be open."""
-        self._clean.compact()
-        self._quarantine.compact()
-
     def _begin(self, load_id: int) -> None:
         latest = int(self._latest_load.read_text() or 0)
         if load_id < latest:
@@ -108,40 +99,54 @@ class SilverFeed:
     def _add_clean(self, raw: DataFrame, assets: DataFrame, load_id: int, rows_per_day: dict[date, int]) -> None:
         stored = self._possible_originals(raw, rows_per_day)
         both = _beside_earlier_loads(cleaning.valid_rows(raw, self.feed), stored, load_id)
-        firsts = both.groupBy(*cleaning.valid_identity(self.feed)).agg(
-            F.min("is_new").alias("is_new"), *values_of_first(self._provenance, self._order)
-        )
-        self._clean.add_load(cleaning.keep_known_assets(firsts.where("is_new"), assets), load_id)
+        provenance = values_of_first(_present(column_names(PROVENANCE), raw), _present(self._order, raw))
+        firsts = both.groupBy(*cleaning.valid_identity(self.feed)).agg(F.min("is_new").alias("is_new"), *provenance)
+        new = cleaning.keep_known_assets(firsts.where("is_new"), assets)
+        self.table.add_load(conformed(new, self.table.spec.schema), load_id)
 
     def _possible_originals(self, raw: DataFrame, rows_per_day: dict[date, int]) -> DataFrame:
-        """Stored rows among which is every one that the load repeats.
+        """A few late rows should not shuffle the whole days they fall on.
 
-        A few late rows should not shuffle the whole days they fall on. While they are few enough to
-        broadcast, only the stored rows with one of their assets and times get past the scan.
+        While they are few enough to broadcast, only the stored rows with one of their assets and times
+        get past the scan.
         """
         revisited = [day for day in self.days() if day in rows_per_day]
-        stored = self._clean.read(revisited)
+        stored = self.table.read(revisited)
         if not 0 < sum(rows_per_day[day] for day in revisited) <= MAX_BROADCAST_ROWS:
             return stored
-        listed = ", ".join(f"'{day}'" for day in revisited)
-        probes = raw.where(f"{_DAY_TEXT} IN ({listed})").select(F.xxhash64("asset_id", to_instant("ts")).alias("probe"))
+        late = raw.where(_day_text(self.feed).isin([str(day) for day in revisited]))
+        probes = late.select(F.xxhash64("asset_id", to_instant("ts", self.feed.time_formats)).alias("probe"))
         return stored.join(F.broadcast(probes), F.expr("xxhash64(asset_id, ts) = probe"), "left_semi")
 
     def _add_rejected(self, raw: DataFrame, assets: DataFrame, load_id: int, days: set[date | None]) -> None:
         mondays = {day and day - timedelta(days=day.weekday()) for day in days}
         failing = cleaning.failing_rows(raw, assets, self.feed)
-        both = _beside_earlier_loads(failing, self._quarantine.read(mondays), load_id)
-        unseen = cleaning.drop_repeats(both, self.feed, ["is_new", *self._order]).where("is_new")
-        self._quarantine.add_load(_filed_by_week(unseen), load_id)
+        both = _beside_earlier_loads(failing, self.quarantine.read(mondays), load_id)
+        unseen = cleaning.drop_repeats(both, self.feed, ["is_new", *_present(self._order, raw)]).where("is_new")
+        self.quarantine.add_load(self._filed_by_week(unseen), load_id)
+
+    def _filed_by_week(self, rejected: DataFrame) -> DataFrame:
+        """Only a time in the standard form has a week, so that copies meet whatever formats their loads accept."""
+        rows = conformed(rejected, self.quarantine.spec.schema).withColumn("standard", to_instant("ts"))
+        instant, monday = to_instant("ts", self.feed.time_formats), F.trunc(utc_date("standard"), "week")
+        return rows.withColumns({"source": F.expr(_SOURCE), "instant": instant, "date": monday})
+
+
+def _present(columns: Iterable[str], rows: DataFrame) -> list[str]:
+    return [name for name in columns if name in rows.columns]
 
 
-def _filed_by_week(rejected: DataFrame) -> DataFrame:
-    return rejected.withColumn("instant", to_instant("ts")).withColumn("date", F.trunc(utc_date("instant"), "week"))
+def _day_text(feed: Feed) -> Column:
+    """The day that a row names, as ``yyyy-MM-dd``. A time in the standard form starts with it and is not parsed."""
+    if feed.time_formats == (STANDARD_TIME,):
+        return F.substring("ts", 1, 10)
+    days = F.floor(F.unix_seconds(to_instant("ts", feed.time_formats)) / DAY)
+    return F.date_from_unix_date(days.cast("int")).cast("string")
 
 
-def _rows_per_day(raw: DataFrame) -> dict[date, int]:
-    """How many rows name each calendar day. Only the distinct days are parsed, not every row's time."""
-    named = raw.groupBy(F.expr(f"{_DAY_TEXT} || ' 00:00:00' AS midnight")).count()
+def _rows_per_day(raw: DataFrame, feed: Feed) -> dict[date, int]:
+    """How many rows name each calendar day."""
+    named = raw.groupBy(F.concat(_day_text(feed), F.lit(" 00:00:00")).alias("midnight")).count()
     return dict(named.withColumn("ts", to_instant("midnight")).select(utc_date(), "count").dropna().collect())
 
 

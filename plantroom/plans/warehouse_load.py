@@ -1,35 +1,39 @@
 """Putting readings and events into the warehouse: every kind of load ends in the same fourteen tables."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantroom.feeds import EVENTS, LANDING_COLUMNS, TELEMETRY
+from plantroom.feeds import ARRIVAL_ORDER, EVENTS, TELEMETRY
 from plantroom.files import Location
+from plantroom.functions.parsing import STANDARD_TIME
 from plantroom.operators import star
 from plantroom.operators.ordering import number_rows, sequence_blocks
+from plantroom.plans.event_fact import EventChanges, EventFact
 from plantroom.plans.gold import GoldTables
 from plantroom.plans.ledger import Ledger
 from plantroom.plans.silver import SilverFeed
-from plantroom.schemas import AGGREGATE_TABLES, FACT_TABLES
+from plantroom.schemas import AGGREGATE_TABLES
 from plantroom.session import run_together
+from plantroom.sources.stored import days_in
 from plantroom.sources.warehouse import Warehouse
 
 
 class WarehouseLoad:
     """Adds loads to a warehouse. The clean rows, quarantines and sums behind the tables lie beside them.
 
-    ``provenance`` and ``order`` describe the source's rows as for ``SilverFeed``. All sources share the
-    clean rows, so a reading that arrives by two routes is stored once.
+    All sources share the clean rows, so a reading that arrives by two routes is stored once. A time must
+    fit one of the ``time_formats``, which are Spark datetime patterns.
     """
 
-    def __init__(self, warehouse: Warehouse, provenance: str = LANDING_COLUMNS, order: Sequence[str] = ("ingest_seq",)):
+    def __init__(self, warehouse: Warehouse, time_formats: Sequence[str] = (STANDARD_TIME,)):
         self.warehouse = warehouse
-        self._provenance = provenance
-        self._order = order
+        self._feeds = [replace(feed, time_formats=tuple(time_formats)) for feed in (TELEMETRY, EVENTS)]
 
     @property
     def ledger(self) -> Ledger:
@@ -54,8 +58,12 @@ class WarehouseLoad:
     def gold_in(self, folder: Location) -> GoldTables:
         """Like ``gold``, in a folder that need not be the live one yet."""
         spark = self.warehouse.spark
-        feeds = (SilverFeed(spark, folder.path, feed, self._provenance, self._order) for feed in (TELEMETRY, EVENTS))
-        return GoldTables(spark, folder.path, AGGREGATE_TABLES, *feeds)
+        feeds = (SilverFeed(spark, folder.path, feed) for feed in self._feeds)
+        return GoldTables(spark, folder.path, AGGREGATE_TABLES, *feeds, self.warehouse.daily("fact_event", folder))
+
+    def event_fact_in(self, folder: Location) -> EventFact:
+        """The ``fact_event`` of a warehouse that merges its events."""
+        return EventFact(self.warehouse.spark, folder.path, self.warehouse.daily("fact_event", folder))
 
     def register(self, assets: DataFrame) -> None:
         """Add the assets, sites and buildings of a registry that the warehouse does not know yet."""
@@ -70,30 +78,58 @@ class WarehouseLoad:
 
         Call it inside a run of the ``ledger``. Repeating a load replaces what it wrote before.
         """
-        warehouse, gold, assets = self.warehouse, self.gold, self.warehouse.table("dim_asset")
-        gold.store(telemetry, events, assets, load_id)
-        new_readings, new_events = gold.readings.added_by(load_id), gold.events.added_by(load_id)
-        facts = star.fact_tables(self._keyed(new_readings, load_id), new_events)
+        spark, gold, assets = self.warehouse.spark, self.gold, self.warehouse.table("dim_asset")
+        reading_days, changes = run_together(
+            spark,
+            lambda: [] if telemetry is None else gold.readings.add(telemetry, assets, load_id),
+            lambda: EventChanges() if events is None else self._add_events(events, assets, load_id),
+        )
+        readings = gold.readings.added_by(load_id)
+        run_together(
+            spark,
+            lambda: reading_days and self._add_readings(readings, load_id),
+            lambda: self._update_times(readings, reading_days, changes),
+            lambda: gold.refresh(assets, load_id, changes.days),
+        )
+        self.warehouse.create_missing_tables()
+
+    def _add_events(self, raw: DataFrame, assets: DataFrame, load_id: int) -> EventChanges:
+        warehouse, silver = self.warehouse, self.events
+        if warehouse.merges_events:
+            merge = partial(self.event_fact_in(warehouse.folder).merge, raw, assets, silver.feed)
+            return run_together(warehouse.spark, merge, lambda: silver.add(raw, assets, load_id))[0]
+        if days := silver.add(raw, assets, load_id):
+            warehouse.daily("fact_event").add_load(silver.added_by(load_id), load_id)
+        return EventChanges(days)
+
+    def _add_readings(self, readings: DataFrame, load_id: int) -> None:
+        """Add readings to both their facts, under a key that continues that of the earlier loads without a gap."""
+        warehouse = self.warehouse
+        count, from_files = readings.agg(F.count("*"), F.count("file_id")).first()
+        last_used = reserve_keys(warehouse.folder, load_id, count)
+        placed = readings.withColumn("place", F.coalesce("message_id", "file_id", "ingest_seq"))
+        blocks = sequence_blocks("place") + ([F.col("file_id")] if from_files else [])
+        numbered = number_rows(placed.drop("reading_id"), "reading_id", [], [*ARRIVAL_ORDER, "place"], blocks)
+        keyed = numbered.withColumn("reading_id", F.col("reading_id") + last_used)
         run_together(
             warehouse.spark,
-            *(partial(warehouse.fact(name).add_load, rows, load_id) for name, rows in facts.items()),
-            lambda: warehouse.add_missing("dim_time", star.dim_time(new_readings, new_events), ["time_id"]),
-            lambda: gold.refresh(assets, load_id),
+            lambda: warehouse.daily("fact_telemetry").add_load(star.fact_telemetry(keyed), load_id),
+            lambda: warehouse.daily("fact_energy").add_load(star.fact_energy(keyed), load_id),
         )
 
-    def compact(self) -> None:
-        """Merge the small files that loads have left in each day. After a stop, run it again before any load."""
-        gold = self.gold
-        tables = [gold.readings, gold.events, gold.sums, *map(self.warehouse.fact, FACT_TABLES)]
-        with self.ledger.run("compact"):
-            run_together(self.warehouse.spark, *(table.compact for table in tables))
-
-    def _keyed(self, readings: DataFrame, load_id: int) -> DataFrame:
-        """Continue the gapless ``reading_id`` of the earlier loads."""
-        last_used = reserve_keys(self.warehouse.folder, load_id, readings.count())
-        blocks = [*sequence_blocks(self._order[0]), *map(F.col, self._order[:-1])]
-        numbered = number_rows(readings, "reading_id", [], self._order, blocks)
-        return numbered.withColumn("reading_id", F.col("reading_id") + last_used)
+    def _update_times(self, readings: DataFrame, reading_days: Collection[date], changes: EventChanges) -> None:
+        """Rewrite the touched days of ``dim_time``, each of which has one row per second at most."""
+        times = self.warehouse.daily("dim_time")
+        merge_id, days = times.resume(), {*reading_days, *changes.days}
+        if not days:
+            return
+        known = times.read(days).selectExpr("time_id AS ts")
+        logged = self.warehouse.daily("fact_event").read(changes.days).select("ts")
+        if changes.versions is not None:
+            vacated = changes.versions.select("ts").subtract(logged.distinct())
+            if vacated_days := days_in(vacated, "ts"):
+                known = known.subtract(vacated.subtract(self.readings.clean(vacated_days).select("ts").distinct()))
+        times.merge(merge_id, days, star.dim_time(readings, known.union(logged)))
 
 
 def reserve_keys(folder: Location, load_id: int, count: int, restart: bool = False) -> int:

@@ -16,16 +16,24 @@ def has_sql(name: str) -> bool:
 
 
 def crosscheck_sql(name: str) -> str:
-    """A self-contained statement for the query, with those that it builds on as common table expressions."""
+    """A self-contained statement for the query."""
+    return self_contained(name, _statement(name))
+
+
+def self_contained(name: str, sql: str) -> str:
+    """A statement under a name, with those that it builds on as common table expressions."""
     statements: dict[str, str] = {}
 
-    def include(wanted: str) -> None:
-        text = (_FOLDER / f"{wanted}.sql").read_text(encoding="utf-8")
+    def include(wanted: str, text: str) -> None:
         for used in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
             if used not in statements and has_sql(used):
-                include(used)
+                include(used, _statement(used))
         statements[wanted] = text
 
-    include(name)
+    include(name, sql)
     definitions = ",\n".join(f"{table} AS (\n{text})" for table, text in statements.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
+
+
+def _statement(name: str) -> str:
+    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")

@@ -1,26 +1,41 @@
 """The loading jobs, each run from the raw tables into a working folder and read back from there."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plantroom.feeds import EVENTS, MEASURES, TELEMETRY
+from plantroom.functions.clock import DAY, time_slot
+from plantroom.functions.parsing import STANDARD_TIME
 from plantroom.operators import star
 from plantroom.operators.activity import recent_readings
+from plantroom.operators.versions import activity_by_version
+from plantroom.plans.asset_history import AssetHistory
+from plantroom.plans.compaction import TARGET_FILE_BYTES, compact_warehouse, fact_days
+from plantroom.plans.event_fact import EventFact
 from plantroom.plans.full_refresh import refresh_from_csv, table_columns, table_totals
 from plantroom.plans.gateway_load import GatewayLoad
 from plantroom.plans.incremental_load import IncrementalLoad
 from plantroom.plans.intake import ingest_messages
-from plantroom.plans.merges import AssetDimension, EventFact, PublishedSiteEnergy
+from plantroom.plans.merges import AssetDimension, PublishedSiteEnergy
 from plantroom.plans.partitioned_facts import partition_summary, write_partitioned_facts
+from plantroom.plans.quarantine_replay import QuarantineReplay
 from plantroom.plans.sql_report import run_report
 from plantroom.queries.analytics import ARCHIVE_AS_OF
+from plantroom.schemas import WAREHOUSE_TABLES
 from plantroom.scratch import materialize, session_folder, temporary_folder
+from plantroom.session import run_together
 from plantroom.sources import feed_files, gateway_files
 from plantroom.sources.layout import write_clustered
 from plantroom.sources.raw_tables import RawTables
 from plantroom.sources.warehouse import Warehouse
-from plantroom.streaming.replay import deliveries
+from plantroom.streaming.broker import BrokerWarehouse
+from plantroom.streaming.replay import deliveries, replay
+
+# The ways in which devices are known to write a time.
+KNOWN_TIME_FORMATS = (STANDARD_TIME, "yyyy-MM-dd'T'HH:mm:ss'Z'", "dd/MM/yyyy HH:mm")
 
 
 def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +91,7 @@ def landed_file_load(spark: SparkSession, folder: str) -> DataFrame:
     tables = RawTables(spark, folder)
     load = GatewayLoad(spark, session_folder(spark, "gateways"))
     load.run(tables.table("landed_files"), tables.assets)
-    return load.readings.clean().drop("load_id")
+    return load.readings.clean().select("file_id", "record_no", *TELEMETRY.fields)
 
 
 def json_message_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,3 +156,60 @@ def late_data_backfill(spark: SparkSession, folder: str) -> DataFrame:
         energy.publish(readings)
         energy.backfill(readings)
     return energy.restatements()
+
+
+def shared_warehouse_load(spark: SparkSession, folder: str, as_of: datetime = ARCHIVE_AS_OF) -> DataFrame:
+    """Feed one warehouse from all four sources, answer the standard questions, and measure every table and answer."""
+    tables, root = RawTables(spark, folder), session_folder(spark, "warehouse")
+    warehouse, batches = Warehouse(spark, root), IncrementalLoad(spark, root)
+    warehouse.start_merging_events()
+    warehouse.create_missing_tables(WAREHOUSE_TABLES)
+
+    batches.register(tables.assets)
+    AssetDimension(spark, root).upsert(tables.table("asset_updates"))
+    feeds = [tables.raw(TELEMETRY), tables.raw(EVENTS)]
+    for delivery in deliveries(feeds, "landed_at", 3):
+        batches.run(None, *(rows.where(delivery.so_far) for rows in feeds))
+    GatewayLoad(spark, root).run(tables.table("landed_files"))
+    replay(BrokerWarehouse(spark, root), tables.table("broker_messages"), arrived_at="received_at", increments=2)
+
+    answers = run_report(spark, root, as_of=as_of).selectExpr("question AS name", "'answer' AS kind", "row_count")
+    stored = table_totals(warehouse, with_events=True).selectExpr(
+        "table_name AS name", "'table' AS kind", "row_count", "energy_kwh", "event_count"
+    )
+    return stored.unionByName(answers, allowMissingColumns=True)
+
+
+def quarantine_replay(spark: SparkSession, folder: str, time_formats: Sequence[str] = KNOWN_TIME_FORMATS) -> DataFrame:
+    """Load the feeds, replay their quarantine with more time formats, and tell what became of each row in it."""
+    tables, root = RawTables(spark, folder), session_folder(spark, "warehouse")
+    IncrementalLoad(spark, root).run(tables.assets, tables.raw(TELEMETRY), tables.raw(EVENTS))
+    recovery = QuarantineReplay(spark, root, time_formats)
+    recovery.run()
+    return recovery.outcomes().select("feed", "ingest_seq", "asset_id", "ts", "outcome")
+
+
+def warehouse_compaction(spark: SparkSession, folder: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Fill the facts with one load per landing day, compact them, and give each day's rows and files."""
+    tables, warehouse = RawTables(spark, folder), Warehouse(spark, session_folder(spark, "warehouse"))
+
+    def append(name: str, rows: DataFrame) -> None:
+        warehouse.daily(name).add_loads(rows.withColumn("load_id", time_slot(DAY, "landed_at")))
+
+    with temporary_folder(spark, "facts") as work:
+        keyed = materialize(star.with_reading_keys(tables.readings), f"{work}/readings")
+        readings = keyed.selectExpr("*", "reading_id AS telemetry_id", "reading_id AS energy_id")
+        facts = {"fact_telemetry": readings, "fact_energy": readings, "fact_event": tables.events}
+        run_together(spark, *(partial(append, *fact) for fact in facts.items()))
+    files = compact_warehouse(spark, warehouse.root.path, target_bytes)
+    return fact_days(warehouse).join(files, ["table_name", "date"])
+
+
+def asset_version_history(spark: SparkSession, folder: str, loads: int = 2) -> DataFrame:
+    """Store every version of each asset, delivery by delivery, and give the energy and events of each version."""
+    tables = RawTables(spark, folder)
+    history, updates = AssetHistory(spark, session_folder(spark, "warehouse")), tables.table("asset_updates")
+    history.register(tables.assets)
+    for delivery in deliveries([updates], "landed_at", loads):
+        history.apply(updates.where(delivery.new))
+    return activity_by_version(history.read(), tables.readings, tables.events)

@@ -1,22 +1,7 @@
-WITH numbered AS (
-    SELECT file_id, fields, header, unnest(records) AS record, generate_subscripts(records, 1) AS record_no
-    FROM gateway_lines
-    WHERE file_id IN (SELECT file_id FROM landed_file_schema_check WHERE verdict = 'accepted')
-), typed AS (
-    SELECT file_id, record_no,
-           [CASE WHEN text NOT IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null') THEN text END
-            FOR text IN [record[list_position(header, name)] FOR name IN fields]] AS texts,
-           [CASE WHEN regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
-                      AND isfinite(try_cast(text AS DOUBLE))
-                 THEN try_cast(text AS DOUBLE) + 0 END FOR text IN texts[6:10]] AS numbers,
-           try_strptime(texts[1], '%Y-%m-%d %H:%M:%S') AS instant
-    FROM numbered
-    WHERE len(record) = len(header)
-)
 SELECT file_id, record_no, instant AS ts, texts[2] AS site_id, texts[3] AS building_id, texts[4] AS asset_id,
        texts[5] AS sensor_id, numbers[1] AS temperature, numbers[2] AS humidity, numbers[3] AS pressure,
        numbers[4] AS vibration, numbers[5] AS power_consumption, texts[11] AS operating_mode
-FROM typed
+FROM gateway_records
 WHERE strftime(instant, '%Y-%m-%d %H:%M:%S') = texts[1] AND length(texts[1]) = 19 AND texts[1] >= '0001'
   AND texts[4] IN (SELECT asset_id FROM registry)
   AND numbers[1] BETWEEN -50 AND 100 AND numbers[5] BETWEEN 0 AND 2000

@@ -1,11 +1,14 @@
 """The streaming jobs, each fed the archive in increments with a restart between them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plantroom.feeds import EVENTS, TELEMETRY
 from plantroom.scratch import session_folder
 from plantroom.sources.raw_tables import RawTables
 from plantroom.streaming.broker import BuildingMetrics, RawMessages
+from plantroom.streaming.closed_hours import WATERMARK_DELAY, ClosedHours
 from plantroom.streaming.events import EventBursts, FaultAlerts
 from plantroom.streaming.metrics import SiteMetrics
 from plantroom.streaming.replay import replay
@@ -42,6 +45,12 @@ def stream_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
     return replay(HourlyEnergy(spark, session_folder(spark, "stream"), tables.assets), tables.raw(TELEMETRY))
 
 
+def stream_closed_hours(spark: SparkSession, folder: str, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
+    """Each asset's hourly energy as it stood when the watermark closed the hour."""
+    tables = RawTables(spark, folder)
+    return replay(ClosedHours(spark, session_folder(spark, "stream"), tables.assets, delay), tables.raw(TELEMETRY))
+
+
 def stream_asset_status(spark: SparkSession, folder: str) -> DataFrame:
     """The live board of every asset's latest reading and of whether it has gone silent."""
     tables = RawTables(spark, folder)

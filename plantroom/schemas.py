@@ -37,6 +37,12 @@ def column_names(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(",")]
 
 
+def conformed(rows: DataFrame, schema: str) -> DataFrame:
+    """The rows with exactly the columns of a DDL list; those they lack are null."""
+    present, columns = set(rows.columns), map(str.split, schema.split(","))
+    return rows.selectExpr(*(name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns))
+
+
 def literal_frame(spark: SparkSession, schema: str, rows: Sequence[Sequence] = ()) -> DataFrame:
     """A few rows, or none, as a constant of the plan; ``createDataFrame`` would start Python workers."""
     records = json.dumps([dict(zip(column_names(schema), row)) for row in rows])
@@ -53,7 +59,9 @@ STAR_TABLES = {
     "dim_building": TableSpec("building_id STRING, building_name STRING, site_id STRING"),
     "dim_asset": TableSpec(ASSETS.clean_schema),
     "dim_time": TableSpec(
-        "time_id TIMESTAMP, hour INT, day INT, day_of_week INT, week INT, month INT, year INT, is_weekend INT"
+        "time_id TIMESTAMP, hour INT, day INT, day_of_week INT, week INT, month INT, year INT, is_weekend INT",
+        "time_id",
+        ("time_id",),
     ),
     "fact_telemetry": TableSpec(
         f"telemetry_id BIGINT, ts TIMESTAMP, {_PLACE}, sensor_id STRING, "
@@ -97,3 +105,9 @@ FACT_TABLES = ("fact_telemetry", "fact_energy", "fact_event")
 
 # The latest version of each event, which merges keep beside the warehouse's tables.
 CURRENT_EVENTS = TableSpec(f"{EVENTS.clean_schema}, ingest_seq BIGINT, versions BIGINT", "ts", ("event_id",))
+
+# Every version of each asset's record, and the time for which it was in force. Null is no bound.
+ASSET_HISTORY = TableSpec(
+    "asset_id STRING, version_no INT, valid_from TIMESTAMP, valid_to TIMESTAMP, "
+    + ", ".join(f"{name} STRING" for name in ASSETS.fields if name != "asset_id")
+)

@@ -5,12 +5,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantroom.feeds import EVENTS, TELEMETRY, Feed
+from plantroom.feeds import ENVELOPE_COLUMNS, EVENTS, TELEMETRY, Feed
 from plantroom.functions.parsing import to_number
 from plantroom.operators.cleaning import null_missing
 from plantroom.operators.relational import with_computed
 
-ENVELOPE_COLUMNS = "message_id BIGINT, received_at TIMESTAMP"
 MESSAGE_SCHEMA = f"{ENVELOPE_COLUMNS}, topic STRING, payload STRING"
 
 # A topic is named after the feed it carries.

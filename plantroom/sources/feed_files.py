@@ -5,7 +5,7 @@ not carry ``ingest_seq``: rows are then ordered by file path and by their place
 that follow ``time_format``, a Spark datetime pattern, are rewritten in the standard form.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantroom.feeds import Feed
@@ -25,6 +25,8 @@ _CSV_DIALECT = {
 # A line whose last field opens a quote and does not close it.
 _ENDS_INSIDE_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
+
 # Some exports spell the time field out.
 _FIELD_ALIASES = {"timestamp": "ts"}
 
@@ -64,6 +66,11 @@ def read_csv_records(
     return _read_csv(spark, feed, path, multiline, time_format, "PERMISSIVE")
 
 
+def field_count(record: str) -> Column:
+    """The number of fields in the text of a CSV record. Commas inside a quoted field divide nothing."""
+    return F.regexp_count(F.regexp_replace(record, _QUOTED_FIELD, ""), F.lit(",")) + 1
+
+
 def write_json_feed(raw: DataFrame, feed: Feed, path: str) -> None:
     """Write a new folder of files with one JSON object per row. Null fields are left out."""
     raw.selectExpr("ingest_seq", *feed.fields).write.json(path)

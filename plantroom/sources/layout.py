@@ -20,13 +20,23 @@ _MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
 def write_partitioned(
-    rows: DataFrame, folders: Sequence[str], path: str, sorted_by: Sequence[str] = (), keep_others: bool = False
+    rows: DataFrame,
+    folders: Sequence[str],
+    path: str,
+    sorted_by: Sequence[str] = (),
+    keep_others: bool = False,
+    writers: int | None = None,
 ) -> None:
     """Replace a table that has nested folders for these columns, or with ``keep_others`` only those written to.
 
     A small partition gets one file, and a large one is shared among as many writers as its size needs.
+    A given number of ``writers`` each take an equal range of the rows instead.
     """
-    arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *sorted_by)
+    if writers is None:
+        dealt = rows.hint("rebalance", *folders)
+    else:
+        dealt = rows.repartitionByRange(writers, *sorted_by) if sorted_by else rows.repartition(writers)
+    arranged = dealt.sortWithinPartitions(*folders, *sorted_by)
     writer = arranged.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     with settings(rows.sparkSession, _MANY_WRITERS | SKIPPABLE_TIMESTAMPS):
         writer.parquet(path, mode="overwrite", partitionBy=list(folders))

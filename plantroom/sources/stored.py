@@ -4,7 +4,6 @@ import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +25,14 @@ def read_table(location: Location, schema: str) -> DataFrame:
     return location.spark.read.schema(schema).parquet(location.path).selectExpr(*column_names(schema))
 
 
+def day_of(column: str) -> Column:
+    """The UTC day of a timestamp column, or ``date`` itself."""
+    return F.col(column) if column == "date" else utc_date(column)
+
+
 def days_in(rows: DataFrame, column: str) -> set[date]:
     """The UTC days that occur in ``date`` or in a timestamp column."""
-    return {day for (day,) in rows.select(_day_of(column)).distinct().collect()}
+    return {day for (day,) in rows.select(day_of(column)).distinct().collect()}
 
 
 class SwappedFolder:
@@ -82,20 +86,21 @@ class DailyTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        self._root = Location(spark, path)
-        self._spec = spec
+        self.root = Location(spark, path)
+        self.spec = spec
         self._folders = ["date", "load_id"] if "load_id" in spec.columns else ["date"]
+        self._sealed = self.root / "_sealed_load"
 
     def days(self, load_id: int | None = None) -> list[date | None]:
         """The days that have a folder, or those that one load wrote to. Undated rows are under None."""
-        names = self._root.children("date=*" if load_id is None else f"date=*/load_id={load_id}")
+        names = self.root.children("date=*" if load_id is None else f"date=*/load_id={load_id}")
         values = (name.removeprefix("date=") for name in names)
         return [None if value == _NO_DAY else date.fromisoformat(value) for value in values]
 
     def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
         """All rows, or those of some days without listing the files of any other."""
         if days is None:
-            return read_table(self._root, self._spec.schema)
+            return read_table(self.root, self.spec.schema)
         return self._read([self._day(day) for day in set(days).intersection(self.days())])
 
     def read_load(self, load_id: int) -> DataFrame:
@@ -110,46 +115,45 @@ class DailyTable:
         """Replace the folders that these rows fall into and leave the others alone."""
         self._write(rows, keep_others=True)
 
+    def replace_days(self, days: Iterable[date], rows: DataFrame) -> None:
+        """Like ``replace_partitions`` for a table without loads, and empty those of ``days`` that no row falls on."""
+        spark, stale = self.root.spark, set(days).intersection(self.days())
+        _, filled = run_together(
+            spark, lambda: self.replace_partitions(rows), lambda: days_in(rows, self.spec.dated_by) if stale else ()
+        )
+        for emptied in stale.difference(filled):
+            literal_frame(spark, self.spec.schema).drop("date").write.parquet(self._day(emptied).path, mode="overwrite")
+
+    def rewrite_day(self, day: date | None, rows: DataFrame, files: int) -> None:
+        """Replace all of one day by at most so many files. The rows must be stored somewhere else."""
+        filed = rows.selectExpr(*self.spec.columns).drop("date")
+        write_partitioned(filed, self._folders[1:], self._day(day).path, self.spec.sorted_by, False, files)
+
     def add_load(self, rows: DataFrame, load_id: int) -> None:
         """Add rows to their days under a load id."""
-        self.replace_partitions(rows.withColumn("load_id", F.lit(load_id)))
-
-    def compact(self) -> None:
-        """Rewrite each day that several loads wrote to as one load, the last of them. No load may be open.
-
-        The rows are staged beside the table first. If this is stopped, the next call finishes from there.
-        """
-        spark, journal = self._root.spark, self._root / "_compaction.json"
-        stage = DailyTable(spark, f"{self._root.path}.compacted", self._spec)
-        days = json.loads(journal.read_text() or "{}")
-        if not days:
-            loads = {folder: (self._root / folder).children("load_id=*") for folder in self._root.children("date=*")}
-            days = {folder: max(names, key=_load_of) for folder, names in loads.items() if len(names) > 1}
-            if not days:
-                return
-            stage.replace(self._read([self._root / folder for folder in days]).withColumn("load_id", F.lit(0)))
-            journal.write_text(json.dumps(days))
-
-        def rewrite(folder: str, last_load: str) -> None:
-            rows = stage._read([stage._root / folder]).drop("date").withColumn("load_id", F.lit(_load_of(last_load)))
-            write_partitioned(rows, ["load_id"], (self._root / folder).path, self._spec.sorted_by)
-
-        run_together(spark, *(partial(rewrite, *day) for day in days.items()))
-        journal.write_text("{}")
-        stage.replace(stage.read([]))
+        self.add_loads(rows.withColumn("load_id", F.lit(load_id)))
+
+    def add_loads(self, rows: DataFrame) -> None:
+        """Add rows to their days, each under its own ``load_id``. Sealed loads are stored already and are skipped."""
+        sealed = self._sealed.read_text()
+        self.replace_partitions(rows if sealed is None else rows.where(f"load_id > {sealed}"))
+
+    def seal(self, load_id: int) -> None:
+        """Declare the loads up to this one final, after which their rows may be filed under any of their ids."""
+        self._sealed.write_text(str(max(load_id, int(self._sealed.read_text() or load_id))))
 
     def _read(self, folders: list[Location]) -> DataFrame:
         if not folders:
-            return literal_frame(self._root.spark, self._spec.schema)
-        reader = self._root.spark.read.schema(self._spec.schema).option("basePath", self._root.path)
-        return reader.parquet(*sorted(folder.path for folder in folders)).selectExpr(*self._spec.columns)
+            return literal_frame(self.root.spark, self.spec.schema)
+        reader = self.root.spark.read.schema(self.spec.schema).option("basePath", self.root.path)
+        return reader.parquet(*sorted(folder.path for folder in folders)).selectExpr(*self.spec.columns)
 
     def _write(self, rows: DataFrame, keep_others: bool) -> None:
-        dated = rows.selectExpr(*self._spec.columns).withColumn("date", _day_of(self._spec.dated_by))
-        write_partitioned(dated, self._folders, self._root.path, self._spec.sorted_by, keep_others)
+        dated = rows.selectExpr(*self.spec.columns).withColumn("date", day_of(self.spec.dated_by))
+        write_partitioned(dated, self._folders, self.root.path, self.spec.sorted_by, keep_others)
 
     def _day(self, day: date | None) -> Location:
-        return self._root / f"date={day or _NO_DAY}"
+        return self.root / f"date={day or _NO_DAY}"
 
 
 class MergedTable(DailyTable):
@@ -161,8 +165,8 @@ class MergedTable(DailyTable):
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         super().__init__(spark, path, spec)
-        self._stage = Location(spark, f"{self._root.path}.staged")
-        self._journal = self._root / "_merge.json"
+        self._stage = Location(spark, f"{self.root.path}.staged")
+        self._journal = self.root / "_merge.json"
 
     def resume(self) -> int:
         """Finish a stopped merge, if any, and return the first load id that is not merged yet."""
@@ -173,24 +177,11 @@ class MergedTable(DailyTable):
 
     def merge(self, load_id: int, days: Iterable[date], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``days``. Call ``resume`` before reading their input."""
-        rows.selectExpr(*self._spec.columns).write.parquet(self._stage.path, mode="overwrite")
+        rows.selectExpr(*self.spec.columns).write.parquet(self._stage.path, mode="overwrite")
         staged_days = sorted(day.isoformat() for day in days)
         self._journal.write_text(json.dumps({"load_id": load_id, "staged_days": staged_days}))
         self._apply_stage(load_id, staged_days)
 
     def _apply_stage(self, load_id: int, staged_days: list[str]) -> None:
-        staged = read_table(self._stage, self._spec.schema)
-        _, filled = run_together(
-            self._root.spark, lambda: self.replace_partitions(staged), lambda: days_in(staged, self._spec.dated_by)
-        )
-        for emptied in set(map(date.fromisoformat, staged_days)).difference(filled):
-            staged.limit(0).drop("date").write.parquet(self._day(emptied).path, mode="overwrite")
+        self.replace_days(map(date.fromisoformat, staged_days), read_table(self._stage, self.spec.schema))
         self._journal.write_text(json.dumps({"load_id": load_id}))
-
-
-def _day_of(column: str) -> Column:
-    return F.col(column) if column == "date" else utc_date(column)
-
-
-def _load_of(folder: str) -> int:
-    return int(folder.removeprefix("load_id="))

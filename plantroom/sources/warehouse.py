@@ -8,9 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantroom.files import Location
-from plantroom.schemas import CURRENT_EVENTS, FACT_TABLES, STAR_TABLES, WAREHOUSE_TABLES, TableSpec, literal_frame
+from plantroom.schemas import (
+    ASSET_HISTORY,
+    CURRENT_EVENTS,
+    FACT_TABLES,
+    STAR_TABLES,
+    WAREHOUSE_TABLES,
+    TableSpec,
+    literal_frame,
+)
 from plantroom.session import run_together
-from plantroom.sources.stored import DailyTable, SwappedFolder, read_table
+from plantroom.sources.stored import DailyTable, MergedTable, SwappedFolder, read_table
+
+
+class EventsAlreadyStored(RuntimeError):
+    """A warehouse that holds every version of its events was asked to merge them."""
 
 
 class Warehouse:
@@ -19,6 +31,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
+        self.asset_history = SwappedFolder(spark, f"{root}/asset_history")
         self._tables = SwappedFolder(spark, f"{root}/tables")
 
     @property
@@ -26,6 +39,17 @@ class Warehouse:
         """The folder of the current tables."""
         return self._tables.live
 
+    @property
+    def merges_events(self) -> bool:
+        """Whether ``fact_event`` holds only the latest version of each event id, rather than every clean event."""
+        return (self.root / "_merges_events").exists()
+
+    def start_merging_events(self) -> None:
+        """Have every load replace amended events and set aside those without an id. Call it before the first."""
+        if not self.merges_events and self.daily("fact_event").days():
+            raise EventsAlreadyStored(f"{self.root.path} already holds unmerged events; set up a new warehouse")
+        (self.root / "_merges_events").write_text("")
+
     def first_load(self) -> int:
         """The id of the first load after the last full refresh."""
         return int((self.folder / "_first_load").read_text() or 0)
@@ -51,18 +75,23 @@ class Warehouse:
         folders = {"date", "load_id"}.difference(WAREHOUSE_TABLES[name].columns)
         return self.spark.read.parquet(self.location(name).path).drop(*folders)
 
-    def fact(self, name: str) -> DailyTable:
-        """A current fact table, to add loads to."""
-        return DailyTable(self.spark, self.location(name).path, STAR_TABLES[name].by_load)
+    def daily(self, name: str, folder: Location | None = None) -> DailyTable:
+        """A table that is filed by day, to update: a fact that loads add to, or else a ``MergedTable``."""
+        path, spec = ((folder or self.folder) / name).path, WAREHOUSE_TABLES[name]
+        if name not in FACT_TABLES or (name == "fact_event" and self.merges_events):
+            return MergedTable(self.spark, path, spec)
+        return DailyTable(self.spark, path, spec.by_load)
 
     def register_views(self) -> None:
-        """Make every table, and ``current_events`` once events are merged, available to SQL by name.
+        """Make every table available to SQL by name, with ``current_events`` and ``dim_asset_history`` if kept.
 
         A table that is filed by day also shows that ``date``; a condition on it skips the other days.
         """
         views = {name: (self.location(name), WAREHOUSE_TABLES[name]) for name in self.table_names()}
         if (merged := self.root / "current_events").exists():
             views["current_events"] = (merged, CURRENT_EVENTS)
+        if (history := self.asset_history.live / "versions").exists():
+            views["dim_asset_history"] = (history, ASSET_HISTORY)
         for name, (location, spec) in views.items():
             schema = spec.schema if spec.dated_by in (None, "date") else f"{spec.schema}, date DATE"
             read_table(location, schema).createOrReplaceTempView(name)
@@ -83,10 +112,8 @@ class Warehouse:
 
         def write(name: str, rows: DataFrame) -> None:
             spec, location = WAREHOUSE_TABLES[name], (folder or self.folder) / name
-            if name in FACT_TABLES:
-                DailyTable(self.spark, location.path, spec.by_load).replace(rows.withColumn("load_id", F.lit(load_id)))
-            elif spec.dated_by:
-                DailyTable(self.spark, location.path, spec).replace(rows)
+            if spec.dated_by:
+                self.daily(name, folder).replace(rows.withColumn("load_id", F.lit(load_id)))
             else:
                 rows.selectExpr(*spec.columns).write.parquet(location.path, mode="overwrite")
             _declare(location, spec)

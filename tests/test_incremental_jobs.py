@@ -3,10 +3,11 @@
 import pytest
 
 from plantroom.feeds import EVENTS, TELEMETRY
+from plantroom.plans.event_fact import EventFact
 from plantroom.plans.gateway_load import GatewayLoad
 from plantroom.plans.gold import GoldTables
 from plantroom.plans.incremental_load import IncrementalLoad
-from plantroom.plans.merges import AssetDimension, EventFact, PublishedSiteEnergy
+from plantroom.plans.merges import AssetDimension, PublishedSiteEnergy
 from plantroom.plans.silver import SilverFeed
 from plantroom.sources.stored import MergedTable
 from plantroom.sources.warehouse import Warehouse
