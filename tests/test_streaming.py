@@ -1,6 +1,7 @@
 """Streaming jobs with late rows, copies and restarts."""
 
 import json
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from plantroom.plans.gold import GoldTables
 from plantroom.streaming.broker import BuildingMetrics, RawMessages
+from plantroom.streaming.closed_hours import ClosedHours
 from plantroom.streaming.events import EventBursts, FaultAlerts
 from plantroom.streaming.metrics import SiteMetrics
 from plantroom.streaming.telemetry import AssetStatus, CleanReadings, HourlyEnergy, LateArrivals
@@ -69,6 +71,22 @@ def test_a_late_reading_corrects_its_hour(spark, tmp_path):
     assert feeder.lose_last_commit() == stored
 
 
+def test_a_closed_hour_never_changes_and_every_reading_is_closed_open_or_late(spark, tmp_path):
+    job = ClosedHours(spark, str(tmp_path), registry(spark), delay=timedelta(hours=2))
+    feeder = Feeder(tmp_path, job, "raw_telemetry")
+    closing, third, fourth = ({"landed_at": moment(days=number)} for number in (1, 1.5, 2))
+    on_time = [reading(), reading(at(hours=3), **closing), reading(power="8", **closing)]
+    stored = feeder.send(reading(**third), *on_time, reading(power="16", **third))
+    assert [(row[0], *row[-3:]) for row in stored] == [(moment(), 2, 6, 3)]
+    assert feeder.lose_last_commit() == stored
+
+    published = set(tmp_path.glob("closed_hours/*/*/*"))
+    assert feeder.send(reading(power="16", **fourth), reading(power="32", **fourth)) == stored
+    assert set(tmp_path.glob("closed_hours/*/*/*")) == published != set()
+    assert values_of(job.late_readings(), "power_consumption") == [16, 32]
+    assert values_of(job.open_hours(), "hour_timestamp") == [moment(hours=3)]
+
+
 def test_a_backlog_is_taken_in_bounded_increments(spark, tmp_path):
     feeder = Feeder(tmp_path, CleanReadings(spark, str(tmp_path), registry(spark)), "raw_telemetry")
     feeder.job.max_increment_bytes = 1

@@ -57,6 +57,18 @@ def test_a_refresh_stores_all_tables_and_reports_the_breaches_it_loaded(spark, w
     assert rows_of(breaches) == [("fact_event", "event_id", "primary_key", "e0", 2)]
 
 
+def test_a_refresh_keeps_one_version_of_each_event_where_the_warehouse_merges_them(spark, tmp_path):
+    Warehouse(spark, f"{tmp_path}/root").start_merging_events()
+    merging = full_refresh.refresh_from_csv(spark, *write_feeds(tmp_path, READINGS), f"{tmp_path}/root")
+    assert values_of(merging.table("fact_event").where("event_id = 'e0'"), "message") == ["amended"]
+    assert values_of(merging.table("agg_daily_fault_statistics"), "total_events") == [11]
+
+
+def test_events_that_are_stored_unmerged_cannot_be_merged_afterwards(warehouse, capsys):
+    assert main(["init", warehouse.root.path, "--merge-events"]) == 1
+    assert "already holds unmerged events" in capsys.readouterr().err
+
+
 def test_a_strict_refresh_saves_the_audit_and_writes_no_table(spark, tmp_path, capsys):
     assert main(["refresh", *write_feeds(tmp_path, READINGS), f"{tmp_path}/root", "--strict"]) == 1
     assert "break the star schema's constraints" in capsys.readouterr().err
@@ -85,7 +97,7 @@ def test_tables_are_readable_by_name_while_empty(spark, tmp_path):
     empty.register_views()
     for name, spec in STAR_TABLES.items():
         assert empty.as_stored(name).columns == empty.table(name).columns == spec.columns
-        assert spark.table(name).columns == spec.columns + ["date"] * (name in FACT_TABLES)
+        assert spark.table(name).columns == spec.columns + ["date"] * (name in (*FACT_TABLES, "dim_time"))
     assert rows_of(run_report(spark, str(tmp_path)), "status", "row_count") == [("ok", 0)] * 6
 
 
@@ -108,7 +120,10 @@ def test_malformed_and_rejected_records_are_counted_and_kept(spark, tmp_path):
     malformed = spark.read.parquet(f"{tmp_path}/root/{full_refresh.MALFORMED_FOLDER}/telemetry")
     assert rows_of(loaded.table("fact_energy"), "ts", "power_consumption") == [(moment(), 4)]
     assert json.loads(report.read_text())["details"]["malformed_records"] == {"assets": 0, "telemetry": 2, "events": 0}
-    assert [text for _, text in rows_of(malformed)] == broken
+    assert [row[1:] for row in rows_of(malformed)] == list(zip(broken, (12, 10)))
+    assert rows_of(full_refresh.record_fates(loaded)) == [
+        ("assets", 0, 0, 1, 2), ("events", 0, 0, 0, 12), ("telemetry", 2, 1, 0, 1)
+    ]
     assert values_of(WarehouseLoad(loaded).readings.quarantined(), "reasons") == ["power_out_of_range"]
 
 
