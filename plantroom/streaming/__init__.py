@@ -3,5 +3,6 @@
 Readings and events arrive days late and are sent again days later, and both must be handled exactly.
 A watermark would drop the former and forget the originals of the latter, so these jobs keep their
 memory in day-partitioned tables instead and touch only the days that an increment names. Handling an
-increment twice gives the same tables, which makes every job exactly-once across restarts.
+increment twice gives the same tables, which makes every job exactly-once across restarts. Only
+``closed_hours`` has a watermark, by design, and it keeps what falls behind it.
 """
