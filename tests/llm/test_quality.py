@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from plantroom.llm import quality
 from plantroom.llm.boosting import fit_forest
+from plantroom.llm.runtime import stored
 from tests.llm.corpus import bag, frame, odd_rows, prose, with_clashes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -50,6 +51,18 @@ def test_trees_reject_held_out_junk_and_keep_held_out_prose(spark):
     assert not any(row.kept and row.base_failed for row in judged)
 
 
+def test_no_table_with_a_row_per_document_is_broadcast_for_learning(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return stored(rows)
+
+    monkeypatch.setattr(quality, "stored", explained)
+    statistics = stored(quality.document_statistics(frame(spark, [(1, prose(1, 80)), (2, "short")])))
+    quality.learn_quality(statistics, frame(spark, [(1, 1), (2, 0)], **LABEL_TYPES))
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_constraints_hold_even_against_the_data():
     random = np.random.default_rng(0)
     features = random.random((3000, 3))
