@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from plantroom.feeds import FAULT
 from plantroom.functions.clock import DAY, HOUR, MINUTE, as_utc, time_slot
+from plantroom.operators.bitmaps import Sieve, has_few_rows
 from plantroom.operators.hierarchy import Hierarchy
 from plantroom.operators.ordering import running_total
 from plantroom.operators.relational import lookup
-from plantroom.scratch import materialize
+from plantroom.scratch import materialize, session_folder
 
 # An asset needs attention once it has more than this many faults within this many days.
 FAULT_LIMIT = 10
@@ -187,6 +188,11 @@ def _sums_before(faults: DataFrame, readings: DataFrame, seconds: int) -> DataFr
         "vibration": F.sum("vibration"),
         "power": F.sum("power_consumption"),
     }
+    if not has_few_rows(readings):
+        # Most readings are near no fault, and should not be shuffled when the markers are too many to broadcast.
+        slot_hash = F.xxhash64("asset_id", "slot")
+        near_faults = Sieve(markers.select(slot_hash), session_folder(readings.sparkSession, "slots"))
+        readings = near_faults.catch(readings, slot_hash)
     per_second = (
         lookup(readings, markers.select("asset_id", "slot"), ["asset_id", "slot"], "left_semi")
         .groupBy("asset_id", "slot", "second", "ts")
