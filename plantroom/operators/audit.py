@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plantroom.feeds import TELEMETRY, Feed
 from plantroom.functions.clock import HOUR, seconds_between
 from plantroom.functions.parsing import null_if_missing, strip_white_space, to_instant, to_number
+from plantroom.operators.bitmaps import has_few_rows
 from plantroom.operators.cleaning import (
     comparable_rows,
     keep_known_assets,
@@ -23,6 +24,8 @@ from plantroom.operators.cleaning import (
 )
 from plantroom.operators.ordering import number_in_load_order
 from plantroom.operators.relational import keep_first, lookup, overall, with_computed
+from plantroom.operators.screening import raw_hash, repeat_sieve
+from plantroom.scratch import materialize, temporary_folder
 
 LATE_AFTER_HOURS = 24
 SAMPLE_SIZE = 5
@@ -47,7 +50,17 @@ def null_profile(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def repeated_rows(raw: DataFrame, feed: Feed) -> DataFrame:
-    """One row per group of duplicates: equal records, or listings of one id in the asset feed."""
+    """One row per group of duplicates: equal records, or listings of one id in the asset feed.
+
+    Of many readings or events, only those that share a hash with another are compared field by field.
+    """
+    if not feed.is_timed or has_few_rows(raw):
+        return _duplicate_groups(raw, feed)
+    with temporary_folder(raw.sparkSession, "duplicates") as folder:
+        return materialize(_duplicate_groups(repeat_sieve(raw, feed, folder).catch(raw, raw_hash(feed)), feed))
+
+
+def _duplicate_groups(raw: DataFrame, feed: Feed) -> DataFrame:
     groups = (
         comparable_rows(raw, feed)
         .groupBy(*raw_identity(feed))
@@ -234,7 +247,7 @@ def location_mismatches(readings: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def _observation_counts(raw: DataFrame, feed: Feed) -> DataFrame:
-    """All counts of a large feed from one wide pass: each distinct row is checked once, weighted by its copies."""
+    """All counts of a large feed but its duplicates come from one wide pass, which shuffles no row."""
     unreadable = dict(zip(feed.measures, unreadable_columns(feed.measures)))
     checks = {"invalid_timestamps_count": "instant IS NULL"}
     for limit in feed.ranges:
@@ -244,12 +257,12 @@ def _observation_counts(raw: DataFrame, feed: Feed) -> DataFrame:
     for name in feed.fields:
         checks[MISSING_PREFIX + name] = f"{name} IS NULL AND {unreadable.get(name, name)} IS NULL"
 
-    distinct = comparable_rows(raw, feed).groupBy(*raw_identity(feed)).agg(F.count("*").alias("copies"))
-    return distinct.withColumns({"instant": to_instant("ts"), "newest": _newest_time(raw)}).selectExpr(
-        "sum(copies) AS total_records",
-        "sum(copies - 1) AS duplicates",
-        *(f"sum(copies) FILTER (WHERE {failed}) AS `{metric}`" for metric, failed in checks.items()),
+    rows = comparable_rows(raw, feed).withColumns({"instant": to_instant("ts"), "newest": _newest_time(raw)})
+    counts = rows.selectExpr(
+        "count(*) AS total_records", *(f"count_if({failed}) AS `{metric}`" for metric, failed in checks.items())
     )
+    duplicates = duplicate_count(raw, feed).scalar().alias("duplicates")
+    return counts.select("total_records", duplicates, *(f"`{metric}`" for metric in checks))
 
 
 def _as_metrics(counts: DataFrame) -> DataFrame:
