@@ -21,7 +21,7 @@ def test_only_possible_copies_are_grouped_by_all_their_fields(spark, monkeypatch
     monkeypatch.setattr(audit, "comparable_rows", counted)
     groups = audit.repeated_rows(feed_with_repeats(spark), TELEMETRY)
     assert rows_of(groups, "first_seq", "last_seq", "surplus_rows") == [(1, 2, 1), (4, 6, 1), (7, 8, 1)]
-    assert compared == [8]
+    assert compared == [7]
 
 
 def test_the_counts_of_a_large_feed_hold_no_group_per_row(spark, monkeypatch, capsys):
