@@ -59,7 +59,7 @@ def compact_table(table: DailyTable, target_bytes: int = TARGET_FILE_BYTES) -> N
     stage = DailyTable(spark, f"{table.root.path}.compacted", table.spec)
 
     def rewrite(day: date | None, files: int, last_load: int | None) -> None:
-        table.rewrite_day(day, stage.read([day]).withColumn("load_id", F.lit(last_load)), files)
+        table.rewrite_day(day, stage.read([day]), files, last_load)
 
     while planned := json.loads(journal.read_text() or "[]") or _stage_crowded_days(table, stage, target_bytes):
         journal.write_text(json.dumps(planned))

@@ -2,8 +2,11 @@
 
 from math import ceil
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from plantroom import session
 from plantroom.plans.compaction import RowsDiffer, compact_table, day_files
 from plantroom.schemas import TableSpec
 from plantroom.sources.stored import DailyTable
@@ -48,3 +51,25 @@ def test_old_files_stay_if_the_copy_lacks_a_row(loaded, tmp_path, monkeypatch):
     with pytest.raises(RowsDiffer, match=str(day(0))):
         compact_table(loaded)
     assert set(tmp_path.glob("fact/*/*/*")) == files
+
+
+def test_a_merged_file_is_in_order_though_it_is_sorted_in_short_ranges(spark, loaded, tmp_path, monkeypatch):
+    frame, sorted_at_once = type(spark.range(0)), []
+    sort = frame.sortWithinPartitions
+
+    def measured(rows, *keys):
+        sorted_at_once.append(max(values_of(rows.groupBy(F.spark_partition_id()).count(), "count"), default=0))
+        return sort(rows, *keys)
+
+    def rewrite(table, *arguments, original=DailyTable.rewrite_day):
+        with monkeypatch.context() as patch:
+            patch.setattr(frame, "sortWithinPartitions", measured)
+            original(table, *arguments)
+
+    monkeypatch.setattr(session, "TASK_ROWS", 500)
+    monkeypatch.setattr(DailyTable, "rewrite_day", rewrite)
+    expected = values_of(loaded.read([day(0)]), "value")
+    compact_table(loaded)
+    (merged,) = tmp_path.glob(f"fact/date={day(0)}/*/*.parquet")
+    assert pq.ParquetFile(merged).read()["value"].to_pylist() == expected
+    assert 0 < max(sorted_at_once) < 1000
