@@ -43,10 +43,10 @@ _EVENT_SUMS = {
 # The only sums that are ever wanted by the hour.
 _HOURLY_SUMS = ("readings", "power")
 
-# The columns of the tables that are not simply a sum of the same name.
+# The columns of the tables that are not simply a sum of the same name. The hourly ones come from finished sums.
 _DERIVED = {
-    "avg_power": "sum(power) / sum(readings)",
-    "energy_kwh": f"sum(power) * {READING_HOURS}D",
+    "avg_power": "power / readings",
+    "energy_kwh": f"power * {READING_HOURS}D",
     "total_energy_kwh": f"coalesce(sum(power) * {READING_HOURS}D, 0)",
     "utilization_rate": "try_divide(sum(normal_readings), sum(total_readings))",
     **{f"avg_{name}": f"try_divide(sum({name}_sum), sum({name}_count))" for name in CONDITIONS[1:]},
@@ -100,12 +100,15 @@ def with_event_sums(name: str, sums: DataFrame, events: DataFrame, assets: DataF
 
 
 def rolled_up(name: str, sums: DataFrame) -> DataFrame:
-    """One aggregate table, from the partial sums of any number of loads."""
+    """One aggregate table, from the partial sums of any number of loads. The hourly one comes gathered by day."""
     columns = AGGREGATE_TABLES[name].columns
     keys = [column for column in columns if column in _KEYS]
-    values = (F.expr(_DERIVED.get(column, f"sum({column})")).alias(column) for column in columns[len(keys) :])
+    values = [f"{_DERIVED.get(column, f'sum({column})')} AS {column}" for column in columns[len(keys) :]]
     required = " AND ".join(f"{column} IS NOT NULL" for column in (*keys, _ONE_FEED.get(name, "date")))
-    return sums.where(required).groupBy(*keys).agg(*values)
+    if "hour_timestamp" not in keys:
+        return sums.where(required).groupBy(*keys).agg(*map(F.expr, values))
+    hours = _summed_by_day(sums.where(required), ["date", *keys], {total: f"sum({total})" for total in _HOURLY_SUMS})
+    return hours.selectExpr(*keys, *values)
 
 
 def _summed_by_day(rows: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
