@@ -3,7 +3,8 @@
 A sensor is a pair of asset id and non-null sensor id, and its clean readings are ordered by time and
 then by ``ingest_seq``. No operator sorts a sensor's whole series in one task: the work is done per
 block of time, and only block summaries meet. A block lasts ``block_seconds``, or less where a sensor
-has more than ``block_rows`` in it. These change the balance, never the result.
+has more than ``block_rows`` in it, and there are enough tasks for each to sort about that many rows.
+These change the balance, never the result.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from plantroom.feeds import TELEMETRY
 from plantroom.functions.clock import DAY, HOUR, seconds_between, time_slot, utc_date
 from plantroom.functions.energy import READING_SECONDS, energy_kwh
-from plantroom.operators.ordering import BLOCK_ROWS, carry_forward, with_time_blocks
+from plantroom.operators.ordering import BLOCK_ROWS, carry_forward, time_blocks, with_time_blocks
 from plantroom.scratch import materialize
 
 _SENSOR = ("asset_id", "sensor_id")
@@ -54,8 +55,8 @@ def fill_missing_values(
         for name in measures
     }
     channel = ["asset_id", "channel"]
-    blocks = with_time_blocks(rows, channel, block_seconds, block_rows)
-    carried = carry_forward(blocks, measured, channel, _ORDER, F.col("block"))
+    blocks, tasks = time_blocks(rows, channel, block_seconds, block_rows)
+    carried = carry_forward(blocks, measured, channel, _ORDER, F.col("block"), tasks)
 
     def filled(name: str) -> str:
         is_recent = f"unix_seconds(ts) - unix_seconds(last_{name}.ts) <= {max_age_seconds}"
