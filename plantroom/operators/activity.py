@@ -10,7 +10,7 @@ from plantroom.functions.clock import HOUR, seconds_between, utc_hour
 from plantroom.functions.energy import rounded_quotient
 from plantroom.operators.cleaning import keep_known_assets
 from plantroom.operators.hierarchy import Selection, select_assets
-from plantroom.operators.ordering import number_rows, with_time_blocks
+from plantroom.operators.ordering import BLOCK_ROWS, number_rows, time_blocks
 from plantroom.operators.relational import lookup, overall
 from plantroom.scratch import materialize
 
@@ -107,9 +107,17 @@ def asset_kpis(asset_metrics: DataFrame, selection: Selection = None) -> DataFra
 
 
 def sensor_series(
-    readings: DataFrame, selection: Selection = None, measures: Sequence[str] = CONDITIONS, sequence: str = "ingest_seq"
+    readings: DataFrame,
+    selection: Selection = None,
+    measures: Sequence[str] = CONDITIONS,
+    sequence: str = "ingest_seq",
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """The selected assets' readings, numbered by time and then by the unique ``sequence`` column."""
-    points = with_time_blocks(select_assets(readings, selection), ["asset_id"], sequence=sequence)
-    numbered = number_rows(points, "point_no", ["asset_id"], ["ts", sequence], [F.col("block")])
+    """The selected assets' readings, numbered by time and then by the unique ``sequence`` column.
+
+    A task sorts about ``block_rows`` of them.
+    """
+    selected = select_assets(readings, selection)
+    points, tasks = time_blocks(selected, ["asset_id"], max_rows=block_rows, sequence=sequence)
+    numbered = number_rows(points, "point_no", ["asset_id"], ["ts", sequence], [F.col("block")], tasks)
     return numbered.select("asset_id", "point_no", "ts", *measures)

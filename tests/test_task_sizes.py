@@ -2,7 +2,7 @@
 
 import pytest
 
-from plantroom.operators import series
+from plantroom.operators import activity, series
 from plantroom.session import settings
 from tests.rows import rows_of
 from tests.usage import usage
@@ -34,3 +34,10 @@ def test_holes_are_filled_in_tasks_of_bounded_size(spark, readings):
         filled = rows_of(series.fill_missing_values(readings, block_rows=100), "humidity", "filled_count")
     assert filled == [(50, 0)] * 1000 + [(50, 1)] * 1000
     assert used.most_tasks == 20
+
+
+def test_points_are_numbered_in_tasks_of_bounded_size_after_one_shuffle(spark, readings):
+    points = activity.sensor_series(readings, block_rows=100)
+    with usage(spark) as used:
+        assert rows_of(points, "point_no") == [(number,) for number in range(1, 21) for _ in range(100)]
+    assert used.most_tasks == 20 and used.shuffled_rows < 3000
