@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plantroom.feeds import TELEMETRY
 from plantroom.functions.clock import DAY, HOUR, seconds_between, time_slot, utc_date
 from plantroom.functions.energy import READING_SECONDS, energy_kwh
-from plantroom.operators.ordering import BLOCK_ROWS, carry_forward, time_blocks, with_time_blocks
+from plantroom.operators.ordering import BLOCK_ROWS, carry_forward, dealt, time_blocks, with_time_blocks
 from plantroom.scratch import materialize
 
 _SENSOR = ("asset_id", "sensor_id")
@@ -77,8 +77,9 @@ def operating_mode_runs(readings: DataFrame, block_seconds: int = DAY, block_row
     stated = readings.where("sensor_id IS NOT NULL AND operating_mode IS NOT NULL")
     in_block = Window.partitionBy(*block).orderBy(*_ORDER)
     changes = ~F.col("operating_mode").eqNullSafe(F.lag("operating_mode").over(in_block))
+    timed, tasks = time_blocks(stated, _SENSOR, block_seconds, block_rows)
     pieces = materialize(
-        with_time_blocks(stated, _SENSOR, block_seconds, block_rows)
+        dealt(timed, block, tasks)
         .withColumn("piece_no", F.count_if(changes).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*block, "piece_no", "operating_mode")
         .agg(

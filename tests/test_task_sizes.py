@@ -41,3 +41,10 @@ def test_points_are_numbered_in_tasks_of_bounded_size_after_one_shuffle(spark, r
     with usage(spark) as used:
         assert rows_of(points, "point_no") == [(number,) for number in range(1, 21) for _ in range(100)]
     assert used.most_tasks == 20 and used.shuffled_rows < 3000
+
+
+def test_runs_are_found_in_tasks_of_bounded_size(spark, readings):
+    with usage(spark) as used:
+        runs = rows_of(series.operating_mode_runs(readings, block_rows=100), "run_no", "reading_count")
+    assert runs == [(1, 5)] * 100 + [(2, 15)] * 100
+    assert used.most_tasks == 20
