@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plantroom.feeds import TELEMETRY
 from plantroom.functions.clock import DAY, HOUR, seconds_between, time_slot, utc_date
 from plantroom.functions.energy import READING_SECONDS, energy_kwh
-from plantroom.operators.ordering import BLOCK_ROWS, carry_forward, dealt, time_blocks, with_time_blocks
+from plantroom.operators.ordering import BLOCK_ROWS, carry_forward, dealt, time_blocks
 from plantroom.scratch import materialize
 
 _SENSOR = ("asset_id", "sensor_id")
@@ -123,8 +123,8 @@ def time_weighted_energy(
     lasts a quarter of an hour. It counts wholly on the day it was taken.
     """
     block = [*_SENSOR, "date", "block"]
-    timed = with_time_blocks(readings.where("sensor_id IS NOT NULL"), _SENSOR, block_seconds, block_rows)
-    timed = timed.withColumns({"date": utc_date(), "second": F.unix_seconds("ts")})
+    timed, tasks = time_blocks(readings.where("sensor_id IS NOT NULL"), _SENSOR, block_seconds, block_rows)
+    timed = dealt(timed, [*_SENSOR, "block"], tasks).withColumns({"date": utc_date(), "second": F.unix_seconds("ts")})
     following = F.lead("second").over(Window.partitionBy(*block).orderBy(*_ORDER))
     lasts = f"least(next_second - second, {max_seconds})"
     blocks = (

@@ -48,3 +48,10 @@ def test_runs_are_found_in_tasks_of_bounded_size(spark, readings):
         runs = rows_of(series.operating_mode_runs(readings, block_rows=100), "run_no", "reading_count")
     assert runs == [(1, 5)] * 100 + [(2, 15)] * 100
     assert used.most_tasks == 20
+
+
+def test_power_is_integrated_in_tasks_of_bounded_size_after_one_shuffle(spark, readings):
+    energy = series.time_weighted_energy(readings, block_rows=100)
+    with usage(spark) as used:
+        assert rows_of(energy, "covered_hours", "integrated_kwh") == [(5, 20)] * 100
+    assert used.most_tasks == 20 and used.shuffled_rows < 3000
