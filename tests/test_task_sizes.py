@@ -2,9 +2,11 @@
 
 import pytest
 
-from plantroom.operators import activity, series
+from plantroom import session
+from plantroom.feeds import TELEMETRY
+from plantroom.operators import activity, screening, series
 from plantroom.session import settings
-from tests.rows import rows_of
+from tests.rows import at, reading, rows_of, table
 from tests.usage import usage
 
 
@@ -55,3 +57,17 @@ def test_power_is_integrated_in_tasks_of_bounded_size_after_one_shuffle(spark, r
     with usage(spark) as used:
         assert rows_of(energy, "covered_hours", "integrated_kwh") == [(5, 20)] * 100
     assert used.most_tasks == 20 and used.shuffled_rows < 3000
+
+
+@pytest.fixture
+def sent_twice(spark, monkeypatch):
+    """A raw feed that fills twenty tasks."""
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    return table(spark, "raw_telemetry", [reading(at(hours=hour)) for hour in range(100)] * 2).coalesce(2)
+
+
+def test_hashes_are_counted_in_tasks_of_bounded_size(spark, sent_twice, tmp_path):
+    with usage(spark) as used:
+        sieve = screening.repeat_sieve(sent_twice, TELEMETRY, str(tmp_path))
+    assert sieve.catch(sent_twice, screening.raw_hash(TELEMETRY)).count() == 200
+    assert used.most_tasks == 20 and session.shuffle_partitions(spark) == 2
