@@ -27,3 +27,7 @@ def copies_written(spark, tmp_path):
 
 def test_daily_loads_that_need_no_compaction_write_only_the_two_facts(copies_written):
     assert copies_written("warehouse_compaction") == 2
+
+
+def test_the_joint_model_stores_no_readings(copies_written):
+    assert copies_written("multivariate_anomaly_model") == 0
