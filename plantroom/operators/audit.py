@@ -26,6 +26,7 @@ from plantroom.operators.ordering import number_in_load_order
 from plantroom.operators.relational import keep_first, lookup, overall, with_computed
 from plantroom.operators.screening import raw_hash, repeat_sieve
 from plantroom.scratch import materialize, temporary_folder
+from plantroom.session import shuffles_sized_for
 
 LATE_AFTER_HOURS = 24
 SAMPLE_SIZE = 5
@@ -57,7 +58,10 @@ def repeated_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     if not feed.is_timed or has_few_rows(raw):
         return _duplicate_groups(raw, feed)
     with temporary_folder(raw.sparkSession, "duplicates") as folder:
-        return materialize(_duplicate_groups(repeat_sieve(raw, feed, folder).catch(raw, raw_hash(feed)), feed))
+        suspects = repeat_sieve(raw, feed, folder).catch(raw, raw_hash(feed))
+        # In a feed that was delivered twice, every row is a suspect.
+        with shuffles_sized_for(raw.sparkSession, raw.count()):
+            return materialize(_duplicate_groups(suspects, feed))
 
 
 def _duplicate_groups(raw: DataFrame, feed: Feed) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from plantroom import session
 from plantroom.feeds import TELEMETRY
-from plantroom.operators import activity, screening, series
+from plantroom.operators import activity, audit, bitmaps, screening, series
 from plantroom.session import settings
 from tests.rows import at, reading, rows_of, table
 from tests.usage import usage
@@ -71,3 +71,13 @@ def test_hashes_are_counted_in_tasks_of_bounded_size(spark, sent_twice, tmp_path
         sieve = screening.repeat_sieve(sent_twice, TELEMETRY, str(tmp_path))
     assert sieve.catch(sent_twice, screening.raw_hash(TELEMETRY)).count() == 200
     assert used.most_tasks == 20 and session.shuffle_partitions(spark) == 2
+
+
+def test_possible_copies_are_compared_in_tasks_of_bounded_size(spark, sent_twice, tmp_path, monkeypatch):
+    sieve = screening.repeat_sieve(sent_twice, TELEMETRY, str(tmp_path))
+    monkeypatch.setattr(audit, "repeat_sieve", lambda *_: sieve)
+    monkeypatch.setattr(bitmaps, "FEW_ROWS", 0)
+    with usage(spark) as used:
+        groups = audit.repeated_rows(sent_twice, TELEMETRY)
+    assert rows_of(groups) == [(first, first + 100, "A", 1) for first in range(1, 101)]
+    assert used.most_tasks == 20
