@@ -31,3 +31,7 @@ def test_daily_loads_that_need_no_compaction_write_only_the_two_facts(copies_wri
 
 def test_the_joint_model_stores_no_readings(copies_written):
     assert copies_written("multivariate_anomaly_model") == 0
+
+
+def test_the_report_stores_the_readings_only_in_their_two_facts(copies_written):
+    assert copies_written("sql_report_run") == 2
