@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantroom.schemas import STAR_TABLES
-from plantroom.scratch import materialize, temporary_folder
 from plantroom.session import run_together
 from plantroom.sources.layout import PartitionedFact
 
@@ -15,7 +14,10 @@ from plantroom.sources.layout import PartitionedFact
 def write_partitioned_facts(
     readings: DataFrame, events: DataFrame, target: str, grain: str = "day"
 ) -> dict[str, PartitionedFact]:
-    """Replace the facts below ``target``: readings by ``day`` or ``month`` and site, events by period only."""
+    """Replace the facts below ``target``: readings by ``day`` or ``month`` and site, events by period only.
+
+    The readings are read once for each of their two facts.
+    """
     spark = readings.sparkSession
 
     def write(name: str, source: DataFrame) -> PartitionedFact:
@@ -24,10 +26,8 @@ def write_partitioned_facts(
         fact.replace(rows)
         return fact
 
-    with temporary_folder(spark, "facts") as folder:
-        shared = materialize(readings, f"{folder}/readings")
-        sources = {"fact_telemetry": shared, "fact_energy": shared, "fact_event": events}
-        return dict(zip(sources, run_together(spark, *(partial(write, *source) for source in sources.items()))))
+    sources = {"fact_telemetry": readings, "fact_energy": readings, "fact_event": events}
+    return dict(zip(sources, run_together(spark, *(partial(write, *source) for source in sources.items()))))
 
 
 def partition_summary(facts: Mapping[str, PartitionedFact]) -> DataFrame:

@@ -35,3 +35,7 @@ def test_the_joint_model_stores_no_readings(copies_written):
 
 def test_the_report_stores_the_readings_only_in_their_two_facts(copies_written):
     assert copies_written("sql_report_run") == 2
+
+
+def test_partitioned_facts_are_the_only_copies_of_the_readings(copies_written):
+    assert copies_written("facts_partitioned_write") == 2
