@@ -31,3 +31,11 @@ def test_repeats_are_shuffled_only_to_meet_their_copies(spark, assets):
     with usage(spark) as used:
         assert values_of(cleaning.clean_rows(raw, assets, TELEMETRY), "ingest_seq") == list(range(1, READINGS + 1))
     assert used.shuffled_rows < 2 * READINGS + 4 * ASSETS
+
+
+def test_failing_rows_get_their_reasons_where_they_are_read(spark, assets):
+    raw = feed(spark, "-1", copies=1)
+    with usage(spark) as used:
+        reasons = values_of(cleaning.failing_rows(raw, assets, TELEMETRY), "reasons")
+    assert reasons == ["power_out_of_range"] * READINGS + ["unknown_asset"] * 5
+    assert used.shuffled_rows < 2 * ASSETS
