@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from plantroom.cli import ready_made_queries
+from plantroom.operators import bitmaps
 from tests.rows import arrow_table, asset, at, reading
 from tests.usage import usage
 
@@ -25,7 +26,8 @@ def copies_written(spark, tmp_path):
     return copies
 
 
-def test_daily_loads_that_need_no_compaction_write_only_the_two_facts(copies_written):
+def test_daily_loads_that_need_no_compaction_write_only_the_two_facts(copies_written, monkeypatch):
+    monkeypatch.setattr(bitmaps, "FEW_ROWS", 0)
     assert copies_written("warehouse_compaction") == 2
 
 
